@@ -7,23 +7,25 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from speclink.functions.text import cast_match
+
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
 def exact_date(text: Column | str) -> Column:
     """The date of text that is a valid yyyy-MM-dd and nothing more, else null."""
-    return F.regexp_extract(text, rf"^{_DAY}\z", 0).try_cast("date")
+    return cast_match(text, rf"^{_DAY}\z", "date")
 
 
 def leading_date(text: Column | str) -> Column:
     """The date of a valid yyyy-MM-dd that stands alone or is followed by a space, else null."""
-    return F.regexp_extract(text, rf"^{_DAY}(?= |\z)", 0).try_cast("date")
+    return cast_match(text, rf"^{_DAY}(?= |\z)", "date")
 
 
 def exact_timestamp(text: Column | str) -> Column:
     """The time of text that is a valid yyyy-MM-dd HH:mm:ss and nothing more, else null."""
-    return F.regexp_extract(text, rf"^{_DAY} {_TIME}\z", 0).try_cast("timestamp_ntz")
+    return cast_match(text, rf"^{_DAY} {_TIME}\z", "timestamp_ntz")
 
 
 def timestamp_literal(moment: datetime) -> Column:
@@ -44,6 +46,13 @@ def days_before(day: date, days: int) -> date:
     return day - timedelta(days=days)
 
 
+def span_before(day: date, days: int) -> tuple[date, date]:
+    """The first and the last of the given number of days that end the day before ``day``."""
+    if days < 1:
+        raise ValueError(f"A span must have at least one day, not {days}")
+    return days_before(day, days), days_before(day, 1)
+
+
 def in_days_before(column: str, day: date, days: int) -> Column:
-    """Whether the column lies in the given number of days that end the day before ``day``."""
-    return F.col(column).between(days_before(day, days), days_before(day, 1))
+    """Whether the column lies in the ``span_before`` the day."""
+    return F.col(column).between(*span_before(day, days))

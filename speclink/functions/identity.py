@@ -10,10 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from speclink.functions.text import BLANKS_AND_LINE_BREAKS, replace_in_turn, strip, whole_number
+from speclink.functions.text import replace_in_turn, replace_start, trim_white_space, whole_number
 
 # Two-part surnames that are often typed as one word.
-SURNAME_SPELLINGS = {"^chair": "c hair", "^cbearing": "c bearing", "^stclair": "st clair"}
+SURNAME_SPELLINGS = {"chair": "c hair", "cbearing": "c bearing", "stclair": "st clair"}
 
 # Masks, labels and padding that submitters put before a medical record number, in the order they occur.
 REQUEST_MRN_PREFIXES = ("xxx-xx-", "xx+", "mrn: ", "0+")
@@ -31,7 +31,7 @@ def unpunctuate(text: Column | str) -> Column:
 
 def surname(text: Column | str, spellings: Mapping[str, str] = SURNAME_SPELLINGS) -> Column:
     """A last name from the registry or the lab, with known run-together names split."""
-    return replace_in_turn(unpunctuate(text), spellings)
+    return unpunctuate(replace_start(text, spellings))
 
 
 def _without_prefixes(text: Column | str, prefixes: tuple[str, ...]) -> Column:
@@ -50,12 +50,12 @@ def lab_mrn(text: Column | str) -> Column:
 
 def portal_mrn(text: Column | str) -> Column:
     """A portal medical record number: the lab's form, trimmed again."""
-    return strip(lab_mrn(text), BLANKS_AND_LINE_BREAKS)
+    return trim_white_space(lab_mrn(text))
 
 
 def portal_name(text: Column | str) -> Column:
     """Either half of a portal name."""
-    return strip(unpunctuate(text), BLANKS_AND_LINE_BREAKS)
+    return trim_white_space(unpunctuate(text))
 
 
 # How each source cleans each identity field.
@@ -78,7 +78,7 @@ def record_number(text: Column | str, prefixes: Mapping[str, str] = RECORD_PREFI
 
 def record_label(number: Column, prefixes: Mapping[str, str] = RECORD_PREFIXES) -> Column:
     """A numeric record id as staff know it (50000012 is ``wy12``)."""
-    return replace_in_turn(number.cast("string"), {f"^{digits}": prefix for prefix, digits in prefixes.items()})
+    return replace_start(number.cast("string"), {digits: prefix for prefix, digits in prefixes.items()})
 
 
 def order_number(text: Column | str) -> Column:

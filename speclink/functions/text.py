@@ -11,13 +11,15 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BLANKS = " \t"
-BLANKS_AND_LINE_BREAKS = " \t\r\n"
 
+def trim_blanks(text: Column | str) -> Column:
+    """Remove spaces and tabs from both ends."""
+    return F.btrim(text, F.lit(" \t"))
 
-def strip(text: Column | str, characters: str = BLANKS) -> Column:
-    """Remove the given characters from both ends."""
-    return F.btrim(text, F.lit(characters))
+
+def trim_white_space(text: Column | str) -> Column:
+    """Remove spaces, tabs and line breaks from both ends."""
+    return F.btrim(text, F.lit(" \t\r\n"))
 
 
 def replace_in_turn(text: Column | str, replacements: Mapping[str, str]) -> Column:
@@ -28,6 +30,15 @@ def replace_in_turn(text: Column | str, replacements: Mapping[str, str]) -> Colu
     return result
 
 
+def replace_start(text: Column | str, replacements: Mapping[str, str]) -> Column:
+    """Replace the first of the given literal beginnings that the text has, if any."""
+    replaced = (
+        F.when(F.startswith(text, F.lit(old)), F.overlay(text, F.lit(new), 1, len(old)))
+        for old, new in replacements.items()
+    )
+    return F.coalesce(*replaced, text)
+
+
 def look_up(key: Column | str, table: Mapping) -> Column:
     """The value that a small fixed table holds for the key, or null."""
     entries = F.create_map(*map(F.lit, chain.from_iterable(table.items())))
@@ -39,9 +50,14 @@ def rank_in(value: Column | str, order: Sequence[str]) -> Column:
     return look_up(value, {item: place for place, item in enumerate(order, start=1)})
 
 
+def cast_match(text: Column | str, pattern: str, kind: str) -> Column:
+    """The part of the text that matches the pattern, as the given type; null without a match or if it doesn't fit."""
+    return F.regexp_substr(text, F.lit(pattern)).try_cast(kind)
+
+
 def whole_number(text: Column | str) -> Column:
     """The number that the text spells if it is only digits and fits a bigint, else null."""
-    return F.regexp_extract(text, r"^[0-9]+\z", 0).try_cast("bigint")
+    return cast_match(text, r"^[0-9]+\z", "bigint")
 
 
 def snake_case(text: Column | str) -> Column:

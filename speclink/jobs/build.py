@@ -38,7 +38,9 @@ def build_tables(snapshot: Snapshot, output_dir: str, run_time: datetime) -> tup
     return linkage, write_table(linkage.master(code_labels, run_time), f"{output_dir}/{MASTER_TABLE}")
 
 
-def run(spark: SparkSession, data_dir: str, output_dir: str, report_date: date, run_time: datetime) -> dict[str, DataFrame]:
+def run(
+    spark: SparkSession, data_dir: str, output_dir: str, report_date: date, run_time: datetime
+) -> dict[str, DataFrame]:
     """Write the build's nine outputs, each to its own folder under ``output_dir``, replacing earlier ones."""
     snapshot = Snapshot(spark, data_dir)
     headings = snapshot.export_headings()

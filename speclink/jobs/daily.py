@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speclink.concurrency import in_parallel
 from speclink.jobs import build, tracking, weekly
 from speclink.operators.joins import stack
 from speclink.sources import files
-from speclink.sources.csv_files import read_csv_lines
+from speclink.sources.csv_files import read_csv
+from speclink.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -78,10 +81,9 @@ def run(
 def delivery_note(spark: SparkSession, output_dir: str, report_date: date) -> DataFrame:
     """Each delivered ``output`` of a finished run with the ``row_count`` found in its files."""
     folder = day_folder(output_dir, report_date)
-    outputs = {
-        **{name: spark.read.parquet(f"{folder}/{name}") for name in DELIVERED_TABLES},
-        **{name: read_csv_lines(spark, f"{folder}/{name}") for name in DELIVERED_FILES},
-    }
-    return stack(
-        *(rows.select(F.lit(name).alias("output"), F.count("*").alias("row_count")) for name, rows in outputs.items())
-    )
+
+    def counted(name: str) -> DataFrame:
+        rows = (read_table if name in DELIVERED_TABLES else read_csv)(spark, f"{folder}/{name}")
+        return rows.select(F.lit(name).alias("output"), F.count("*").alias("row_count"))
+
+    return stack(*in_parallel(spark, *(partial(counted, name) for name in DELIVERED_TABLES + DELIVERED_FILES)))

@@ -59,7 +59,12 @@ def report_tables(
 
 
 def run(
-    spark: SparkSession, data_dir: str, tables_dir: str, output_dir: str, report_date: date, days: int = weekly.WEEK_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    tables_dir: str,
+    output_dir: str,
+    report_date: date,
+    days: int = weekly.WEEK_DAYS,
 ) -> dict[str, DataFrame]:
     """Write every table of the report as CSV under ``output_dir``.
 

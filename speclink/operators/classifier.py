@@ -41,9 +41,8 @@ class LogisticModel:
         learner = LogisticRegression(
             weightCol="count", regParam=penalty / counts.agg(F.sum("count")).first()[0], standardization=False
         )
-        fitted = learner.fit(
-            counts.select(array_to_vector(F.col("values")).alias("features"), F.expr(f"double({label}) AS label"), "count")
-        )
+        vectors = {"features": array_to_vector(F.col("values")), "label": F.col(label).cast("double")}
+        fitted = learner.fit(counts.withColumns(vectors))
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
     def score(self) -> Column:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
-
-from speclink.functions.text import strip
+from pyspark.sql import functions as F
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -20,9 +19,15 @@ def map_text(rows: DataFrame, change: Callable[[str], Column], columns: Sequence
 
 
 def tidy_cells(rows: DataFrame, null_tokens: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
-    """Trim text of spaces and tabs, then turn empty text and the given tokens into null."""
-    columns = list(columns or text_columns(rows))
-    return map_text(rows, strip, columns).replace(["", *null_tokens], None, subset=columns)
+    """Trim text of spaces and tabs, then turn empty text and the given tokens into null.
+
+    Tabs are rare, and trimming spaces alone is several times faster, so each cell is first checked for one.
+    """
+    columns = columns or text_columns(rows)
+    missing = ", ".join(map(repr, ("", *null_tokens)))
+    trimmed = {name: F.expr(rf"if(contains({name}, '\t'), btrim({name}, ' \t'), trim({name}))") for name in columns}
+    nulled = {name: F.expr(f"if(array_contains(array({missing}), {name}), NULL, {name})") for name in columns}
+    return rows.withColumns(trimmed).withColumns(nulled)
 
 
 def require_columns(needed: Iterable[str], found: Container[str], where: str) -> None:

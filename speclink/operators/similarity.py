@@ -40,8 +40,8 @@ def _buckets(text: str, n_bands: int, band_length: int) -> Column:
     random = np.random.default_rng(_SEED)
     shufflers, mixers = random.integers(2**64, size=(2, n_bands, band_length, 1), dtype=np.uint64) | np.uint64(1)
 
-    @F.arrow_udf("array<bigint>", F.ArrowUDFType.SCALAR)
-    def min_hash_bands(piece_hashes):
+    @F.arrow_udf("array<bigint>")
+    def min_hash_bands(piece_hashes: pa.Array) -> pa.Array:
         hashes = piece_hashes.flatten().to_numpy().view(np.uint64)
         sizes = piece_hashes.value_lengths().to_numpy()
         starts = np.cumsum(sizes) - sizes

@@ -1,16 +1,13 @@
--- uses: tidy_requests, cancelled_records, identity_cleaning
-WITH filled AS (
-    SELECT * FROM tidy_requests
-    EXCEPT ALL
-    SELECT * FROM tidy_requests WHERE COLUMNS(*) IS NULL
-), forms AS (
+-- uses: filled_requests, cancelled_records, identity_cleaning
+WITH forms AS (
     SELECT
         form.* EXCLUDE (survey_identifier),
         lower(coalesce(form.record_id, listed.record_id))
             .regexp_replace('^wy', '500000').regexp_replace('^wmci', '100000') AS digits,
         if(last_name IS NULL AND first_name IS NULL AND date_birth IS NULL, 'entry error', status_comment)
             AS status_comment
-    FROM filled AS form FULL JOIN cancelled_records AS listed ON form.record_id IS NOT DISTINCT FROM listed.record_id
+    FROM filled_requests AS form
+    FULL JOIN cancelled_records AS listed ON form.record_id IS NOT DISTINCT FROM listed.record_id
 ), spellings AS (
     SELECT * FROM identity_cleaning WHERE source = 'request'
 )

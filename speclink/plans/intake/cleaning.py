@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speclink.functions import identity
 from speclink.functions.controls import has_no_identity
 from speclink.functions.dates import exact_timestamp, leading_date
-from speclink.functions.text import BLANKS_AND_LINE_BREAKS, look_up, strip
+from speclink.functions.text import look_up, trim_white_space
 from speclink.operators.columns import map_text, tidy_cells
 from speclink.operators.grouping import ascending, first_per_key
 from speclink.operators.joins import join_on, stack, without_partner
+from speclink.operators.rows import drop_empty_rows
 from speclink.sources.schemas import (
     CANCELLATIONS,
     LAB_DATES,
@@ -55,7 +54,7 @@ DETAIL_COLUMNS = (
 
 def filled_rows(raw: DataFrame, source: Source) -> DataFrame:
     """The source's rows with trimmed text and real nulls, without the rows that are wholly empty."""
-    return tidy_cells(raw, source.null_tokens).dropna(how="all", subset=source.content_columns)
+    return drop_empty_rows(tidy_cells(raw, source.null_tokens), source.content_columns)
 
 
 def cancelled_records(cancellations: DataFrame) -> DataFrame:
@@ -65,21 +64,7 @@ def cancelled_records(cancellations: DataFrame) -> DataFrame:
     return entries.select("record_id", comment.alias("status_comment")).dropna(subset="status_comment")
 
 
-def clean_requests(requests: DataFrame, cancellations: DataFrame | None = None) -> DataFrame:
-    """The registry, typed and standardised, with a ``status_comment`` on forms that aren't live requests.
-
-    The cancel list is matched on the id as it was typed. A listed id that the registry lacks becomes a
-    row without a patient, so that it still shows in the master. Links don't depend on the list, so
-    callers that only link can leave it out.
-    """
-    forms = filled_rows(requests, REQUESTS).drop("survey_identifier")
-    if cancellations is None:
-        forms = forms.withColumn("status_comment", F.lit(None).cast("string"))
-    else:
-        cancelled = cancelled_records(cancellations)
-        unknown = without_partner(cancelled, forms, ["record_id"])
-        forms = stack(join_on(forms, cancelled, ["record_id"], "left"), unknown)
-
+def _typed_requests(forms: DataFrame) -> DataFrame:
     return map_text(forms, F.lower).withColumns(
         {
             "record_id": identity.record_number("record_id"),
@@ -90,18 +75,35 @@ def clean_requests(requests: DataFrame, cancellations: DataFrame | None = None)
     )
 
 
-def lab_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Trim and lower-case the given columns of raw lab rows, with null for unfilled cells."""
-    return map_text(tidy_cells(rows, LAB_RESULTS.null_tokens, columns), F.lower, columns)
+def clean_requests(requests: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """The registry, typed and standardised, with a ``status_comment`` on forms that aren't live requests.
+
+    The cancel list is matched on the id as it was typed. A listed id that the registry lacks becomes a
+    row without a patient, so that it still shows in the master.
+    """
+    forms = filled_rows(requests, REQUESTS).drop("survey_identifier")
+    cancelled = cancelled_records(cancellations)
+    # A form with an id can't be empty, so only the few without one are tidied a second time.
+    ids = tidy_cells(requests.select("record_id"), REQUESTS.null_tokens).dropna()
+    unknown = without_partner(cancelled, stack(ids, forms.where("record_id IS NULL")), ["record_id"])
+    return _typed_requests(stack(join_on(forms, cancelled, ["record_id"], "left"), unknown))
+
 
+def requests_for_linking(requests: DataFrame) -> DataFrame:
+    """Like ``clean_requests``, but without two steps that can't change a link.
 
-def clean_measurements(rows: DataFrame) -> DataFrame:
-    """Clean what raw lab rows measured. The first assay names its target after itself."""
-    analyte = F.col("analyte_name")
+    The cancel list isn't applied, and empty rows stay as entry errors, so only the columns in use are read.
+    """
+    forms = tidy_cells(requests, REQUESTS.null_tokens)
+    return _typed_requests(forms.withColumn("status_comment", F.lit(None).cast("string")))
+
+
+def _typed_measurements(rows: DataFrame) -> DataFrame:
+    analyte, result = F.col("analyte_name"), F.col("test_result")
+    # The first assay names its target after itself.
     target = F.array_join(F.split(analyte, ASSAYS["rtpcr"], 2), "sars-cov-2")
-    result = F.col("test_result")
     return (
-        lab_text(rows, MEASUREMENT_COLUMNS)
+        map_text(rows, F.lower, MEASUREMENT_COLUMNS)
         .withColumn("test_result", F.replace(result, F.lit("*")))
         .withColumns(
             {
@@ -112,14 +114,18 @@ def clean_measurements(rows: DataFrame) -> DataFrame:
     )
 
 
-def clean_details(rows: DataFrame) -> DataFrame:
-    """Clean the specimen details of raw lab rows and add ``turnaround_time`` in days.
+def tidy_details(rows: DataFrame) -> DataFrame:
+    """Trim the ``DETAIL_COLUMNS`` of raw lab rows, with null for unfilled cells."""
+    return tidy_cells(rows, LAB_RESULTS.null_tokens, DETAIL_COLUMNS)
+
+
+def typed_details(rows: DataFrame) -> DataFrame:
+    """Type and standardise tidied details, and add ``turnaround_time`` in days.
 
     A sample that has a submitter and an assay but no patient is wastewater, and gets that as both names.
     """
-    typed = lab_text(rows, DETAIL_COLUMNS).withColumns(
-        {**{name: leading_date(name) for name in LAB_DATES}, **identity.cleaned_fields("lab")}
-    )
+    lowered = map_text(rows, F.lower, [name for name in DETAIL_COLUMNS if name not in LAB_DATES])
+    typed = lowered.withColumns({**{name: leading_date(name) for name in LAB_DATES}, **identity.cleaned_fields("lab")})
     is_wastewater = F.expr(
         f"""first_name IS NULL AND birth_date IS NULL AND coalesce(last_name = '{WASTEWATER}', true)
         AND test_name IS NOT NULL AND submitter_name IS NOT NULL"""
@@ -135,28 +141,46 @@ def clean_details(rows: DataFrame) -> DataFrame:
     )
 
 
+def clean_measurements(rows: DataFrame) -> DataFrame:
+    """Clean the ``MEASUREMENT_COLUMNS`` of raw lab rows: one name per analyte and one spelling per result."""
+    return _typed_measurements(tidy_cells(rows, LAB_RESULTS.null_tokens, MEASUREMENT_COLUMNS))
+
+
+def clean_details(rows: DataFrame) -> DataFrame:
+    """Clean the ``DETAIL_COLUMNS`` of raw lab rows."""
+    return typed_details(tidy_details(rows))
+
+
 def clean_lab_rows(lab_results: DataFrame) -> DataFrame:
-    """Every lab row that isn't empty, fully cleaned."""
+    """Every lab row that isn't empty, with its measurement and its details cleaned."""
     rows = filled_rows(lab_results, LAB_RESULTS).drop("outbreak_code")
-    return map_text(clean_details(clean_measurements(rows)), F.lower, ["result_comment"])
+    return map_text(typed_details(_typed_measurements(rows)), F.lower, ["result_comment"])
 
 
-def split_orders(portal_orders: DataFrame) -> DataFrame:
-    """Lower-case orders with ``name`` split at its first comma and space into last and first name."""
-    orders = map_text(filled_rows(portal_orders, PORTAL_ORDERS), F.lower)
+def split_names(orders: DataFrame) -> DataFrame:
+    """Lower-case tidied orders, and split ``name`` at its first comma and space into last and first name."""
     halves = F.split("name", ", ", 2)
     names = [F.get(halves, 0).alias("last_name"), F.get(halves, 1).alias("first_name")]
     at = orders.columns.index("name")
-    return orders.select(*orders.columns[:at], *names, *orders.columns[at + 1 :])
+    return map_text(orders, F.lower).select(*orders.columns[:at], *names, *orders.columns[at + 1 :])
 
 
-def clean_orders(portal_orders: DataFrame) -> DataFrame:
-    """Portal orders in the registry's terms: numeric ids, two names, boolean answers and spaced statuses."""
-    orders = split_orders(portal_orders).withColumns(identity.cleaned_fields("portal"))
-    return map_text(orders, lambda name: strip(name, BLANKS_AND_LINE_BREAKS)).withColumns(
+def _typed_orders(orders: DataFrame) -> DataFrame:
+    named = split_names(orders).withColumns(identity.cleaned_fields("portal"))
+    return map_text(named, trim_white_space).withColumns(
         {
             "record_id": identity.order_number("record_id"),
             "status": F.regexp_replace("status", "^in", "in "),
-            **{name: look_up(name, {"yes": True, "no": False}) for name in SHARED_QUESTIONS},
+            **{name: F.expr(f"CASE {name} WHEN 'yes' THEN true WHEN 'no' THEN false END") for name in SHARED_QUESTIONS},
         }
     )
+
+
+def clean_orders(portal_orders: DataFrame) -> DataFrame:
+    """Portal orders in the registry's terms: numeric ids, two names, boolean answers and spaced statuses."""
+    return _typed_orders(filled_rows(portal_orders, PORTAL_ORDERS))
+
+
+def orders_for_linking(portal_orders: DataFrame) -> DataFrame:
+    """The ``clean_orders`` that name a specimen. They can't be empty, so only the columns in use are read."""
+    return _typed_orders(tidy_cells(portal_orders.where("lims_id IS NOT NULL")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from speclink.concurrency import in_parallel
 from speclink.defaults import REPORT_DATE
 from speclink.operators.joins import stack
+from speclink.operators.rows import spread
 from speclink.plans.intake import cleaning, quality
 from speclink.plans.snapshot import Snapshot
 from speclink.sources.files import output_folder
@@ -49,7 +50,7 @@ def clean_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_lab_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed and cleaned lab rows."""
-    return cleaning.clean_lab_rows(read_source(spark, data_dir, LAB_RESULTS))
+    return cleaning.clean_lab_rows(spread(read_source(spark, data_dir, LAB_RESULTS)))
 
 
 def clean_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from speclink.sources.schemas import LAB_RESULTS
 def portal_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portal orders linked by the specimen id they carry."""
     snapshot = Snapshot(spark, data_dir)
-    return links.portal_links(snapshot.orders(), snapshot.read(LAB_RESULTS))
+    return links.portal_links(snapshot.order_claims(), snapshot.read(LAB_RESULTS))
 
 
 def rule_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def unmatched_specimens(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def unmatched_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the whole forms of live requests without a link as CSV; return their patient and contact columns."""
-    unmatched = Snapshot(spark, data_dir).linkage(whole_requests=True).unmatched_requests()
+    unmatched = Snapshot(spark, data_dir).linkage(request_columns=["*"]).unmatched_requests()
     written = outputs.write_unmatched_requests(unmatched, output_folder(spark, output_dir))
     patient = ("date_collected", "mrn", "date_birth", "last_name", "first_name")
     return written.select("record_id", "covid19_timestamp", *patient, "orderer", "submitter", "submitter_phone")
@@ -60,6 +60,12 @@ def link_rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.rule_yield(Snapshot(spark, data_dir).linkage().pairs)
 
 
+def link_block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sizes of the groups of requests and specimens that the same-day rules will link with each other."""
+    snapshot = Snapshot(spark, data_dir)
+    return review.block_sizes(snapshot.request_identities(), snapshot.specimens())
+
+
 def link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field on which a linked request and specimen disagree."""
     linkage = Snapshot(spark, data_dir).linkage()
@@ -68,7 +74,7 @@ def link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_miss_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely matches between the two unmatched lists, where typing mistakes defeated every rule."""
-    linkage = Snapshot(spark, data_dir).linkage(whole_requests=True)
+    linkage = Snapshot(spark, data_dir).linkage(request_columns=links.REQUEST_COLUMNS)
     return review.near_misses(linkage.unmatched_requests(), linkage.unmatched_specimens())
 
 

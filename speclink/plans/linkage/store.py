@@ -44,8 +44,8 @@ class LinkStore:
         details = cleaning.clean_details(first_rows(runs.measurements(lab_results)))
         batch = {
             "specimens": details.select(*links.SPECIMEN_COLUMNS, *ROW_ORDER),
-            "requests": cleaning.clean_requests(requests).select(*links.REQUEST_COLUMNS),
-            "orders": cleaning.clean_orders(portal_orders).select(*links.PAIR, "status", "lwp_timestamp"),
+            "requests": cleaning.requests_for_linking(requests).select(*links.REQUEST_COLUMNS),
+            "orders": cleaning.orders_for_linking(portal_orders).select(*links.PAIR, "status", "lwp_timestamp"),
         }
         writes = (partial(write_table, rows, self._batch_path(name, version)) for name, rows in batch.items())
         new = dict(zip(batch, in_parallel(self.spark, *writes)))
@@ -67,7 +67,7 @@ class LinkStore:
     def changes(self, version: int) -> DataFrame:
         """Every pair from just before or after a version, with both confidences and the ``change_kind``."""
         after = self.table.read(before=version + 1)
-        before = self.table.read(before=version) if version else after.limit(0)
+        before = self.table.read(before=version) if version else after.where("false")
         both = before.selectExpr(*links.PAIR, "merge_confidence AS old_confidence").join(
             after.selectExpr(*links.PAIR, "merge_confidence AS new_confidence"), links.PAIR, "full"
         )

@@ -13,6 +13,7 @@ from speclink.functions.dates import timestamp_literal, timestamp_text
 from speclink.functions.identity import record_label
 from speclink.functions.text import look_up
 from speclink.operators.joins import left_join_many, stack, without_partner
+from speclink.operators.rows import keep_where
 from speclink.plans.linkage.links import PAIR
 from speclink.plans.specimens.runs import FINAL_RESULTS
 from speclink.vocabulary import ASSAYS, NOT_TESTED
@@ -27,7 +28,17 @@ _REQUEST_SYNONYMS = {"birth_date": "date_birth", "sex": "gender", "submitter_nam
 _REQUEST_SIDE = {_REQUEST_SYNONYMS.get(field, field): f"request_{field}" for field in (*LAB_WINS, *REQUEST_WINS)}
 _LAB_SIDE = {field: f"lab_{field}" for field in (*LAB_WINS, *REQUEST_WINS)}
 
-# All that the presented master takes from the specimen table.
+# All that the presented master takes from each side.
+REQUEST_COLUMNS = (
+    "record_id",
+    *_REQUEST_SIDE,
+    "covid19_timestamp",
+    "status_comment",
+    "state",
+    "zip",
+    "orderer",
+    "submitter_phone",
+)
 SPECIMEN_COLUMNS = ("lims_id", *_LAB_SIDE, "status", "date_received", "test_name", *FINAL_RESULTS)
 
 # How the master words the lab's and the portal's statuses.
@@ -162,4 +173,4 @@ def present(rows: DataFrame, run_time: datetime) -> DataFrame:
 def reportable_master(master: DataFrame) -> DataFrame:
     """The presented master with real nulls and dates, without wastewater, nameless and proficiency-test rows."""
     dates = {name: F.col(name).try_cast("date") for name in ("date_received", "date_collected", "birth_date")}
-    return master.replace("", None).withColumns(dates).where(counts_in_reports(str.upper))
+    return keep_where(master.replace("", None).withColumns(dates), counts_in_reports(str.upper))

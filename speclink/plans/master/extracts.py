@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclink.functions.controls import PROFICIENCY_BIRTH_DATE, PROFICIENCY_NAMES
 from speclink.functions.dates import days_before, leading_date, timestamp_literal
 from speclink.functions.identity import record_label, record_number
-from speclink.functions.text import strip
+from speclink.functions.text import trim_blanks
 from speclink.operators.checkpoints import materialize
 from speclink.operators.columns import lead_with
 from speclink.operators.joins import full_join_many, join_on, stack
@@ -79,11 +79,16 @@ _SAME_TEST = (
 )
 
 
+def _bare_specimen_number() -> Column:
+    return F.replace("lims_id", F.lit(assembly.RAPID_TEST_MARK))
+
+
 def clinical_extract(rows: DataFrame, run_time: datetime) -> DataFrame:
     """The master rows with everything known about them, results and clinical picture first."""
     merged = {field: assembly.best_value(field) for field in assembly.LAB_WINS if field in CLINICAL_COLUMNS}
-    ids = {"merge_timestamp": assembly.merge_timestamp(run_time), "record_id": F.upper(record_label(F.col("record_id")))}
-    return lead_with(rows.withColumns({**merged, **ids}), CLINICAL_COLUMNS)
+    merged["merge_timestamp"] = assembly.merge_timestamp(run_time)
+    merged["record_id"] = F.upper(record_label(F.col("record_id")))
+    return lead_with(rows.withColumns(merged), CLINICAL_COLUMNS)
 
 
 def provider_call_list(
@@ -118,7 +123,7 @@ def new_matches(master: DataFrame, report_date: date) -> DataFrame:
     )
     shown = {
         "covid19_timestamp": F.when(by_portal, stamped.cast("string")).otherwise(F.col("covid19_timestamp")),
-        "lims_id": F.when(by_portal, F.col("lims_id")).otherwise(strip("lims_id", assembly.RAPID_TEST_MARK)),
+        "lims_id": F.when(by_portal, F.col("lims_id")).otherwise(_bare_specimen_number()),
     }
     rows = master.select(*assembly.EXPORT_COLUMNS).where(is_new & ~wastewater & ~proficiency)
     return rows.withColumns(shown).distinct()
@@ -132,14 +137,14 @@ def record_lookup(master: DataFrame, lookups: DataFrame) -> DataFrame:
     """
     rows = master.withColumns(
         {
-            "number": strip("lims_id", assembly.RAPID_TEST_MARK).try_cast("bigint"),
+            "number": F.nullif(_bare_specimen_number(), F.lit("")).cast("bigint"),
             "record": record_number(F.lower("record_id")),
         }
     )
     ranges = lookups.selectExpr("stack(2, lims_id, lims_id, lims_id_from, lims_id_to) AS (low, high)")
     wanted = {
         "number": numbers_in_ranges(rows.select("number"), ranges),
-        "record": lookups.select(record_number(F.lower(strip("record_id"))).alias("record")).dropna().distinct(),
+        "record": lookups.select(record_number(F.lower(trim_blanks("record_id"))).alias("record")).dropna().distinct(),
     }
     for key, values in wanted.items():
         rows = join_on(rows, materialize(values).withColumn(f"{key}_wanted", F.lit(True)), [key], "left")

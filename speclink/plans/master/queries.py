@@ -11,14 +11,14 @@ from speclink.operators.checkpoints import materialize
 from speclink.plans.linkage import links
 from speclink.plans.master import assembly, extracts, outputs, patients
 from speclink.plans.snapshot import Snapshot
-from speclink.plans.specimens.table import WIDE_COLUMNS
 from speclink.sources.files import output_folder
 from speclink.sources.schemas import CODE_LABELS
 
 
 def master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked pairs, unlinked requests and unlinked specimens as the rows of the master."""
-    rows = Snapshot(spark, data_dir).linkage((*links.SPECIMEN_COLUMNS, "status"), whole_requests=True).master_rows()
+    needed = (*links.SPECIMEN_COLUMNS, "status"), (*links.REQUEST_COLUMNS, "covid19_timestamp")
+    rows = Snapshot(spark, data_dir).linkage(*needed).master_rows()
     return rows.select(*links.PAIR, "merge_confidence", "status", "status_comment", "covid19_timestamp")
 
 
@@ -38,7 +38,7 @@ def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients numbered densely by the birth date and names on their specimens."""
-    linkage = Snapshot(spark, data_dir).linkage(whole_requests=True)
+    linkage = Snapshot(spark, data_dir).linkage(request_columns=links.REQUEST_COLUMNS)
     linkage.prepare_master()
     return patients.patients_in_master(linkage.patient_ids, linkage.requests, linkage.pairs)
 
@@ -68,7 +68,7 @@ def clinical_extract(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, output_dir: str | None = None
 ) -> DataFrame:
     """Write the master with all request and specimen columns as CSV; return its clinical columns."""
-    rows = Snapshot(spark, data_dir).linkage(WIDE_COLUMNS, whole_requests=True).master_rows()
+    rows = Snapshot(spark, data_dir).linkage(["*"], ["*"]).master_rows()
     extract = extracts.clinical_extract(rows, run_time)
     return outputs.write_clinical_extract(extract, output_folder(spark, output_dir)).select(*extracts.CLINICAL_COLUMNS)
 
@@ -95,6 +95,7 @@ def provider_call_list(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the requests and orders that still lack a result three days after collection as CSV."""
-    linkage = Snapshot(spark, data_dir).linkage(whole_requests=True)
-    calls = extracts.provider_call_list(linkage.unmatched_requests(), linkage.orders, report_date, run_time)
+    snapshot = Snapshot(spark, data_dir)
+    unmatched = snapshot.linkage(request_columns=["*"]).unmatched_requests()
+    calls = extracts.provider_call_list(unmatched, snapshot.orders(), report_date, run_time)
     return outputs.write_call_list(calls, output_folder(spark, output_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speclink.functions.dates import exact_date
-from speclink.functions.text import look_up, rank_in
+from speclink.functions.text import cast_match, look_up, rank_in
 from speclink.operators.columns import tidy_cells
 from speclink.operators.grouping import count_by, with_total
 from speclink.vocabulary import ASSAYS, NOT_TESTED, RESULT_ORDER, UNRUN
@@ -53,7 +53,7 @@ def bench_reconciliation(specimens: DataFrame, bench_counts: DataFrame) -> DataF
     tallies = tidy_cells(bench_counts).select(
         exact_date("run_date").alias("run_date"),
         F.lower("assay").alias("assay"),
-        F.regexp_extract("samples", r"^[0-9]{1,9}\z", 0).try_cast("bigint").alias("n"),
+        cast_match("samples", r"^[0-9]{1,9}\z", "bigint").alias("n"),
     )
     manual = count_by(tallies.dropna().where(F.col("assay").isin(*ASSAYS)), "run_date", "assay")
 

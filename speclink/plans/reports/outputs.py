@@ -4,21 +4,32 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from speclink.functions.text import rank_in
+from speclink.plans.reports.tracking import SECTIONS
 from speclink.sources.csv_files import write_csv
 from speclink.vocabulary import ASSAYS
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's sort columns, those of them that descend, and the headings that differ from the column names."""
+    """A table's sort columns, and the headings that differ from its column names.
+
+    A sort column ascends unless it is ``descending`` or has a ``fixed_order`` of its values. Nulls come last.
+    """
 
     order: tuple[str, ...]
     descending: tuple[str, ...] = ()
+    fixed_order: dict[str, tuple[str, ...]] = field(default_factory=dict)
     headings: dict[str, str] = field(default_factory=dict)
 
+    def sort_key(self, column: str) -> Column:
+        """How to sort by one of the ``order`` columns."""
+        value = rank_in(column, self.fixed_order[column]) if column in self.fixed_order else column
+        return F.desc_nulls_last(value) if column in self.descending else F.asc_nulls_last(value)
+
 
 _SAMPLES = "Number of Samples"
 
@@ -51,7 +62,7 @@ LAYOUTS = {
     "county_series": Layout(("county", "date_received")),
     "weekly_chart_data": Layout(("chart", "series", "date_received")),
     **{f"manual_counts_{assay}": Layout(("run_date", "worksheet")) for assay in ASSAYS},
-    "tracking_report": Layout(("section", "line")),
+    "tracking_report": Layout(("section", "line"), fixed_order={"section": SECTIONS}),
     "follow_up_list": Layout(("lims_id",)),
 }
 
@@ -59,6 +70,6 @@ LAYOUTS = {
 def write_report_table(name: str, rows: DataFrame, folder: str) -> DataFrame:
     """Write the table to ``<folder>/<name>`` in its layout, and return what was written."""
     layout = LAYOUTS[name]
-    order = [(F.desc_nulls_last if key in layout.descending else F.asc_nulls_last)(key) for key in layout.order]
+    order = [layout.sort_key(column) for column in layout.order]
     headings = {column: layout.headings.get(column, column) for column in rows.columns}
     return write_csv(rows, f"{folder}/{name}", order, headings)

@@ -28,9 +28,11 @@ def positive_rows(master: DataFrame) -> DataFrame:
 
 
 def first_positives(master: DataFrame, report_date: date) -> DataFrame:
-    """Each patient's earliest collected positive in all history, and whether it was received ``in_week``."""
-    order = ascending("date_collected", "lims_id", "record_id", "date_received", "county")
-    firsts = first_per_key(positive_rows(master).select(*POSITIVE_COLUMNS), ["covid_id"], order)
+    """The master row of each patient's earliest collected positive ever, and whether it was received ``in_week``."""
+    deciding = ("date_collected", "lims_id", "record_id", "date_received", "county")
+    # The other columns only separate the versions of a repeated request, so that the choice is always the same.
+    order = ascending(*deciding, *(name for name in master.columns if name not in deciding))
+    firsts = first_per_key(positive_rows(master), ["covid_id"], order)
     return firsts.withColumn("in_week", F.coalesce(_in_week(report_date), F.lit(False)))
 
 

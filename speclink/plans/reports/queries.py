@@ -76,7 +76,14 @@ def weekly_line_lists(spark: SparkSession, data_dir: str, report_date: date = RE
 
 def first_positives(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each patient's first positive test, marked if it was received in the past week."""
-    return positives.first_positives(_master(spark, data_dir, patient_ids=True), report_date)
+    firsts = positives.first_positives(_master(spark, data_dir, patient_ids=True), report_date)
+    return firsts.select(*positives.POSITIVE_COLUMNS, "in_week")
+
+
+def weekly_new_positive_list(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """The whole master row of each patient who was first positive in the past week, for contact tracing."""
+    firsts = positives.first_positives(_master(spark, data_dir, patient_ids=True), report_date)
+    return firsts.where("in_week").drop("in_week")
 
 
 def weekly_new_positives(
@@ -106,7 +113,7 @@ def weekly_county_new_patients(
 def county_week_history(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The county tables of every report week so far."""
     master = _master(spark, data_dir, patient_ids=True)
-    results = materialize(master.select(*positives.POSITIVE_COLUMNS, "test_result_cov").dropna(subset="test_result_cov"))
+    results = materialize(master.select(*positives.POSITIVE_COLUMNS, "test_result_cov"))
     return positives.county_week_history(results, positives.first_positives(results, report_date), report_date)
 
 
@@ -146,6 +153,11 @@ def result_series(spark: SparkSession, data_dir: str, report_date: date = REPORT
     return series.result_series(_specimens(spark, data_dir), report_date)
 
 
+def result_chart_stacks(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """The result series laid out for the stacked daily and cumulative charts."""
+    return series.stacked(result_series(spark, data_dir, report_date))
+
+
 def county_series(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """A gap-free daily series of positive tests per county."""
     return series.county_series(_master(spark, data_dir), report_date)
@@ -159,7 +171,10 @@ def weekly_chart_data(spark: SparkSession, data_dir: str, report_date: date = RE
         lambda: county_series(spark, data_dir, report_date),
     )
     charts = series.chart_data(
-        series.received_series(tally), series.turnaround_series(tally), series.result_series(tally, report_date), counties
+        series.received_series(tally),
+        series.turnaround_series(tally),
+        series.result_series(tally, report_date),
+        counties,
     )
     return series.recent_end(charts, report_date)
 

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from speclink.defaults import FIRST_TESTING_DAY
 from speclink.functions.dates import days_before
+from speclink.functions.text import rank_in
 from speclink.operators.calendar import each_day, fill_days, rolling_mean, running_total
-from speclink.operators.grouping import count_by
+from speclink.operators.grouping import ascending, count_by
 from speclink.operators.joins import stack
 from speclink.plans.reports.positives import positive_rows
 from speclink.plans.reports.weekly import WEEK_DAYS
-from speclink.vocabulary import RESULT_ORDER
+from speclink.vocabulary import INCONCLUSIVE, INVALID, NEGATIVE, NOT_TESTED, POSITIVE, RESULT_ORDER, UNRUN
 
 CHART_COLUMNS = ("chart", "series", "date_received", "n", "sevendayavg", "running_total")
 
+# Stacked charts from the bottom up: the small layers lie on the axis, where they can be compared.
+STACK_ORDER = (POSITIVE, INCONCLUSIVE, INVALID, NOT_TESTED, UNRUN, NEGATIVE)
+
 
 def received_series(specimens: DataFrame) -> DataFrame:
     """Specimens per day with receipts, their mean over the last seven such days, and the running total."""
@@ -47,6 +51,19 @@ def result_series(specimens: DataFrame, report_date: date, first_day: date = FIR
     )
 
 
+def stacked(results: DataFrame) -> DataFrame:
+    """Give each point of the ``result_series`` its layer in a stacked bar, and the heights at which it starts."""
+    result = F.coalesce("test_result_cov", F.lit(UNRUN))
+    upwards = Window.partitionBy("date_received").orderBy(*ascending(rank_in(result, STACK_ORDER), result))
+    return results.withColumns(
+        {
+            "layer": F.row_number().over(upwards),
+            "n_below": running_total("n", upwards) - F.col("n"),
+            "cum_below": running_total("cum_result", upwards) - F.col("cum_result"),
+        }
+    )
+
+
 def county_series(master: DataFrame, report_date: date, first_day: date = FIRST_TESTING_DAY) -> DataFrame:
     """A gap-free series of positive tests per county with running totals. The unfinished report date shows 0."""
     counts = count_by(positive_rows(master).where(F.col("date_received") < report_date), "date_received", "county")
@@ -55,9 +72,7 @@ def county_series(master: DataFrame, report_date: date, first_day: date = FIRST_
     return filled.withColumn("cum_county", running_total("n", by_day))
 
 
-def chart_data(
-    received: DataFrame, turnaround: DataFrame, results: DataFrame, counties: DataFrame
-) -> DataFrame:
+def chart_data(received: DataFrame, turnaround: DataFrame, results: DataFrame, counties: DataFrame) -> DataFrame:
     """The four series in one table, told apart by ``chart`` and ``series``."""
     charts = {
         "received": received.withColumnRenamed("cum_total", "running_total"),
@@ -74,7 +89,8 @@ def recent_end(charts: DataFrame, report_date: date, days: int = WEEK_DAYS) -> D
     The chart of receipts stops at the report date; that of turnaround also shows receipts misdated into the future.
     """
     day = F.col("date_received")
-    return charts.where((day >= days_before(report_date, days)) & ((F.col("chart") != "received") | (day <= report_date)))
+    future_receipt = (F.col("chart") == "received") & (day > report_date)
+    return charts.where((day >= days_before(report_date, days)) & ~future_receipt)
 
 
 def backlog_series(specimens: DataFrame, last_day: date, first_day: date = FIRST_TESTING_DAY) -> DataFrame:

@@ -15,6 +15,7 @@ from speclink.operators.numbering import number_rows
 from speclink.plans.specimens.table import LIST_COLUMNS
 from speclink.vocabulary import NOT_TESTED
 
+SECTIONS = ("status", "requests", "results", "incoming")
 STAGES = ("lab", "received", "portal")
 PORTAL_STATUS_ORDER = ("in transit", "receivedinlab", "in process")
 
@@ -91,11 +92,11 @@ def report_lines(status: DataFrame, requests: DataFrame, results: DataFrame, inc
         shown = counts.withColumnRenamed(label, "label").orderBy(*ascending("label")).limit(LINES_SHOWN)
         return shown.withColumn("line", F.row_number().over(Window.orderBy(*ascending("label"))))
 
-    sections = {
-        "status": status,
-        "requests": first_lines(requests, "stage"),
-        "results": first_lines(results, "test_result_cov"),
-        "incoming": incoming.where(F.col("line") <= LINES_SHOWN).withColumnRenamed("submitter_name", "label"),
-    }
-    lines = stack(*(rows.withColumn("section", F.lit(section)) for section, rows in sections.items()))
+    tables = (
+        status,
+        first_lines(requests, "stage"),
+        first_lines(results, "test_result_cov"),
+        incoming.where(F.col("line") <= LINES_SHOWN).withColumnRenamed("submitter_name", "label"),
+    )
+    lines = stack(*(rows.withColumn("section", F.lit(section)) for section, rows in zip(SECTIONS, tables)))
     return lines.select("section", "line", "label", "n", "total")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speclink.functions.dates import days_before, in_days_before
+from speclink.functions.dates import in_days_before, span_before
 from speclink.functions.text import look_up
 from speclink.operators.calendar import each_day, fill_days
 from speclink.operators.columns import column_values, unique_names
@@ -64,7 +64,7 @@ def summary(specimens: DataFrame, report_date: date, days: int = WEEK_DAYS) -> D
             F.count_if(~result.isin(*RESULT_ORDER)).alias("other_result"),
         )
     )
-    week = each_day(specimens.sparkSession, "date_received", days_before(report_date, days), days_before(report_date, 1))
+    week = each_day(specimens.sparkSession, "date_received", *span_before(report_date, days))
     return week.join(counts, "date_received", "left").fillna(0)
 
 
@@ -85,7 +85,7 @@ def category_counts(specimens: DataFrame, report_date: date, days: int = WEEK_DA
         .groupBy("date_received", "category")
         .agg(F.expr("count_if(second_run IS NULL) + count(DISTINCT second_run) AS n"))
     )
-    return fill_days(counts, "date_received", "category", days_before(report_date, days), days_before(report_date, 1))
+    return fill_days(counts, "date_received", "category", *span_before(report_date, days))
 
 
 def category_matrix(counts: DataFrame) -> DataFrame:

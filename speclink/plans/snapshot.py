@@ -85,12 +85,16 @@ class Snapshot:
 
     def request_identities(self) -> DataFrame:
         """Just what linking needs of the registry, which spares the cancel list."""
-        return cleaning.clean_requests(self.read(REQUESTS)).select(*links.REQUEST_COLUMNS)
+        return cleaning.requests_for_linking(self.read(REQUESTS)).select(*links.REQUEST_COLUMNS)
 
     def orders(self) -> DataFrame:
         """The cleaned portal orders."""
         return cleaning.clean_orders(self.read(PORTAL_ORDERS))
 
+    def order_claims(self) -> DataFrame:
+        """The cleaned portal orders that name a specimen."""
+        return cleaning.orders_for_linking(self.read(PORTAL_ORDERS))
+
     def measurements(self) -> DataFrame:
         """The lab rows of specimens, with run numbers."""
         return runs.measurements(self.read(LAB_RESULTS))
@@ -103,20 +107,28 @@ class Snapshot:
         """The specimens that reports count."""
         return table.reportable_specimens(self.specimens())
 
-    def linkage(self, specimen_columns: Sequence[str] = links.SPECIMEN_COLUMNS, whole_requests: bool = False) -> Linkage:
-        """Clean and store both sides for linking: by default only the columns that the rules compare."""
-        requests = self.requests if whole_requests else self.request_identities
+    def linkage(
+        self, specimen_columns: Sequence[str] = links.SPECIMEN_COLUMNS, request_columns: Sequence[str] | None = None
+    ) -> Linkage:
+        """Clean both sides and store the given columns of them; ``["*"]`` keeps all.
+
+        By default these are only the columns that the rules compare, and the cancel list isn't applied.
+        """
+
+        def requests() -> DataFrame:
+            return self.requests().select(*request_columns) if request_columns else self.request_identities()
+
         sides = in_parallel(
             self.spark,
             lambda: materialize(requests()),
-            self.orders,
+            self.order_claims,
             lambda: materialize(self.specimens().select(*specimen_columns)),
         )
         return Linkage(*sides)
 
     def master_linkage(self) -> Linkage:
         """A linkage with every column that the presented master draws on."""
-        return self.linkage(assembly.SPECIMEN_COLUMNS, whole_requests=True)
+        return self.linkage(assembly.SPECIMEN_COLUMNS, assembly.REQUEST_COLUMNS)
 
     def master(self, run_time: datetime = RUN_TIME, patient_ids: bool = True) -> DataFrame:
         """The presented master. Leaving out ``covid_id`` saves numbering the patients."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speclink.functions import controls
+from speclink.operators.rows import keep_where
 from speclink.plans.specimens import runs
 from speclink.plans.specimens.table import reportable_specimens
 from speclink.vocabulary import WASTEWATER
@@ -22,7 +23,7 @@ def control_specimens(specimens: DataFrame) -> DataFrame:
     rows = specimens.select(
         "lims_id", kind.alias("kind"), "date_received", "test_name", "test_result_cov", "submitter_name"
     )
-    return rows.where("kind IS NOT NULL")
+    return keep_where(rows, F.isnotnull("kind"))
 
 
 def run_collisions(subsample_results: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from speclink.functions.controls import counts_in_reports
 from speclink.operators.grouping import ascending, first_per_key
-from speclink.plans.intake.cleaning import DETAIL_COLUMNS, clean_details
+from speclink.operators.rows import keep_where
+from speclink.plans.intake.cleaning import DETAIL_COLUMNS, clean_details, tidy_details, typed_details
 from speclink.plans.specimens import runs
 
 WIDE_COLUMNS = (
@@ -67,13 +68,14 @@ def wide_specimens(lab_results: DataFrame) -> DataFrame:
     """One row per specimen of the raw lab rows: its details, six runs and final results.
 
     Later rows neither fill nor correct the details of the first. Details and results are reduced
-    separately, before their shuffles, and meet already partitioned by specimen. A query that needs no
-    results therefore never computes them.
+    separately, before their shuffles, and meet already partitioned and sorted by specimen. A query that
+    needs no results therefore never computes them.
     """
     rows = runs.measurements(lab_results)
-    details = clean_details(first_rows(rows).select("lims_id", *DETAIL_COLUMNS))
+    details = tidy_details(first_rows(rows).select("lims_id", *DETAIL_COLUMNS))
     results = runs.with_final_results(runs.specimen_runs(rows))
-    return details.join(results, "lims_id", "left").select(*WIDE_COLUMNS)
+    # Typing after the join splits the generated code in two; in one piece it is too long for the JVM to compile.
+    return typed_details(details.join(results.hint("merge"), "lims_id", "left")).select(*WIDE_COLUMNS)
 
 
 def running_specimens(lab_results: DataFrame) -> DataFrame:
@@ -93,4 +95,4 @@ def is_reportable() -> Column:
 def reportable_specimens(specimens: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The specimens that reports count, with null for empty text. The columns in ``also`` come along unchanged."""
     rows = specimens.select(*REPORT_COLUMNS, *also).replace("", None, subset=list(REPORT_COLUMNS))
-    return rows.where(is_reportable())
+    return keep_where(rows, is_reportable())

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from speclink.operators.checkpoints import materialize
-from speclink.plans.intake.cleaning import clean_requests
-from speclink.plans.linkage.links import PAIR
+from speclink.plans.intake.cleaning import requests_for_linking
+from speclink.plans.linkage.links import PAIR, REQUEST_COLUMNS
 from speclink.plans.snapshot import Snapshot
 from speclink.plans.specimens.table import REPORT_COLUMNS, reportable_specimens
 from speclink.plans.studies import field_weights, link_score, patients, positivity, submitters
@@ -43,13 +43,13 @@ def patient_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly agreement on each identity field speaks for a true link."""
     snapshot = Snapshot(spark, data_dir)
-    return field_weights.match_weights(clean_requests(snapshot.read(REQUESTS)), snapshot.reportable_specimens())
+    return field_weights.match_weights(requests_for_linking(snapshot.read(REQUESTS)), snapshot.reportable_specimens())
 
 
 def link_score_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn a link score from portal orders, save the model, and score every candidate pair."""
     snapshot = Snapshot(spark, data_dir)
-    pairs = materialize(link_score.candidates(snapshot.orders(), snapshot.reportable_specimens()))
+    pairs = materialize(link_score.candidates(snapshot.order_claims(), snapshot.reportable_specimens()))
     model = link_score.train(pairs)
     model.save(spark, f"{output_folder(spark, output_dir)}/link_score_model")
     return pairs.select(*PAIR, "is_link", "held_out", model.score().alias("score"))
@@ -57,8 +57,9 @@ def link_score_model(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def positivity_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the chance of a positive from symptoms and exposures, save the model, and score every specimen."""
-    linkage = Snapshot(spark, data_dir).linkage(REPORT_COLUMNS, whole_requests=True)
-    specimens = materialize(positivity.examples(reportable_specimens(linkage.specimens), linkage.pairs, linkage.requests))
+    linkage = Snapshot(spark, data_dir).linkage(REPORT_COLUMNS, (*REQUEST_COLUMNS, *positivity.ANSWERS))
+    reportable = reportable_specimens(linkage.specimens)
+    specimens = materialize(positivity.examples(reportable, linkage.pairs, linkage.requests))
     model = positivity.train(specimens)
     model.save(spark, f"{output_folder(spark, output_dir)}/positivity_model")
     return specimens.select("lims_id", "positive", "held_out", model.score().alias("score"))

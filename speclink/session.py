@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The master build compiles more than the default hundred classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM leaves longer methods uncompiled, and cleaning many text columns in one step can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from speclink.operators.columns import renamed, require_columns, tidy_cells
 from speclink.sources.schemas import Source
@@ -22,6 +22,11 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine="true", nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
 
 
+def _sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort into ranges. Rows that tie are told apart by where they come from, so that no one task gets them all."""
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+
+
 def write_csv(
     rows: DataFrame, path: str, order: Sequence[Column | str] = (), headings: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -31,20 +36,15 @@ def write_csv(
     With ``headings``, every column must have one; otherwise nothing is written. The returned rows
     have the original column names and types again.
     """
-    ordered = rows.orderBy(*order) if order else rows
+    ordered = _sorted(rows, order) if order else rows
     headed = ordered if headings is None else renamed(ordered, headings)
     headed.write.options(**_DIALECT, **MARK_COMPLETE).csv(path, mode="overwrite")
-    return read_csv(rows.sparkSession, path, rows.schema)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read files from ``write_csv``, taking the columns by position whatever their headings."""
-    return _reader(spark).schema(schema).csv(path)
+    return _reader(rows.sparkSession).schema(headed.schema).csv(path).toDF(*rows.columns)
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row, holding only its first cell, per data line of CSV files: enough to count them."""
-    return _reader(spark).schema("first_cell string").csv(path, mode="PERMISSIVE")
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files as text under their own headings."""
+    return _reader(spark).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, source: Source, headings: Mapping[str, str] | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def read_export(spark: SparkSession, path: str, source: Source, headings: Mappin
     A heading that the map lacks, a missing column, a malformed line, or a file whose headings differ from
     the first file's stops the read. Columns that the map knows but the source doesn't declare are skipped.
     """
-    header = _reader(spark).csv(path)
+    header = read_csv(spark, path)
     names = (header if headings is None else renamed(header, headings)).columns
     require_columns(source.columns, names, path)
     cells = _reader(spark).schema(header.schema).csv(path, enforceSchema=False).toDF(*names)

@@ -14,12 +14,17 @@ _COMPLETE_MARKER = "_SUCCESS"
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def source_path(data_dir: str, source: Source) -> str:
+    """Where a source's Parquet file or folder lies."""
+    return f"{data_dir}/{source.name}.parquet"
+
+
 def read_source(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with the source's declared schema.
+    """Read a source with its declared schema.
 
     Spark would fill a column that the files lack with nulls, and nulls link to nulls, so it is an error here.
     """
-    path = f"{data_dir}/{source.name}.parquet"
+    path = source_path(data_dir, source)
     require_columns(source.columns, spark.read.parquet(path).columns, path)
     return spark.read.schema(source.schema).parquet(path)
 

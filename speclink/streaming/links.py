@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from speclink.operators.joins import stack, with_partner
-from speclink.plans.intake.cleaning import clean_orders, clean_requests
+from speclink.plans.intake.cleaning import clean_orders, orders_for_linking, requests_for_linking
 from speclink.plans.linkage import rules
 from speclink.plans.linkage.links import PAIR, REQUEST_COLUMNS, rule_links
 from speclink.sources.keyed_table import KeyedTable
@@ -69,7 +69,7 @@ def announce_portal_links(
             pairs = stack(pairs, confirmed(sightings.read(before=batch_id), new))
         announced.merge(batch_id, pairs)
 
-    claims = clean_orders(portal_orders).select(*PAIR).dropna()
+    claims = orders_for_linking(portal_orders).select(*PAIR).dropna()
     specimens = lab_results.select("lims_id").dropna()
     return start(stack(claims, specimens).dropDuplicates(), apply_batch, folder, every)
 
@@ -79,7 +79,9 @@ def request_link_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/request_links", PAIR)
 
 
-def keep_request_links(requests: DataFrame, specimens: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def keep_request_links(
+    requests: DataFrame, specimens: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Link arriving requests to a stored specimen table by the same-day rules.
 
     A later version of a request can strengthen a pair but never weakens it.
@@ -87,10 +89,10 @@ def keep_request_links(requests: DataFrame, specimens: DataFrame, folder: str, e
     table = request_link_table(requests.sparkSession, folder)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        pairs = rule_links(batch, specimens).select(*PAIR, rules.strongest_rank(rules.SAME_DAY_RULES).alias("rule_rank"))
+        pairs = rule_links(batch, specimens).withColumn("rule_rank", rules.strongest_rank(rules.SAME_DAY_RULES))
         if batch_id:
             stored = table.read(before=batch_id).selectExpr(*PAIR, "rule_rank AS stored_rank")
             pairs = pairs.join(stored, PAIR, "left").where("coalesce(rule_rank < stored_rank, true)")
         table.merge(batch_id, pairs.select(*PAIR, "rule_rank").withColumns(rules.grades()))
 
-    return start(clean_requests(requests).select(*REQUEST_COLUMNS), apply_batch, folder, every)
+    return start(requests_for_linking(requests).select(*REQUEST_COLUMNS), apply_batch, folder, every)
