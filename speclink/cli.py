@@ -94,7 +94,7 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name. This is the only place that reads the clock."""
+    """Run the job that the arguments name. The date and time default to now here, and nowhere else."""
     args = _parser(datetime.now().replace(microsecond=0)).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("speclink").setLevel(logging.INFO)

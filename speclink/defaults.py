@@ -1,6 +1,6 @@
 """Dates that the ready-made queries assume unless they are given others.
 
-Nothing below the command line reads the clock, so a run can always be repeated for a past day.
+No result depends on the clock, so a run can always be repeated for a past day.
 """
 
 from datetime import date, datetime

@@ -21,6 +21,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def broadcast_if_small(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Mark a table of short rows for broadcasting if a count shows it to be small; otherwise it is shuffled."""
+    return F.broadcast(rows) if rows.count() <= most_rows else rows
+
+
 def with_partner(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return join_on(rows, others.select(*keys).distinct(), keys, "left_semi")

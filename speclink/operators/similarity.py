@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from speclink.operators.checkpoints import materialize
 from speclink.operators.joins import join_on, stack, with_partner, without_partner
+from speclink.operators.rows import keep_where
 
 _SEED = 2020
 
@@ -71,10 +72,10 @@ def _split_crowded(members: DataFrame, texts: DataFrame, threshold: float, crowd
     crowded = materialize(sizes.where(F.col("fewer") > crowd))
     if crowded.isEmpty():
         return members
-    in_crowds = with_partner(members, crowded, ["bucket"])
+    in_crowds = materialize(with_partner(members, crowded, ["bucket"]))
     rarest = _rarest_pieces(with_partner(texts, in_crowds, ["id"]), threshold)
     split = in_crowds.join(rarest, "id").withColumn("bucket", F.xxhash64("bucket", "piece")).drop("piece")
-    return materialize(stack(without_partner(members, crowded, ["bucket"]), split))
+    return stack(without_partner(members, crowded, ["bucket"]), materialize(split))
 
 
 def similar_texts(
@@ -100,7 +101,9 @@ def similar_texts(
     )
     for side in ("left", "right"):
         candidates = candidates.join(texts.selectExpr(f"id AS {side}_id", f"text AS {side}_text"), f"{side}_id")
-    both = pieces("left_text"), pieces("right_text")
-    similarity = F.size(F.array_intersect(*both)) / F.size(F.array_union(*both))
-    measured = candidates.select("left_text", "right_text", similarity.alias("similarity"))
-    return measured.where(F.col("similarity") >= threshold)
+    measured = (
+        candidates.withColumns({"a": pieces("left_text"), "b": pieces("right_text")})
+        .withColumn("shared", F.size(F.array_intersect("a", "b")))
+        .selectExpr("left_text", "right_text", "shared / (size(a) + size(b) - shared) AS similarity")
+    )
+    return keep_where(measured, F.col("similarity") >= threshold)

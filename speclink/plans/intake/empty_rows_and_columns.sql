@@ -1,29 +1,27 @@
 -- uses: tidy_requests, tidy_cancellations, tidy_lab_rows, tidy_orders
-WITH cells AS (
-    SELECT 'test_requests' AS source, * FROM (
-        UNPIVOT (SELECT row_number() OVER () AS row_no, COLUMNS(*) IS NOT NULL FROM tidy_requests)
-        ON COLUMNS(* EXCLUDE (row_no))
-    )
+WITH counts AS (
+    SELECT
+        'test_requests' AS source, name AS column_name, value AS filled,
+        (SELECT count(*) FROM tidy_requests WHERE COLUMNS(*) IS NULL) AS empty_rows,
+        (SELECT count(*) FROM tidy_requests) AS all_rows
+    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM tidy_requests) ON COLUMNS(*))
     UNION ALL
-    SELECT 'cancellations', * FROM (
-        UNPIVOT (SELECT row_no, COLUMNS(* EXCLUDE (row_no)) IS NOT NULL FROM tidy_cancellations)
-        ON COLUMNS(* EXCLUDE (row_no))
-    )
+    SELECT
+        'cancellations' AS source, name AS column_name, value AS filled,
+        (SELECT count(*) FROM tidy_cancellations WHERE COLUMNS(* EXCLUDE (row_no)) IS NULL) AS empty_rows,
+        (SELECT count(*) FROM tidy_cancellations) AS all_rows
+    FROM (UNPIVOT (SELECT count(COLUMNS(* EXCLUDE (row_no))) FROM tidy_cancellations) ON COLUMNS(*))
     UNION ALL
-    SELECT 'lab_results', * FROM (
-        UNPIVOT (SELECT row_no, COLUMNS(* EXCLUDE (row_no)) IS NOT NULL FROM tidy_lab_rows)
-        ON COLUMNS(* EXCLUDE (row_no))
-    )
+    SELECT
+        'lab_results' AS source, name AS column_name, value AS filled,
+        (SELECT count(*) FROM tidy_lab_rows WHERE COLUMNS(* EXCLUDE (row_no)) IS NULL) AS empty_rows,
+        (SELECT count(*) FROM tidy_lab_rows) AS all_rows
+    FROM (UNPIVOT (SELECT count(COLUMNS(* EXCLUDE (row_no))) FROM tidy_lab_rows) ON COLUMNS(*))
     UNION ALL
-    SELECT 'portal_orders', * FROM (
-        UNPIVOT (SELECT row_number() OVER () AS row_no, COLUMNS(*) IS NOT NULL FROM tidy_orders)
-        ON COLUMNS(* EXCLUDE (row_no))
-    )
-), per_source AS (
-    SELECT source, count(*) FILTER (NOT is_filled) AS empty_rows, count(*) FILTER (is_filled) AS kept_rows
-    FROM (SELECT source, bool_or(value) AS is_filled FROM cells GROUP BY source, row_no)
-    GROUP BY source
+    SELECT
+        'portal_orders' AS source, name AS column_name, value AS filled,
+        (SELECT count(*) FROM tidy_orders WHERE COLUMNS(*) IS NULL) AS empty_rows,
+        (SELECT count(*) FROM tidy_orders) AS all_rows
+    FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM tidy_orders) ON COLUMNS(*))
 )
-SELECT source, name AS column_name, count(*) FILTER (value) AS filled, filled = 0 AS dropped, empty_rows, kept_rows
-FROM cells JOIN per_source USING (source)
-GROUP BY source, name, empty_rows, kept_rows
+SELECT source, column_name, filled, filled = 0 AS dropped, empty_rows, all_rows - empty_rows AS kept_rows FROM counts

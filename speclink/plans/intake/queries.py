@@ -67,6 +67,6 @@ def lab_row_faults(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, output_dir: str | None = None
 ) -> DataFrame:
     """Store the faulty lab rows for review, and return one row per fault."""
-    faulty = quality.lab_row_faults(read_source(spark, data_dir, LAB_RESULTS), report_date)
+    faulty = quality.lab_row_faults(spread(read_source(spark, data_dir, LAB_RESULTS)), report_date)
     review = write_table(faulty, f"{output_folder(spark, output_dir)}/lab_row_review")
     return review.select("row_no", F.explode("faults").alias("fault"), "lims_id")

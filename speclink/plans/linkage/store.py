@@ -61,7 +61,7 @@ class LinkStore:
             changed = without_partner(pairs, stored, [*links.PAIR, "rule_rank"])
             self.table.merge(version, changed, deletes=without_partner(stored, pairs, links.PAIR))
         else:
-            self.table.merge(version, pairs)
+            self.table.apply(version, pairs)
         return version
 
     def changes(self, version: int) -> DataFrame:

@@ -12,7 +12,7 @@ from speclink.functions.controls import counts_in_reports
 from speclink.functions.dates import timestamp_literal, timestamp_text
 from speclink.functions.identity import record_label
 from speclink.functions.text import look_up
-from speclink.operators.joins import left_join_many, stack, without_partner
+from speclink.operators.joins import broadcast_if_small, left_join_many, stack, without_partner
 from speclink.operators.rows import keep_where
 from speclink.plans.linkage.links import PAIR
 from speclink.plans.specimens.runs import FINAL_RESULTS
@@ -78,6 +78,8 @@ EXPORT_COLUMNS = (
 
 def _decode(rows: DataFrame, code_labels: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Replace the column of each code list by its labels; ``unknown_codes`` counts a row's codes that have none."""
+    # A shuffle by so few different codes would leave nearly all the work to a handful of tasks.
+    code_labels = broadcast_if_small(code_labels)
     decoded = rows
     for code_list, name in columns.items():
         labels = code_labels.where(F.col("code_list") == code_list)

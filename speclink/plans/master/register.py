@@ -24,5 +24,5 @@ def register_patients(register: KeyedTable, specimens: DataFrame) -> int:
         known = register.read()
         newcomers = without_partner(newcomers, known, PATIENT)
         last_id = known.agg(F.max(F.col("covid_id").cast("bigint"))).first()[0] or 0
-    register.merge(version, number_patients(newcomers, start=last_id + 1).withColumn("added_in", F.lit(version)))
+    register.apply(version, number_patients(newcomers, start=last_id + 1).withColumn("added_in", F.lit(version)))
     return version

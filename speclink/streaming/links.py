@@ -13,7 +13,7 @@ from speclink.plans.intake.cleaning import clean_orders, orders_for_linking, req
 from speclink.plans.linkage import rules
 from speclink.plans.linkage.links import PAIR, REQUEST_COLUMNS, rule_links
 from speclink.sources.keyed_table import KeyedTable
-from speclink.streaming.runner import start, upsert_batch
+from speclink.streaming.runner import first_sightings, start, upsert_batch
 
 
 def order_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -67,11 +67,11 @@ def announce_portal_links(
         pairs = confirmed(new, sightings.read())
         if batch_id:
             pairs = stack(pairs, confirmed(sightings.read(before=batch_id), new))
-        announced.merge(batch_id, pairs)
+        announced.apply(batch_id, pairs)
 
     claims = orders_for_linking(portal_orders).select(*PAIR).dropna()
     specimens = lab_results.select("lims_id").dropna()
-    return start(stack(claims, specimens).dropDuplicates(), apply_batch, folder, every)
+    return start(first_sightings(stack(claims, specimens)), apply_batch, folder, every)
 
 
 def request_link_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -93,6 +93,6 @@ def keep_request_links(
         if batch_id:
             stored = table.read(before=batch_id).selectExpr(*PAIR, "rule_rank AS stored_rank")
             pairs = pairs.join(stored, PAIR, "left").where("coalesce(rule_rank < stored_rank, true)")
-        table.merge(batch_id, pairs.select(*PAIR, "rule_rank").withColumns(rules.grades()))
+        table.apply(batch_id, pairs.select(*PAIR, "rule_rank").withColumns(rules.grades()))
 
     return start(requests_for_linking(requests).select(*REQUEST_COLUMNS), apply_batch, folder, every)

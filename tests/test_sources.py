@@ -176,15 +176,16 @@ class TestKeyedTable:
             table.merge(version, self.rows(spark, upserts), self.rows(spark, dict.fromkeys(deletes)))
             states.append({key: value for key, value in {**states[-1], **upserts}.items() if key not in deletes})
             assert dict(table.upserted_in(version).collect()) == upserts
+            assert {key for (key,) in table.keys_changed_in(version).collect()} == {*upserts, *deletes}
         assert [dict(table.read(before=version).collect()) for version in range(1, 6)] == states[1:]
         assert all("snapshot" in path for path in table.read().inputFiles())
 
     def test_a_version_counts_once_and_only_when_complete(self, spark, tmp_path):
         table = KeyedTable(spark, str(tmp_path), ["key"])
-        assert table.merge(0, self.rows(spark, {1: "first"}))
-        assert not table.merge(0, self.rows(spark, {1: "repeated"}))
-        table.merge(1, self.rows(spark, {2: "interrupted"}))
+        assert table.apply(0, self.rows(spark, {1: "first"}))
+        assert not table.apply(0, self.rows(spark, {1: "repeated"}))
+        table.apply(1, self.rows(spark, {2: "interrupted"}))
         (tmp_path / "0000000001-changes" / "_SUCCESS").unlink()
         assert table.read().collect() == [(1, "first")]
-        assert table.merge(1, self.rows(spark, {3: "retried"}))
+        assert table.apply(1, self.rows(spark, {3: "retried"}))
         assert dict(table.read().collect()) == {1: "first", 3: "retried"}
