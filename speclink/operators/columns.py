@@ -59,7 +59,7 @@ def unique_names(names: Iterable[str]) -> list[str]:
 
 
 def column_values(values: DataFrame) -> list[Row]:
-    """Fetch rows that are about to become one column each. More than Spark would pivot is an error."""
+    """Fetch rows that stand for one column each. More than Spark would pivot is an error."""
     most = int(values.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     rows = values.take(most + 1)
     if len(rows) > most:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from speclink.operators.checkpoints import materialize
 from speclink.operators.joins import join_on, stack, with_partner, without_partner
-from speclink.operators.rows import keep_where
+from speclink.operators.rows import keep_where, spread
 
 _SEED = 2020
 
@@ -89,16 +89,12 @@ def similar_texts(
     sides = stack(left.selectExpr("text", "true AS is_left"), right.selectExpr("text", "false AS is_left"))
     texts = materialize(sides.where("length(text) >= 3").distinct().withColumn("id", F.monotonically_increasing_id()))
     buckets = _buckets("text", *band_shape(texts.count(), threshold, recall))
-    members = materialize(texts.select("id", "is_left", F.explode(buckets).alias("bucket")))
+    members = materialize(spread(texts).select("id", "is_left", F.explode(buckets).alias("bucket")))
     members = _split_crowded(members, texts, threshold, crowd)
 
-    candidates = (
-        members.where("is_left")
-        .selectExpr("bucket", "id AS left_id")
-        .join(members.where("NOT is_left").selectExpr("bucket", "id AS right_id"), "bucket")
-        .select("left_id", "right_id")
-        .distinct()
-    )
+    lefts = members.where("is_left").selectExpr("bucket", "id AS left_id")
+    rights = members.where("NOT is_left").selectExpr("bucket", "id AS right_id")
+    candidates = spread(materialize(lefts.join(rights, "bucket").drop("bucket").distinct()))
     for side in ("left", "right"):
         candidates = candidates.join(texts.selectExpr(f"id AS {side}_id", f"text AS {side}_text"), f"{side}_id")
     measured = (

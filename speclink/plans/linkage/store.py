@@ -64,10 +64,10 @@ class LinkStore:
             self.table.apply(version, pairs)
         return version
 
-    def changes(self, version: int) -> DataFrame:
-        """Every pair from just before or after a version, with both confidences and the ``change_kind``."""
-        after = self.table.read(before=version + 1)
-        before = self.table.read(before=version) if version else after.where("false")
+    def changes(self, since: int) -> DataFrame:
+        """Every pair that is linked now or was before version ``since``, with both confidences and what changed."""
+        after = self.table.read()
+        before = self.table.read(before=since) if since else after.where("false")
         both = before.selectExpr(*links.PAIR, "merge_confidence AS old_confidence").join(
             after.selectExpr(*links.PAIR, "merge_confidence AS new_confidence"), links.PAIR, "full"
         )

@@ -62,7 +62,11 @@ LAYOUTS = {
     "county_series": Layout(("county", "date_received")),
     "weekly_chart_data": Layout(("chart", "series", "date_received")),
     **{f"manual_counts_{assay}": Layout(("run_date", "worksheet")) for assay in ASSAYS},
-    "tracking_report": Layout(("section", "line"), fixed_order={"section": SECTIONS}),
+    "tracking_report": Layout(
+        ("section", "line"),
+        fixed_order={"section": SECTIONS},
+        headings={"section": "Section", "line": "Line", "label": "Label", "n": _SAMPLES, "total": "Total"},
+    ),
     "follow_up_list": Layout(("lims_id",)),
 }
 

@@ -7,13 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from speclink.concurrency import in_parallel
-from speclink.defaults import REPORT_DATE
+from speclink.defaults import REPORT_DATE, RUN_TIME
 from speclink.operators.checkpoints import materialize
+from speclink.plans.master.assembly import reportable_master
 from speclink.plans.reports import cumulative, positives, series, tracking, weekly
 from speclink.plans.reports.outputs import write_report_table
 from speclink.plans.snapshot import Snapshot
+from speclink.plans.specimens import table
 from speclink.sources.files import output_folder
-from speclink.sources.schemas import BENCH_COUNTS
+from speclink.sources.schemas import BENCH_COUNTS, CODE_LABELS
 
 
 def _specimens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,16 +167,18 @@ def county_series(spark: SparkSession, data_dir: str, report_date: date = REPORT
 
 def weekly_chart_data(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The recent end of all four daily series in one table."""
-    tally, counties = in_parallel(
+    snapshot = Snapshot(spark, data_dir)
+    linkage = snapshot.master_linkage(more_specimen_columns=table.REPORT_COLUMNS)
+    tally, master = in_parallel(
         spark,
-        lambda: materialize(cumulative.specimen_tally(_specimens(spark, data_dir))),
-        lambda: county_series(spark, data_dir, report_date),
+        lambda: materialize(cumulative.specimen_tally(table.reportable_specimens(linkage.specimens))),
+        lambda: reportable_master(linkage.master(snapshot.read(CODE_LABELS), RUN_TIME, patient_ids=False)),
     )
     charts = series.chart_data(
         series.received_series(tally),
         series.turnaround_series(tally),
         series.result_series(tally, report_date),
-        counties,
+        series.county_series(master, report_date),
     )
     return series.recent_end(charts, report_date)
 

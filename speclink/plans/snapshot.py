@@ -56,8 +56,10 @@ class Linkage:
         rows = assembly.master_rows(self.pairs, self.requests, self.specimens)
         return rows if code_labels is None else assembly.decode_master_rows(rows, code_labels)
 
-    def master(self, code_labels: DataFrame, run_time: datetime) -> DataFrame:
-        """The presented master with patient ids."""
+    def master(self, code_labels: DataFrame, run_time: datetime, patient_ids: bool = True) -> DataFrame:
+        """The presented master. Leaving out ``covid_id`` saves numbering the patients."""
+        if not patient_ids:
+            return assembly.present(self.master_rows(code_labels), run_time)
         self.prepare_master()
         return assembly.present(patients.with_patient_id(self.master_rows(code_labels), self.patient_ids), run_time)
 
@@ -126,16 +128,14 @@ class Snapshot:
         )
         return Linkage(*sides)
 
-    def master_linkage(self) -> Linkage:
-        """A linkage with every column that the presented master draws on."""
-        return self.linkage(assembly.SPECIMEN_COLUMNS, assembly.REQUEST_COLUMNS)
+    def master_linkage(self, more_specimen_columns: Sequence[str] = ()) -> Linkage:
+        """A linkage with every column that the presented master draws on, and any others asked for."""
+        specimen_columns = list(dict.fromkeys((*assembly.SPECIMEN_COLUMNS, *more_specimen_columns)))
+        return self.linkage(specimen_columns, assembly.REQUEST_COLUMNS)
 
     def master(self, run_time: datetime = RUN_TIME, patient_ids: bool = True) -> DataFrame:
-        """The presented master. Leaving out ``covid_id`` saves numbering the patients."""
-        linkage, code_labels = self.master_linkage(), self.read(CODE_LABELS)
-        if patient_ids:
-            return linkage.master(code_labels, run_time)
-        return assembly.present(linkage.master_rows(code_labels), run_time)
+        """The presented master, with or without ``covid_id``."""
+        return self.master_linkage().master(self.read(CODE_LABELS), run_time, patient_ids)
 
     def reportable_master(self, patient_ids: bool = True) -> DataFrame:
         """The master rows that reports count."""

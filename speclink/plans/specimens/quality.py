@@ -27,7 +27,10 @@ def control_specimens(specimens: DataFrame) -> DataFrame:
 
 
 def run_collisions(subsample_results: DataFrame) -> DataFrame:
-    """Runs that several subsamples of a specimen claim. All but the smallest are left out of the specimen table."""
+    """Runs that several subsamples of a specimen claim. All but the smallest are left out of the specimen table.
+
+    Repeated lab rows are merged by then, so a group holds no more than the distinct ids that its row lists.
+    """
     subsamples = subsample_results.withColumn("run_number", runs.run_number("lims_subsample_id"))
     claims = subsamples.groupBy("lims_id", "run_number").agg(
         F.count("*").alias("n_subsamples"),

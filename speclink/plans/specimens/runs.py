@@ -24,9 +24,11 @@ ANALYTES = {**TARGETS, "control": "rnase p"}
 
 # How each assay's wording becomes the standard wording of a final result, applied in this order.
 COV_WORDING = {
-    r"positive 2019-ncov|^detected\z": POSITIVE,
+    "positive 2019-ncov": POSITIVE,
+    r"^detected\z": POSITIVE,
     "presumptive positive": POSITIVE,
-    r"negative|^not detected\z": NEGATIVE,
+    "negative": NEGATIVE,
+    r"^not detected\z": NEGATIVE,
     "inconclusive": INCONCLUSIVE,
     "invalid": INVALID,
     "not tested": NOT_TESTED,

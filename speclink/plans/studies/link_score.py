@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from speclink.defaults import HELD_OUT_FROM
 from speclink.functions.identity import is_real_mrn
 from speclink.operators.classifier import LogisticModel
-from speclink.plans.linkage.links import PAIR
+from speclink.plans.linkage.links import PAIR, request_versions
 from speclink.plans.linkage.rules import FIELDS
 
-# What the model sees of an order and a specimen. A comparison with a missing value is false.
+# What the model sees of a placed order or request and a specimen. A comparison with a missing value is false.
 FEATURES = {
     **{f"same_{name}": f"placed.{name} = specimen.{name}" for name in FIELDS},
     **{f"unknown_{name}": f"placed.{name} IS NULL OR specimen.{name} IS NULL" for name in FIELDS},
@@ -35,30 +35,35 @@ def _with_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumn("key", F.explode(keys))
 
 
-def candidates(orders: DataFrame, specimens: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
-    """Orders beside the reportable specimens that share their record number, or birth date and last name.
+def _compared(records: DataFrame, specimens: DataFrame) -> DataFrame:
+    """Records beside the reportable specimens that share their record number, or birth date and last name.
 
-    Each pair has the ``FEATURES`` of the order's best agreeing row, whether it ``is_link``, and whether it is
-    ``held_out`` from learning.
+    Each pair has the specimen's ``date_received`` and the ``FEATURES`` of the record's best agreeing version.
     """
-    placed = orders.withColumnRenamed("dob", "birth_date").dropna(subset=PAIR)
-    compared = (
-        _with_keys(placed.select("record_id", *FIELDS).distinct())
+    versions = (
+        _with_keys(request_versions(records))
         .alias("placed")
         .join(_with_keys(specimens.select("lims_id", "date_received", *FIELDS)).alias("specimen"), "key")
-        .select(
-            *PAIR,
-            (F.col("date_received") >= held_out_from).alias("held_out"),
-            *(F.expr(f"coalesce({test}, false) AS {name}") for name, test in FEATURES.items()),
-        )
+        .selectExpr(*PAIR, "date_received", *(f"coalesce({test}, false) AS {name}" for name, test in FEATURES.items()))
     )
     fields_equal = F.expr(" + ".join(f"int(same_{name})" for name in FIELDS))
-    best = compared.groupBy(*PAIR, "held_out").agg(F.max(F.struct(fields_equal, *FEATURES)).alias("best"))
-    true_links = placed.selectExpr(*PAIR, "true AS is_link").distinct()
-    labelled = best.join(true_links, PAIR, "left").fillna(False, "is_link")
-    return labelled.select(*PAIR, "is_link", "held_out", *(f"best.{name}" for name in FEATURES))
+    best = versions.groupBy(*PAIR).agg(F.max(F.struct(fields_equal, *FEATURES, "date_received")).alias("best"))
+    return best.select(*PAIR, *(f"best.{name}" for name in ("date_received", *FEATURES)))
+
+
+def candidates(orders: DataFrame, specimens: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+    """Likely pairs of an order and a specimen with their features, whether each ``is_link`` and is ``held_out``."""
+    placed = orders.withColumnRenamed("dob", "date_birth").dropna(subset=PAIR)
+    true_links = placed.select(*PAIR).distinct().withColumn("is_link", F.lit(True))
+    labelled = _compared(placed, specimens).join(true_links, PAIR, "left").fillna(False, "is_link")
+    return labelled.withColumn("held_out", F.col("date_received") >= held_out_from)
 
 
 def train(pairs: DataFrame) -> LogisticModel:
     """Learn from the ``candidates`` that aren't held out."""
     return LogisticModel.fit(pairs.where("NOT held_out"), list(FEATURES), "is_link")
+
+
+def score_requests(requests: DataFrame, specimens: DataFrame, model: LogisticModel) -> DataFrame:
+    """Rate the likely specimens of cleaned registry requests, which carry no specimen id, with a trained model."""
+    return _compared(requests, specimens).select(*PAIR, model.score().alias("score"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from speclink.operators.checkpoints import materialize
+from speclink.operators.rows import spread
 from speclink.plans.intake.cleaning import requests_for_linking
 from speclink.plans.linkage.links import PAIR, REQUEST_COLUMNS
 from speclink.plans.snapshot import Snapshot
@@ -43,7 +44,8 @@ def patient_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly agreement on each identity field speaks for a true link."""
     snapshot = Snapshot(spark, data_dir)
-    return field_weights.match_weights(requests_for_linking(snapshot.read(REQUESTS)), snapshot.reportable_specimens())
+    requests = requests_for_linking(spread(snapshot.read(REQUESTS)))
+    return field_weights.match_weights(requests, snapshot.reportable_specimens())
 
 
 def link_score_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

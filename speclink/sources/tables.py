@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speclink.operators.columns import require_columns
+from speclink.operators.columns import column_values, require_columns
 from speclink.sources import files
 from speclink.sources.schemas import COLUMN_MAPS, Source
 
@@ -30,9 +30,9 @@ def read_source(spark: SparkSession, data_dir: str, source: Source) -> DataFrame
 
 
 def read_column_map(spark: SparkSession, data_dir: str, map_name: str) -> dict[str, str]:
-    """One renaming list, from old name to new. It has an entry per column, so it is small."""
+    """One renaming list, from old name to new."""
     entries = read_source(spark, data_dir, COLUMN_MAPS).where(F.col("map_name") == map_name)
-    return dict(entries.select("names_raw", "names_tidy").collect())
+    return dict(column_values(entries.select("names_raw", "names_tidy")))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

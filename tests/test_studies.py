@@ -11,7 +11,7 @@ import pytest
 from speclink.operators.checkpoints import materialize
 from speclink.operators.classifier import LogisticModel
 from speclink.plans.snapshot import Snapshot
-from speclink.plans.studies import link_score, positivity, queries
+from speclink.plans.studies import link_score, patients, positivity, queries
 from tests.support import SqlResults, bag
 
 
@@ -29,12 +29,24 @@ def log_loss(truth: pd.Series, score: pd.Series | float) -> float:
     return -np.log(np.where(truth, score, 1 - score)).mean()
 
 
-def test_estimated_patients_are_close(spark, larger_sample_dir, larger_sql):
-    estimates = queries.approx_patients_tested(spark, larger_sample_dir)
-    exact = {row[:-1]: row[-1] for row in larger_sql.rows("exact_patients_tested", *estimates.columns)}
+def test_estimated_patients_are_close(spark, data_dir, sql):
+    estimates = queries.approx_patients_tested(spark, data_dir)
+    exact = {row[:-1]: row[-1] for row in sql.rows("exact_patients_tested", *estimates.columns)}
     assert {row[:-1]: row[-1] for row in estimates.collect()} == pytest.approx(exact, rel=0.04)
 
 
+def test_totals_count_a_patient_of_several_counties_once(spark):
+    specimens = spark.range(120_000).selectExpr(
+        "nullif(string(id % 3), '0') AS county",
+        "DATE '2020-09-11' AS date_received",
+        "date(NULL) AS birth_date",
+        "string(id % 40000) AS last_name",
+        "'bo' AS first_name",
+    )
+    estimates = [row.patients for row in patients.patients_tested(specimens).collect()]
+    assert estimates == pytest.approx([40_000] * 8, rel=0.04)
+
+
 def test_estimated_quantiles_have_nearly_the_right_rank(spark, data_dir, sql):
     waits = defaultdict(list)
     specimens = sql.rows("reportable_specimens", "lims_submitter_id", "date_collected", "date_approved")
@@ -88,6 +100,10 @@ def test_the_link_score_beats_counting_equal_fields_and_can_be_reloaded(spark, l
     reloaded = LogisticModel.load(spark, f"{tmp_path}/link_score_model")
     assert bag(candidates.withColumn("score", reloaded.score()).select(*scored.columns)) == bag(scored)
 
+    rated = link_score.score_requests(snapshot.request_identities(), snapshot.reportable_specimens(), reloaded)
+    graded = rated.toPandas().merge(larger_sql.table("rule_links").df(), how="left")
+    assert area_under_curve(graded.rule_1.notna(), graded.score) > 0.95
+
 
 def test_the_positivity_score_is_as_good_as_counting_ticks(spark, larger_sample_dir, larger_sql):
     scored = queries.positivity_model(spark, larger_sample_dir)
@@ -100,6 +116,15 @@ def test_the_positivity_score_is_as_good_as_counting_ticks(spark, larger_sample_
     assert log_loss(held.positive, held.score) < log_loss(held.positive, rows.positive[~rows.held_out].mean())
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(queries.link_score_model, "link_candidates"), (queries.positivity_model, "positivity_examples")],
+)
+def test_models_score_the_right_rows_of_awkward_data(spark, data_dir, sql, query, statement):
+    scored = query(spark, data_dir)
+    sql.assert_equals(statement, scored.where("score BETWEEN 0 AND 1").drop("score"))
+
+
 @pytest.mark.parametrize(("n_rows", "expected"), [(0, 0.5), (98, 0.99)], ids=["no-rows", "one-class"])
 def test_a_model_exists_even_without_both_classes(spark, n_rows, expected):
     rows = spark.range(n_rows).selectExpr("false AS ticked", "true AS ill")
