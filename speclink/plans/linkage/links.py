@@ -9,7 +9,7 @@ from speclink.functions import controls
 from speclink.functions.hashing import fingerprint
 from speclink.operators.checkpoints import materialize
 from speclink.operators.grouping import ascending, first_per_key
-from speclink.operators.joins import stack, with_partner, without_partner
+from speclink.operators.joins import join_on, stack, without_partner
 from speclink.plans.linkage import rules
 from speclink.vocabulary import ENTRY_ERROR
 
@@ -39,7 +39,8 @@ def portal_links(orders: DataFrame, specimens: DataFrame) -> DataFrame:
     """Orders linked by the specimen id they carry, if the lab knows it, with the order's latest state."""
     claims = orders.select(*PAIR, F.col("status").alias("portal_status"), "lwp_timestamp").dropna(subset=PAIR)
     latest_first = [F.desc_nulls_last("lwp_timestamp"), *ascending("portal_status")]
-    return first_per_key(with_partner(claims, specimens, ["lims_id"]), PAIR, latest_first)
+    known = join_on(claims, specimens.select("lims_id"), ["lims_id"], "left_semi")
+    return first_per_key(known, PAIR, latest_first)
 
 
 def rule_links(requests: DataFrame, specimens: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from speclink.sources.schemas import LAB_RESULTS
 def portal_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portal orders linked by the specimen id they carry."""
     snapshot = Snapshot(spark, data_dir)
-    return links.portal_links(snapshot.order_claims(), snapshot.read(LAB_RESULTS))
+    return links.portal_links(snapshot.order_claims(), snapshot.read(LAB_RESULTS).select("lims_id").distinct())
 
 
 def rule_links(spark: SparkSession, data_dir: str) -> DataFrame:

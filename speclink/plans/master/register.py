@@ -13,7 +13,7 @@ from speclink.vocabulary import PATIENT
 
 def patient_register(spark: SparkSession, path: str) -> KeyedTable:
     """The stored ``covid_id`` of each patient, with the version of the register it was ``added_in``."""
-    return KeyedTable(spark, path, PATIENT)
+    return KeyedTable(spark, path, PATIENT, append_only=True)
 
 
 def register_patients(register: KeyedTable, specimens: DataFrame) -> int:

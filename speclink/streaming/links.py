@@ -42,7 +42,7 @@ def keep_order_status(portal_orders: DataFrame, folder: str, every: str | None =
 
 def portal_link_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table that ``announce_portal_links`` appends to; each version holds one batch's announcements."""
-    return KeyedTable(spark, f"{folder}/portal_links", PAIR)
+    return KeyedTable(spark, f"{folder}/portal_links", PAIR, append_only=True)
 
 
 def announce_portal_links(
@@ -50,16 +50,17 @@ def announce_portal_links(
 ) -> StreamingQuery:
     """Announce each portal link once, in the batch that brings the later of the order and its specimen.
 
-    The stream only lets each claim and each specimen through once. They meet in batch joins on a stored
-    table, where a specimen id that very many orders claim can be split; a stream-to-stream join would keep
-    all those orders in the state of one task.
+    The stream lets each claim through once, and each specimen once as a row without a record id. They meet
+    in batch joins on a stored table, where a specimen id that very many orders claim can be split; a
+    stream-to-stream join would keep all those orders in the state of one task.
     """
     spark = portal_orders.sparkSession
-    sightings = KeyedTable(spark, f"{folder}/sightings", PAIR)
+    sightings = KeyedTable(spark, f"{folder}/sightings", PAIR, append_only=True)
     announced = portal_link_table(spark, folder)
 
     def confirmed(claims: DataFrame, specimens: DataFrame) -> DataFrame:
-        return with_partner(claims.where("record_id IS NOT NULL"), specimens.where("record_id IS NULL"), ["lims_id"])
+        arrived = specimens.where("record_id IS NULL").select("lims_id")
+        return claims.where("record_id IS NOT NULL").join(arrived, "lims_id").select(*PAIR)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(sightings, batch, batch_id)
@@ -91,7 +92,8 @@ def keep_request_links(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         pairs = rule_links(batch, specimens).withColumn("rule_rank", rules.strongest_rank(rules.SAME_DAY_RULES))
         if batch_id:
-            stored = table.read(before=batch_id).selectExpr(*PAIR, "rule_rank AS stored_rank")
+            of_these_records = with_partner(table.read(before=batch_id), batch, ["record_id"])
+            stored = of_these_records.selectExpr(*PAIR, "rule_rank AS stored_rank")
             pairs = pairs.join(stored, PAIR, "left").where("coalesce(rule_rank < stored_rank, true)")
         table.apply(batch_id, pairs.select(*PAIR, "rule_rank").withColumns(rules.grades()))
 

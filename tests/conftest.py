@@ -18,6 +18,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Denver",
         "spark.sql.maxMetadataStringLength": "2000",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -11,6 +11,7 @@ from speclink.plans.linkage import links
 from speclink.plans.linkage import queries as linkage
 from speclink.plans.reports import queries as reports
 from speclink.plans.snapshot import Snapshot
+from speclink.plans.studies import link_score
 from tests.support import physical_plan
 
 
@@ -53,6 +54,30 @@ def test_a_hot_key_is_split_even_against_a_freshly_grouped_side(spark, join):
     assert "skew=true" in physical_plan(result)
 
 
+@pytest.fixture
+def hot_specimens(spark):
+    """Made-up specimens, a third of them from one patient on one day."""
+    numbers = spark.range(60_000, numPartitions=8).selectExpr("id AS lims_id", "if(id % 3 = 0, 1, id) AS who")
+    return numbers.selectExpr(
+        "lims_id",
+        *(f"DATE '2020-09-01' AS {name}" for name in ("date_collected", "date_received", "birth_date")),
+        *(f"string(who) AS {name}" for name in ("mrn", "last_name", "first_name")),
+    )
+
+
+@pytest.mark.parametrize("link", [links.rule_links, link_score.candidates], ids=["rules", "score-candidates"])
+def test_a_patient_with_a_third_of_all_specimens_is_shared_among_tasks(hot_specimens, configure, link):
+    # Spark splits a partition of five times the median size. The patient's rows have several keys and
+    # compress well, so they only reach that among as many partitions as a cluster would have.
+    configure({"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    records = hot_specimens.where("lims_id BETWEEN 1 AND 2").selectExpr(
+        "*", "lims_id AS record_id", "string(NULL) AS status_comment"
+    )
+    pairs = link(records, hot_specimens)
+    assert len(pairs.collect()) == 20_002
+    assert "skew=true" in physical_plan(pairs)
+
+
 def test_a_crowded_day_without_numbers_or_birth_dates_is_linked_in_linear_time(spark):
     # Comparing everyone who shares the day and the missing values would take ten billion comparisons.
     people = spark.range(100_000).selectExpr(
