@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from speclink.concurrency import in_parallel, in_parallel_by_name
 from speclink.operators.checkpoints import materialize
-from speclink.plans.master import extracts, outputs
+from speclink.plans.master import assembly, extracts, outputs
 from speclink.plans.snapshot import Linkage, Snapshot
 from speclink.sources.schemas import CODE_LABELS
 from speclink.sources.tables import write_table
@@ -19,23 +20,29 @@ ORDER_TABLE = "clean_orders"
 MASTER_TABLE = "master_build"
 
 
-def build_tables(snapshot: Snapshot, output_dir: str, run_time: datetime) -> tuple[Linkage, DataFrame]:
-    """Write the specimen, portal and master tables; return the linkage and the stored master.
+def _link_sources(snapshot: Snapshot, output_dir: str, request_columns: Sequence[str]) -> Linkage:
+    """Write the specimen and portal tables, then link them and number the patients.
 
     Every source is opened and checked before the first table is replaced.
     """
-    spark = snapshot.spark
-    requests, orders, specimens, code_labels = in_parallel(
-        spark, snapshot.requests, snapshot.orders, snapshot.specimens, lambda: snapshot.read(CODE_LABELS)
-    )
+    requests, orders, specimens = in_parallel(snapshot.spark, snapshot.requests, snapshot.orders, snapshot.specimens)
     sides = in_parallel(
-        spark,
-        lambda: materialize(requests),
+        snapshot.spark,
+        lambda: materialize(requests.select(*request_columns)),
         lambda: write_table(orders, f"{output_dir}/{ORDER_TABLE}"),
         lambda: write_table(specimens, f"{output_dir}/{SPECIMEN_TABLE}"),
     )
     linkage = Linkage(*sides)
-    return linkage, write_table(linkage.master(code_labels, run_time), f"{output_dir}/{MASTER_TABLE}")
+    linkage.prepare_master()
+    return linkage
+
+
+def write_tables(spark: SparkSession, data_dir: str, output_dir: str, run_time: datetime) -> None:
+    """Write only the three tables that the other jobs read."""
+    snapshot = Snapshot(spark, data_dir)
+    code_labels = snapshot.read(CODE_LABELS)
+    linkage = _link_sources(snapshot, output_dir, assembly.REQUEST_COLUMNS)
+    write_table(linkage.master(code_labels, run_time), f"{output_dir}/{MASTER_TABLE}")
 
 
 def run(
@@ -43,25 +50,35 @@ def run(
 ) -> dict[str, DataFrame]:
     """Write the build's nine outputs, each to its own folder under ``output_dir``, replacing earlier ones."""
     snapshot = Snapshot(spark, data_dir)
-    headings = snapshot.export_headings()
-    linkage, master = build_tables(snapshot, output_dir, run_time)
-    unmatched_requests = linkage.unmatched_requests()
-
-    written = in_parallel_by_name(
-        spark,
-        {
-            "clinical_extract": lambda: outputs.write_clinical_extract(
-                extracts.clinical_extract(linkage.master_rows(), run_time), output_dir
-            ),
-            "provider_call_list": lambda: outputs.write_call_list(
-                extracts.provider_call_list(unmatched_requests, linkage.orders, report_date, run_time), output_dir
-            ),
-            "unmatched_specimens": lambda: outputs.write_unmatched_specimens(linkage.unmatched_specimens(), output_dir),
-            "unmatched_requests": lambda: outputs.write_unmatched_requests(unmatched_requests, output_dir),
+    headings, code_labels = in_parallel(spark, snapshot.export_headings, lambda: snapshot.read(CODE_LABELS))
+    linkage = _link_sources(snapshot, output_dir, ["*"])
+
+    def master_and_exports() -> dict[str, DataFrame]:
+        master = write_table(linkage.master(code_labels, run_time), f"{output_dir}/{MASTER_TABLE}")
+        matches = extracts.new_matches(master, report_date)
+        exports = {
             "master_export": lambda: outputs.write_export(master, output_dir, headings),
-            "new_matches": lambda: outputs.write_new_matches(
-                extracts.new_matches(master, report_date), output_dir, headings
-            ),
-        },
+            "new_matches": lambda: outputs.write_new_matches(matches, output_dir, headings),
+        }
+        return {MASTER_TABLE: master, **in_parallel_by_name(spark, exports)}
+
+    of_master, of_links = in_parallel(
+        spark, master_and_exports, lambda: _write_lists(linkage, output_dir, report_date, run_time)
     )
-    return {SPECIMEN_TABLE: linkage.specimens, ORDER_TABLE: linkage.orders, MASTER_TABLE: master, **written}
+    return {SPECIMEN_TABLE: linkage.specimens, ORDER_TABLE: linkage.orders, **of_master, **of_links}
+
+
+def _write_lists(linkage: Linkage, folder: str, report_date: date, run_time: datetime) -> dict[str, DataFrame]:
+    """Write the outputs that need the links but not the presented master."""
+    unmatched = linkage.unmatched_requests()
+    writes = {
+        "clinical_extract": lambda: outputs.write_clinical_extract(
+            extracts.clinical_extract(linkage.master_rows(), run_time), folder
+        ),
+        "provider_call_list": lambda: outputs.write_call_list(
+            extracts.provider_call_list(unmatched, linkage.orders, report_date, run_time), folder
+        ),
+        "unmatched_specimens": lambda: outputs.write_unmatched_specimens(linkage.unmatched_specimens(), folder),
+        "unmatched_requests": lambda: outputs.write_unmatched_requests(unmatched, folder),
+    }
+    return in_parallel_by_name(unmatched.sparkSession, writes)

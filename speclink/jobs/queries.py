@@ -16,7 +16,7 @@ from speclink.sources.schemas import LOOKUPS
 def _built_tables(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     """Write the build's three tables, and return their folder."""
     folder = output_folder(spark, output_dir)
-    build.build_tables(Snapshot(spark, data_dir), folder, RUN_TIME)
+    build.write_tables(spark, data_dir, folder, RUN_TIME)
     return folder
 
 

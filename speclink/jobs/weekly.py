@@ -30,7 +30,7 @@ def report_tables(
     tally, positive_rows = in_parallel(
         specimens.sparkSession,
         lambda: materialize(cumulative.specimen_tally(specimens)),
-        lambda: materialize(positives.positive_rows(master).select(*positives.POSITIVE_COLUMNS, "test_result_cov")),
+        lambda: materialize(positives.positive_rows(positives.counted_columns(master))),
     )
     week = weekly.report_week(tally, report_date, days)
     firsts = positives.first_positives(positive_rows, report_date)

@@ -18,8 +18,13 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.expr("array(true)")))).drop("_kept")
 
 
+def keep_filled(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep the rows that have a value in each of the given columns, in the manner of ``keep_where``."""
+    return keep_where(rows, F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns)))
+
+
 def drop_empty_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Drop the rows that are null in all the given columns."""
+    """Drop the rows that are null in all the given columns, in the manner of ``keep_where``."""
     return keep_where(rows, F.expr(" OR ".join(f"{name} IS NOT NULL" for name in columns)))
 
 

@@ -10,6 +10,7 @@ from speclink.functions.hashing import fingerprint
 from speclink.operators.checkpoints import materialize
 from speclink.operators.grouping import ascending, first_per_key
 from speclink.operators.joins import join_on, stack, without_partner
+from speclink.operators.rows import keep_filled, keep_where
 from speclink.plans.linkage import rules
 from speclink.vocabulary import ENTRY_ERROR
 
@@ -27,17 +28,17 @@ def request_versions(requests: DataFrame) -> DataFrame:
     Copies are merged here, before any join can multiply them.
     """
     versions = requests.withColumnRenamed("date_birth", "birth_date").select("record_id", *rules.FIELDS)
-    return versions.where("record_id IS NOT NULL").distinct()
+    return keep_filled(versions, "record_id").distinct()
 
 
 def linkable_requests(requests: DataFrame) -> DataFrame:
     """The ``request_versions`` that may link: all but entry errors, cancelled ones included."""
-    return request_versions(requests.where(~F.equal_null("status_comment", F.lit(ENTRY_ERROR))))
+    return request_versions(keep_where(requests, ~F.equal_null("status_comment", F.lit(ENTRY_ERROR))))
 
 
 def portal_links(orders: DataFrame, specimens: DataFrame) -> DataFrame:
     """Orders linked by the specimen id they carry, if the lab knows it, with the order's latest state."""
-    claims = orders.select(*PAIR, F.col("status").alias("portal_status"), "lwp_timestamp").dropna(subset=PAIR)
+    claims = keep_filled(orders.select(*PAIR, F.col("status").alias("portal_status"), "lwp_timestamp"), *PAIR)
     latest_first = [F.desc_nulls_last("lwp_timestamp"), *ascending("portal_status")]
     known = join_on(claims, specimens.select("lims_id"), ["lims_id"], "left_semi")
     return first_per_key(known, PAIR, latest_first)

@@ -9,7 +9,8 @@ from speclink.functions.dates import exact_date
 from speclink.functions.text import cast_match, look_up, rank_in
 from speclink.operators.columns import tidy_cells
 from speclink.operators.grouping import count_by, with_total
-from speclink.vocabulary import ASSAYS, NOT_TESTED, RESULT_ORDER, UNRUN
+from speclink.plans.reports.weekly import tested
+from speclink.vocabulary import ASSAYS, RESULT_ORDER, UNRUN
 
 
 def specimen_tally(specimens: DataFrame) -> DataFrame:
@@ -58,8 +59,7 @@ def bench_reconciliation(specimens: DataFrame, bench_counts: DataFrame) -> DataF
     manual = count_by(tallies.dropna().where(F.col("assay").isin(*ASSAYS)), "run_date", "assay")
 
     short_name = look_up("test_name", {name: short for short, name in ASSAYS.items()})
-    tested = specimens.where(F.col("test_result_cov") != NOT_TESTED)
-    automated = count_by(tested, F.col("date_approved").alias("run_date"), short_name.alias("assay"))
+    automated = count_by(tested(specimens), F.col("date_approved").alias("run_date"), short_name.alias("assay"))
 
     both = manual.withColumnRenamed("n", "manual_count").join(
         automated.dropna().withColumnRenamed("n", "automated_count"), ["run_date", "assay"], "full"

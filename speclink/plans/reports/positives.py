@@ -22,6 +22,11 @@ def _in_week(report_date: date) -> Column:
     return in_days_before("date_received", report_date, WEEK_DAYS)
 
 
+def counted_columns(master: DataFrame) -> DataFrame:
+    """The master with only the columns that the counts of this module and the county series need."""
+    return master.select(*POSITIVE_COLUMNS, "test_result_cov")
+
+
 def positive_rows(master: DataFrame) -> DataFrame:
     """The master rows with a positive result. A specimen that is linked twice is there twice."""
     return master.where(F.col("test_result_cov") == POSITIVE.upper())

@@ -78,8 +78,8 @@ def weekly_line_lists(spark: SparkSession, data_dir: str, report_date: date = RE
 
 def first_positives(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Each patient's first positive test, marked if it was received in the past week."""
-    firsts = positives.first_positives(_master(spark, data_dir, patient_ids=True), report_date)
-    return firsts.select(*positives.POSITIVE_COLUMNS, "in_week")
+    results = positives.counted_columns(_master(spark, data_dir, patient_ids=True))
+    return positives.first_positives(results, report_date).drop("test_result_cov")
 
 
 def weekly_new_positive_list(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -114,8 +114,7 @@ def weekly_county_new_patients(
 
 def county_week_history(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The county tables of every report week so far."""
-    master = _master(spark, data_dir, patient_ids=True)
-    results = materialize(master.select(*positives.POSITIVE_COLUMNS, "test_result_cov"))
+    results = materialize(positives.counted_columns(_master(spark, data_dir, patient_ids=True)))
     return positives.county_week_history(results, positives.first_positives(results, report_date), report_date)
 
 

@@ -12,6 +12,7 @@ from speclink.functions.text import look_up
 from speclink.operators.calendar import each_day, fill_days
 from speclink.operators.columns import column_values, unique_names
 from speclink.operators.grouping import count_by
+from speclink.operators.rows import keep_where
 from speclink.plans.specimens.runs import was_rerun
 from speclink.vocabulary import INCONCLUSIVE, INVALID, NEGATIVE, NOT_TESTED, POSITIVE, RESULT_ORDER, UNRUN
 
@@ -106,10 +107,14 @@ def released(week: DataFrame) -> DataFrame:
     return count_by(week, "date_approved", "date_received")
 
 
+def tested(specimens: DataFrame) -> DataFrame:
+    """The specimens that used up a test: those with a result other than that they weren't tested."""
+    return keep_where(specimens, F.col("test_result_cov") != NOT_TESTED)
+
+
 def assays_used(week: DataFrame, include_untested: bool = False) -> DataFrame:
-    """The week's specimens per day of release and assay; by default only those that used up a test."""
-    used = week if include_untested else week.where(F.col("test_result_cov") != NOT_TESTED)
-    return count_by(used, "date_approved", "test_name")
+    """The week's specimens per day of release and assay; by default only the ``tested`` ones."""
+    return count_by(week if include_untested else tested(week), "date_approved", "test_name")
 
 
 def results(week: DataFrame, report_date: date) -> DataFrame:

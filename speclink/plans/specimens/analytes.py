@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from speclink.functions.text import snake_case
 from speclink.operators.columns import column_values, unique_names
+from speclink.operators.rows import keep_filled
 from speclink.plans.specimens.runs import SUBSAMPLE_KEY
 
 
 def analyte_results(rows: DataFrame) -> DataFrame:
     """Per subsample and analyte of the ``measurements``: the latest result, and the position of its first row."""
     position = F.struct("lims_id", F.isnull("run_number").alias("unnumbered"), "run_number", "row_no")
-    return (
-        rows.groupBy(*SUBSAMPLE_KEY, "analyte_name")
-        .agg(
-            F.expr("max_by(test_result, row_no) FILTER (WHERE test_result IS NOT NULL) AS test_result"),
-            F.min(position).alias("position"),
-        )
-        .dropna(subset=["lims_subsample_id", "analyte_name", "position"])
-    )
+    keys = (*SUBSAMPLE_KEY, "analyte_name")
+    latest = F.expr("max_by(test_result, row_no) FILTER (WHERE test_result IS NOT NULL) AS test_result")
+    return keep_filled(rows, *keys).groupBy(*keys).agg(latest, F.min(position).alias("position"))
 
 
 def analyte_columns(results: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from speclink.defaults import HELD_OUT_FROM
 from speclink.functions.identity import is_real_mrn
 from speclink.operators.classifier import LogisticModel
+from speclink.operators.rows import keep_filled
 from speclink.plans.linkage.links import PAIR, request_versions
 from speclink.plans.linkage.rules import FIELDS
 
@@ -53,7 +54,7 @@ def _compared(records: DataFrame, specimens: DataFrame) -> DataFrame:
 
 def candidates(orders: DataFrame, specimens: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """Likely pairs of an order and a specimen with their features, whether each ``is_link`` and is ``held_out``."""
-    placed = orders.withColumnRenamed("dob", "date_birth").dropna(subset=PAIR)
+    placed = keep_filled(orders.withColumnRenamed("dob", "date_birth"), *PAIR)
     true_links = placed.select(*PAIR).distinct().withColumn("is_link", F.lit(True))
     labelled = _compared(placed, specimens).join(true_links, PAIR, "left").fillna(False, "is_link")
     return labelled.withColumn("held_out", F.col("date_received") >= held_out_from)

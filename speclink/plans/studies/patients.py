@@ -26,7 +26,7 @@ def false_negative_candidates(specimens: DataFrame, within_days: int = 14) -> Da
     """
     day = [*PATIENT, "date_collected"]
     result = F.col("test_result_cov")
-    tests = materialize(specimens.select("lims_id", *day, result).where(result.isin(POSITIVE, NEGATIVE))).dropna()
+    tests = materialize(specimens.select("lims_id", *day, result)).dropna()
 
     positives = tests.where(result == POSITIVE).groupBy(*day).agg(F.min("lims_id").alias("positive_lims_id"))
     previous = F.lag("date_collected").over(Window.partitionBy(*PATIENT).orderBy("date_collected"))

@@ -1,4 +1,4 @@
-"""CSV for people and outside systems. Quoting follows RFC 4180, and no value changes on the way."""
+"""CSV for people and outside systems. Quoting follows RFC 4180, text never changes, and times show whole seconds."""
 
 from __future__ import annotations
 
@@ -11,7 +11,13 @@ from speclink.operators.columns import renamed, require_columns, tidy_cells
 from speclink.sources.schemas import Source
 from speclink.sources.tables import MARK_COMPLETE
 
-_DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+}
 
 # Null is written as an empty cell and empty text as "". The reader keeps the two apart only if its
 # null marker isn't empty, so it gets one made of Unicode noncharacters, which text doesn't contain.

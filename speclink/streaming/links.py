@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from speclink.operators.joins import stack, with_partner
+from speclink.operators.rows import keep_filled
 from speclink.plans.intake.cleaning import clean_orders, orders_for_linking, requests_for_linking
 from speclink.plans.linkage import rules
 from speclink.plans.linkage.links import PAIR, REQUEST_COLUMNS, rule_links
@@ -70,7 +71,7 @@ def announce_portal_links(
             pairs = stack(pairs, confirmed(sightings.read(before=batch_id), new))
         announced.apply(batch_id, pairs)
 
-    claims = orders_for_linking(portal_orders).select(*PAIR).dropna()
+    claims = keep_filled(orders_for_linking(portal_orders).select(*PAIR), *PAIR)
     specimens = lab_results.select("lims_id").dropna()
     return start(first_sightings(stack(claims, specimens)), apply_batch, folder, every)
 

@@ -25,7 +25,7 @@ _ARROW_TYPES = {
 
 BLANKS = [None, None, "", " \t", "NA", "null", "/  /", " /  / "]
 TEXTS = [*BLANKS, "Plain", 'say "hi", ok', "two\nlines", "cr\r\nlf\r", "\nedge\n", "back\\slash"]
-TEXTS += ["ÉÑ Жук 😀", "007", "#hash", "<a> & _x0041_", "bell\x07", "x" * 5000]
+TEXTS += ["ÉÑ Жук 😀", "007", "#hash", "<a> & _x0041_", "bell\x07" + chr(0xFFFF), "x" * 5000]
 NAMES = [*BLANKS, "Ames", "AMES ", "Amesby", "Bo", "Bo", "O'Ames", "O - Ames", "a   b", "-", "$^", "Chairman"]
 NAMES += ["StClair", "PT", "Verification", "Wastewater", "😀😀😀😀a", "😀😀😀😀b", "Ｚed", "Ames\n"]
 MRNS = [*BLANKS, "77", "0077", "xx77", "XXX-XX-0077", "MRN: 077", "mrn 77", "x77", "000", "Validation 7", "Unknown"]
