@@ -1,7 +1,8 @@
 """Join two sets of texts by the Jaccard similarity of their three-character pieces.
 
-Candidates come from MinHash bands (Broder, 1997) and are then measured exactly. Crowded buckets are split
-by prefix filtering (Bayardo, Ma and Srikant, 2007), which loses none of their similar pairs.
+Candidates come from MinHash bands (Broder, 1997) and are then measured exactly. Two filters that never lose a
+similar pair thin them out: crowded buckets are split by their texts' rarest pieces (Bayardo, Ma and Srikant,
+2007), and a bitmap per text rules out most dissimilar pairs unread (Sandes, Teodoro and Melo, 2020).
 """
 
 from __future__ import annotations
@@ -25,6 +26,29 @@ def pieces(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
+def _sketched(texts: DataFrame) -> DataFrame:
+    """Add the ``hashes`` of each text's pieces, their number, and 128 bits of which each piece flips one."""
+    flip = "shiftleft(bigint(getbit(hash, 6) = {word}), int(hash & 63))"
+    bitmap = {
+        f"bits_{word}": F.expr(f"aggregate(hashes, 0L, (bits, hash) -> bits ^ {flip.format(word=word)})")
+        for word in (0, 1)
+    }
+    hashed = texts.withColumn("hashes", F.transform(pieces("text"), lambda piece: F.xxhash64(piece)))
+    return hashed.withColumns({"size": F.size("hashes"), **bitmap})
+
+
+def _may_be_similar(threshold: float) -> Column:
+    """False only for dissimilar pairs: each bit in which two bitmaps differ takes a piece that one text lacks."""
+    differing = F.expr("bit_count(left_bits_0 ^ right_bits_0) + bit_count(left_bits_1 ^ right_bits_1)")
+    return differing <= F.ceil(F.expr("left_size + right_size") * ((1 - threshold) / (1 + threshold)))
+
+
+def _of_side(rows: DataFrame, side: str) -> DataFrame:
+    """The left or the right rows, with the side's name before every column but ``bucket``."""
+    own = rows.where(F.col("is_left") == (side == "left")).drop("is_left")
+    return own.withColumnsRenamed({name: f"{side}_{name}" for name in own.columns if name != "bucket"})
+
+
 def band_shape(n_texts: int, threshold: float, recall: float) -> tuple[int, int]:
     """How many bands of how many hashes find a pair at the threshold with probability ``recall``.
 
@@ -36,8 +60,8 @@ def band_shape(n_texts: int, threshold: float, recall: float) -> tuple[int, int]
     return (1 if collision >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - collision))), length
 
 
-def _buckets(text: str, n_bands: int, band_length: int) -> Column:
-    """The bucket that a text of at least three characters falls into in each band."""
+def _buckets(hashes: str, n_bands: int, band_length: int) -> Column:
+    """The bucket that a non-empty array of hashes falls into in each band."""
     random = np.random.default_rng(_SEED)
     shufflers, mixers = random.integers(2**64, size=(2, n_bands, band_length, 1), dtype=np.uint64) | np.uint64(1)
 
@@ -53,12 +77,12 @@ def _buckets(text: str, n_bands: int, band_length: int) -> Column:
         offsets = np.arange(0, buckets.size + 1, n_bands, dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, buckets.view(np.int64).ravel())
 
-    return min_hash_bands(F.transform(pieces(text), lambda piece: F.xxhash64(piece)))
+    return min_hash_bands(hashes)
 
 
 def _rarest_pieces(texts: DataFrame, threshold: float) -> DataFrame:
     """Just enough of each text's rarest pieces that two texts as similar as the threshold must share one."""
-    held = texts.select("id", F.explode(pieces("text")).alias("piece"))
+    held = texts.select("id", F.explode("hashes").alias("piece"))
     counted = join_on(held, held.groupBy("piece").count(), ["piece"])
     by_rarity = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "piece"))).alias("pieces"))
     size = F.size("pieces")
@@ -66,16 +90,25 @@ def _rarest_pieces(texts: DataFrame, threshold: float) -> DataFrame:
     return by_rarity.select("id", F.explode(F.slice("pieces.piece", 1, enough)).alias("piece"))
 
 
-def _split_crowded(members: DataFrame, texts: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """Replace each bucket with more than ``crowd`` texts on both sides by one bucket per rare piece."""
+def _bucket_mates(members: DataFrame) -> DataFrame:
+    return _of_side(members, "left").join(_of_side(members, "right"), "bucket")
+
+
+def _candidates(members: DataFrame, texts: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The texts that share a bucket. With more than ``crowd`` on both sides, they must pass both filters too."""
     sizes = members.groupBy("bucket").agg(F.expr("least(count_if(is_left), count_if(NOT is_left)) AS fewer"))
     crowded = materialize(sizes.where(F.col("fewer") > crowd))
     if crowded.isEmpty():
-        return members
+        return _bucket_mates(members)
+
     in_crowds = materialize(with_partner(members, crowded, ["bucket"]))
     rarest = _rarest_pieces(with_partner(texts, in_crowds, ["id"]), threshold)
-    split = in_crowds.join(rarest, "id").withColumn("bucket", F.xxhash64("bucket", "piece")).drop("piece")
-    return stack(without_partner(members, crowded, ["bucket"]), materialize(split))
+    described = in_crowds.join(texts.select("id", "size", "bits_0", "bits_1"), "id").join(rarest, "id")
+    split = materialize(described.withColumn("bucket", F.xxhash64("bucket", "piece")).drop("piece"))
+    return stack(
+        _bucket_mates(without_partner(members, crowded, ["bucket"])),
+        _bucket_mates(split).where(_may_be_similar(threshold)),
+    )
 
 
 def similar_texts(
@@ -87,18 +120,17 @@ def similar_texts(
     more similar pairs more surely, and pairs with the same pieces always. Copies of a text are handled once.
     """
     sides = stack(left.selectExpr("text", "true AS is_left"), right.selectExpr("text", "false AS is_left"))
-    texts = materialize(sides.where("length(text) >= 3").distinct().withColumn("id", F.monotonically_increasing_id()))
-    buckets = _buckets("text", *band_shape(texts.count(), threshold, recall))
+    distinct = sides.where("length(text) >= 3").distinct()
+    texts = materialize(_sketched(distinct).withColumn("id", F.monotonically_increasing_id()))
+    buckets = _buckets("hashes", *band_shape(texts.count(), threshold, recall))
     members = materialize(spread(texts).select("id", "is_left", F.explode(buckets).alias("bucket")))
-    members = _split_crowded(members, texts, threshold, crowd)
 
-    lefts = members.where("is_left").selectExpr("bucket", "id AS left_id")
-    rights = members.where("NOT is_left").selectExpr("bucket", "id AS right_id")
-    candidates = spread(materialize(lefts.join(rights, "bucket").drop("bucket").distinct()))
+    pairs = _candidates(members, texts, threshold, crowd).select("left_id", "right_id").distinct()
     for side in ("left", "right"):
-        candidates = candidates.join(texts.selectExpr(f"id AS {side}_id", f"text AS {side}_text"), f"{side}_id")
+        pairs = pairs.join(_of_side(texts, side), f"{side}_id")
     measured = (
-        candidates.withColumns({"a": pieces("left_text"), "b": pieces("right_text")})
+        pairs.where(_may_be_similar(threshold))
+        .withColumns({"a": pieces("left_text"), "b": pieces("right_text")})
         .withColumn("shared", F.size(F.array_intersect("a", "b")))
         .selectExpr("left_text", "right_text", "shared / (size(a) + size(b) - shared) AS similarity")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speclink.functions import controls
-from speclink.functions.hashing import fingerprint
 from speclink.operators.checkpoints import materialize
 from speclink.operators.grouping import ascending, first_per_key
 from speclink.operators.joins import join_on, stack, without_partner
@@ -69,7 +68,8 @@ def date_window_links(
     """Link specimens without a ``direct`` link to the same patient's requests of up to ``days`` days apart.
 
     Each specimen looks up the few dates in its window, so a patient who is tested very often is never
-    compared with their whole history. ``day_gap`` is the specimen's date minus the nearest request date.
+    compared with their whole history. ``day_gap`` is the specimen's date minus the nearest request date,
+    the lower gap if two are equally near.
     """
     of_patients = specimens.select(*SPECIMEN_COLUMNS).where(
         F.isnotnull("date_collected") & ~controls.has_no_patient_name() & ~controls.is_validation_sample()
@@ -79,11 +79,8 @@ def date_window_links(
         .withColumn("day_gap", F.explode(F.sequence(F.lit(-days), F.lit(days))))
         .withColumn("date_collected", F.date_sub("date_collected", "day_gap"))
     )
-    key = fingerprint(*rules.FIELDS)
-    request_keys = linkable_requests(requests).withColumn("key", key).alias("request")
-    pairs = request_keys.join(probes.withColumn("key", key).alias("specimen"), "key")
     nearest_gap = F.expr("min_by(day_gap, 2 * abs(day_gap) + int(day_gap > 0)) AS day_gap")
-    return pairs.where(rules.DATE_WINDOW_RULE.is_met()).groupBy(*PAIR).agg(nearest_gap)
+    return join_on(linkable_requests(requests), probes, rules.FIELDS).groupBy(*PAIR).agg(nearest_gap)
 
 
 def linked_pairs(requests: DataFrame, orders: DataFrame, specimens: DataFrame) -> DataFrame:

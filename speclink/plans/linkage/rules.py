@@ -33,7 +33,7 @@ COMPARISONS = {
 
 @dataclass(frozen=True)
 class Rule:
-    """A reason to link, the confidence grade it earns, and the comparisons it requires."""
+    """A reason to link, the confidence grade it earns, and for a same-day rule the comparisons it requires."""
 
     name: str
     confidence: str
@@ -59,8 +59,7 @@ SAME_DAY_RULES = (
     Rule("4", "4", ("date", "known mrn", "last prefix", "first prefix")),
     Rule("5", "5", ("date", "birth", "last name", "first name")),
 )
-# Checked once the specimen's date has been moved by up to DATE_WINDOW_DAYS.
-DATE_WINDOW_RULE = Rule("6", "6", ("date", "mrn", "birth", "last name", "first name"))
+DATE_WINDOW_RULE = Rule("6", "6")
 RULES = (PORTAL_RULE, *SAME_DAY_RULES, DATE_WINDOW_RULE)
 
 
