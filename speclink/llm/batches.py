@@ -43,6 +43,11 @@ def whole_text(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
+def row_key(id_column: str, text_column: str) -> Column:
+    """Ties what was found in a text to its row, even if the id is null or shared with another text."""
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(whole_text(text_column)).alias("text_hash"))
+
+
 def array_column(function: Callable[..., pa.Array], schema: str, *inputs: Column | str) -> Column:
     """A column that a function computes from Arrow arrays.
 

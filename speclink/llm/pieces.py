@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from pathlib import Path
@@ -16,11 +17,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from speclink.llm.batches import array_column, bounds_of, from_texts, lists, slices
+from speclink.llm.batches import array_column, bounds_of, from_texts, lists, slices, unused_name, whole_text
 from speclink.llm.words import Words, from_bytes, to_bytes
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
@@ -253,3 +255,24 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
         return pa.concat_arrays([_decode(model, sequences[part]) for part in slices(sizes)])
 
     return array_column(by_slice, "string", (F.col(ids) if isinstance(ids, str) else ids).try_cast("array<int>"))
+
+
+def encode_and_decode(documents: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
+    """Replace every row's text by its ``token_ids``, closed by the end id, and the text ``decoded`` from them.
+
+    This equals ``encode`` followed by ``decode``, but needs one Python worker and holds one slice's results at a time.
+    Columns that have those two names are replaced, and all others pass through.
+    """
+    replaced = {text_column.lower(), "token_ids", "decoded"}
+    others = [field for field in documents.schema if field.name.lower() not in replaced]
+    name = unused_name(documents, "whole_text")
+    rows = documents.withColumn(name, whole_text(text_column)).drop(*replaced)
+
+    def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(pc.binary_length(batch[name]).to_numpy()):
+                ids = _encode(model, False, model.end_id >= 0, batch[name][part].cast(pa.string()))
+                encoded = batch[part].drop_columns(name).append_column("token_ids", ids)
+                yield encoded.append_column("decoded", _decode(model, ids))
+
+    return rows.mapInArrow(by_slice, StructType([*others, *StructType.fromDDL("token_ids array<int>, decoded string")]))

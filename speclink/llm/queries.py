@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speclink.llm import language, pieces, secret_scan, urls
+from speclink.defaults import RUN_TIME
+from speclink.llm import decontamination, embeddings, language, near_duplicates, pieces, secret_scan, urls
+from speclink.llm.minhash import MinHash
+from speclink.llm.toxicity.classifier import score_toxicity, train_toxicity_model
+from speclink.llm.web_archives import reader, writer
+from speclink.sources import files
 
 SITE_RULES = (
     urls.Rule(urls.BLOCK, "net", "/"),
@@ -70,3 +75,48 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(written(F.col("spans")), ",").alias("spans"),
         *(count("verdict", verdict) for verdict in (secret_scan.LIVE, secret_scan.EXAMPLE, secret_scan.PLACEHOLDER)),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that never saw the labels of a fifth of them, ``held_out``."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = train_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are connected by sharing four fifths of their word pairs."""
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"), MinHash(shingle_words=2))
+
+
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings that are connected by cosines of 0.9 or more."""
+    return embeddings.group_similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of every document repeats 13 words of a benchmark item, and of which items."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.measure_contamination(documents, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        _joined_sha256(F.col("item_ids"), ",").alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, each payload once, and report what reading the packages back gives for every page."""
+    folder = files.output_folder(spark, output_dir)
+    packages = writer.write_packages(read_table(spark, data_dir, "pages"), folder, captured=RUN_TIME)
+    records = reader.read_records(reader.read_index(packages))
+    described = records.select("page_id", "record_type", "record_id", "refers_to", "payload_bytes", "payload_digest")
+    return reader.resolve_revisits(described).selectExpr(
+        "bigint(page_id) AS page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "bigint(original_page_id) AS refers_to",
+    )

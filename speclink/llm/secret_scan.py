@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speclink.llm.batches import unused_name, whole_text
+from speclink.llm.batches import row_key, unused_name, whole_text
 from speclink.llm.skew import look_up
 from speclink.operators.checkpoints import materialize
 
@@ -58,11 +58,6 @@ DETECTORS = (
 _STAND_IN = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|password|12345678|abcdefgh|(.)\1{5}"
 
 
-def _row_key(id_column: str, text_column: str) -> Column:
-    """Ties findings to their row even if its id is null or shared with another text."""
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(whole_text(text_column)).alias("text_hash"))
-
-
 def _looks_live(secret: Column) -> Column:
     varied = F.size(F.array_distinct(F.split(secret, ""))) >= 6
     return varied & secret.rlike("[A-Za-z]") & secret.rlike("[0-9]|[a-z][A-Z]") & ~secret.rlike(_STAND_IN)
@@ -139,7 +134,7 @@ def find_secrets(
     Null and empty texts have no candidates. Null counts as one owner and as one repository of each owner.
     Repeated rows give their candidates once. Columns other than those named are ignored.
     """
-    texts = documents.select(_row_key(id_column, text_column), owner_column, repository_column, whole_text(text_column))
+    texts = documents.select(row_key(id_column, text_column), owner_column, repository_column, whole_text(text_column))
     candidates = materialize(_candidates(texts.toDF("row_key", "owner", "repository", "text"), detectors))
     widespread = (F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories)
     return (
@@ -150,10 +145,10 @@ def find_secrets(
     )
 
 
-def _attach(documents: DataFrame, row_key: Column, values: DataFrame, name: str) -> DataFrame:
+def _attach(documents: DataFrame, own_key: Column, values: DataFrame, name: str) -> DataFrame:
     """Left-join a table of ``row_key`` and one value, which becomes the column ``name``."""
     key, value = unused_name(documents, "row_key"), unused_name(documents, "attached")
-    joined = documents.withColumn(key, row_key).join(values.toDF(key, value), key, "left")
+    joined = documents.withColumn(key, own_key).join(values.toDF(key, value), key, "left")
     return joined.withColumn(name, F.col(value)).drop(key, value)
 
 
@@ -163,7 +158,7 @@ def with_secret_spans(
     """Add or replace ``spans``: each row's reported findings by start and detector, or an empty list."""
     span = F.struct("start", "detector", "end", "kind", "base", "verdict")
     spans = findings.where("reported").groupBy("row_key").agg(F.sort_array(F.collect_set(span)))
-    attached = _attach(documents, _row_key(id_column, text_column), spans, "spans")
+    attached = _attach(documents, row_key(id_column, text_column), spans, "spans")
     return attached.withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -199,5 +194,5 @@ def redact_secrets(
 
     # Bytes can be cut without counting characters from the start. The list of one has them made only once.
     redacted = F.transform(F.array(whole_text(text_column).cast("binary")), joined_gaps)[0]
-    attached = _attach(documents, _row_key(id_column, text_column), cuts, name)
+    attached = _attach(documents, row_key(id_column, text_column), cuts, name)
     return attached.withColumn(text_column, F.when(F.isnull(name), F.col(text_column)).otherwise(redacted)).drop(name)
