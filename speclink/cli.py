@@ -9,24 +9,32 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from speclink.jobs import build, daily, ingest, lookup, tracking, weekly
+from speclink.jobs import build, daily, ingest, lookup, tracking, update, weekly
 from speclink.plans.reports.weekly import WEEK_DAYS
 from speclink.plans.snapshot import Snapshot
 from speclink.session import build_session
 from speclink.sources.schemas import LOOKUPS, SOURCES
-from speclink.sources.tables import read_column_map
+from speclink.sources.tables import read_column_map, read_workbook_headings
 
 
 def _written(folder: str, names: Iterable[str]) -> None:
     for name in names:
-        print(f"wrote {folder}/{name}")
+        print(f"wrote {name} in {folder}")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a source's exported workbooks or CSV files as its table in the data folder."""
-    headings = read_column_map(spark, args.data, args.map) if args.map else None
-    ingest.run(spark, args.export, args.data, SOURCES[args.source], args.format, headings)
-    _written(args.data, [f"{args.source}.parquet"])
+    source, headings = SOURCES[args.source], None
+    if args.map:
+        headings = read_column_map(spark, args.data, args.map)
+    elif args.full_layout:
+        headings = read_workbook_headings(spark, args.data, source)
+    _written(args.data, ingest.run(spark, args.export, args.data, source, args.format, headings))
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store all five sources of a delivery in the data folder, or none if any file can't be loaded."""
+    _written(args.data, ingest.take_delivery(spark, args.delivery, args.data))
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -34,14 +42,24 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     _written(args.output, build.run(spark, args.data, args.output, args.date, args.time))
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a build's tables up to date with a folder of new source rows, and write the master's changes."""
+    _written(args.tables, update.run(spark, args.data, args.tables, args.delivery, args.time))
+
+
+def _display(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the weekly report as its readers see it, formatted and stamped."""
+    _written(f"{args.output}/display", weekly.present(spark, args.data, args.tables, args.output, args.date, args.time))
+
+
 def _weekly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the weekly report from a build's tables."""
-    _written(args.output, weekly.run(spark, args.data, args.tables, args.output, args.date, args.days))
+    _written(args.output, weekly.run(spark, args.data, args.tables, args.output, args.date, args.time, args.days))
 
 
 def _tracking(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the specimen-tracking report and the follow-up list from a build's tables."""
-    _written(args.output, tracking.run(spark, args.tables, args.output, args.date))
+    _written(args.output, tracking.run(spark, args.tables, args.output, args.date, args.time))
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,7 +83,7 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
         "--tables": {"required": True, "help": "output folder of a build"},
         "--output": {"required": True, "help": "folder to write to"},
         "--date": {"type": date.fromisoformat, "default": now.date(), "help": "report date (default: today)"},
-        "--time": {"type": datetime.fromisoformat, "default": now, "help": "time to stamp on links (default: now)"},
+        "--time": {"type": datetime.fromisoformat, "default": now, "help": "time to stamp (default: now)"},
         "--days": {"type": int, "default": WEEK_DAYS, "help": "length of the report week (default: %(default)s)"},
         "--specimen": {"type": int, "nargs": "+", "default": [], "help": "specimen numbers"},
         "--record": {"nargs": "+", "default": [], "help": "record ids, such as WY12"},
@@ -74,12 +92,17 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
         "--export": {"required": True, "help": "exported file, or folder of files"},
         "--format": {"required": True, "choices": ingest.READERS},
         "--map": {"help": "name of the column map that translates the export's headings"},
+        "--full-layout": {"action": "store_true", "help": "expect the columns that workbook_columns lists"},
+        "--delivery": {"required": True, "help": "folder of what has newly arrived"},
     }
     commands = {
-        "ingest": (_ingest, "--source --export --format --data --map"),
+        "ingest": (_ingest, "--source --export --format --data --map --full-layout"),
+        "deliver": (_deliver, "--delivery --data"),
         "build": (_build, "--data --output --date --time"),
-        "weekly": (_weekly, "--data --tables --output --date --days"),
-        "tracking": (_tracking, "--tables --output --date"),
+        "update": (_update, "--data --tables --delivery --time"),
+        "weekly": (_weekly, "--data --tables --output --date --time --days"),
+        "display": (_display, "--data --tables --output --date --time"),
+        "tracking": (_tracking, "--tables --output --date --time"),
         "lookup": (_lookup, "--data --tables --output --specimen --record --range"),
         "daily": (_daily, "--data --output --date --time"),
     }

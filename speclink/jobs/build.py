@@ -1,4 +1,4 @@
-"""The master build: from the raw sources to three tables for the reports and six CSV outputs for people."""
+"""The master build: from the raw sources to tables for the reports and six CSV outputs for people."""
 
 from __future__ import annotations
 
@@ -8,73 +8,83 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from speclink.concurrency import in_parallel, in_parallel_by_name
+from speclink.jobs.tables import MASTER_TABLE, ORDER_TABLE, PATIENT_TABLE, SPECIMEN_TABLE, BuildTables
 from speclink.operators.checkpoints import materialize
 from speclink.plans.master import assembly, extracts, outputs
 from speclink.plans.snapshot import Linkage, Snapshot
+from speclink.sources.editions import new_edition
 from speclink.sources.schemas import CODE_LABELS
-from speclink.sources.tables import write_table
+from speclink.vocabulary import PATIENT
 
-# The folders of the tables that the other jobs read.
-SPECIMEN_TABLE = "wide_specimens"
-ORDER_TABLE = "clean_orders"
-MASTER_TABLE = "master_build"
 
-
-def _link_sources(snapshot: Snapshot, output_dir: str, request_columns: Sequence[str]) -> Linkage:
-    """Write the specimen and portal tables, then link them and number the patients.
-
-    Every source is opened and checked before the first table is replaced.
-    """
-    requests, orders, specimens = in_parallel(snapshot.spark, snapshot.requests, snapshot.orders, snapshot.specimens)
+def _link_sources(snapshot: Snapshot, tables: BuildTables, request_columns: Sequence[str]) -> Linkage:
+    """Write the specimen and portal tables, then link them and number the patients."""
     sides = in_parallel(
         snapshot.spark,
-        lambda: materialize(requests.select(*request_columns)),
-        lambda: write_table(orders, f"{output_dir}/{ORDER_TABLE}"),
-        lambda: write_table(specimens, f"{output_dir}/{SPECIMEN_TABLE}"),
+        lambda: materialize(snapshot.requests().select(*request_columns)),
+        lambda: tables.write(ORDER_TABLE, snapshot.orders()),
+        lambda: tables.write(SPECIMEN_TABLE, snapshot.specimens()),
     )
     linkage = Linkage(*sides)
-    linkage.prepare_master()
+    in_parallel(
+        snapshot.spark,
+        lambda: linkage.pairs,
+        lambda: tables.write(PATIENT_TABLE, linkage.patient_ids.select("covid_id", *PATIENT)),
+    )
     return linkage
 
 
 def write_tables(spark: SparkSession, data_dir: str, output_dir: str, run_time: datetime) -> None:
-    """Write only the three tables that the other jobs read."""
+    """Write and publish only the tables that the other jobs read."""
     snapshot = Snapshot(spark, data_dir)
     code_labels = snapshot.read(CODE_LABELS)
-    linkage = _link_sources(snapshot, output_dir, assembly.REQUEST_COLUMNS)
-    write_table(linkage.master(code_labels, run_time), f"{output_dir}/{MASTER_TABLE}")
+    with new_edition(spark, output_dir) as edition:
+        tables = BuildTables(spark, edition)
+        rows = _link_sources(snapshot, tables, assembly.REQUEST_COLUMNS).numbered_master_rows()
+        tables.write(MASTER_TABLE, assembly.typed_master(rows, code_labels, run_time))
 
 
 def run(
     spark: SparkSession, data_dir: str, output_dir: str, report_date: date, run_time: datetime
 ) -> dict[str, DataFrame]:
-    """Write the build's nine outputs, each to its own folder under ``output_dir``, replacing earlier ones."""
+    """Write the build's nine outputs under ``output_dir``, in place of earlier ones.
+
+    The tables are published together as the last step, so after any failure the reports still read the earlier build.
+    """
     snapshot = Snapshot(spark, data_dir)
     headings, code_labels = in_parallel(spark, snapshot.export_headings, lambda: snapshot.read(CODE_LABELS))
-    linkage = _link_sources(snapshot, output_dir, ["*"])
-
-    def master_and_exports() -> dict[str, DataFrame]:
-        master = write_table(linkage.master(code_labels, run_time), f"{output_dir}/{MASTER_TABLE}")
-        matches = extracts.new_matches(master, report_date)
-        exports = {
-            "master_export": lambda: outputs.write_export(master, output_dir, headings),
-            "new_matches": lambda: outputs.write_new_matches(matches, output_dir, headings),
-        }
-        return {MASTER_TABLE: master, **in_parallel_by_name(spark, exports)}
-
-    of_master, of_links = in_parallel(
-        spark, master_and_exports, lambda: _write_lists(linkage, output_dir, report_date, run_time)
-    )
+    with new_edition(spark, output_dir) as edition:
+        tables = BuildTables(spark, edition)
+        linkage = _link_sources(snapshot, tables, ["*"])
+
+        def master_and_exports(rows: DataFrame) -> dict[str, DataFrame]:
+            master = assembly.as_text(tables.write(MASTER_TABLE, assembly.typed_master(rows, code_labels, run_time)))
+            matches = extracts.new_matches(master, report_date)
+            exports = {
+                "master_export": lambda: outputs.write_export(master, output_dir, headings),
+                "new_matches": lambda: outputs.write_new_matches(matches, output_dir, headings),
+            }
+            return {MASTER_TABLE: master, **in_parallel_by_name(spark, exports)}
+
+        def from_master_rows() -> dict[str, DataFrame]:
+            rows = materialize(linkage.numbered_master_rows())
+            extract, others = in_parallel(
+                spark,
+                lambda: outputs.write_clinical_extract(extracts.clinical_extract(rows, run_time), output_dir),
+                lambda: master_and_exports(rows),
+            )
+            return {**others, "clinical_extract": extract}
+
+        of_master, of_links = in_parallel(
+            spark, from_master_rows, lambda: _write_lists(linkage, output_dir, report_date, run_time)
+        )
     return {SPECIMEN_TABLE: linkage.specimens, ORDER_TABLE: linkage.orders, **of_master, **of_links}
 
 
 def _write_lists(linkage: Linkage, folder: str, report_date: date, run_time: datetime) -> dict[str, DataFrame]:
-    """Write the outputs that need the links but not the presented master."""
+    """Write the outputs that need the links but not the master rows."""
     unmatched = linkage.unmatched_requests()
     writes = {
-        "clinical_extract": lambda: outputs.write_clinical_extract(
-            extracts.clinical_extract(linkage.master_rows(), run_time), folder
-        ),
         "provider_call_list": lambda: outputs.write_call_list(
             extracts.provider_call_list(unmatched, linkage.orders, report_date, run_time), folder
         ),

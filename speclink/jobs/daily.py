@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from speclink.concurrency import in_parallel
 from speclink.jobs import build, tracking, weekly
+from speclink.jobs.tables import MASTER_TABLE, ORDER_TABLE, SPECIMEN_TABLE, BuildTables
 from speclink.operators.joins import stack
 from speclink.sources import files
 from speclink.sources.csv_files import read_csv
-from speclink.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("build", "tracking", "weekly")
 
 # What a run hands over to others, by folder name.
-DELIVERED_TABLES = (build.SPECIMEN_TABLE, build.ORDER_TABLE, build.MASTER_TABLE)
+DELIVERED_TABLES = (SPECIMEN_TABLE, ORDER_TABLE, MASTER_TABLE)
 DELIVERED_FILES = (
     "unmatched_specimens",
     "unmatched_requests",
@@ -62,8 +62,8 @@ def run(
     folder = day_folder(output_dir, report_date)
     actions = {
         "build": lambda: build.run(spark, data_dir, folder, report_date, run_time),
-        "tracking": lambda: tracking.run(spark, folder, folder, report_date),
-        "weekly": lambda: weekly.run(spark, data_dir, folder, folder, report_date),
+        "tracking": lambda: tracking.run(spark, folder, folder, report_date, run_time),
+        "weekly": lambda: weekly.run(spark, data_dir, folder, folder, report_date, run_time),
     }
     ran = []
     for stage in STAGES[: STAGES.index(last_stage) + 1]:
@@ -81,9 +81,10 @@ def run(
 def delivery_note(spark: SparkSession, output_dir: str, report_date: date) -> DataFrame:
     """Each delivered ``output`` of a finished run with the ``row_count`` found in its files."""
     folder = day_folder(output_dir, report_date)
+    tables = BuildTables.latest(spark, folder)
 
     def counted(name: str) -> DataFrame:
-        rows = (read_table if name in DELIVERED_TABLES else read_csv)(spark, f"{folder}/{name}")
+        rows = tables.read(name) if name in DELIVERED_TABLES else read_csv(spark, f"{folder}/{name}")
         return rows.select(F.lit(name).alias("output"), F.count("*").alias("row_count"))
 
     return stack(*in_parallel(spark, *(partial(counted, name) for name in DELIVERED_TABLES + DELIVERED_FILES)))

@@ -6,10 +6,9 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from speclink.jobs.build import MASTER_TABLE
+from speclink.jobs.tables import MASTER_TABLE, BuildTables
 from speclink.plans.master import extracts, outputs
 from speclink.sources.schemas import LOOKUPS
-from speclink.sources.tables import read_table
 
 
 def questions(
@@ -31,5 +30,5 @@ def run(
     spark: SparkSession, tables_dir: str, output_dir: str, lookups: DataFrame, headings: Mapping[str, str]
 ) -> dict[str, DataFrame]:
     """Write the master rows that the lookups ask for as CSV under the export's headings."""
-    found = extracts.record_lookup(read_table(spark, f"{tables_dir}/{MASTER_TABLE}"), lookups)
+    found = extracts.record_lookup(BuildTables.latest(spark, tables_dir).read(MASTER_TABLE), lookups)
     return {"record_lookup": outputs.write_lookup(found, output_dir, headings)}

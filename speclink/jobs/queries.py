@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from speclink.concurrency import in_parallel
 from speclink.defaults import REPORT_DATE, RUN_TIME
 from speclink.jobs import build, daily, lookup, tracking, weekly
 from speclink.plans.snapshot import Snapshot
@@ -14,7 +15,7 @@ from speclink.sources.schemas import LOOKUPS
 
 
 def _built_tables(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    """Write the build's three tables, and return their folder."""
+    """Write the build's tables, and return their folder."""
     folder = output_folder(spark, output_dir)
     build.write_tables(spark, data_dir, folder, RUN_TIME)
     return folder
@@ -36,7 +37,24 @@ def weekly_report(
 ) -> DataFrame:
     """Build the tables, write the weekly report from them, and return its day-by-day summary."""
     folder = _built_tables(spark, data_dir, output_dir)
-    return weekly.run(spark, data_dir, folder, folder, report_date)["weekly_report"]
+    return weekly.run(spark, data_dir, folder, folder, report_date, RUN_TIME)["weekly_report"]
+
+
+def report_display(
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = REPORT_DATE,
+    run_time: datetime = RUN_TIME,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Build the tables, write both reports stamped and as their readers see them, and return the weekly one's cells."""
+    folder = _built_tables(spark, data_dir, output_dir)
+    shown, _ = in_parallel(
+        spark,
+        lambda: weekly.present(spark, data_dir, folder, folder, report_date, run_time),
+        lambda: tracking.run(spark, folder, folder, report_date, run_time),
+    )
+    return shown["report_display"]
 
 
 def tracking_report(
@@ -44,7 +62,7 @@ def tracking_report(
 ) -> DataFrame:
     """Build the tables, write the tracking report from them, and return its lines."""
     folder = _built_tables(spark, data_dir, output_dir)
-    return tracking.run(spark, folder, folder, report_date)["tracking_report"]
+    return tracking.run(spark, folder, folder, report_date, RUN_TIME)["tracking_report"]
 
 
 def record_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

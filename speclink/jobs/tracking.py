@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from speclink.concurrency import in_parallel
-from speclink.jobs.build import MASTER_TABLE, ORDER_TABLE, SPECIMEN_TABLE
-from speclink.plans.master.assembly import reportable_master
-from speclink.plans.reports import tracking
-from speclink.plans.reports.outputs import write_report_table
-from speclink.plans.specimens.table import reportable_specimens
-from speclink.sources.tables import read_table
-
-
-def run(spark: SparkSession, tables_dir: str, output_dir: str, report_date: date) -> dict[str, DataFrame]:
-    """Write the report's lines and the follow-up list as CSV. ``tables_dir`` is the build's output folder."""
-    specimens = reportable_specimens(read_table(spark, f"{tables_dir}/{SPECIMEN_TABLE}"))
-    orders = read_table(spark, f"{tables_dir}/{ORDER_TABLE}")
-    master = reportable_master(read_table(spark, f"{tables_dir}/{MASTER_TABLE}"))
-
-    status, incoming, follow_up = in_parallel(
-        spark,
-        lambda: tracking.status_funnel(specimens, orders, report_date),
-        lambda: tracking.incoming_by_submitter(master, report_date),
-        lambda: write_report_table("follow_up_list", tracking.follow_up_list(specimens, report_date), output_dir),
+from speclink.jobs.tables import ORDER_TABLE, BuildTables
+from speclink.operators.checkpoints import materialize, materialize_tally
+from speclink.operators.grouping import count_by
+from speclink.plans.reports import display, tracking
+from speclink.plans.reports.outputs import write_report_tables
+
+
+def report_lines(tables: BuildTables, report_date: date) -> DataFrame:
+    """The lines of the report, for which each stored table is scanned once."""
+    specimens, orders, open_rows = in_parallel(
+        tables.spark,
+        lambda: materialize_tally(
+            count_by(tables.reportable_specimens(), "date_received", "status", "test_result_cov")
+        ),
+        lambda: count_by(tables.read(ORDER_TABLE), "status"),
+        lambda: materialize(tracking.open_rows(tables.reportable_master())),
     )
-    lines = tracking.report_lines(
-        status, tracking.request_funnel(master, report_date), tracking.released_results(specimens), incoming
+    return tracking.report_lines(
+        tracking.status_funnel(specimens, orders, report_date, weight="n"),
+        tracking.request_funnel(open_rows, report_date),
+        tracking.released_results(specimens, weight="n"),
+        tracking.incoming_counts(open_rows, report_date),
     )
-    return {"tracking_report": write_report_table("tracking_report", lines, output_dir), "follow_up_list": follow_up}
+
+
+def run(
+    spark: SparkSession, tables_dir: str, output_dir: str, report_date: date, run_time: datetime
+) -> dict[str, DataFrame]:
+    """Write the report, its stamp and the follow-up list as CSV. ``tables_dir`` is the build's output folder."""
+    tables = BuildTables.latest(spark, tables_dir)
+    recipes = {
+        "tracking_report": lambda: report_lines(tables, report_date),
+        "follow_up_list": lambda: tracking.follow_up_list(tables.reportable_specimens(), report_date),
+        "tracking_stamp": lambda: display.stamp_table(spark, display.TRACKING_STAMP, report_date, run_time),
+    }
+    return write_report_tables(spark, recipes, output_dir)

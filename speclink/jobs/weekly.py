@@ -2,60 +2,66 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from speclink.concurrency import in_parallel, in_parallel_by_name
-from speclink.jobs.build import MASTER_TABLE, SPECIMEN_TABLE
-from speclink.operators.checkpoints import materialize
-from speclink.plans.master.assembly import reportable_master
-from speclink.plans.reports import cumulative, positives, series, weekly
-from speclink.plans.reports.outputs import write_report_table
-from speclink.plans.specimens.table import reportable_specimens
+from speclink.functions.dates import span_before
+from speclink.jobs.tables import BuildTables
+from speclink.operators.checkpoints import materialize, materialize_tally
+from speclink.plans.reports import cumulative, display, positives, series, weekly
+from speclink.plans.reports.outputs import Recipes, write_report_table, write_report_tables
+from speclink.sources.csv_files import write_csv
 from speclink.sources.schemas import BENCH_COUNTS
-from speclink.sources.tables import read_source, read_table
+from speclink.sources.tables import read_source
 from speclink.vocabulary import ASSAYS
 
+_SERIES = ("received_series", "turnaround_series", "result_series", "county_series")
 
-def report_tables(
-    specimens: DataFrame, master: DataFrame, bench_counts: DataFrame, report_date: date, days: int = weekly.WEEK_DAYS
-) -> dict[str, DataFrame]:
-    """Every table of the report, from the reportable specimens and master.
 
-    The two large inputs are first reduced to a tally and to the positive rows. Only the summary, which
-    counts distinct second runs, goes back to the specimens, and it reads just the report week.
-    """
-    tally, positive_rows = in_parallel(
-        specimens.sparkSession,
-        lambda: materialize(cumulative.specimen_tally(specimens)),
-        lambda: materialize(positives.positive_rows(positives.counted_columns(master))),
-    )
-    week = weekly.report_week(tally, report_date, days)
-    firsts = positives.first_positives(positive_rows, report_date)
-    daily_series = {
-        "received_series": series.received_series(tally),
-        "turnaround_series": series.turnaround_series(tally),
-        "result_series": series.result_series(tally, report_date),
-        "county_series": series.county_series(positive_rows, report_date),
-    }
-    return {
-        "weekly_report": weekly.summary(specimens, report_date, days),
-        "weekly_chart_data": series.recent_end(series.chart_data(*daily_series.values()), report_date, days),
-        "weekly_received": weekly.received(week),
-        "weekly_released": weekly.released(week),
-        "weekly_tests_used": weekly.assays_used(week),
-        "weekly_results": weekly.results(week, report_date),
-        "weekly_new_positives": positives.new_positives_by_day(firsts),
-        "weekly_county_positives": positives.positive_tests_by_county(positive_rows, report_date),
-        "weekly_county_new_patients": positives.new_patients_by_county(firsts),
-        "cumulative_status": cumulative.by_status(tally),
-        "cumulative_results": cumulative.by_result(tally),
-        "turnaround_distribution": cumulative.turnaround_distribution(tally),
-        **daily_series,
-        **{f"manual_counts_{assay}": cumulative.manual_counts(bench_counts, assay) for assay in ASSAYS},
-    }
+@dataclass(frozen=True)
+class Report:
+    """How to make each table of the report. Each stored table is scanned once; the summary rereads only its week."""
+
+    tables: BuildTables
+    report_date: date
+    days: int = weekly.WEEK_DAYS
+
+    def from_specimens(self) -> Recipes:
+        """Tally the specimens, and return the recipes of the tables that count them."""
+        tally = materialize_tally(cumulative.specimen_tally(self.tables.reportable_specimens()))
+        week = weekly.report_week(tally, self.report_date, self.days)
+        span = span_before(self.report_date, self.days)
+        return {
+            "weekly_report": lambda: weekly.summary(
+                self.tables.reportable_specimens(span), self.report_date, self.days
+            ),
+            "received_series": lambda: series.received_series(tally, weight="n"),
+            "turnaround_series": lambda: series.turnaround_series(tally, weight="n"),
+            "result_series": lambda: series.result_series(tally, self.report_date, weight="n"),
+            "weekly_received": lambda: weekly.received(week, weight="n"),
+            "weekly_released": lambda: weekly.released(week, weight="n"),
+            "weekly_tests_used": lambda: weekly.assays_used(week, weight="n"),
+            "weekly_results": lambda: weekly.results(week, self.report_date, weight="n"),
+            "cumulative_status": lambda: cumulative.by_status(tally, weight="n"),
+            "cumulative_results": lambda: cumulative.by_result(tally, weight="n"),
+            "turnaround_distribution": lambda: cumulative.turnaround_distribution(tally, weight="n"),
+        }
+
+    def from_master(self) -> Recipes:
+        """Find the positives and the week's new patients, and return the recipes of the tables that count them."""
+        rows = materialize(positives.positive_rows(positives.counted_columns(self.tables.reportable_master())))
+        firsts = materialize(positives.first_positives(rows, self.report_date).where("in_week"))
+        return {
+            "county_series": lambda: series.county_series(rows, self.report_date),
+            "weekly_new_positives": lambda: positives.new_positives_by_day(firsts),
+            "weekly_county_positives": lambda: positives.positive_tests_by_county(rows, self.report_date),
+            "weekly_county_new_patients": lambda: positives.new_patients_by_county(firsts),
+        }
 
 
 def run(
@@ -64,18 +70,57 @@ def run(
     tables_dir: str,
     output_dir: str,
     report_date: date,
+    run_time: datetime,
     days: int = weekly.WEEK_DAYS,
 ) -> dict[str, DataFrame]:
-    """Write every table of the report as CSV under ``output_dir``.
+    """Write every table of the report, and its stamp, as CSV under ``output_dir``.
 
     ``tables_dir`` is the build's output folder. Of the sources in ``data_dir``, only the bench counts are read.
     """
-    tables = report_tables(
-        reportable_specimens(read_table(spark, f"{tables_dir}/{SPECIMEN_TABLE}")),
-        reportable_master(read_table(spark, f"{tables_dir}/{MASTER_TABLE}")),
-        read_source(spark, data_dir, BENCH_COUNTS),
-        report_date,
-        days,
-    )
-    writes = {name: partial(write_report_table, name, rows, output_dir) for name, rows in tables.items()}
-    return in_parallel_by_name(spark, writes)
+    report = Report(BuildTables.latest(spark, tables_dir), report_date, days)
+
+    def others() -> Recipes:
+        bench_counts = read_source(spark, data_dir, BENCH_COUNTS)
+        return {
+            **{f"manual_counts_{assay}": partial(cumulative.manual_counts, bench_counts, assay) for assay in ASSAYS},
+            "weekly_stamp": lambda: display.stamp_table(spark, display.WEEKLY_STAMP, report_date, run_time),
+        }
+
+    def write(recipes: Callable[[], Recipes]) -> dict[str, DataFrame]:
+        return write_report_tables(spark, recipes(), output_dir)
+
+    parts = in_parallel(spark, *(partial(write, part) for part in (report.from_specimens, report.from_master, others)))
+    written = {name: rows for part in parts for name, rows in part.items()}
+    charts = series.recent_end(series.chart_data(*(written[name] for name in _SERIES)), report_date, days)
+    return {**written, "weekly_chart_data": write_report_table("weekly_chart_data", charts, output_dir)}
+
+
+def present(
+    spark: SparkSession, data_dir: str, tables_dir: str, output_dir: str, report_date: date, run_time: datetime
+) -> dict[str, DataFrame]:
+    """Write the report as its readers see it under ``<output_dir>/display``, with the stamp on every line.
+
+    That is eight tables of formatted cells under their display headings, the same cells one per line as
+    ``report_display``, and each assay's hand counts with their caption.
+    """
+    tables = BuildTables.latest(spark, tables_dir)
+    recipes = {
+        **Report(tables, report_date).from_specimens(),
+        "weekly_county_positives": lambda: positives.positive_tests_by_county(tables.reportable_master(), report_date),
+    }
+    bench_counts = read_source(spark, data_dir, BENCH_COUNTS)
+    stamp, folder = display.stamp_columns(display.WEEKLY_STAMP, report_date, run_time), f"{output_dir}/display"
+
+    def write_table(name: str) -> DataFrame:
+        shown = display.formatted(name, recipes[name]()).withColumns(stamp)
+        return write_csv(shown, f"{folder}/{name}", ["line"], one_file=True)
+
+    def write_hand_counts(assay: str) -> DataFrame:
+        counts = display.captioned(cumulative.manual_counts(bench_counts, assay), assay).withColumns(stamp)
+        return write_report_table(f"manual_counts_{assay}", counts, folder)
+
+    writes = {name: partial(write_table, name) for name in display.HEADINGS}
+    writes |= {f"manual_counts_{assay}": partial(write_hand_counts, assay) for assay in ASSAYS}
+    written = in_parallel_by_name(spark, writes)
+    cells = write_csv(display.cells(written), f"{folder}/report_display", display.reading_order(), one_file=True)
+    return {**written, "report_display": cells}

@@ -2,20 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from speclink.sources import files
 
+_MOST_ROWS_IN_ONE_TASK = 500_000
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a new Parquet table under ``spark.checkpoint.dir``, and return that table.
 
     Unlike ``DataFrame.checkpoint``, a table lets later steps read only the columns they need and tells the
-    optimizer its true size. The table is removed when the application ends.
+    optimizer its true size. The table is removed when the application ends, or earlier by ``discard``.
     """
     spark = rows.sparkSession
     path = files.new_folder(spark, "scratch")
     rows.write.parquet(path, mode="errorifexists")
     file_system, location = files.locate(spark, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDERS[stored] = path
+    _SCOPE.get([]).append(stored)
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned, once nothing will read it again."""
+    spark, path = stored.sparkSession, _FOLDERS.pop(stored)
+    files.remove_own(spark, path)
+    file_system, location = files.locate(spark, path)
+    file_system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, ``discard`` all tables that this thread has materialized within it."""
+    made: list[DataFrame] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for stored in made:
+            if stored in _FOLDERS:
+                discard(stored)
+
+
+def materialize_instead(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Store the next state of a loop, and then ``discard`` the one that it was computed from."""
+    successor = materialize(rows)
+    discard(stored)
+    return successor
+
+
+def materialize_tally(counts: DataFrame) -> DataFrame:
+    """Store a table of counts. If it proves short it is read as one partition, so that summing it needs no shuffle."""
+    stored = materialize(counts)
+    return stored.coalesce(1) if stored.count() <= _MOST_ROWS_IN_ONE_TASK else stored

@@ -23,13 +23,13 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def count_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def count_by(rows: DataFrame, *keys: Column | str, weight: str | None = None) -> DataFrame:
     """Count rows per key into ``n``; null is a key of its own.
 
-    Rows that already carry a count ``n`` weigh that much, so one fine tally can stand in for a large
+    With a ``weight`` column, each row counts that many times, so one fine tally can stand in for a large
     table in all coarser counts.
     """
-    count = F.sum("n") if "n" in rows.columns else F.count("*")
+    count = F.sum(weight) if weight else F.count("*")
     return rows.groupBy(*keys).agg(count.alias("n"))
 
 

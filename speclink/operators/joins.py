@@ -43,6 +43,21 @@ def stack(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def unlinked(rows: DataFrame, links: DataFrame, key: str) -> DataFrame:
+    """The rows whose id is null or doesn't occur in ``links``. Those with a null id go round the join."""
+    return stack(without_partner(rows.where(F.isnotnull(key)), links, [key]), rows.where(F.isnull(key)))
+
+
+def left_join_known(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join in which null matches nothing, for rows that are read from files and too costly to read twice.
+
+    Rows without a key are shuffled by the partition that they come from, so they stay as spread out as they were.
+    """
+    origin = F.when(F.isnull(key), F.spark_partition_id()).otherwise(-1)
+    left, right = (side.withColumn("_origin", origin) for side in (rows, table))
+    return left.join(right, [key, "_origin"], "left").drop("_origin")
+
+
 def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join whose key may be hot on either side: the inner join plus the left rows without a partner."""
     return stack(join_on(left, right, keys), without_partner(left, right, keys))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclink.operators.checkpoints import materialize
@@ -38,7 +41,16 @@ def numbers_in_ranges(numbers: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     cells = materialize(_covered_cells(ranges))
     grids_in_use = cells.select(F.collect_set("bits")).scalar()
-    probes = numbers.withColumn("grids", grids_in_use).select("number", F.explode("grids").alias("bits"))
+    probes = numbers.dropna().withColumn("grids", grids_in_use).select("number", F.explode("grids").alias("bits"))
     probes = probes.withColumn("cell", F.expr("shiftright(number, bits)"))
     hits = join_on(probes, cells, ["bits", "cell"]).where("number <= covered_to OR number >= covered_from")
     return hits.select("number").distinct()
+
+
+def may_be_in_ranges(column: str, ranges: DataFrame, most_terms: int = 20) -> Column:
+    """A filter that a scan can apply and that every number in the ranges passes: a few ranges, or else their hull."""
+    whole = ranges.where("low <= high").select("low", "high")
+    bounds = whole.take(most_terms + 1)
+    if len(bounds) > most_terms:
+        bounds = whole.agg(F.min("low"), F.max("high")).collect()
+    return reduce(or_, (F.col(column).between(low, high) for low, high in bounds), F.lit(False))

@@ -7,8 +7,6 @@ similar pair thin them out: crowded buckets are split by their texts' rarest pie
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +16,10 @@ from speclink.operators.checkpoints import materialize
 from speclink.operators.joins import join_on, stack, with_partner, without_partner
 from speclink.operators.rows import keep_where, spread
 
+# A pair of similarity s shares a band with chance 1 - (1 - s ** BAND_LENGTH) ** BANDS: 98% at 0.6, 99.99% at 0.7.
+BANDS = 50
+BAND_LENGTH = 5
+
 _SEED = 2020
 
 
@@ -49,17 +51,6 @@ def _of_side(rows: DataFrame, side: str) -> DataFrame:
     return own.withColumnsRenamed({name: f"{side}_{name}" for name in own.columns if name != "bucket"})
 
 
-def band_shape(n_texts: int, threshold: float, recall: float) -> tuple[int, int]:
-    """How many bands of how many hashes find a pair at the threshold with probability ``recall``.
-
-    Bands get one hash longer for every tenfold growth of the input, which keeps chance collisions per text
-    about level, and more numerous to make up for it.
-    """
-    length = max(4, math.ceil(math.log10(max(n_texts, 1))))
-    collision = threshold**length
-    return (1 if collision >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - collision))), length
-
-
 def _buckets(hashes: str, n_bands: int, band_length: int) -> Column:
     """The bucket that a non-empty array of hashes falls into in each band."""
     random = np.random.default_rng(_SEED)
@@ -90,47 +81,48 @@ def _rarest_pieces(texts: DataFrame, threshold: float) -> DataFrame:
     return by_rarity.select("id", F.explode(F.slice("pieces.piece", 1, enough)).alias("piece"))
 
 
-def _bucket_mates(members: DataFrame) -> DataFrame:
-    return _of_side(members, "left").join(_of_side(members, "right"), "bucket")
+def _bucket_mates(members: DataFrame, threshold: float) -> DataFrame:
+    """The pairs within each bucket whose bitmaps allow the threshold. The others never leave the join."""
+    return _of_side(members, "left").join(_of_side(members, "right"), "bucket").where(_may_be_similar(threshold))
 
 
 def _candidates(members: DataFrame, texts: DataFrame, threshold: float, crowd: int) -> DataFrame:
-    """The texts that share a bucket. With more than ``crowd`` on both sides, they must pass both filters too."""
-    sizes = members.groupBy("bucket").agg(F.expr("least(count_if(is_left), count_if(NOT is_left)) AS fewer"))
-    crowded = materialize(sizes.where(F.col("fewer") > crowd))
+    """The texts that share a bucket. In a bucket of more than ``crowd`` pairs, they must share a rare piece too."""
+    sizes = members.groupBy("bucket").agg(F.expr("double(count_if(is_left)) * count_if(NOT is_left) AS pairs"))
+    crowded = materialize(sizes.where(F.col("pairs") > crowd))
     if crowded.isEmpty():
-        return _bucket_mates(members)
+        return _bucket_mates(members, threshold)
 
     in_crowds = materialize(with_partner(members, crowded, ["bucket"]))
     rarest = _rarest_pieces(with_partner(texts, in_crowds, ["id"]), threshold)
-    described = in_crowds.join(texts.select("id", "size", "bits_0", "bits_1"), "id").join(rarest, "id")
-    split = materialize(described.withColumn("bucket", F.xxhash64("bucket", "piece")).drop("piece"))
-    return stack(
-        _bucket_mates(without_partner(members, crowded, ["bucket"])),
-        _bucket_mates(split).where(_may_be_similar(threshold)),
-    )
+    split = materialize(in_crowds.join(rarest, "id").withColumn("bucket", F.xxhash64("bucket", "piece")).drop("piece"))
+    return _bucket_mates(stack(without_partner(members, crowded, ["bucket"]), split), threshold)
 
 
 def similar_texts(
-    left: DataFrame, right: DataFrame, threshold: float, recall: float = 0.98, crowd: int = 50
+    left: DataFrame,
+    right: DataFrame,
+    threshold: float,
+    bands: int = BANDS,
+    band_length: int = BAND_LENGTH,
+    crowd: int = 100_000,
 ) -> DataFrame:
     """The ``left_text`` and ``right_text`` values of two ``text`` columns whose ``similarity`` reaches the threshold.
 
-    Every returned similarity is exact. A pair right at the threshold is found with probability ``recall``,
-    more similar pairs more surely, and pairs with the same pieces always. Copies of a text are handled once.
+    Every returned similarity is exact. Whether a pair is found depends on its two texts and on the number and length
+    of the bands, never on the other texts; pairs with the same pieces always are. Copies of a text are handled once.
     """
     sides = stack(left.selectExpr("text", "true AS is_left"), right.selectExpr("text", "false AS is_left"))
     distinct = sides.where("length(text) >= 3").distinct()
     texts = materialize(_sketched(distinct).withColumn("id", F.monotonically_increasing_id()))
-    buckets = _buckets("hashes", *band_shape(texts.count(), threshold, recall))
-    members = materialize(spread(texts).select("id", "is_left", F.explode(buckets).alias("bucket")))
+    banded = spread(texts).withColumn("buckets", _buckets("hashes", bands, band_length)).drop("text", "hashes")
+    members = materialize(banded).withColumn("bucket", F.explode("buckets")).drop("buckets")
 
     pairs = _candidates(members, texts, threshold, crowd).select("left_id", "right_id").distinct()
     for side in ("left", "right"):
         pairs = pairs.join(_of_side(texts, side), f"{side}_id")
     measured = (
-        pairs.where(_may_be_similar(threshold))
-        .withColumns({"a": pieces("left_text"), "b": pieces("right_text")})
+        pairs.withColumns({"a": pieces("left_text"), "b": pieces("right_text")})
         .withColumn("shared", F.size(F.array_intersect("a", "b")))
         .selectExpr("left_text", "right_text", "shared / (size(a) + size(b) - shared) AS similarity")
     )

@@ -11,7 +11,7 @@ from speclink.functions.dates import exact_timestamp, leading_date
 from speclink.functions.text import look_up, trim_white_space
 from speclink.operators.columns import map_text, tidy_cells
 from speclink.operators.grouping import ascending, first_per_key
-from speclink.operators.joins import join_on, stack, without_partner
+from speclink.operators.joins import left_join_known, stack, without_partner
 from speclink.operators.rows import drop_empty_rows
 from speclink.sources.schemas import (
     CANCELLATIONS,
@@ -83,10 +83,13 @@ def clean_requests(requests: DataFrame, cancellations: DataFrame) -> DataFrame:
     """
     forms = filled_rows(requests, REQUESTS).drop("survey_identifier")
     cancelled = cancelled_records(cancellations)
-    # A form with an id can't be empty, so only the few without one are tidied a second time.
+    # A form with an id can't be empty, and one form without is enough to know that the missing id occurs.
     ids = tidy_cells(requests.select("record_id"), REQUESTS.null_tokens).dropna()
-    unknown = without_partner(cancelled, stack(ids, forms.where("record_id IS NULL")), ["record_id"])
-    return _typed_requests(stack(join_on(forms, cancelled, ["record_id"], "left"), unknown))
+    unknown = without_partner(cancelled, stack(ids, forms.where("record_id IS NULL").limit(1)), ["record_id"])
+    of_missing_id = cancelled.where("record_id IS NULL").select("status_comment").scalar()
+    comment = F.when(F.isnull("record_id"), of_missing_id).otherwise(F.col("status_comment"))
+    commented = left_join_known(forms, cancelled, "record_id").withColumn("status_comment", comment)
+    return _typed_requests(stack(commented, unknown))
 
 
 def requests_for_linking(requests: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from speclink.functions import controls
 from speclink.operators.checkpoints import materialize
 from speclink.operators.grouping import ascending, first_per_key
-from speclink.operators.joins import join_on, stack, without_partner
+from speclink.operators.joins import join_on, stack, unlinked, without_partner
 from speclink.operators.rows import keep_filled, keep_where
 from speclink.plans.linkage import rules
 from speclink.vocabulary import ENTRY_ERROR
@@ -43,17 +43,25 @@ def portal_links(orders: DataFrame, specimens: DataFrame) -> DataFrame:
     return first_per_key(known, PAIR, latest_first)
 
 
+def by_blocking_key(rows: DataFrame) -> DataFrame:
+    """A copy of each request version or specimen per blocking ``key``."""
+    return rows.select("*", F.explode(F.array(*rules.blocking_keys().values())).alias("key"))
+
+
+def keyed_links(request_keys: DataFrame, specimen_keys: DataFrame) -> DataFrame:
+    """The ``rule_links`` of requests and specimens that are already listed ``by_blocking_key``."""
+    flags = [F.bool_or(rule.is_met()).alias(rule.flag) for rule in rules.SAME_DAY_RULES]
+    pairs = request_keys.alias("request").join(specimen_keys.alias("specimen"), "key").groupBy(*PAIR).agg(*flags)
+    return pairs.where(" OR ".join(rule.flag for rule in rules.SAME_DAY_RULES))
+
+
 def rule_links(requests: DataFrame, specimens: DataFrame) -> DataFrame:
     """Every pair of a request and a specimen that meets a same-day rule, with a flag per rule.
 
     One equi-join on the blocking keys serves all seven rules.
     """
-    key = F.explode(F.array(*rules.blocking_keys().values())).alias("key")
-    request_keys = linkable_requests(requests).select("*", key).alias("request")
-    specimen_keys = specimens.select(*SPECIMEN_COLUMNS, key).alias("specimen")
-    flags = [F.bool_or(rule.is_met()).alias(rule.flag) for rule in rules.SAME_DAY_RULES]
-    pairs = request_keys.join(specimen_keys, "key").groupBy(*PAIR).agg(*flags)
-    return pairs.where(" OR ".join(rule.flag for rule in rules.SAME_DAY_RULES))
+    sides = linkable_requests(requests), specimens.select(*SPECIMEN_COLUMNS)
+    return keyed_links(*map(by_blocking_key, sides))
 
 
 def direct_links(requests: DataFrame, orders: DataFrame, specimens: DataFrame) -> DataFrame:
@@ -104,4 +112,4 @@ def unmatched_specimens(specimens: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def unmatched_requests(requests: DataFrame, pairs: DataFrame) -> DataFrame:
     """Live requests that no specimen links to, repeats kept."""
-    return without_partner(requests.where("status_comment IS NULL"), pairs, ["record_id"])
+    return unlinked(requests.where("status_comment IS NULL"), pairs, "record_id")

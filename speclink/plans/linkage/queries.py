@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from speclink.concurrency import in_parallel
+from speclink.operators.checkpoints import materialize
 from speclink.plans.linkage import links, review
 from speclink.plans.master import outputs
 from speclink.plans.snapshot import Snapshot
@@ -60,6 +62,18 @@ def link_rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.rule_yield(Snapshot(spark, data_dir).linkage().pairs)
 
 
+def link_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each same-day rule picks a wrong specimen or misses the right one, as tried on portal orders."""
+    snapshot = Snapshot(spark, data_dir)
+    order_columns = (*links.PAIR, "status", "lwp_timestamp", "date_collected", "mrn", "dob", "last_name", "first_name")
+    sides = in_parallel(
+        spark,
+        lambda: materialize(snapshot.orders().select(*order_columns)),
+        lambda: materialize(snapshot.specimens().select(*links.SPECIMEN_COLUMNS)),
+    )
+    return review.rule_accuracy(*sides)
+
+
 def link_block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the groups of requests and specimens that the same-day rules will link with each other."""
     snapshot = Snapshot(spark, data_dir)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from speclink.concurrency import in_parallel
 from speclink.functions.hashing import fingerprint
 from speclink.operators.checkpoints import materialize
-from speclink.operators.joins import stack, with_partner, without_partner
+from speclink.operators.joins import without_partner
+from speclink.operators.key_sets import KeySet
 from speclink.plans.intake import cleaning
 from speclink.plans.linkage import links, rules
 from speclink.plans.specimens import runs
@@ -21,9 +22,26 @@ from speclink.sources.tables import write_table
 from speclink.vocabulary import PATIENT
 
 
+def with_keys(rows: DataFrame) -> DataFrame:
+    """Add to requests or specimens the ``keys`` of which two must share one to be linked by any rule."""
+    keys = F.array(*rules.blocking_keys().values(), fingerprint("mrn", *PATIENT))
+    return rows.withColumnRenamed("date_birth", "birth_date").withColumn("keys", keys)
+
+
+def resembling(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a history that share ``keys`` with a batch, once per shared key. The history isn't shuffled."""
+    return KeySet.of(batch.select(F.explode("keys"))).keep(history.withColumn("key", F.explode("keys")), "key")
+
+
+def relinked(specimens: DataFrame, requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """All links of a few stored specimens with ``keys``, given all requests with ``keys`` and their own orders."""
+    near = resembling(requests.select("record_id", *rules.FIELDS, "status_comment", "keys"), specimens)
+    return links.linked_pairs(materialize(near.drop("keys", "key")), orders, specimens)
+
+
 @dataclass(frozen=True)
 class LinkStore:
-    """A folder with the link table and, per batch taken in, the few cleaned columns that linking needs."""
+    """A folder with the link table and, per batch taken in, the cleaned columns and keys that linking needs."""
 
     spark: SparkSession
     path: str
@@ -37,31 +55,35 @@ class LinkStore:
         """Add raw rows, so that the table equals a full linkage of all rows so far. Returns the new version.
 
         A specimen's links don't depend on other specimens, so only the specimens that the new rows can
-        affect are linked again. Rows that were taken in before change nothing. The batch counts only once
-        the links are stored; after a failure, pass it again.
+        affect are linked again, and only rows that bear on those are shuffled. Rows that were taken in before
+        change nothing. The batch counts only once the links are stored; after a failure, pass it again.
         """
         version = self.table.next_version()
         details = cleaning.clean_details(first_rows(runs.measurements(lab_results)))
         batch = {
-            "specimens": details.select(*links.SPECIMEN_COLUMNS, *ROW_ORDER),
-            "requests": cleaning.requests_for_linking(requests).select(*links.REQUEST_COLUMNS),
+            "specimens": with_keys(details.select(*links.SPECIMEN_COLUMNS, *ROW_ORDER)),
+            "requests": with_keys(cleaning.requests_for_linking(requests).select(*links.REQUEST_COLUMNS)),
             "orders": cleaning.orders_for_linking(portal_orders).select(*links.PAIR, "status", "lwp_timestamp"),
         }
         writes = (partial(write_table, rows, self._batch_path(name, version)) for name, rows in batch.items())
         new = dict(zip(batch, in_parallel(self.spark, *writes)))
+        if not version:
+            pairs = links.linked_pairs(new["requests"], new["orders"], new["specimens"])
+            self.table.apply(version, pairs.select(*links.GRADED_COLUMNS))
+            return version
+
         known = {
             name: self.spark.read.schema(rows.schema).parquet(*(self._batch_path(name, v) for v in range(version + 1)))
             for name, rows in batch.items()
         }
+        concerned = new["specimens"], new["orders"], resembling(known["specimens"], new["requests"])
+        affected = KeySet.of(*(rows.select("lims_id") for rows in concerned))
+        specimens = materialize(first_rows(affected.keep(known["specimens"], "lims_id")))
+        pairs = relinked(specimens, known["requests"], affected.keep(known["orders"], "lims_id"))
 
-        specimens = _affected_specimens(known["specimens"], new) if version else new["specimens"]
-        pairs = links.linked_pairs(known["requests"], known["orders"], specimens).select(*links.GRADED_COLUMNS)
-        if version:
-            stored = with_partner(self.table.read(), specimens, ["lims_id"])
-            changed = without_partner(pairs, stored, [*links.PAIR, "rule_rank"])
-            self.table.merge(version, changed, deletes=without_partner(stored, pairs, links.PAIR))
-        else:
-            self.table.apply(version, pairs)
+        stored = self.table.read(lims_id=affected)
+        changed = without_partner(pairs.select(*links.GRADED_COLUMNS), stored, [*links.PAIR, "rule_rank"])
+        self.table.merge(version, changed, deletes=without_partner(stored, pairs, links.PAIR))
         return version
 
     def changes(self, since: int) -> DataFrame:
@@ -81,12 +103,3 @@ class LinkStore:
 
     def _batch_path(self, name: str, version: int) -> str:
         return f"{self.path}/{name}/{version:010d}"
-
-
-def _affected_specimens(known: DataFrame, new: dict[str, DataFrame]) -> DataFrame:
-    """The current details of the specimens that have new rows or orders, or that resemble a new request."""
-    key = F.explode(F.array(*rules.blocking_keys().values(), fingerprint("mrn", *PATIENT))).alias("key")
-    request_keys = new["requests"].withColumnRenamed("date_birth", "birth_date").select(key).dropna()
-    resembling = with_partner(known.select("lims_id", key), request_keys, ["key"])
-    affected = stack(*(rows.select("lims_id") for rows in (new["specimens"], new["orders"], resembling)))
-    return materialize(first_rows(with_partner(known, affected, ["lims_id"])))

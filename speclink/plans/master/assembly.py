@@ -12,7 +12,7 @@ from speclink.functions.controls import counts_in_reports
 from speclink.functions.dates import timestamp_literal, timestamp_text
 from speclink.functions.identity import record_label
 from speclink.functions.text import look_up
-from speclink.operators.joins import broadcast_if_small, left_join_many, stack, without_partner
+from speclink.operators.joins import broadcast_if_small, left_join_many, stack, unlinked
 from speclink.operators.rows import keep_where
 from speclink.plans.linkage.links import PAIR
 from speclink.plans.specimens.runs import FINAL_RESULTS
@@ -74,6 +74,10 @@ EXPORT_COLUMNS = (
     "submitter_name",
     "submitter_phone",
 )
+DATE_COLUMNS = ("date_received", "date_collected", "birth_date")
+
+# The ids behind the labels in ``lims_id`` and ``record_id``, which the stored master keeps for finding rows.
+NUMBER_COLUMNS = ("specimen_number", "record_number")
 
 
 def _decode(rows: DataFrame, code_labels: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -107,12 +111,14 @@ def master_rows(pairs: DataFrame, requests: DataFrame, specimens: DataFrame) ->
     are joined into one text.
     """
     requests = requests.withColumnsRenamed(_REQUEST_SIDE)
-    specimens = specimens.withColumnsRenamed(_LAB_SIDE)
+    # No specimen lacks an id. Saying so lets the two joins on it share one shuffle of the specimens.
+    specimens = specimens.withColumnsRenamed(_LAB_SIDE).where("lims_id IS NOT NULL")
     links = pairs.select(*PAIR, "merge_confidence", "portal_status", "lwp_timestamp")
+    linked_specimens = links.select("lims_id").distinct().withColumn("is_linked", F.lit(True))
     rows = stack(
         left_join_many(links, requests, ["record_id"]).join(specimens, "lims_id"),
-        without_partner(requests, links, ["record_id"]),
-        without_partner(specimens, links, ["lims_id"]),
+        unlinked(requests, links, "record_id"),
+        specimens.join(linked_specimens, "lims_id", "left").where("is_linked IS NULL").drop("is_linked"),
     )
     times = F.concat_ws("_", timestamp_text(F.col("covid19_timestamp")), timestamp_text(F.col("lwp_timestamp")))
     return rows.withColumns(
@@ -158,9 +164,13 @@ def merge_timestamp(run_time: datetime) -> Column:
     return F.when(F.isnotnull("merge_confidence"), timestamp_literal(run_time))
 
 
-def present(rows: DataFrame, run_time: datetime) -> DataFrame:
-    """The master as people read it: upper-case text without nulls. A ``covid_id`` is kept if the rows have one."""
-    shown = with_display_status(golden_records(rows)).withColumns(
+def typed_master(rows: DataFrame, code_labels: DataFrame, run_time: datetime) -> DataFrame:
+    """The master as it is stored: dates, upper-case text with null for empty, and the ``NUMBER_COLUMNS``.
+
+    A ``covid_id`` is kept if the master rows have one.
+    """
+    merged = with_display_status(golden_records(decode_master_rows(rows, code_labels)))
+    shown = merged.withColumnsRenamed({"lims_id": "specimen_number", "record_id": "record_number"}).withColumns(
         {
             "merge_timestamp": timestamp_text(merge_timestamp(run_time)),
             "record_id": F.col("record_label"),
@@ -168,11 +178,16 @@ def present(rows: DataFrame, run_time: datetime) -> DataFrame:
             "covid19_timestamp": F.coalesce("covid19_timestamp", F.lit(NOT_COMPLETED)),
         }
     )
-    texts = [f"coalesce(upper(string({name})), '') AS {name}" for name in EXPORT_COLUMNS]
-    return shown.selectExpr(*texts, *(["covid_id"] if "covid_id" in rows.columns else []))
+    cells = [name if name in DATE_COLUMNS else f"upper(nullif({name}, '')) AS {name}" for name in EXPORT_COLUMNS]
+    return shown.selectExpr(*cells, *(["covid_id"] if "covid_id" in rows.columns else []), *NUMBER_COLUMNS)
+
+
+def as_text(master: DataFrame) -> DataFrame:
+    """The ``typed_master`` as people read it: all text, without nulls."""
+    columns = master.drop(*NUMBER_COLUMNS).columns
+    return master.selectExpr(*(f"coalesce(string({name}), '') AS {name}" for name in columns))
 
 
 def reportable_master(master: DataFrame) -> DataFrame:
-    """The presented master with real nulls and dates, without wastewater, nameless and proficiency-test rows."""
-    dates = {name: F.col(name).try_cast("date") for name in ("date_received", "date_collected", "birth_date")}
-    return keep_where(master.replace("", None).withColumns(dates), counts_in_reports(str.upper))
+    """A freshly computed ``typed_master`` without its wastewater, nameless and proficiency-test rows."""
+    return keep_where(master.drop(*NUMBER_COLUMNS), counts_in_reports(str.upper))

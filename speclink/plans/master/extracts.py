@@ -13,8 +13,8 @@ from speclink.functions.identity import record_label, record_number
 from speclink.functions.text import trim_blanks
 from speclink.operators.checkpoints import materialize
 from speclink.operators.columns import lead_with
-from speclink.operators.joins import full_join_many, join_on, stack
-from speclink.operators.ranges import numbers_in_ranges
+from speclink.operators.joins import full_join_many, left_join_known, stack
+from speclink.operators.ranges import may_be_in_ranges, numbers_in_ranges
 from speclink.plans.linkage.rules import PORTAL_RULE
 from speclink.plans.master import assembly
 from speclink.plans.specimens.runs import FINAL_RESULTS
@@ -88,7 +88,7 @@ def clinical_extract(rows: DataFrame, run_time: datetime) -> DataFrame:
     merged = {field: assembly.best_value(field) for field in assembly.LAB_WINS if field in CLINICAL_COLUMNS}
     merged["merge_timestamp"] = assembly.merge_timestamp(run_time)
     merged["record_id"] = F.upper(record_label(F.col("record_id")))
-    return lead_with(rows.withColumns(merged), CLINICAL_COLUMNS)
+    return lead_with(rows.withColumns(merged).drop("covid_id"), CLINICAL_COLUMNS)
 
 
 def provider_call_list(
@@ -129,23 +129,28 @@ def new_matches(master: DataFrame, report_date: date) -> DataFrame:
     return rows.withColumns(shown).distinct()
 
 
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row that two states of the master have a different number of times, apart from its link time."""
+    both = stack(before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True)))
+    counts = both.groupBy(*(name for name in assembly.EXPORT_COLUMNS if name != "merge_timestamp")).agg(
+        F.expr("count_if(NOT is_new) AS n_before"), F.expr("count_if(is_new) AS n_after")
+    )
+    return counts.where("n_before <> n_after")
+
+
 def record_lookup(master: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The master rows that any lookup asks for by specimen, specimen range or record id, each once.
+    """The rows of the stored master that any lookup asks for by specimen, specimen range or record id, as text.
 
-    Only the specimen numbers go through the range join. The master's rows then meet two tables of keys
-    whose size is known, so for a usual list of questions they aren't shuffled at all.
+    The numbers asked for reach the scan. Only the specimen numbers go through the range join. The master's rows
+    then meet two tables of keys whose size is known, so for a usual list of questions they aren't shuffled at all.
     """
-    rows = master.withColumns(
-        {
-            "number": F.nullif(_bare_specimen_number(), F.lit("")).cast("bigint"),
-            "record": record_number(F.lower("record_id")),
-        }
-    )
     ranges = lookups.selectExpr("stack(2, lims_id, lims_id, lims_id_from, lims_id_to) AS (low, high)")
-    wanted = {
-        "number": numbers_in_ranges(rows.select("number"), ranges),
-        "record": lookups.select(record_number(F.lower(trim_blanks("record_id"))).alias("record")).dropna().distinct(),
-    }
-    for key, values in wanted.items():
-        rows = join_on(rows, materialize(values).withColumn(f"{key}_wanted", F.lit(True)), [key], "left")
-    return rows.where("number_wanted OR record_wanted").select(*assembly.EXPORT_COLUMNS)
+    records = lookups.select(record_number(F.lower(trim_blanks("record_id"))).alias("low")).dropna().distinct()
+    near_record = may_be_in_ranges("record_number", records.withColumn("high", F.col("low")))
+    rows = master.where(may_be_in_ranges("specimen_number", ranges) | near_record)
+    # A specimen of an assay that isn't reported on shows no number, and can't be asked for by one.
+    shown = rows.where("lims_id IS NOT NULL").select(F.col("specimen_number").alias("number"))
+    for key, values in {"specimen_number": numbers_in_ranges(shown, ranges), "record_number": records}.items():
+        rows = left_join_known(rows, materialize(values.toDF(key)).withColumn(f"{key}_wanted", F.lit(True)), key)
+    found = rows.where("specimen_number_wanted OR record_number_wanted")
+    return assembly.as_text(found.select(*assembly.EXPORT_COLUMNS))

@@ -49,6 +49,12 @@ def write_new_matches(matches: DataFrame, folder: str, headings: Mapping[str, st
     return write_csv(matches, f"{folder}/new_matches", ["lims_id"], headings)
 
 
+def write_changes(changes: DataFrame, folder: str, headings: Mapping[str, str]) -> DataFrame:
+    """The rows that an update adds or withdraws, in the form of the export, with their counts before and after."""
+    counts = {"n_before": "n_before", "n_after": "n_after"}
+    return write_csv(changes, f"{folder}/master_changes", _by_ids(), {**headings, **counts})
+
+
 def write_lookup(found: DataFrame, folder: str, headings: Mapping[str, str]) -> DataFrame:
     """The rows that staff asked for, in the form of the export."""
     return write_csv(found, f"{folder}/record_lookup", _by_ids(), headings)

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speclink.functions.controls import has_no_identity
+from speclink.functions.hashing import fingerprint
 from speclink.operators.grouping import ascending
 from speclink.operators.joins import join_on, stack, without_partner
+from speclink.operators.key_sets import KeySet
 from speclink.operators.numbering import number_rows
+from speclink.plans.master.assembly import master_rows
 from speclink.vocabulary import PATIENT
 
 
@@ -17,14 +21,28 @@ def number_patients(patients: DataFrame, start: int = 1) -> DataFrame:
     return numbered.select(F.format_string("%05d", "number").alias("covid_id"), *patients.columns)
 
 
+def _with_nobody(specimens: DataFrame) -> DataFrame:
+    return stack(specimens.select("lims_id", *PATIENT), specimens.sparkSession.sql("SELECT bigint(NULL) AS lims_id"))
+
+
 def patient_ids(specimens: DataFrame) -> DataFrame:
     """The id of every patient that a master row can have, with their number of specimens.
 
     Rows without a specimen all belong to the patient with no identity, who comes last and so shifts no one.
     """
-    nobody = specimens.sparkSession.sql("SELECT bigint(NULL) AS lims_id")
-    sightings = stack(specimens.select("lims_id", *PATIENT), nobody)
-    return number_patients(sightings.groupBy(*PATIENT).agg(F.count("lims_id").alias("n_specimens")))
+    return number_patients(_with_nobody(specimens).groupBy(*PATIENT).agg(F.count("lims_id").alias("n_specimens")))
+
+
+def ids_of(ids: DataFrame, specimens: DataFrame) -> DataFrame:
+    """Narrow a long table of ids, without shuffling it, to those that a few specimens' master rows can have."""
+    return KeySet.of(_with_nobody(specimens).select(fingerprint(*PATIENT))).keep(ids, fingerprint(*PATIENT))
+
+
+def with_newcomers(ids: DataFrame, specimens: DataFrame) -> DataFrame:
+    """The given ids, and the next free ones for those patients of the specimens who have none."""
+    newcomers = without_partner(specimens.select(*PATIENT).distinct(), ids_of(ids, specimens), PATIENT)
+    last_id = ids.agg(F.max(F.col("covid_id").cast("bigint"))).first()[0] or 0
+    return stack(ids, number_patients(newcomers, start=last_id + 1))
 
 
 def patients_in_master(ids: DataFrame, requests: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -34,7 +52,11 @@ def patients_in_master(ids: DataFrame, requests: DataFrame, pairs: DataFrame) ->
     return ids
 
 
-def with_patient_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Add to each master row the ``covid_id`` of the patient on its specimen."""
-    keys = [f"lab_{name}" for name in PATIENT]
-    return join_on(rows, ids.select(*PATIENT, "covid_id").toDF(*keys, "covid_id"), keys, "left")
+def numbered_master_rows(pairs: DataFrame, requests: DataFrame, specimens: DataFrame, ids: DataFrame) -> DataFrame:
+    """The master rows with the ``covid_id`` of the patient on their specimen.
+
+    The specimens get their ids before they are linked, so the many rows without a specimen are in no join for it.
+    """
+    numbered = join_on(specimens, ids.select(*PATIENT, "covid_id"), PATIENT, "left")
+    nobody = ids.where(has_no_identity()).select("covid_id").scalar()
+    return master_rows(pairs, requests, numbered).withColumn("covid_id", F.coalesce("covid_id", nobody))

@@ -32,8 +32,8 @@ def decoded_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One best value per field for every master row."""
     snapshot = Snapshot(spark, data_dir)
-    rows = assembly.golden_records(snapshot.master_linkage().master_rows(snapshot.read(CODE_LABELS)))
-    return rows.select(*links.PAIR, *assembly.LAB_WINS, *assembly.REQUEST_WINS, "state")
+    rows = assembly.decode_master_rows(snapshot.master_linkage().master_rows(), snapshot.read(CODE_LABELS))
+    return assembly.golden_records(rows).select(*links.PAIR, *assembly.LAB_WINS, *assembly.REQUEST_WINS, "state")
 
 
 def patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,30 +17,31 @@ def specimen_tally(specimens: DataFrame) -> DataFrame:
     """Specimens counted by everything that the reports' counts and series tell apart.
 
     Its size depends on the calendar, not on the number of specimens, and it can be passed to those
-    functions in place of the specimens. A report then scans the specimen table once instead of a dozen times.
+    functions in place of the specimens, with ``n`` as their ``weight``. A report then scans the specimen table
+    once instead of a dozen times.
     """
     return count_by(
         specimens, "date_received", "date_approved", "turnaround_time", "status", "test_name", "test_result_cov"
     )
 
 
-def by_status(specimens: DataFrame) -> DataFrame:
+def by_status(specimens: DataFrame, weight: str | None = None) -> DataFrame:
     """Specimens per lab status."""
-    return count_by(specimens.fillna(UNRUN.lower(), "status"), "status")
+    return count_by(specimens.fillna(UNRUN.lower(), "status"), "status", weight=weight)
 
 
-def by_result(specimens: DataFrame) -> DataFrame:
+def by_result(specimens: DataFrame, weight: str | None = None) -> DataFrame:
     """Specimens per final result, with the result's fixed place in the report; null for unusual wording."""
-    counts = count_by(specimens.fillna(UNRUN, "test_result_cov"), "test_result_cov")
+    counts = count_by(specimens.fillna(UNRUN, "test_result_cov"), "test_result_cov", weight=weight)
     return counts.withColumn("display_rank", rank_in("test_result_cov", (*RESULT_ORDER, UNRUN)))
 
 
-def turnaround_distribution(specimens: DataFrame) -> DataFrame:
+def turnaround_distribution(specimens: DataFrame, weight: str | None = None) -> DataFrame:
     """Released specimens per number of days from receipt to release, also as a percentage.
 
     Rounding is done on tenths of a percent, where an exact half is exact in binary too and goes to the even digit.
     """
-    counts = with_total(count_by(specimens.where("turnaround_time IS NOT NULL"), "turnaround_time"))
+    counts = with_total(count_by(specimens.where("turnaround_time IS NOT NULL"), "turnaround_time", weight=weight))
     return counts.selectExpr("turnaround_time", "n", "rint(1000 * n / total) / 10 AS percent")
 
 
@@ -56,7 +57,7 @@ def bench_reconciliation(specimens: DataFrame, bench_counts: DataFrame) -> DataF
         F.lower("assay").alias("assay"),
         cast_match("samples", r"^[0-9]{1,9}\z", "bigint").alias("n"),
     )
-    manual = count_by(tallies.dropna().where(F.col("assay").isin(*ASSAYS)), "run_date", "assay")
+    manual = count_by(tallies.dropna().where(F.col("assay").isin(*ASSAYS)), "run_date", "assay", weight="n")
 
     short_name = look_up("test_name", {name: short for short, name in ASSAYS.items()})
     automated = count_by(tested(specimens), F.col("date_approved").alias("run_date"), short_name.alias("assay"))

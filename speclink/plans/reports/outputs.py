@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speclink.concurrency import in_parallel_by_name
 from speclink.functions.text import rank_in
 from speclink.plans.reports.tracking import SECTIONS
 from speclink.sources.csv_files import write_csv
 from speclink.vocabulary import ASSAYS
 
+# How to make each of several tables, by name.
+Recipes = Mapping[str, Callable[[], DataFrame]]
+
 
 @dataclass(frozen=True)
 class Layout:
     """A table's sort columns, and the headings that differ from its column names.
 
     A sort column ascends unless it is ``descending`` or has a ``fixed_order`` of its values. Nulls come last.
+    Most tables are counts and fit into one file; one that ``is_list`` grows with the data.
     """
 
     order: tuple[str, ...]
     descending: tuple[str, ...] = ()
     fixed_order: dict[str, tuple[str, ...]] = field(default_factory=dict)
     headings: dict[str, str] = field(default_factory=dict)
+    is_list: bool = False
+
+    def leading(self, count: int) -> dict[str, str]:
+        """The first of the headings."""
+        return dict(list(self.headings.items())[:count])
 
     def sort_key(self, column: str) -> Column:
         """How to sort by one of the ``order`` columns."""
@@ -34,11 +46,31 @@ class Layout:
 _SAMPLES = "Number of Samples"
 
 LAYOUTS = {
-    "weekly_report": Layout(("date_received",)),
+    "weekly_report": Layout(
+        ("date_received",),
+        headings={
+            "date_received": "Date Received",
+            "received": "Samples Received",
+            "sample_not_tested": "Samples Not Tested",
+            "positive": "SARS-COV2 Positive",
+            "negative": "SARS-COV2 Negative",
+            "rerun": "Rerun",
+            "pending": "Pending",
+            "invalid": "Invalid Sample",
+            "inconclusive": "Inconclusive",
+            "untested": "Untested",
+            "other_result": "Other Result",
+        },
+    ),
     "weekly_summary_matrix": Layout(("date_received",)),
-    "weekly_received": Layout(("date_received",)),
-    "weekly_released": Layout(("date_approved", "date_received")),
-    "weekly_tests_used": Layout(("date_approved", "test_name")),
+    "weekly_received": Layout(("date_received",), headings={"date_received": "Date Received", "n": "Count"}),
+    "weekly_released": Layout(
+        ("date_approved", "date_received"),
+        headings={"date_approved": "Date Released", "date_received": "Date Sample Received", "n": "Count"},
+    ),
+    "weekly_tests_used": Layout(
+        ("date_approved", "test_name"), headings={"date_approved": "Date Released", "test_name": "Test", "n": "Count"}
+    ),
     "weekly_results": Layout(("test_result_cov", "date_received"), descending=("test_result_cov",)),
     "weekly_new_positives": Layout(("date_received",)),
     "weekly_county_positives": Layout(
@@ -61,13 +93,15 @@ LAYOUTS = {
     "result_series": Layout(("test_result_cov", "date_received"), descending=("test_result_cov",)),
     "county_series": Layout(("county", "date_received")),
     "weekly_chart_data": Layout(("chart", "series", "date_received")),
-    **{f"manual_counts_{assay}": Layout(("run_date", "worksheet")) for assay in ASSAYS},
+    **{f"manual_counts_{assay}": Layout(("run_date", "worksheet"), is_list=True) for assay in ASSAYS},
     "tracking_report": Layout(
         ("section", "line"),
         fixed_order={"section": SECTIONS},
         headings={"section": "Section", "line": "Line", "label": "Label", "n": _SAMPLES, "total": "Total"},
     ),
-    "follow_up_list": Layout(("lims_id",)),
+    "follow_up_list": Layout(("lims_id",), is_list=True),
+    "weekly_stamp": Layout(()),
+    "tracking_stamp": Layout(()),
 }
 
 
@@ -76,4 +110,13 @@ def write_report_table(name: str, rows: DataFrame, folder: str) -> DataFrame:
     layout = LAYOUTS[name]
     order = [layout.sort_key(column) for column in layout.order]
     headings = {column: layout.headings.get(column, column) for column in rows.columns}
-    return write_csv(rows, f"{folder}/{name}", order, headings)
+    return write_csv(rows, f"{folder}/{name}", order, headings, one_file=not layout.is_list)
+
+
+def write_report_tables(spark: SparkSession, recipes: Recipes, folder: str) -> dict[str, DataFrame]:
+    """Plan and write several tables side by side."""
+
+    def write(name: str) -> DataFrame:
+        return write_report_table(name, recipes[name](), folder)
+
+    return in_parallel_by_name(spark, {name: partial(write, name) for name in recipes})

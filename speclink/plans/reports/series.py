@@ -23,24 +23,26 @@ CHART_COLUMNS = ("chart", "series", "date_received", "n", "sevendayavg", "runnin
 STACK_ORDER = (POSITIVE, INCONCLUSIVE, INVALID, NOT_TESTED, UNRUN, NEGATIVE)
 
 
-def received_series(specimens: DataFrame) -> DataFrame:
+def received_series(specimens: DataFrame, weight: str | None = None) -> DataFrame:
     """Specimens per day with receipts, their mean over the last seven such days, and the running total."""
     by_day = Window.orderBy("date_received")
-    return count_by(specimens, "date_received").withColumns(
+    return count_by(specimens, "date_received", weight=weight).withColumns(
         {"sevendayavg": rolling_mean("n", by_day), "cum_total": running_total("n", by_day)}
     )
 
 
-def turnaround_series(specimens: DataFrame) -> DataFrame:
+def turnaround_series(specimens: DataFrame, weight: str | None = None) -> DataFrame:
     """Each day's specimens by how long their release took. A release before receipt has no bucket."""
     days = F.col("turnaround_time")
     bucket = F.when(days.isNull(), "Unreleased").when(days >= 3, "3+").when(days >= 0, days.cast("string"))
-    return count_by(specimens, "date_received", bucket.alias("bucket"))
+    return count_by(specimens, "date_received", bucket.alias("bucket"), weight=weight)
 
 
-def result_series(specimens: DataFrame, report_date: date, first_day: date = FIRST_TESTING_DAY) -> DataFrame:
+def result_series(
+    specimens: DataFrame, report_date: date, first_day: date = FIRST_TESTING_DAY, weight: str | None = None
+) -> DataFrame:
     """A gap-free series per result; the standard results also get a seven-day mean and a running total."""
-    counts = count_by(specimens, "date_received", "test_result_cov")
+    counts = count_by(specimens, "date_received", "test_result_cov", weight=weight)
     by_day = Window.partitionBy("test_result_cov").orderBy("date_received")
     is_standard = F.col("test_result_cov").isin(*RESULT_ORDER)
     return fill_days(counts, "date_received", "test_result_cov", first_day, report_date).withColumns(

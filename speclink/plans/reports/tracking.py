@@ -27,7 +27,12 @@ LINES_SHOWN = 6
 
 
 def _with_line(counts: DataFrame, order: list[Column]) -> DataFrame:
-    return number_rows(counts, order, "line").withColumn("line", F.col("line").cast("int"))
+    """Number the few lines of a report."""
+    return counts.withColumn("line", F.row_number().over(Window.orderBy(*order)))
+
+
+def _busiest_first() -> list[Column]:
+    return [F.desc("n"), *ascending("submitter_name")]
 
 
 def _may_be_in_transit(report_date: date) -> Column:
@@ -35,7 +40,13 @@ def _may_be_in_transit(report_date: date) -> Column:
     return collected.isNull() | collected.between(days_before(report_date, TRANSIT_DAYS), report_date)
 
 
-def status_funnel(specimens: DataFrame, orders: DataFrame, report_date: date) -> DataFrame:
+def open_rows(master: DataFrame) -> DataFrame:
+    """All that the request funnel and the incoming specimens need of the master."""
+    not_started = master.where("status IS NULL OR status = 'IN TRANSIT'")
+    return not_started.select("record_id", "lims_id", "status", "date_collected", "date_received", "submitter_name")
+
+
+def status_funnel(specimens: DataFrame, orders: DataFrame, report_date: date, weight: str | None = None) -> DataFrame:
     """Numbered lines that count testable specimens by status, the latest receipts, and open portal orders."""
     testable = ~F.equal_null("test_result_cov", F.lit(NOT_TESTED))
     just_received = F.col("date_received") >= days_before(report_date, 1)
@@ -43,8 +54,8 @@ def status_funnel(specimens: DataFrame, orders: DataFrame, report_date: date) ->
         F.when(testable, F.expr("struct('lab' AS stage, status AS key)")),
         F.when(just_received, F.expr("struct('received' AS stage, string(date_received) AS key)")),
     )
-    in_lab = specimens.select(F.inline(entries)).where("stage IS NOT NULL")
-    in_portal = orders.where("NOT contains(status, 'released')").selectExpr("'portal' AS stage", "status AS key")
+    in_lab = specimens.select("*", F.inline(entries)).where("stage IS NOT NULL")
+    in_portal = orders.where("NOT contains(status, 'released')").selectExpr("*", "'portal' AS stage", "status AS key")
 
     stage = F.col("stage")
     order = ascending(rank_in(stage, STAGES), F.when(stage == "portal", rank_in("key", PORTAL_STATUS_ORDER)), "key")
@@ -54,7 +65,7 @@ def status_funnel(specimens: DataFrame, orders: DataFrame, report_date: date) ->
         .when(stage == "received", F.concat(F.lit("Received "), "key"))
         .otherwise(F.col("key"))
     )
-    lines = _with_line(count_by(stack(in_lab, in_portal), "stage", "key"), order)
+    lines = _with_line(count_by(stack(in_lab, in_portal), "stage", "key", weight=weight), order)
     return lines.select("line", "stage", label.alias("label"), "n")
 
 
@@ -67,17 +78,21 @@ def request_funnel(master: DataFrame, report_date: date) -> DataFrame:
     return staged.groupBy("stage").agg(F.expr("count_if(lims_id IS NULL) + count(DISTINCT lims_id) AS n"))
 
 
-def released_results(specimens: DataFrame) -> DataFrame:
+def released_results(specimens: DataFrame, weight: str | None = None) -> DataFrame:
     """Released specimens per final result, with the grand total."""
-    return with_total(count_by(specimens.where("status = 'released'"), "test_result_cov"))
+    return with_total(count_by(specimens.where("status = 'released'"), "test_result_cov", weight=weight))
+
+
+def incoming_counts(master: DataFrame, report_date: date) -> DataFrame:
+    """The specimens that each submitter has on the way."""
+    not_arrived = open_rows(master).where("date_received IS NULL")
+    return count_by(not_arrived.where(_may_be_in_transit(report_date)), "submitter_name")
 
 
 def incoming_by_submitter(master: DataFrame, report_date: date) -> DataFrame:
     """Submitters ranked by the specimens they have on the way, with the grand total."""
-    not_arrived = master.where("date_received IS NULL AND coalesce(status = 'IN TRANSIT', true)")
-    counts = count_by(not_arrived.where(_may_be_in_transit(report_date)), "submitter_name")
-    ranked = _with_line(counts, [F.desc("n"), *ascending("submitter_name")])
-    return with_total(ranked).select("submitter_name", "n", "total", "line")
+    ranked = number_rows(incoming_counts(master, report_date), _busiest_first(), "line")
+    return with_total(ranked).select("submitter_name", "n", "total", F.col("line").cast("int"))
 
 
 def follow_up_list(specimens: DataFrame, report_date: date) -> DataFrame:
@@ -86,17 +101,16 @@ def follow_up_list(specimens: DataFrame, report_date: date) -> DataFrame:
 
 
 def report_lines(status: DataFrame, requests: DataFrame, results: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The four tables above as the lines that the report shows. Totals include the lines that aren't shown."""
+    """The funnels, the results and the ``incoming_counts`` as the report's lines. Totals include lines not shown."""
 
-    def first_lines(counts: DataFrame, label: str) -> DataFrame:
-        shown = counts.withColumnRenamed(label, "label").orderBy(*ascending("label")).limit(LINES_SHOWN)
-        return shown.withColumn("line", F.row_number().over(Window.orderBy(*ascending("label"))))
+    def first_lines(counts: DataFrame, label: str, order: list[Column]) -> DataFrame:
+        return _with_line(counts.orderBy(*order).limit(LINES_SHOWN), order).withColumnRenamed(label, "label")
 
     tables = (
         status,
-        first_lines(requests, "stage"),
-        first_lines(results, "test_result_cov"),
-        incoming.where(F.col("line") <= LINES_SHOWN).withColumnRenamed("submitter_name", "label"),
+        first_lines(requests, "stage", ascending("stage")),
+        first_lines(results, "test_result_cov", ascending("test_result_cov")),
+        first_lines(with_total(incoming), "submitter_name", _busiest_first()),
     )
     lines = stack(*(rows.withColumn("section", F.lit(section)) for section, rows in zip(SECTIONS, tables)))
     return lines.select("section", "line", "label", "n", "total")

@@ -97,14 +97,14 @@ def category_matrix(counts: DataFrame) -> DataFrame:
     return matrix.toDF(*unique_names(["date_received", *categories]))
 
 
-def received(week: DataFrame) -> DataFrame:
+def received(week: DataFrame, weight: str | None = None) -> DataFrame:
     """The week's specimens per day of receipt."""
-    return count_by(week, "date_received")
+    return count_by(week, "date_received", weight=weight)
 
 
-def released(week: DataFrame) -> DataFrame:
+def released(week: DataFrame, weight: str | None = None) -> DataFrame:
     """The week's specimens per day of release, null for unreleased ones, and day of receipt."""
-    return count_by(week, "date_approved", "date_received")
+    return count_by(week, "date_approved", "date_received", weight=weight)
 
 
 def tested(specimens: DataFrame) -> DataFrame:
@@ -112,14 +112,14 @@ def tested(specimens: DataFrame) -> DataFrame:
     return keep_where(specimens, F.col("test_result_cov") != NOT_TESTED)
 
 
-def assays_used(week: DataFrame, include_untested: bool = False) -> DataFrame:
+def assays_used(week: DataFrame, include_untested: bool = False, weight: str | None = None) -> DataFrame:
     """The week's specimens per day of release and assay; by default only the ``tested`` ones."""
-    return count_by(week if include_untested else tested(week), "date_approved", "test_name")
+    return count_by(week if include_untested else tested(week), "date_approved", "test_name", weight=weight)
 
 
-def results(week: DataFrame, report_date: date) -> DataFrame:
+def results(week: DataFrame, report_date: date, weight: str | None = None) -> DataFrame:
     """The week's specimens per result and day, from each result's first day through the report date."""
-    counts = count_by(week.fillna(UNRUN, "test_result_cov"), "date_received", "test_result_cov")
+    counts = count_by(week.fillna(UNRUN, "test_result_cov"), "date_received", "test_result_cov", weight=weight)
     return fill_days(counts, "date_received", "test_result_cov", None, report_date)
 
 

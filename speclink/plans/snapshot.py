@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import cached_property
 
@@ -17,6 +17,7 @@ from speclink.plans.intake import cleaning
 from speclink.plans.linkage import links
 from speclink.plans.master import assembly, patients
 from speclink.plans.specimens import runs, table
+from speclink.sources import editions
 from speclink.sources.schemas import CANCELLATIONS, CODE_LABELS, LAB_RESULTS, PORTAL_ORDERS, REQUESTS, Source
 from speclink.sources.tables import read_column_map, read_source
 
@@ -51,29 +52,35 @@ class Linkage:
         """Patients' specimens without a link."""
         return links.unmatched_specimens(self.specimens, self.pairs)
 
-    def master_rows(self, code_labels: DataFrame | None = None) -> DataFrame:
-        """The master rows with all columns. The requests' codes become labels if a code book is given."""
-        rows = assembly.master_rows(self.pairs, self.requests, self.specimens)
-        return rows if code_labels is None else assembly.decode_master_rows(rows, code_labels)
+    def master_rows(self) -> DataFrame:
+        """The master rows with all columns of both sides."""
+        return assembly.master_rows(self.pairs, self.requests, self.specimens)
 
-    def master(self, code_labels: DataFrame, run_time: datetime, patient_ids: bool = True) -> DataFrame:
-        """The presented master. Leaving out ``covid_id`` saves numbering the patients."""
-        if not patient_ids:
-            return assembly.present(self.master_rows(code_labels), run_time)
+    def numbered_master_rows(self) -> DataFrame:
+        """The master rows with their ``covid_id``."""
         self.prepare_master()
-        return assembly.present(patients.with_patient_id(self.master_rows(code_labels), self.patient_ids), run_time)
+        return patients.numbered_master_rows(self.pairs, self.requests, self.specimens, self.patient_ids)
+
+    def master(self, code_labels: DataFrame, run_time: datetime, patient_ids: bool = True) -> DataFrame:
+        """The typed master. Leaving out ``covid_id`` saves numbering the patients."""
+        rows = self.numbered_master_rows() if patient_ids else self.master_rows()
+        return assembly.typed_master(rows, code_labels, run_time)
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One export of the sources: a folder with a ``<name>.parquet`` file or folder per source table."""
+    """The sources of a data folder as they stand now; tables that are ingested later aren't seen."""
 
     spark: SparkSession
     data_dir: str
+    _editions: list[str] = field(default_factory=list, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        self._editions.extend(editions.published(self.spark, self.data_dir))
 
     def read(self, source: Source) -> DataFrame:
         """A raw source."""
-        return read_source(self.spark, self.data_dir, source)
+        return read_source(self.spark, self.data_dir, source, self._editions)
 
     def export_headings(self) -> dict[str, str]:
         """The headings under which outside readers know the master's columns. Each column must have one."""
@@ -135,8 +142,8 @@ class Snapshot:
 
     def master(self, run_time: datetime = RUN_TIME, patient_ids: bool = True) -> DataFrame:
         """The presented master, with or without ``covid_id``."""
-        return self.master_linkage().master(self.read(CODE_LABELS), run_time, patient_ids)
+        return assembly.as_text(self.master_linkage().master(self.read(CODE_LABELS), run_time, patient_ids))
 
     def reportable_master(self, patient_ids: bool = True) -> DataFrame:
         """The master rows that reports count."""
-        return assembly.reportable_master(self.master(patient_ids=patient_ids))
+        return assembly.reportable_master(self.master_linkage().master(self.read(CODE_LABELS), RUN_TIME, patient_ids))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speclink.functions.text import snake_case
-from speclink.operators.columns import column_values, unique_names
+from speclink.operators.columns import column_values
 from speclink.operators.rows import keep_filled
 from speclink.plans.specimens.runs import SUBSAMPLE_KEY
 
@@ -19,15 +22,28 @@ def analyte_results(rows: DataFrame) -> DataFrame:
     return keep_filled(rows, *keys).groupBy(*keys).agg(latest, F.min(position).alias("position"))
 
 
+def _numbered_apart(names: list[str]) -> list[str]:
+    """Add ``_2``, ``_3`` and so on to repeated names, again and again until none is repeated."""
+    while len(set(names)) < len(names):
+        seen, numbered = Counter(), []
+        for name in names:
+            seen[name] += 1
+            numbered.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
+        names = numbered
+    return names
+
+
 def analyte_columns(results: DataFrame) -> DataFrame:
-    """A column name for each analyte. Analytes that would share one are numbered in order of appearance."""
+    """A column name for each analyte. Those that would share one, or take a key's, are numbered as they appear."""
     analytes = results.groupBy("analyte_name").agg(
         F.min("position").alias("position"), F.count("test_result").alias("n_subsamples")
     )
-    base_name = snake_case(F.replace("analyte_name", F.lit("2019-ncov")))
-    place = F.row_number().over(Window.partitionBy(base_name).orderBy("position"))
-    column_name = F.concat_ws("_", base_name, F.when(place > 1, place))
-    return analytes.select("analyte_name", column_name.alias("column_name"), "n_subsamples")
+    base_name = snake_case(F.replace("analyte_name", F.lit("2019-ncov"))).alias("column_name")
+    named = analytes.orderBy("position").select("analyte_name", base_name, "n_subsamples")
+    found = [row.asDict() for row in column_values(named)]
+    names = _numbered_apart([*SUBSAMPLE_KEY, *(row["column_name"] for row in found)])[len(SUBSAMPLE_KEY) :]
+    columns = {column: [row[column] for row in found] for column in named.columns} | {"column_name": names}
+    return results.sparkSession.createDataFrame(pa.table(columns), named.schema)
 
 
 def widen(results: DataFrame, columns: DataFrame) -> DataFrame:
@@ -36,4 +52,4 @@ def widen(results: DataFrame, columns: DataFrame) -> DataFrame:
     slots = [F.max(F.when(F.col("analyte_name") == analyte, F.col("test_result"))) for analyte in names]
     if not slots:
         return results.select(*SUBSAMPLE_KEY)
-    return results.groupBy(*SUBSAMPLE_KEY).agg(*slots).toDF(*unique_names([*SUBSAMPLE_KEY, *names.values()]))
+    return results.groupBy(*SUBSAMPLE_KEY).agg(*slots).toDF(*SUBSAMPLE_KEY, *names.values())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from speclink.operators.checkpoints import materialize
 from speclink.plans.snapshot import Snapshot
-from speclink.plans.specimens import analytes, quality, runs
+from speclink.plans.specimens import analytes, history, quality, runs
 from speclink.sources.files import output_folder
 from speclink.sources.tables import write_table
 
@@ -24,7 +24,7 @@ def subsample_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyte_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the subsamples with a column per analyte found, and return each analyte's column name."""
     results = materialize(analytes.analyte_results(Snapshot(spark, data_dir).measurements()))
-    columns = materialize(analytes.analyte_columns(results))
+    columns = analytes.analyte_columns(results)
     write_table(analytes.widen(results, columns), f"{output_folder(spark, output_dir)}/subsample_analytes")
     return columns
 
@@ -39,6 +39,11 @@ def final_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.with_final_results(specimen_runs(spark, data_dir)).select("lims_id", *runs.FINAL_RESULTS, "cov_run")
 
 
+def result_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a specimen's final result by a rerun, amendment or failed control, for following it up."""
+    return history.result_history(Snapshot(spark, data_dir).measurements())
+
+
 def wide_specimens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the specimen table: one row per specimen with patient, dates, six runs and final results."""
     return write_table(Snapshot(spark, data_dir).specimens(), f"{output_folder(spark, output_dir)}/wide_specimens")

@@ -93,22 +93,25 @@ def _reports(analyte: str) -> str:
     return f"analyte_name = '{analyte}' AND test_result IS NOT NULL"
 
 
-def run_summaries() -> list[Column]:
+def summary_aggregates() -> dict[str, Column]:
     """Aggregates that reduce a specimen's ``measurements`` to a summary of fixed size in a single pass.
 
     A run belongs to its smallest subsample id. Per run and analyte the summary keeps the latest result of
     the smallest subsample that has one; ``lay_out_runs`` uses it if that subsample owns the run. All are
     minima, so they combine before the shuffle and across the batches of a stream.
     """
-    summaries = []
+    entry = "struct(lims_subsample_id AS subsample, ~row_no AS latest_first, test_result AS result)"
+    candidates = {}
     for run in RUNS:
-        summaries.append(f"min(lims_subsample_id) FILTER (WHERE run_number = {run}) AS run_{run}")
-        summaries.extend(
-            f"""min(struct(lims_subsample_id AS subsample, ~row_no AS latest_first, test_result AS result))
-            FILTER (WHERE run_number = {run} AND {_reports(analyte)}) AS {name}_{run}"""
-            for name, analyte in ANALYTES.items()
-        )
-    return [F.expr(summary) for summary in summaries]
+        candidates[f"run_{run}"] = f"if(run_number = {run}, lims_subsample_id, NULL)"
+        for name, analyte in ANALYTES.items():
+            candidates[f"{name}_{run}"] = f"if(run_number = {run} AND {_reports(analyte)}, {entry}, NULL)"
+    return {name: F.min(F.expr(candidate)) for name, candidate in candidates.items()}
+
+
+def run_summaries() -> list[Column]:
+    """The ``summary_aggregates`` under their names."""
+    return [summary.alias(name) for name, summary in summary_aggregates().items()]
 
 
 def lay_out_runs(summaries: DataFrame) -> DataFrame:

@@ -93,6 +93,9 @@ def is_reportable() -> Column:
 
 
 def reportable_specimens(specimens: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The specimens that reports count, with null for empty text. The columns in ``also`` come along unchanged."""
-    rows = specimens.select(*REPORT_COLUMNS, *also).replace("", None, subset=list(REPORT_COLUMNS))
+    """The specimens that reports count, with null for empty text. The columns in ``also`` come along unchanged.
+
+    Only cleaning a name or number can leave empty text. Filters on the other columns therefore reach a stored table.
+    """
+    rows = specimens.select(*REPORT_COLUMNS, *also).replace("", None, subset=["mrn", "last_name", "first_name"])
     return keep_where(rows, is_reportable())

@@ -34,15 +34,22 @@ def _sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def write_csv(
-    rows: DataFrame, path: str, order: Sequence[Column | str] = (), headings: Mapping[str, str] | None = None
+    rows: DataFrame,
+    path: str,
+    order: Sequence[Column | str] = (),
+    headings: Mapping[str, str] | None = None,
+    one_file: bool = False,
 ) -> DataFrame:
     """Write a folder of CSV files in place of the last one, and return what the files hold.
 
     With ``order``, the files are sorted ranges, so reading them in name order gives the whole order.
     With ``headings``, every column must have one; otherwise nothing is written. The returned rows
-    have the original column names and types again.
+    have the original column names and types again. ``one_file`` is for tables of counts per day or
+    category, which are too short to be worth sampling for ranges.
     """
-    ordered = _sorted(rows, order) if order else rows
+    ordered = rows.coalesce(1) if one_file else rows
+    if order:
+        ordered = ordered.sortWithinPartitions(*order) if one_file else _sorted(rows, order)
     headed = ordered if headings is None else renamed(ordered, headings)
     headed.write.options(**_DIALECT, **MARK_COMPLETE).csv(path, mode="overwrite")
     return _reader(rows.sparkSession).schema(headed.schema).csv(path).toDF(*rows.columns)
@@ -58,6 +65,7 @@ def read_export(spark: SparkSession, path: str, source: Source, headings: Mappin
 
     A heading that the map lacks, a missing column, a malformed line, or a file whose headings differ from
     the first file's stops the read. Columns that the map knows but the source doesn't declare are skipped.
+    As in workbooks, a cell that doesn't fit its column's type becomes null.
     """
     header = read_csv(spark, path)
     names = (header if headings is None else renamed(header, headings)).columns
@@ -66,4 +74,4 @@ def read_export(spark: SparkSession, path: str, source: Source, headings: Mappin
     typed = [name for name, kind in source.columns.items() if kind != "string"]
     if typed:
         cells = tidy_cells(cells, source.null_tokens, typed)
-    return cells.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in source.columns.items()))
+    return cells.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in source.columns.items()))

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import logging
 import tempfile
+import threading
 import uuid
+from functools import cache
+from pathlib import Path
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
 
+_LOCAL_ROOT_LOCK = threading.Lock()
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds the path, and the path in that system's terms."""
@@ -38,10 +44,37 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+class File(NamedTuple):
+    """A file's name, its size in bytes, and when it was last changed, in milliseconds."""
+
+    name: str
+    size: int
+    modified: int
+
+
+def list_files(spark: SparkSession, path: str) -> list[File]:
+    """The file at the path, or those directly in the folder there, sorted by name; none if there is neither."""
+    file_system, location = locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    found = (entry for entry in entries if entry.isFile())
+    return sorted(File(entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in found)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself named and written in this run."""
+    file_system, location = locate(spark, folder)
+    file_system.delete(location, True)
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="speclink-", ignore_cleanup_errors=True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder that ends with the program.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -49,8 +82,8 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="speclink-"))
-    return context.getCheckpointDir()
+    with _LOCAL_ROOT_LOCK:
+        return Path(_local_root().name).as_uri()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

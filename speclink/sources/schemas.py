@@ -173,7 +173,15 @@ CODE_LABELS = Source("code_labels", {"code_list": "string", "code": "bigint", "l
 
 COLUMN_MAPS = Source("column_maps", {"map_name": "string", "names_raw": "string", "names_tidy": "string"})
 
+WORKBOOK_COLUMNS = Source(
+    "workbook_columns",
+    {"source": "string", "column_no": "bigint", "names_raw": "string", "names_tidy": "string", "cell_type": "string"},
+)
+
+# The short lists that describe the other sources.
+CODE_BOOKS = (CODE_LABELS, COLUMN_MAPS, WORKBOOK_COLUMNS)
+
 SOURCES = {
     source.name: source
-    for source in (LAB_RESULTS, REQUESTS, PORTAL_ORDERS, CANCELLATIONS, BENCH_COUNTS, LOOKUPS, CODE_LABELS, COLUMN_MAPS)
+    for source in (LAB_RESULTS, REQUESTS, PORTAL_ORDERS, CANCELLATIONS, BENCH_COUNTS, LOOKUPS, *CODE_BOOKS)
 }

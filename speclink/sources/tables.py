@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speclink.operators.columns import column_values, require_columns
-from speclink.sources import files
-from speclink.sources.schemas import COLUMN_MAPS, Source
+from speclink.sources import editions, files
+from speclink.sources.schemas import COLUMN_MAPS, WORKBOOK_COLUMNS, Source
 
 # Spark writes this marker last. The option keeps it on for clusters that have switched it off.
 _COMPLETE_MARKER = "_SUCCESS"
@@ -19,12 +21,17 @@ def source_path(data_dir: str, source: Source) -> str:
     return f"{data_dir}/{source.name}.parquet"
 
 
-def read_source(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """Read a source with its declared schema.
+def read_source(
+    spark: SparkSession, data_dir: str, source: Source, published: Iterable[str] | None = None
+) -> DataFrame:
+    """Read a source with its declared schema, from the newest edition that has it or else from the folder itself.
 
-    Spark would fill a column that the files lack with nulls, and nulls link to nulls, so it is an error here.
+    ``published`` fixes the editions to choose from. Spark would fill a column that the files lack with nulls,
+    and nulls link to nulls, so it is an error here.
     """
-    path = source_path(data_dir, source)
+    ingested = editions.published(spark, data_dir) if published is None else published
+    paths = (source_path(edition, source) for edition in ingested)
+    path = next((path for path in paths if files.exists(spark, path)), source_path(data_dir, source))
     require_columns(source.columns, spark.read.parquet(path).columns, path)
     return spark.read.schema(source.schema).parquet(path)
 
@@ -35,15 +42,25 @@ def read_column_map(spark: SparkSession, data_dir: str, map_name: str) -> dict[s
     return dict(column_values(entries.select("names_raw", "names_tidy")))
 
 
+def read_workbook_headings(spark: SparkSession, data_dir: str, source: Source) -> dict[str, str]:
+    """All headings of a source's workbooks, in their order, each with the name of its column."""
+    entries = read_source(spark, data_dir, WORKBOOK_COLUMNS).where(F.col("source") == source.name)
+    return {raw: tidy for _, raw, tidy in sorted(column_values(entries.select("column_no", "names_raw", "names_tidy")))}
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write of this table or CSV folder ran to its end."""
     return files.exists(spark, f"{path}/{_COMPLETE_MARKER}")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Store the rows in place of the table's last contents, and return the stored table."""
-    rows.write.options(**MARK_COMPLETE).parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Store the rows in place of the table's last contents, optionally in a folder per value of an integer column."""
+    reader = rows.sparkSession.read.schema(rows.schema)
+    rows.write.options(**MARK_COMPLETE).parquet(path, mode="overwrite", partitionBy=partition_by)
+    if partition_by and not any("=" in name for name in files.list_names(rows.sparkSession, path)):
+        # Without rows Spark writes no partition, and then no file would tell later readers the columns.
+        rows.limit(0).drop(partition_by).write.parquet(f"{path}/{partition_by}=0")
+    return reader.parquet(path)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -2,5 +2,5 @@
 
 Each job takes streams of raw rows and a folder, and returns the running query. The folder holds both the
 job's tables and its progress, so a job that is started again on it continues where it stopped. No row is
-ever too late, so there are no watermarks; use the RocksDB state store for large state.
+ever too late, so there are no watermarks. A batch shuffles only those stored rows that share a key with it.
 """

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from speclink.operators.joins import stack, with_partner
+from speclink.operators.checkpoints import materialize
+from speclink.operators.joins import stack
+from speclink.operators.key_sets import KeySet
 from speclink.operators.rows import keep_filled
 from speclink.plans.intake.cleaning import clean_orders, orders_for_linking, requests_for_linking
-from speclink.plans.linkage import rules
-from speclink.plans.linkage.links import PAIR, REQUEST_COLUMNS, rule_links
+from speclink.plans.linkage import links, rules
+from speclink.plans.linkage.links import PAIR, REQUEST_COLUMNS, SPECIMEN_COLUMNS
 from speclink.sources.keyed_table import KeyedTable
-from speclink.streaming.runner import first_sightings, start, upsert_batch
+from speclink.streaming.runner import record_first_sightings, start, upsert_batch
 
 
 def order_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -51,8 +53,8 @@ def announce_portal_links(
 ) -> StreamingQuery:
     """Announce each portal link once, in the batch that brings the later of the order and its specimen.
 
-    The stream lets each claim through once, and each specimen once as a row without a record id. They meet
-    in batch joins on a stored table, where a specimen id that very many orders claim can be split; a
+    A table holds each claim once, and each specimen once as a row without a record id. They meet
+    in batch joins on that table, where a specimen id that very many orders claim can be split; a
     stream-to-stream join would keep all those orders in the state of one task.
     """
     spark = portal_orders.sparkSession
@@ -64,16 +66,12 @@ def announce_portal_links(
         return claims.where("record_id IS NOT NULL").join(arrived, "lims_id").select(*PAIR)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(sightings, batch, batch_id)
-        new = sightings.upserted_in(batch_id)
-        pairs = confirmed(new, sightings.read())
-        if batch_id:
-            pairs = stack(pairs, confirmed(sightings.read(before=batch_id), new))
-        announced.apply(batch_id, pairs)
+        new, earlier = record_first_sightings(sightings, batch, batch_id)
+        announced.apply(batch_id, stack(confirmed(new, stack(new, earlier)), confirmed(earlier, new)))
 
     claims = keep_filled(orders_for_linking(portal_orders).select(*PAIR), *PAIR)
     specimens = lab_results.select("lims_id").dropna()
-    return start(first_sightings(stack(claims, specimens)), apply_batch, folder, every)
+    return start(stack(claims, specimens), apply_batch, folder, every)
 
 
 def request_link_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -86,14 +84,18 @@ def keep_request_links(
 ) -> StreamingQuery:
     """Link arriving requests to a stored specimen table by the same-day rules.
 
-    A later version of a request can strengthen a pair but never weakens it.
+    A later version of a request can strengthen a pair but never weakens it. The specimens' blocking keys are
+    computed once, when the job starts.
     """
     table = request_link_table(requests.sparkSession, folder)
+    specimen_keys = materialize(links.by_blocking_key(specimens.select(*SPECIMEN_COLUMNS)))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        pairs = rule_links(batch, specimens).withColumn("rule_rank", rules.strongest_rank(rules.SAME_DAY_RULES))
+        request_keys = materialize(links.by_blocking_key(links.linkable_requests(batch)))
+        pairs = links.keyed_links(request_keys, KeySet.of(request_keys.select("key")).keep(specimen_keys, "key"))
+        pairs = pairs.withColumn("rule_rank", rules.strongest_rank(rules.SAME_DAY_RULES))
         if batch_id:
-            of_these_records = with_partner(table.read(before=batch_id), batch, ["record_id"])
+            of_these_records = table.read(before=batch_id, record_id=KeySet.of(request_keys.select("record_id")))
             stored = of_these_records.selectExpr(*PAIR, "rule_rank AS stored_rank")
             pairs = pairs.join(stored, PAIR, "left").where("coalesce(rule_rank < stored_rank, true)")
         table.apply(batch_id, pairs.select(*PAIR, "rule_rank").withColumns(rules.grades()))

@@ -163,7 +163,7 @@ def write_sources(folder: Path, sample_dir: str, rows: dict[str, list[dict]], wi
     folder.mkdir(parents=True, exist_ok=True)
     for name, source in schemas.SOURCES.items():
         table = table_of(source, rows.get(name, []))
-        if with_sample or source in (schemas.CODE_LABELS, schemas.COLUMN_MAPS):
+        if with_sample or source in schemas.CODE_BOOKS:
             table = pa.concat_tables([pq.read_table(f"{sample_dir}/{name}.parquet").cast(table.schema), table])
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

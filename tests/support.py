@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import csv
+import zipfile
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from xml.sax.saxutils import escape
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speclink.sources.schemas import SOURCES, Source
 from speclink.statements import Statements
@@ -48,6 +51,50 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that one task of the last stage produces."""
+    return max(Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect()).values())
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How much the action writes to shuffles."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
+def text_cells(texts: Iterable[str | None]) -> str:
+    """The XML of a workbook line of text cells."""
+    return "".join(f'<c t="inlineStr"><is><t>{escape(text or "")}</t></is></c>' for text in texts)
+
+
+def write_workbook(path: Path, *rows: str, properties: str = "") -> None:
+    """Write a workbook with the given lines of cell XML and two shared strings."""
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    sheets = '<sheets><sheet r:id="b"/></sheets>'
+    data = "".join(f"<row>{cells}</row>" for cells in rows)
+    parts = {
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{office}">{properties}{sheets}</workbook>',
+        "xl/_rels/workbook.xml.rels": (
+            f'<Relationships><Relationship Id="a" Type="{office}/sharedStrings" Target="strings.xml"/>'
+            f'<Relationship Id="b" Type="{office}/worksheet" Target="/xl/data.xml"/></Relationships>'
+        ),
+        "xl/strings.xml": f"<sst {main}><si><t> 007_x000D_\n</t></si><si><r><t>N</t></r><r><t>A</t></r></si></sst>",
+        "xl/data.xml": f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>",
+    }
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with zipfile.ZipFile(path, "w") as book:
+        for name, content in parts.items():
+            book.writestr(name, content)
+
+
 class SqlResults:
     """The results of the SQL statements over one data folder, each computed once."""
 

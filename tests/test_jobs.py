@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 from unittest import mock
 
@@ -11,14 +12,15 @@ import pytest
 
 from speclink import cli
 from speclink.defaults import REPORT_DATE, RUN_TIME
-from speclink.jobs import build, daily, weekly
-from speclink.plans.master.assembly import EXPORT_COLUMNS
+from speclink.jobs import build, daily, tracking, update, weekly
+from speclink.jobs.tables import MASTER_TABLE, ORDER_TABLE, SPECIMEN_TABLE, BuildTables
+from speclink.plans.master.assembly import EXPORT_COLUMNS, as_text
 from speclink.plans.master.extracts import CLINICAL_COLUMNS
-from speclink.sources.schemas import CANCELLATIONS
-from speclink.sources.tables import read_column_map, read_source
+from speclink.sources.tables import read_column_map
 from speclink.statements import Statements
+from speclink.vocabulary import ASSAYS, PATIENT
 from tests.awkward import write_sources
-from tests.support import csv_lines
+from tests.support import SqlResults, assert_same_rows, bag, csv_lines
 
 
 @pytest.fixture(scope="module")
@@ -26,13 +28,13 @@ def built(spark, data_dir, tmp_path_factory):
     """The folder and the outputs of a build and a weekly report."""
     folder = str(tmp_path_factory.mktemp("built"))
     outputs = build.run(spark, data_dir, folder, REPORT_DATE, RUN_TIME)
-    return folder, {**outputs, **weekly.run(spark, data_dir, folder, folder, REPORT_DATE)}
+    return folder, {**outputs, **weekly.run(spark, data_dir, folder, folder, REPORT_DATE, RUN_TIME)}
 
 
 def test_every_written_output_equals_its_statement(built, sql):
     _, outputs = built
     stated = [name for name in outputs if name in Statements()]
-    assert set(outputs) - set(stated) == {"manual_counts_multiplex", "manual_counts_rtpcr", "manual_counts_xpert"}
+    assert set(outputs) - set(stated) == {"weekly_stamp", *(f"manual_counts_{assay}" for assay in ASSAYS)}
     for name in stated:
         sql.assert_equals(name, outputs[name].select(*sql.table(name).columns))
 
@@ -103,8 +105,70 @@ def test_lookup_from_the_command_line(built, data_dir, sql, tmp_path):
     assert sorted((line[2], line[3]) for line in csv_lines(tmp_path / "record_lookup")[1]) == sorted(expected)
 
 
-def test_ingest_from_the_command_line(spark, tmp_path):
-    (tmp_path / "list.csv").write_text("row_no,record_id,status_comment\n1,WY1,C\n")
-    export = ["--export", str(tmp_path / "list.csv"), "--format", "csv"]
-    cli.main(["ingest", "--source", "cancellations", *export, "--data", str(tmp_path)])
-    assert read_source(spark, str(tmp_path), CANCELLATIONS).collect() == [(1, "WY1", "C")]
+def test_the_reports_carry_display_headings_and_stamps(built, data_dir, tmp_path):
+    folder, _ = built
+    assert csv_lines(f"{folder}/weekly_report")[0][:3] == ["Date Received", "Samples Received", "Samples Not Tested"]
+    assert csv_lines(f"{folder}/weekly_received")[0] == ["Date Received", "Count"]
+    assert csv_lines(f"{folder}/weekly_tests_used")[0] == ["Date Released", "Test", "Count"]
+    assert csv_lines(f"{folder}/weekly_released")[0] == ["Date Released", "Date Sample Received", "Count"]
+    assert csv_lines(f"{folder}/weekly_stamp")[1] == [["Weekly Report 2020/09/11", "2020-09-11", "2020-09-11 17:00:00"]]
+
+    options = ["--tables", folder, "--output", str(tmp_path), "--date", "2020-09-11", "--time", "2020-09-12 17:05"]
+    cli.main(["tracking", *options])
+    cli.main(["display", "--data", data_dir, *options])
+    assert csv_lines(tmp_path / "tracking_stamp")[1][0][0] == "Saturday 09/12/2020 05:05PM"
+    headings, lines = csv_lines(tmp_path / "display" / "weekly_county_positives")
+    assert headings == ["line", "County", "Positive Tests", "stamp", "report_date", "run_time"]
+    assert [(line[0], line[3]) for line in lines] == [
+        (str(n + 1), "Weekly Report 2020/09/12") for n in range(len(lines))
+    ]
+    assert csv_lines(tmp_path / "display" / "manual_counts_rtpcr")[1][0][0] == "CDC rRT-PCR Test"
+
+
+def test_after_a_failed_build_the_reports_read_the_earlier_one_or_refuse(spark, built, empty_dir, sql, tmp_path):
+    for folder in (built[0], str(tmp_path)):
+        with mock.patch.object(build, "Linkage", side_effect=OSError), pytest.raises(OSError):
+            build.write_tables(spark, empty_dir, folder, RUN_TIME)
+    assert len(list(Path(built[0], "editions").iterdir())) == 1
+    sql.assert_equals("tracking_report", tracking.report_lines(BuildTables.latest(spark, built[0]), REPORT_DATE))
+
+    (tmp_path / "editions" / "00000001-killed" / SPECIMEN_TABLE).mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="No build"):
+        tracking.run(spark, str(tmp_path), str(tmp_path), REPORT_DATE, RUN_TIME)
+
+
+def test_updates_end_in_the_full_build_and_list_what_changed(spark, data_dir, sample_dir, sql, tmp_path):
+    rng, parts, tables_dir = random.Random(1), [{}, {}, {}], str(tmp_path / "tables")
+    for source in update.DELIVERED:
+        for row in pq.read_table(f"{data_dir}/{source.name}.parquet").to_pylist():
+            rng.choices(parts, [6, 3, 1])[0].setdefault(source.name, []).append(row)
+    base, *deliveries = (write_sources(tmp_path / str(n), sample_dir, rows) for n, rows in enumerate(parts))
+    build.write_tables(spark, base, tables_dir, RUN_TIME)
+
+    def take_in(delivery: str) -> list:
+        return update.run(spark, base, tables_dir, delivery, RUN_TIME)[update.CHANGES].collect()
+
+    first_edition = BuildTables.latest(spark, tables_dir)
+    with mock.patch.object(update, "relinked", side_effect=OSError), pytest.raises(OSError):
+        take_in(deliveries[0])
+    assert BuildTables.latest(spark, tables_dir) == first_edition
+
+    readers_copy = bag(SqlResults(base).rows("master_build", *EXPORT_COLUMNS[1:]))
+    for delivery in deliveries:
+        for *row, n_before, n_after in take_in(delivery):
+            assert readers_copy[tuple(row)] == n_before != n_after
+            readers_copy[tuple(row)] = n_after
+    assert_same_rows(readers_copy, bag(sql.rows("master_build", *EXPORT_COLUMNS[1:])))
+
+    tables = BuildTables.latest(spark, tables_dir)
+    take_in(deliveries[0])
+    assert BuildTables.latest(spark, tables_dir) == tables
+    for name in (SPECIMEN_TABLE, ORDER_TABLE):
+        sql.assert_equals(name, tables.read(name).select(*sql.table(name).columns))
+    master = tables.read(MASTER_TABLE)
+    sql.assert_equals(MASTER_TABLE, as_text(master).drop("covid_id"))
+    numbered = master.selectExpr("specimen_number AS lims_id", "covid_id").join(
+        tables.read(SPECIMEN_TABLE), "lims_id", "left"
+    )
+    ids, people = zip(*{(row[0], row[1:]) for row in numbered.select("covid_id", *PATIENT).collect()})
+    assert len(ids) == len(set(ids) - {None}) == len(set(people))

@@ -13,7 +13,7 @@ from speclink.plans.linkage.store import LinkStore
 from speclink.sources.schemas import LAB_RESULTS, PORTAL_ORDERS, REQUESTS
 from speclink.sources.tables import read_source
 from tests import brute_force
-from tests.support import assert_same_rows, bag, frame
+from tests.support import assert_same_rows, bag, frame, shuffled_bytes
 
 BORN = date(1980, 1, 2)
 
@@ -106,3 +106,21 @@ class TestLinkStore:
         assert bag(store.changes(version)) == bag(
             [(11, 1, "6", None, "deleted"), (31, 1, None, "lwp", "inserted"), (12, 2, "1", "lwp", "updated")]
         )
+
+    def test_a_small_batch_shuffles_no_more_after_ten_times_the_history(self, spark, tmp_path, configure):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+        def arrivals(numbers: range) -> list:
+            people = [(number, {"last_name": f"{number:05d}"[::-1], "mrn": str(number)}) for number in numbers]
+            return [
+                frame(spark, LAB_RESULTS, *({"lims_id": number, **person} for number, person in people)),
+                frame(spark, REQUESTS, *({"record_id": str(number), **person} for number, person in people)),
+                frame(spark, PORTAL_ORDERS, *({"record_id": str(number), "lims_id": number} for number in numbers)),
+            ]
+
+        def cost(history: int) -> int:
+            store = LinkStore(spark, str(tmp_path / str(history)))
+            store.take_in(*arrivals(range(1, history)))
+            return shuffled_bytes(spark, lambda: store.take_in(*arrivals(range(1, 2 * history, history // 10))))
+
+        assert 0 < cost(20_000) < 1.3 * cost(2_000)

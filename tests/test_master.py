@@ -58,7 +58,7 @@ def test_the_register_keeps_ids_and_adds_newcomers_after_them(spark, tmp_path):
 
 def test_percentages_round_half_to_even(spark):
     tally = spark.createDataFrame([(0, 3), (1, 5), (2, 7), (3, 1985), (None, 9)], "turnaround_time int, n bigint")
-    shares = cumulative.turnaround_distribution(tally).select("turnaround_time", "percent")
+    shares = cumulative.turnaround_distribution(tally, weight="n").select("turnaround_time", "percent")
     assert dict(shares.collect()) == {0: 0.2, 1: 0.2, 2: 0.4, 3: 99.2}
 
 

@@ -12,14 +12,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from speclink.concurrency import in_parallel
-from speclink.operators import calendar, columns, grouping, joins
+from speclink.operators import calendar, columns, grouping, joins, key_sets, matching
 from speclink.operators.agreement import agreement_counts
 from speclink.operators.components import connected_components
 from speclink.operators.matching import greedy_matching
 from speclink.operators.numbering import number_rows
 from speclink.operators.ranges import numbers_in_ranges
 from speclink.operators.rows import keep_where
-from speclink.operators.similarity import band_shape, similar_texts
+from speclink.operators.similarity import BAND_LENGTH, BANDS, similar_texts
 from tests import brute_force
 from tests.support import bag
 
@@ -37,10 +37,22 @@ def test_number_rows_of_nothing(spark):
     assert number_rows(spark.range(0), grouping.ascending("id"), "number").dtypes[-1] == ("number", "bigint")
 
 
-def test_count_by_weighs_rows_that_are_already_counts(spark):
+def test_count_by_weighs_rows_only_when_told_to(spark):
     rows = spark.range(10).selectExpr("nullif(id % 2, 0) AS parity", "id % 3 AS rest")
-    twice = grouping.count_by(grouping.count_by(rows, "parity", "rest"), "parity")
-    assert set(grouping.with_total(twice).collect()) == {(None, 5, 10), (1, 5, 10)}
+    tally = grouping.count_by(rows, "parity", "rest")
+    assert set(
+        grouping.with_total(grouping.count_by(tally, "parity", weight="n")).collect()
+    ) == {(None, 5, 10), (1, 5, 10)}
+    assert set(grouping.count_by(tally, "parity").collect()) == {(None, 3), (1, 3)}
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 10])
+def test_a_key_set_splits_rows_alike_whether_or_not_it_is_broadcast(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(key_sets, "MOST_BROADCAST_KEYS", most_broadcast)
+    rows = spark.range(5).selectExpr("nullif(id, 0) AS id")
+    odd = key_sets.KeySet.of(rows.where("id IS NULL OR id % 2 = 1"))
+    assert (bag(odd.keep(rows, "id")), bag(odd.drop(rows, "id"))) == (bag([(1,), (3,)]), bag([(None,), (2,), (4,)]))
+    assert key_sets.KeySet.of(rows.limit(0)).keep(rows, "id").isEmpty()
 
 
 def test_full_join_many_is_a_full_outer_join_in_which_null_matches_null(spark):
@@ -132,12 +144,22 @@ BLOCK = [(1, *pair) for pair in product(range(100, 112), repeat=2)]
         pytest.param(_random_pairs(), 1000, id="random"),
         pytest.param(CHAIN + BLOCK, 1000, id="chain-and-block"),
         pytest.param(CHAIN, 30, id="chain-longer-than-a-sweep"),
+        pytest.param(BLOCK[1:-1], 70, id="gappy-block-larger-than-a-sweep"),
         pytest.param([], 1000, id="empty"),
     ],
 )
 def test_greedy_matching(spark, pairs, sweep_size):
     rows = spark.createDataFrame(pairs, "rank int, x bigint, y bigint")
-    kept = greedy_matching(rows, "x", "y", grouping.ascending("rank", "x", "y"), sweep_size)
+    kept = greedy_matching(rows, "x", "y", "rank", sweep_size)
+    assert bag(kept.select("x", "y")) == bag(brute_force.greedy(pairs))
+
+
+def test_full_blocks_larger_than_a_sweep_are_settled_without_any(spark, monkeypatch):
+    monkeypatch.delattr(matching, "_swept")
+    pairs = [*BLOCK, (2, 111, 230), *((1, *pair) for pair in product(range(200, 220), range(200, 231)))]
+    kept = greedy_matching(
+        spark.createDataFrame(pairs, "rank int, x bigint, y bigint"), "x", "y", "rank", sweep_size=10
+    )
     assert bag(kept.select("x", "y")) == bag(brute_force.greedy(pairs))
 
 
@@ -149,7 +171,7 @@ def test_similar_texts_are_exact_nearly_complete_and_unharmed_by_splitting_crowd
     wanted = {(a, b): score for a in left for b in right if (score := brute_force.similarity(a, b)) >= 0.6}
     sides = [spark.createDataFrame([(text,) for text in (*texts, None)], "text string") for texts in (left, right)]
 
-    whole, split = (similar_texts(*sides, threshold=0.6, crowd=crowd).collect() for crowd in (1000, 2))
+    whole, split = (similar_texts(*sides, threshold=0.6, crowd=crowd).collect() for crowd in (10**6, 4))
     found = {(a, b): score for a, b, score in whole}
     assert len(found) == len(whole) >= 0.95 * len(wanted)
     assert found.items() <= wanted.items()
@@ -157,10 +179,16 @@ def test_similar_texts_are_exact_nearly_complete_and_unharmed_by_splitting_crowd
     assert bag(split) == bag(whole)
 
 
-@pytest.mark.parametrize("n_texts", [0, 10**4, 10**9])
-def test_bands_keep_their_recall_as_they_lengthen(n_texts):
-    bands, length = band_shape(n_texts, threshold=0.6, recall=0.98)
-    assert 1 - (1 - 0.6**length) ** bands >= 0.98
+def test_unrelated_texts_do_not_change_which_pairs_are_found(spark):
+    rng = random.Random(8)
+    stems = ["".join(rng.choices("ghijklmnopqrstuvwxyz", k=22)) for _ in range(600)]
+    left, right = (
+        spark.createDataFrame([(stem + end,) for stem in stems], "text string") for end in ("ABCDEF", "UVWXYZ")
+    )
+    unrelated = spark.range(11_000).selectExpr("md5(string(id)) AS text")
+    alone = bag(similar_texts(left, right, threshold=0.6))
+    assert bag(similar_texts(left, right.union(unrelated), threshold=0.6)) == alone
+    assert 1 - (1 - 0.6**BAND_LENGTH) ** BANDS >= 0.98 and len(alone) >= 0.95 * len(stems)
 
 
 def test_agreement_counts(spark):

@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from speclink.defaults import REPORT_DATE, RUN_TIME
+from speclink.jobs import build, lookup, tracking, weekly
+from speclink.jobs.tables import MASTER_TABLE, ORDER_TABLE, SPECIMEN_TABLE, BuildTables
 from speclink.operators import joins
+from speclink.operators.checkpoints import materialize
+from speclink.plans.intake import cleaning
 from speclink.plans.linkage import links
 from speclink.plans.linkage import queries as linkage
+from speclink.plans.master import assembly, extracts
+from speclink.plans.reports import positives
 from speclink.plans.reports import queries as reports
-from speclink.plans.snapshot import Snapshot
+from speclink.plans.reports.tracking import released_results, request_funnel
+from speclink.plans.snapshot import Linkage, Snapshot
+from speclink.plans.specimens.table import wide_specimens
 from speclink.plans.studies import link_score
-from tests.support import physical_plan
+from speclink.sources.schemas import CANCELLATIONS, LAB_RESULTS, PORTAL_ORDERS, REQUESTS
+from tests.support import frame, largest_task, physical_plan
 
 
 @pytest.fixture(autouse=True)
@@ -90,3 +102,69 @@ def test_a_crowded_day_without_numbers_or_birth_dates_is_linked_in_linear_time(s
     )
     requests = people.selectExpr("*", "id AS record_id", "string(NULL) AS status_comment")
     assert links.rule_links(requests, people.withColumnRenamed("id", "lims_id")).count() == 100_000
+
+
+@pytest.fixture(scope="module")
+def tables_dir(spark, sample_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("tables"))
+    with mock.patch.object(assembly, "left_join_many", wraps=assembly.left_join_many) as join_of_links_and_requests:
+        build.run(spark, sample_dir, folder, REPORT_DATE, RUN_TIME)
+    assert join_of_links_and_requests.call_count == 1, "the build should assemble the master rows once"
+    return folder
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that the test writes."""
+    plans = []
+    for method in ("parquet", "csv"):
+
+        def recording(writer, *arguments, write=getattr(DataFrameWriter, method), **options):
+            plans.append(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        monkeypatch.setattr(DataFrameWriter, method, recording)
+    return plans
+
+
+def test_filters_reach_the_stored_tables(spark, tables_dir):
+    tables = BuildTables.latest(spark, tables_dir)
+    week = weekly.Report(tables, REPORT_DATE).from_specimens()["weekly_report"]()
+    assert re.search(r"PartitionFilters: \[[^\]]*month_received#\d+ >= 202009", physical_plan(week))
+
+    one_specimen = extracts.record_lookup(tables.read(MASTER_TABLE), lookup.questions(spark, specimen_ids=[7]))
+    pushed = {
+        "GreaterThanOrEqual(date_received,2020-09-03)": week,
+        "EqualTo(status,released)": released_results(tables.reportable_specimens()),
+        "EqualTo(test_result_cov,SARS-COV2 POSITIVE)": positives.positive_rows(tables.reportable_master()),
+        "IsNull(status)": request_funnel(tables.reportable_master(), REPORT_DATE),
+        "LessThanOrEqual(specimen_number,7)": one_specimen,
+    }
+    assert [expected for expected, rows in pushed.items() if expected not in physical_plan(rows)] == []
+
+
+def test_the_tracking_counts_scan_each_table_once(spark, tables_dir, written_plans):
+    lines = tracking.report_lines(BuildTables.latest(spark, tables_dir), REPORT_DATE)
+    scanned = re.findall(r"/editions/[\w-]+/(\w+)\]", "".join([*written_plans, physical_plan(lines)]))
+    assert sorted(scanned) == sorted([SPECIMEN_TABLE, ORDER_TABLE, MASTER_TABLE])
+
+
+def test_the_weekly_report_computes_each_series_once(spark, sample_dir, tables_dir, tmp_path, written_plans):
+    weekly.run(spark, sample_dir, tables_dir, str(tmp_path), REPORT_DATE, RUN_TIME)
+    assert [sum(f"AS {total}#" in plan for plan in written_plans) for total in ("cum_total", "cum_county")] == [1, 1]
+    assert sum("WindowGroupLimit" in plan for plan in written_plans) == 1
+    assert sum("rangepartitioning" in plan for plan in written_plans) == 3, "only the hand counts can be long"
+
+
+def test_rows_without_a_key_meet_in_no_task(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"})
+    forms = [{"record_id": str(n) if n % 3 else None, "last_name": f"made up {n}", "mrn": str(n)} for n in range(6000)]
+    lab_rows = [{"lims_id": n, "last_name": form["last_name"]} for n, form in enumerate(forms) if form["record_id"]]
+    registry = materialize(frame(spark, REQUESTS, *forms).repartition(8))
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+
+    requests = cleaning.clean_requests(registry, frame(spark, CANCELLATIONS, {"record_id": "1", "status_comment": "C"}))
+    specimens = wide_specimens(frame(spark, LAB_RESULTS, *lab_rows))
+    linkage = Linkage(materialize(requests), cleaning.clean_orders(frame(spark, PORTAL_ORDERS)), materialize(specimens))
+    for rows in (requests, linkage.unmatched_requests(), linkage.numbered_master_rows()):
+        assert 0 < largest_task(rows) < 1500

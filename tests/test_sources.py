@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import zipfile
 from datetime import date, datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from speclink.operators.checkpoints import materialize
+from speclink.operators.checkpoints import materialize, scratch_scope
 from speclink.plans.intake.loading import load_lab_export
 from speclink.sources import files
 from speclink.sources.csv_files import read_csv, read_export, write_csv
@@ -20,7 +18,7 @@ from speclink.sources.schemas import CANCELLATIONS, LAB_RESULTS, Source
 from speclink.sources.tables import read_column_map, read_source, read_table, write_table
 from speclink.sources.workbooks import read_workbooks
 from tests.awkward import TEXTS, table_of
-from tests.support import bag, csv_lines
+from tests.support import bag, csv_lines, text_cells, write_workbook
 
 
 def test_a_source_without_a_declared_column_stops_the_read(spark, tmp_path):
@@ -42,6 +40,13 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(root in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_intermediate_tables_only(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope():
+        inner = materialize(outer).inputFiles()
+    assert outer.count() == 3 and not any(files.exists(spark, path) for path in inner)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -82,6 +87,12 @@ class TestCsv:
         with pytest.raises(ValueError, match="Extra"):
             read_export(spark, str(tmp_path), CANCELLATIONS, headings)
 
+    @pytest.mark.parametrize("ansi", ["true", "false"])
+    def test_a_cell_of_the_wrong_type_is_null_in_any_session(self, spark, tmp_path, configure, ansi):
+        configure({"spark.sql.ansi.enabled": ansi})
+        (tmp_path / "list.csv").write_text("row_no,record_id,status_comment\nx,WY1,C\n")
+        assert read_export(spark, str(tmp_path), CANCELLATIONS).collect() == [(None, "WY1", "C")]
+
     def test_a_file_with_other_headings_stops_the_read(self, spark, tmp_path):
         (tmp_path / "a.csv").write_text("row_no,record_id,status_comment\n1,WY1,C\n2,WY2,C\n")
         (tmp_path / "b.csv").write_text("row_no,status_comment,record_id\n3,C,WY3\n")
@@ -103,29 +114,10 @@ class TestWorkbooks:
         null_tokens=("none",),
         dates_as_text={"noted": "date"},
     )
-    HEADER = "".join(f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in SOURCE.columns)
-
-    @staticmethod
-    def write(path: Path, *rows: str, properties: str = "") -> None:
-        main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
-        office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-        sheets = '<sheets><sheet r:id="b"/></sheets>'
-        data = "".join(f"<row>{cells}</row>" for cells in rows)
-        parts = {
-            "xl/workbook.xml": f'<workbook {main} xmlns:r="{office}">{properties}{sheets}</workbook>',
-            "xl/_rels/workbook.xml.rels": (
-                f'<Relationships><Relationship Id="a" Type="{office}/sharedStrings" Target="strings.xml"/>'
-                f'<Relationship Id="b" Type="{office}/worksheet" Target="/xl/data.xml"/></Relationships>'
-            ),
-            "xl/strings.xml": f"<sst {main}><si><t> 007_x000D_\n</t></si><si><r><t>N</t></r><r><t>A</t></r></si></sst>",
-            "xl/data.xml": f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>",
-        }
-        with zipfile.ZipFile(path, "w") as book:
-            for name, content in parts.items():
-                book.writestr(name, content)
+    HEADER = text_cells(SOURCE.columns)
 
     def test_cells_get_their_declared_types(self, spark, tmp_path):
-        self.write(
+        write_workbook(
             tmp_path / "usual.xlsx",
             self.HEADER,
             '<c t="s"><v>0</v></c><c><v>2.0E7</v></c><c><v>1</v></c><c><v>43898.1041666667</v></c>'
@@ -135,7 +127,7 @@ class TestWorkbooks:
             '<c t="str"><v> none </v></c><c s="1"/>',
         )
         from_1904 = '<workbookPr date1904="1"/>'
-        self.write(tmp_path / "mac.xlsx", self.HEADER, '<c r="C2"><v>1</v></c>', properties=from_1904)
+        write_workbook(tmp_path / "mac.xlsx", self.HEADER, '<c r="C2"><v>1</v></c>', properties=from_1904)
         (tmp_path / "~$usual.xlsx").write_text("the lock file of an open workbook")
 
         assert bag(read_workbooks(spark, str(tmp_path), self.SOURCE)) == bag(
@@ -147,6 +139,21 @@ class TestWorkbooks:
             ]
         )
 
+    def test_every_workbook_is_read_whatever_its_name(self, spark, tmp_path):
+        names = ["plain.xlsx", "LOUD.XLSX", "~draft.Xlsx", "[week 3] 100%.xlsx"]
+        for name in names:
+            write_workbook(tmp_path / name, self.HEADER, text_cells([name]))
+        assert sorted(row.name for row in read_workbooks(spark, str(tmp_path), self.SOURCE).collect()) == sorted(names)
+
+    def test_no_workbook_or_one_that_spark_would_skip_stops_the_read(self, spark, tmp_path):
+        (tmp_path / "~$open.xlsx").write_text("a lock file")
+        with pytest.raises(FileNotFoundError, match="no workbook"):
+            read_workbooks(spark, str(tmp_path), self.SOURCE)
+        write_workbook(tmp_path / "_hidden.xlsx", self.HEADER)
+        (tmp_path / "empty.xlsx").touch()
+        with pytest.raises(ValueError, match="_hidden.xlsx.*empty.xlsx"):
+            read_workbooks(spark, str(tmp_path), self.SOURCE)
+
     @pytest.mark.parametrize(
         ("rows", "message"),
         [
@@ -157,7 +164,7 @@ class TestWorkbooks:
         ids=["extra-heading", "unknown-heading", "stray-cell"],
     )
     def test_a_workbook_of_another_shape_stops_the_read(self, spark, tmp_path, rows, message):
-        self.write(tmp_path / "wrong.xlsx", *rows)
+        write_workbook(tmp_path / "wrong.xlsx", *rows)
         with pytest.raises(PythonException, match=message):
             read_workbooks(spark, str(tmp_path), self.SOURCE).collect()
 
@@ -177,9 +184,16 @@ class TestKeyedTable:
             states.append({key: value for key, value in {**states[-1], **upserts}.items() if key not in deletes})
             assert dict(table.upserted_in(version).collect()) == upserts
             assert {key for (key,) in table.keys_changed_in(version).collect()} == {*upserts, *deletes}
-        assert [dict(table.read(before=version).collect()) for version in range(1, 6)] == states[1:]
+            assert dict(table.read(before=version + 1).collect()) == states[-1]
+        assert [dict(table.read(before=version).collect()) for version in range(3, 6)] == states[3:]
+        assert min(files.list_names(spark, str(tmp_path))) == "0000000002-snapshot"
         assert all("snapshot" in path for path in table.read().inputFiles())
 
+    def test_versions_of_earlier_runs_are_never_removed(self, spark, tmp_path):
+        for version in range(3):
+            KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=1).apply(version, self.rows(spark, {version: "a"}))
+        assert len(files.list_names(spark, str(tmp_path))) == 3
+
     def test_a_version_counts_once_and_only_when_complete(self, spark, tmp_path):
         table = KeyedTable(spark, str(tmp_path), ["key"])
         assert table.apply(0, self.rows(spark, {1: "first"}))
