@@ -127,7 +127,8 @@ def _scan(overlap: Overlap, known: _Filter, texts: pa.Array) -> pa.Array:
 
 def _with_shingles(rows: DataFrame, words: str, place: str) -> DataFrame:
     """One row per ``shingle`` of ``size`` words."""
-    placed = rows.where(f"size({words}) >= size").withColumn(place, F.expr(f"explode(sequence(0, size({words}) - size))"))
+    each_place = F.expr(f"explode(sequence(0, size({words}) - size))")
+    placed = rows.where(f"size({words}) >= size").withColumn(place, each_place)
     return placed.withColumn("shingle", F.expr(f"xxhash64(slice({words}, {place} + 1, size))"))
 
 
@@ -145,7 +146,9 @@ def _windows(items: DataFrame, overlap: Overlap, lengths: list[int]) -> DataFram
 def _occurrences(passages: DataFrame, windows: DataFrame, shingle_sizes: list[int]) -> DataFrame:
     """The set join: each ``passage`` with the ``start``, ``length`` and ``item_ids`` of the windows in it."""
     sized = passages.withColumn("size", F.explode(F.lit(shingle_sizes).cast("array<int>")))
-    tokens = _with_shingles(sized, "words", "place").selectExpr("shingle", "passage", "place", "size(words) AS room", "n")
+    tokens = _with_shingles(sized, "words", "place").selectExpr(
+        "shingle", "passage", "place", "size(words) AS room", "n"
+    )
     rarity = tokens.groupBy("shingle").agg(F.sum("n").alias("frequency"))
 
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
@@ -233,7 +236,7 @@ def drop_contaminated(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that aren't contaminated, unchanged. Null and empty texts stay, as does all if the benchmark is empty."""
+    """The rows that aren't contaminated, unchanged. Null and empty texts stay; an empty benchmark drops none."""
     key, name = row_key(id_column, text_column), unused_name(documents, "contaminated")
     measured = _measure(documents.select(key, text_column).toDF("key", "text"), benchmark, overlap)
     contaminated = materialize(measured.where("contaminated").select(F.col("key").alias(name)))

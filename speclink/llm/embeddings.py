@@ -159,6 +159,8 @@ def group_similar_vectors(
 
     stars = contract_to_stars(links.select("original", "root").union(equals.select("id", "original")).toDF("a", "b"))
     totals = links.groupBy("key").agg(F.sum("n_links").alias("n_links"))
-    counted = look_up(equals, totals, ["key"], "id", "left").selectExpr("id", "ifnull(n_links, 0) + copies - 1 AS n_links")
+    counted = look_up(equals, totals, ["key"], "id", "left").selectExpr(
+        "id", "ifnull(n_links, 0) + copies - 1 AS n_links"
+    )
     everything = counted.union(rows.where(f"NOT ({_USABLE})").selectExpr("id", "0L"))
     return with_component_id(everything, stars).withColumnRenamed("id", id_column)

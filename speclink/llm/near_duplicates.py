@@ -59,8 +59,8 @@ def _verify_signatures(minhash: MinHash, forest: bool, batches: Iterator[pa.Reco
             rows, columns = tile[in_rows[tile]], tile[in_columns[tile]]
             once = (rows[:, None] < columns) | ~in_rows[columns]
             row, column = np.nonzero(once & (components[rows, None] != components[columns]))
-            pairs = np.stack([rows[row], columns[column]])
-            pairs = np.hstack([verified(part) for part in np.array_split(pairs, len(row) // _PAIRS_AT_ONCE + 1, axis=1)])
+            parts = np.array_split(np.stack([rows[row], columns[column]]), len(row) // _PAIRS_AT_ONCE + 1, axis=1)
+            pairs = np.hstack([verified(part) for part in parts])
             if forest and pairs.size:
                 nodes = np.unique(components[tile], return_inverse=True)[1]
                 pairs = pairs[:, unite(np.arange(len(tile)), *nodes[pairs - start])]
@@ -156,7 +156,7 @@ def group_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """For every row: its integer id, ``n_shingles``, ``component_id``, the smallest id it is connected to, and ``kept``.
+    """For every row: its integer id, ``n_shingles``, ``component_id``, the smallest id of its group, and ``kept``.
 
     A null, empty or blank text links with nothing, and neither does a row without an id; both are kept. Rows that
     share an id are one document, linked through any of its texts. Other columns are ignored. ``block_size``
@@ -167,7 +167,9 @@ def group_near_duplicates(
 
     linkable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     extremes = F.min("id").alias("first"), F.max("id").alias("last")
-    equal = with_group_summary(linkable.select("id", "set_digest"), ["set_digest"], "id", *extremes, having="first < last")
+    equal = with_group_summary(
+        linkable.select("id", "set_digest"), ["set_digest"], "id", *extremes, having="first < last"
+    )
     copies = materialize(equal.where("id <> first").drop("last"))
     originals = linkable.join(broadcast_if_small(copies, 1_000_000), ["id", "set_digest"], "left_anti")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speclink.llm.skew import with_group_summary
-from speclink.operators.checkpoints import materialize
+from speclink.operators.checkpoints import materialize, materialize_instead
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def contract_to_stars(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b"))
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize_instead(_small_star(_large_star(edges)), edges)
         if _only_stars(edges):
             return edges
 

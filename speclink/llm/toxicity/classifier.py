@@ -73,7 +73,9 @@ def _fit_weights(sample: DataFrame, vocabulary: list[str]) -> tuple[float, dict[
         standardization=False,
         maxIter=60,
     )
-    fitted = learner.fit(CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", "features").transform(examples))
+    fitted = learner.fit(
+        CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", "features").transform(examples)
+    )
     return fitted.intercept, {term: weight for term, weight in zip(vocabulary, fitted.coefficients.toArray()) if weight}
 
 

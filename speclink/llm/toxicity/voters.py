@@ -32,7 +32,7 @@ STANDARD_VOTERS = (
     Voter("disgust", "disgusting filth garbage parasite repulsive scum scum* subhuman trash vermin vile".split()),
     Voter("profanity", "asshole bastard bitch bitch* bullshit dickhead fuck fuck* shit shithead wanker".split()),
     Voter("foreign", "abruti arschloch connard dummkopf estúpido gilipollas imbécil mierda salaud vollidiot".split()),
-    Voter("name_calling", pattern=r"(?i)\byou(?:'re| are)? (?:such )?an? (?:\w+ )?(?:idiot|moron|loser|joke|failure)\b"),
+    Voter("name_calling", pattern=r"(?i)\byou(?:'re| are)? (?:such )?an? (?:\w+ )?(?:idiot|moron|loser|joke)\b"),
     Voter("threat", pattern=r"(?i)\b(?:(?:will|gonna|'ll) (?:kill|hurt|destroy) you|kill yourself|hope you die)\b"),
     Voter("dismissal", pattern=r"(?i)\b(?:shut up|get lost|go to hell|nobody likes you|i hate you)\b"),
     Voter("masked", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*1!]t|b[*1!]tch|a\$\$|[i1]d[i1]0t|m0r[o0]n|stup[1!]d)"),

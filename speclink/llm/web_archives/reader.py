@@ -113,8 +113,8 @@ def read_index(packages: DataFrame) -> DataFrame:
         indexes.mapInArrow(_index_lines, "package string, line binary")
         .select("package", F.split(F.col("line").cast("string"), " ", 3).alias("parts"))
         .where(F.col("parts")[0].rlike(r"^[^!\s]"))
-        .select("package", F.get("parts", 1).alias("timestamp"), F.from_json(F.get("parts", 2), _ENTRY_SCHEMA).alias("of"))
-        .select("package", "timestamp", "of.*")
+        .withColumn("entry", F.from_json(F.get("parts", 2), _ENTRY_SCHEMA))
+        .select("package", F.get("parts", 1).alias("timestamp"), "entry.*")
         .withColumn("name", F.concat(F.lit("archive/"), F.regexp_replace("filename", "^archive/", "")))
         .withColumns({number: F.col(number).try_cast("long") for number in ("status", "offset", "length")})
     )
@@ -177,4 +177,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     others = records.where(~is_revisit)
     originals = others.selectExpr("record_id AS refers_to", "page_id AS original_page_id", *payload)
     originals = originals.dropna(subset="refers_to").dropDuplicates(["refers_to"])
-    return stack(others, look_up(records.where(is_revisit).drop(*payload), originals, ["refers_to"], "record_id", "left"))
+    return stack(
+        others, look_up(records.where(is_revisit).drop(*payload), originals, ["refers_to"], "record_id", "left")
+    )

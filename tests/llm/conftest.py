@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from speclink.statements import Statements
+
 
 @pytest.fixture(scope="session")
 def sample_documents(larger_sample_dir) -> list[dict]:
     return pq.read_table(f"{larger_sample_dir}/documents.parquet").to_pylist()
 
 
+@pytest.fixture(scope="session")
+def stated(larger_sample_dir):
+    """Give the rows of a query's SQL statement over the sample."""
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        connection.read_parquet(f"{larger_sample_dir}/{name}.parquet").create_view(name)
+    return lambda name: connection.sql(Statements().standalone(name)).fetchall()
+
+
 @pytest.fixture
 def documents_of(spark):
     """Make a table of texts, numbered from 0."""

@@ -24,11 +24,15 @@ def test_best_paths_equal_a_walk_through_every_branch(spark):
             paths[str(node)] = [*paths[str(rng.randrange(max(0, node - reach), node))], str(node)]
         rows += [(tree, node, [None, *path][-2], scores[node], "user", f"text {node}") for node, path in paths.items()]
         answered = {node for path in paths.values() for node in path[:-1]}
-        branches = sorted((-sum(map(scores.get, paths[leaf])), -len(paths[leaf]), leaf) for leaf in paths.keys() - answered)
+        branches = sorted(
+            (-sum(map(scores.get, paths[leaf])), -len(paths[leaf]), leaf) for leaf in paths.keys() - answered
+        )
         for rank, (cost, _, leaf) in enumerate(branches[:3], 1):
             expected += [(tree, leaf, rank, -cost, place, f"text {node}") for place, node in enumerate(paths[leaf])]
     found = best_paths(spark.createDataFrame(rows, MESSAGES), per_tree=3)
-    assert_same_rows(bag(found.select("tree_id", "leaf_id", "branch_rank", "branch_score", "position", "text")), bag(expected))
+    assert_same_rows(
+        bag(found.select("tree_id", "leaf_id", "branch_rank", "branch_score", "position", "text")), bag(expected)
+    )
 
 
 def test_orphans_cycles_repeats_nulls_and_clashing_columns(spark):
@@ -41,7 +45,9 @@ def test_orphans_cycles_repeats_nulls_and_clashing_columns(spark):
         (4, None, None, 1.0, "user", "no id"),
     ]
     messages = spark.createDataFrame(rows, MESSAGES).selectExpr("*", "1 position", "2 above", "3 formatted")
-    assert sorted(format_conversations(messages).select("tree_id", "branch_score", "formatted", "loss_spans").collect()) == [
+    assert sorted(
+        format_conversations(messages).select("tree_id", "branch_score", "formatted", "loss_spans").collect()
+    ) == [
         (1, 0.0, "### user\norphan</turn>\n### assistant\n</turn>\n", [(37, 37)]),
         (2, 1.0, "### \nown parent</turn>\n", []),
     ]
@@ -50,15 +56,19 @@ def test_orphans_cycles_repeats_nulls_and_clashing_columns(spark):
 @pytest.mark.parametrize("template", [Template(), Template("<|im_start|>", "<|im_end|>")])
 def test_any_roles_and_texts_can_be_read_back(spark, template):
     rng = random.Random(2)
-    parts = ["\\", "0", "1", "3", "\n", "#", "<", "\U0001f600", "﻿", template.opener, template.closer, template.closer[:-1]]
+    parts = ["\\", "0", "1", "3", "\n", "#", "<", "\U0001f600", "\ufeff"]
+    parts += [template.opener, template.closer, template.closer[:-1]]
 
     def text():
         return "".join(rng.choices(parts, k=rng.randrange(8)))
 
-    turns = {tree: [(rng.choice(["assistant", text()]), text()) for _ in range(rng.randrange(1, 5))] for tree in range(300)}
+    turns = {
+        tree: [(rng.choice(["assistant", text()]), text()) for _ in range(rng.randrange(1, 5))] for tree in range(300)
+    }
     turns[300] = [("user", "long " * 300_000), ("assistant", template.closer * 100_000)]
     rows = [(tree, place, *turn) for tree, own in turns.items() for place, turn in enumerate(own)]
-    formatted, conversations = F.col("formatted"), format_conversations(as_reply_chains(spark.createDataFrame(rows, TURNS)), template)
+    formatted = F.col("formatted")
+    conversations = format_conversations(as_reply_chains(spark.createDataFrame(rows, TURNS)), template)
     read = template.read_turns(formatted), template.read_trained_text(formatted, F.col("loss_spans"))
     found = conversations.select("tree_id", formatted, *read).collect()
     assert len(found) == len(turns)

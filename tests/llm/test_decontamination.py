@@ -43,8 +43,10 @@ def benchmark_of(spark):
     return lambda *items: spark.createDataFrame(list(items), "item_id long, text string")
 
 
-def test_the_query_equals_the_search(spark, larger_sample_dir, sample_documents):
-    windows = windows_of([tuple(row.values()) for row in pq.read_table(f"{larger_sample_dir}/benchmark.parquet").to_pylist()])
+def test_the_query_equals_the_search(spark, larger_sample_dir, sample_documents, stated):
+    windows = windows_of(
+        [tuple(row.values()) for row in pq.read_table(f"{larger_sample_dir}/benchmark.parquet").to_pylist()]
+    )
     lengths, expected = set(map(len, windows)), []
     for row in sample_documents:
         n_words, n_hit, _, items, contaminated = search(row["text"], lengths, windows.get)
@@ -52,6 +54,7 @@ def test_the_query_equals_the_search(spark, larger_sample_dir, sample_documents)
         expected.append((row["doc_id"], n_words, n_hit, len(items), digest, contaminated))
     assert any(row[-1] for row in expected)
     assert_same_rows(bag(queries.benchmark_overlap(spark, larger_sample_dir)), bag(expected))
+    assert_same_rows(bag(stated("benchmark_overlap")), bag(expected))
 
 
 @pytest.mark.parametrize("filter_bits", [1 << 28, 64])
@@ -85,13 +88,17 @@ def test_partial_containment_needs_a_longer_prefix(documents_of, benchmark_of):
         return {item for window in filter(contained, windows) for item in windows[window]} or None
 
     found = measure_contamination(documents_of(*texts), benchmark_of(*items), Overlap(min_containment=0.7))
-    assert sorted(map(tuple, found.collect())) == [(i, *search(text, {10, 13}, items_at)) for i, text in enumerate(texts)]
+    assert sorted(map(tuple, found.collect())) == [
+        (i, *search(text, {10, 13}, items_at)) for i, text in enumerate(texts)
+    ]
 
 
 def test_rows_are_dropped_from_a_twentieth_on_by_their_own_text(spark, benchmark_of):
     dropped = [(1, "leak" + " x" * 19), (2, "leak"), (2, "leak"), (None, "leak")]
     kept = [(3, "leak" + " x" * 20), (2, "clean"), (None, "clean"), (4, None), (5, ""), (5, "")]
-    documents = spark.createDataFrame(dropped + kept, "doc_id long, text string").selectExpr("*", "1 contaminated", "2 key")
+    documents = spark.createDataFrame(
+        dropped + kept, "doc_id long, text string"
+    ).selectExpr("*", "1 contaminated", "2 key")
     assert bag(drop_contaminated(documents, benchmark_of((1, "Leak!")))) == bag([(*row, 1, 2) for row in kept])
 
 

@@ -49,4 +49,6 @@ def test_odd_vectors_ids_and_columns(spark):
 
 
 def test_empty_table(spark, sample_dir):
-    assert group_similar_vectors(queries.read_table(spark, sample_dir, "embeddings").where("vec_id < 0")).collect() == []
+    assert group_similar_vectors(
+        queries.read_table(spark, sample_dir, "embeddings").where("vec_id < 0")
+    ).collect() == []

@@ -46,7 +46,9 @@ def test_held_out_accuracy(spark, larger_sample_dir, sample_documents):
 
 
 def test_the_whole_text_counts(documents_of, sample_documents, profiles):
-    english, german = (" ".join(row["text"] for row in sample_documents if row["lang"] == name) for name in ("en", "de"))
+    english, german = (
+        " ".join(row["text"] for row in sample_documents if row["lang"] == name) for name in ("en", "de")
+    )
     assert language.identify_languages(documents_of(english[:70_000] + german * 5), profiles).first().lang_pred == "de"
 
 

@@ -36,9 +36,10 @@ def words(start: int, end: int) -> str:
     return " ".join(f"w{number}" for number in range(start, end))
 
 
-def test_the_query_equals_all_pairs(spark, larger_sample_dir, sample_documents):
+def test_the_query_equals_all_pairs(spark, larger_sample_dir, sample_documents, stated):
     expected = all_pairs({row["doc_id"]: row["text"] for row in sample_documents}, 2)
     assert_same_rows(bag(queries.near_duplicate_groups(spark, larger_sample_dir)), bag(expected))
+    assert_same_rows(bag(stated("near_duplicate_groups")), bag(expected))
 
 
 def test_crowded_buckets_near_the_threshold_lose_no_link(documents_of):

@@ -42,7 +42,9 @@ def assert_like_library(documents_of, model, library):
 
 
 def test_odd_texts(assert_like_library):
-    assert_like_library(None, "", " ", "  a  b ", "\u2581x\u2581\u2581", "<s></s><unk><0x41>", "\0\t\r\n", "\ufeff", "a", "a")
+    assert_like_library(
+        None, "", " ", "  a  b ", "\u2581x\u2581\u2581", "<s></s><unk><0x41>", "\0\t\r\n", "\ufeff", "a", "a"
+    )
 
 
 def test_random_mixtures_of_scripts_spaces_and_tied_pairs(assert_like_library):
@@ -68,13 +70,17 @@ def test_any_ids_decode_as_in_the_library(spark, model, library):
     rng = random.Random(3)
     likely = [0, 1, 2, 3 + 0x20, 3 + 0xC3, 3 + 0xA9, 3 + 0xE4, 3 + 0xB8, 3 + 0xFF, 259, 264, 28705, 31999]
     sequences = [(rng.choices(likely, k=rng.randrange(7)),) for _ in range(2000)]
-    for ids, text in spark.createDataFrame(sequences, "ids array<int>").select("*", pieces.decode("ids", model)).collect():
+    for ids, text in spark.createDataFrame(sequences, "ids array<int>").select(
+        "*", pieces.decode("ids", model)
+    ).collect():
         assert text == (library.decode(ids) if ids else ""), ids
 
 
 def test_null_and_foreign_ids_read_as_unknown(spark, model, library):
     sequences = spark.createDataFrame([(None,), ([None],), ([-1],), ([2**40],)], "ids array<long>")
-    assert [row[0] for row in sequences.select(pieces.decode("ids", model)).collect()] == ["", *[library.decode([0])] * 3]
+    assert [
+        row[0] for row in sequences.select(pieces.decode("ids", model)).collect()
+    ] == ["", *[library.decode([0])] * 3]
 
 
 def test_start_and_end_ids_are_optional(documents_of, model, library):
@@ -106,4 +112,6 @@ def test_round_trip_query(spark, larger_sample_dir, sample_documents, library):
         digests = (hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), library.decode(ids)))
         return (document["doc_id"], len(ids), *digests)
 
-    assert sorted(queries.piece_round_trip(spark, larger_sample_dir).collect()) == sorted(map(expected, sample_documents))
+    assert sorted(
+        queries.piece_round_trip(spark, larger_sample_dir).collect()
+    ) == sorted(map(expected, sample_documents))

@@ -42,7 +42,9 @@ def scan(spark):
 
 def test_base_spans_equal_plain_regular_expressions(spark, tmp_path, sample_documents):
     rng = random.Random(1)
-    parts = ["token", "API_key", "ſecret", "=", ": ", '"', " ", "\n", "AKIA", "0123456789ab", "Q" * 8, "é", "\U0001f511"]
+    parts = [
+        "token", "API_key", "ſecret", "=", ": ", '"', " ", "\n", "AKIA", "0123456789ab", "Q" * 8, "é", "\U0001f511"
+    ]
     texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(1500)]
     texts += [None, "", "\U0001f511 passwd=abcdef " * 30_000, "a" * 500_000, *(row["text"] for row in sample_documents)]
     rows = [(number, "site", text) for number, text in enumerate(texts)]

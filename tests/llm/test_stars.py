@@ -38,6 +38,8 @@ def test_no_task_gets_a_hot_key_whole(spark, configure):
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     counts = rows.groupBy("key").agg(F.count("*").alias("n"))
     expected = bag(rows.join(counts, "key"))
-    for joined in (look_up(rows, counts, ["key"], "id"), with_group_summary(rows, ["key"], "id", F.count("*").alias("n"))):
+    for joined in (
+        look_up(rows, counts, ["key"], "id"), with_group_summary(rows, ["key"], "id", F.count("*").alias("n"))
+    ):
         assert bag(joined) == expected
         assert max(bag(joined.select(F.spark_partition_id())).values()) < 6000

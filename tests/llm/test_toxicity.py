@@ -29,7 +29,9 @@ def test_the_label_model_recovers_accuracies_and_correlations_without_labels(spa
     toxic = rng.random(60_000) < 0.2
     votes = rng.random((len(toxic), 6)) < np.where(toxic[:, None], 0.6, [0.005, 0.02, 0.05, 0.01, 0.2, 0.2])
     votes[:, 5] = np.where(rng.random(len(toxic)) < 0.9, votes[:, 4], votes[:, 5])
-    voted = spark.createDataFrame(pa.table({"ballot": votes @ (1 << np.arange(6))})).selectExpr("*", "int(NULL) AS label")
+    voted = spark.createDataFrame(
+        pa.table({"ballot": votes @ (1 << np.arange(6))})
+    ).selectExpr("*", "int(NULL) AS label")
 
     model = fit_label_model(voted, 6)
     assert model.accuracies() == pytest.approx([toxic[own].mean() for own in votes.T], abs=0.03)

@@ -35,7 +35,9 @@ def foreign_package(path, pages, warc="a.warc", index="indexes/i.cdx", warc_meth
         data, lines = data + record, [*lines, f"key 2020 {json.dumps(entry)}\n".encode()]
     with zipfile.ZipFile(path, "w") as package:
         package.writestr("archive/a.warc", data, warc_method)
-        package.writestr(index, b"".join(map(gzip.compress, lines) if index.endswith(".gz") else lines), zipfile.ZIP_DEFLATED)
+        package.writestr(
+            index, b"".join(map(gzip.compress, lines) if index.endswith(".gz") else lines), zipfile.ZIP_DEFLATED
+        )
 
 
 def read_all(spark, folder):
@@ -45,7 +47,8 @@ def read_all(spark, folder):
 @pytest.mark.parametrize("zip64_from", [zipfile.ZIP64_LIMIT, 100])
 def test_the_directory_agrees_with_the_standard_library(monkeypatch, zip64_from):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", zip64_from)
-    contents, buffer = {"empty": b"", "big": b"PK\x05\x06" * 999, "é/small": b"x", "deflated": b"ab" * 3_000_000}, io.BytesIO()
+    contents = {"empty": b"", "big": b"PK\x05\x06" * 999, "é/small": b"x", "deflated": b"ab" * 3_000_000}
+    buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as package:
         package.comment = b"PK\x05\x06 imitates the end record of the file"
         for name, data in contents.items():
