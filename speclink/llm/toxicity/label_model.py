@@ -1,8 +1,9 @@
 """A generative model of votes, fitted by expectation maximisation.
 
-A document is toxic or not. Each voter's vote depends on that and on the vote of one other voter, so that voters who
-err together aren't counted twice. The dependencies form the tree of greatest conditional mutual information (Chow
-and Liu, 1968). The model needs nothing from the corpus but the number of documents per ballot and known label.
+A document is toxic or not. Each voter's vote depends on that and on the vote of at most one other voter, so that
+voters who err together aren't counted twice. The dependencies are those of the tree of greatest conditional mutual
+information (Chow and Liu, 1968) among clearly correlated voters. The model needs nothing from the corpus but the
+number of documents per ballot and known label.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from speclink.llm.batches import array_column
 # There are at most 2 ** MAX_VOTERS different ballots, which bounds what is gathered for the fit.
 MAX_VOTERS = 18
 
+# With dependencies on weaker grounds, the model could explain true agreement away as a habit of clean documents.
+_MIN_CORRELATION = 0.2
 _SMOOTHING = 0.05
 _MOST_STEPS = 100
 
@@ -37,20 +40,24 @@ class LabelModel:
     """``joint[y, i, j, v, w]`` is the chance of label y with vote v from voter i and vote w from voter j."""
 
     joint: np.ndarray
-    parents: np.ndarray  # the voter that each one depends on; voter 0 is the root and its own parent
+    parents: np.ndarray  # the voter that each one depends on, or itself if there is none
 
     @property
     def _marginals(self) -> np.ndarray:
         """By label, voter and vote."""
         return self.joint[:, :, 0].sum(axis=3)
 
+    @property
+    def _priors(self) -> np.ndarray:
+        return self._marginals[:, 0].sum(axis=1)
+
     def accuracies(self) -> np.ndarray:
         """For each voter, the chance that a text which it calls toxic is so."""
         return self._marginals[1, :, 1] / self._marginals[:, :, 1].sum(axis=0)
 
     def correlations(self) -> np.ndarray:
         """For each two voters, the correlation of their votes beyond what the label explains."""
-        priors, voting = self._marginals[:, 0].sum(axis=1), self._marginals[:, :, 1]
+        priors, voting = self._priors, self._marginals[:, :, 1]
         covariances = self.joint[..., 1, 1].sum(axis=0) - np.einsum("yi,yj,y->ij", voting, voting, 1 / priors)
         deviations = np.sqrt((voting - voting**2 / priors[:, None]).sum(axis=0))
         return covariances / np.outer(deviations, deviations)
@@ -58,9 +65,13 @@ class LabelModel:
     def chances(self, ballots: np.ndarray) -> np.ndarray:
         """The posterior chance that a document with each ballot is toxic."""
         votes, joint, marginals = _votes(ballots, len(self.parents)).T, np.log(self.joint), np.log(self._marginals)
-        likelihoods = marginals[:, 0, votes[0]]
-        for voter, parent in list(enumerate(self.parents))[1:]:
-            likelihoods += joint[:, voter, parent, votes[voter], votes[parent]] - marginals[:, parent, votes[parent]]
+        likelihoods = np.log(self._priors)[:, None] + np.zeros(len(ballots))
+        for voter, parent in enumerate(self.parents):
+            if parent == voter:
+                likelihoods += marginals[:, voter, votes[voter]] - np.log(self._priors)[:, None]
+            else:
+                both = joint[:, voter, parent, votes[voter], votes[parent]]
+                likelihoods += both - marginals[:, parent, votes[parent]]
         return sigmoid(likelihoods[1] - likelihoods[0])
 
     def chance(self, ballot: str) -> Column:
@@ -75,11 +86,12 @@ class LabelModel:
 def _dependency_tree(joint: np.ndarray) -> np.ndarray:
     independent = joint.sum(4, keepdims=True) * joint.sum(3, keepdims=True) / joint.sum((3, 4), keepdims=True)
     information = (joint * np.log(joint / independent)).sum(axis=(0, 3, 4))
-    parents, in_tree = np.zeros(len(information), int), np.arange(len(information)) == 0
+    parents, in_tree = np.arange(len(information)), np.arange(len(information)) == 0
+    information *= LabelModel(joint, parents).correlations() >= _MIN_CORRELATION
     while not in_tree.all():
         reachable = np.where(in_tree[:, None] & ~in_tree, information, -np.inf)
         parent, voter = np.unravel_index(reachable.argmax(), reachable.shape)
-        parents[voter], in_tree[voter] = parent, True
+        parents[voter], in_tree[voter] = parent if information[parent, voter] > 0 else voter, True
     return parents
 
 
