@@ -46,16 +46,29 @@ class MinHash:
             raise ValueError(f"The threshold must be above 0 and at most 1, and all sizes positive: {self}")
 
     @cached_property
-    def _ratio(self) -> tuple[int, int]:
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as whole numbers, so that a pair right at it is judged exactly."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
     @cached_property
     def min_agreement(self) -> int:
         """The number of equal minima that a pair at the threshold all but certainly reaches."""
-        n, chance = self.bands * self.band_size, Fraction(*self._ratio)
+        n, chance = self.bands * self.band_size, Fraction(*self.ratio)
         at_most = accumulate(math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n + 1))
         return next(k for k, risk in enumerate(at_most) if risk > _VERIFICATION_RISK)
 
+    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        words = split_words(pc.ascii_lower(texts), WHITE_SPACE)
+        hashes, sets = shingle_hashes(words.hashes(), words.remaining(), self.shingle_words), []
+        for start, end in pairwise(words.bounds):
+            shingles = np.sort(hashes[start:end][: max(1, end - start - self.shingle_words + 1)])
+            sets.append(np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]))
+        return sets
+
+    def hashed_sets(self, texts: pa.Array) -> pa.Array:
+        """Each text's set as a list of 64-bit hashes."""
+        return pa.array([shingles.view(np.int64) for shingles in self._hashed_sets(texts)], pa.list_(pa.int64()))
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """The fields of ``SKETCH_SCHEMA`` for each text. The hash functions are multiply-add-shift, a universal family.
 
@@ -64,14 +77,9 @@ class MinHash:
         """
         n_minima = self.bands * self.band_size
         factors, addends, band_factors = np.random.PCG64(self.seed).random_raw((3, n_minima))
-        words = split_words(pc.ascii_lower(texts), WHITE_SPACE)
-        hashes = shingle_hashes(words.hashes(), words.remaining(), self.shingle_words)
-
         minima = np.full((len(texts), n_minima), np.iinfo(np.uint64).max, np.uint64)
         sizes, digests, parities = [], [], []
-        for least, (start, end) in zip(minima, pairwise(words.bounds)):
-            shingles = np.sort(hashes[start:end][: max(1, end - start - self.shingle_words + 1)])
-            shingles = np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]])
+        for least, shingles in zip(minima, self._hashed_sets(texts)):
             keys = shingles >> 32
             for first in range(0, len(keys), _SHINGLES_AT_ONCE):
                 values = keys[first : first + _SHINGLES_AT_ONCE, None] * factors
@@ -93,7 +101,7 @@ class MinHash:
 
     def within_reach(self, total_sizes: np.ndarray, differing_parities: np.ndarray) -> np.ndarray:
         """Whether pairs can be similar enough: each parity that differs needs a shingle that only one side has."""
-        needed, out_of = self._ratio
+        needed, out_of = self.ratio
         return differing_parities * (out_of + needed) <= total_sizes * (out_of - needed)
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
@@ -103,5 +111,5 @@ class MinHash:
     def linked(self, one: bytes, other: bytes) -> bool:
         """The exact test, on the full sets of two texts."""
         these, those = self._shingles(one), self._shingles(other)
-        shared, (needed, out_of) = len(these & those), self._ratio
+        shared, (needed, out_of) = len(these & those), self.ratio
         return shared > 0 and shared * out_of >= (len(these) + len(those) - shared) * needed

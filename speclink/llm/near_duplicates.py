@@ -10,6 +10,9 @@ Only the components are wanted, so a bucket is never expanded into its pairs. It
 
 In each step a pair must first agree in its signatures, and is then confirmed on the full sets. So there is no false
 link, and no pair that shares a band is passed over unless it is connected already.
+
+A template can crowd a bucket with documents that are no duplicates, and step 2 would be quadratic in them. Such
+documents are first regrouped by their rarest shingles, which tells them apart and loses no link.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from itertools import pairwise, product, starmap
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speclink.concurrency import in_parallel
@@ -34,6 +37,8 @@ from speclink.operators.checkpoints import materialize
 from speclink.operators.joins import broadcast_if_small
 
 BLOCK_SIZE = 512
+# A bucket is crowded if so many blocks of it would have to be compared with all others.
+_CROWD_BLOCKS = 16
 _PAIRS_AT_ONCE = 1 << 13
 
 
@@ -74,22 +79,60 @@ def _verify_signatures(minhash: MinHash, forest: bool, batches: Iterator[pa.Reco
             yield pa.record_batch([buckets, *np.hstack(found)], ["bucket", "a", "b"])
 
 
-def _candidates(members: DataFrame, sketches: DataFrame, minhash: MinHash, block_size: int, forest: bool) -> DataFrame:
-    """Verified pairs (``bucket``, ``a``, ``b``) of members that share a ``bucket`` but not a ``component_id``."""
-    buckets = (
+def _open_buckets(members: DataFrame, block_size: int) -> DataFrame:
+    """The buckets that need comparing, each with its numbers of blocks inside and outside its core.
+
+    The core needs no comparisons within. It is the ``largest`` component, or if that is null, the passive members.
+    """
+    return (
         members.groupBy("bucket", "component_id")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.count_if("passive").alias("n_passive"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("n", "component_id")).alias("largest"), F.sum("n").alias("n"))
-        .where("largest.n < n")
+        .agg(*map(F.expr, ("max(struct(n, component_id)) AS top", "sum(n) AS n", "sum(n_passive) AS n_passive")))
+        .withColumn("n_core", F.greatest("top.n", "n_passive"))
+        .where("n_core < n")
         .selectExpr(
             "bucket",
-            "largest.component_id AS largest",
-            f"ceil((n - largest.n) / {block_size}) AS n_outside",
-            f"ceil(largest.n / {block_size}) AS n_inside",
+            "IF(top.n = n_core, top.component_id, NULL) AS largest",
+            f"ceil((n - n_core) / {block_size}) AS n_outside",
+            f"ceil(n_core / {block_size}) AS n_inside",
         )
     )
-    block = "IF(component_id = largest, n_outside + pmod(xxhash64(id), n_inside), pmod(xxhash64(id), n_outside))"
+
+
+def _by_rarest_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Buckets of the texts that share a rare shingle, by prefix filtering (Xiao et al., WWW 2008).
+
+    With a text's shingles ordered from common to rare, the rarest that it shares with a partner stands no earlier
+    than the size of their overlap. It is ``passive`` where that overlap would be too small for a partner of at least
+    its own size; so of two linked texts, one is not.
+    """
+    sets = materialize(texts.select("id", from_texts(minhash.hashed_sets, "array<long>", "text").alias("shingles")))
+    held = sets.selectExpr("id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+    shared = with_group_summary(held, ["shingle"], "id", F.count("*").alias("n"), having="n > 1")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n"), "shingle")).cast("long")
+    needed, out_of = minhash.ratio
+    prefixes = shared.withColumn("place", place).where(f"place * {out_of} >= size * {needed}")
+    return prefixes.selectExpr("shingle AS bucket", "id", f"place * {out_of + needed} < size * {2 * needed} AS passive")
+
+
+def _without_crowds(
+    members: DataFrame, stars: DataFrame, texts: DataFrame, minhash: MinHash, block_size: int
+) -> DataFrame:
+    """The members with their ``component_id``, and with the crowded buckets replaced by those of rare shingles."""
+    members = materialize(with_component_id(members, stars))
+    crowded = _open_buckets(members, block_size).where(F.col("n_outside") >= _CROWD_BLOCKS).select("bucket")
+    if not crowded.count():
+        return members
+    in_crowds, others = (look_up(members, crowded, ["bucket"], "id", how) for how in ("left_semi", "left_anti"))
+    regrouped = _by_rarest_shingles(texts.join(in_crowds, "id", "left_semi"), minhash)
+    return materialize(others.unionByName(with_component_id(regrouped, stars)))
+
+
+def _candidates(members: DataFrame, sketches: DataFrame, minhash: MinHash, block_size: int, forest: bool) -> DataFrame:
+    """Verified pairs (``bucket``, ``a``, ``b``) of members that share a ``bucket`` but not a ``component_id``."""
+    buckets, in_core = _open_buckets(members, block_size), "ifnull(component_id = largest, passive)"
+    block = f"IF({in_core}, n_outside + pmod(xxhash64(id), n_inside), pmod(xxhash64(id), n_outside))"
     placed = look_up(members, buckets, ["bucket"], spread_by="id").join(sketches, "id")
     member = F.struct("id", "component_id", "n_shingles", "signature", "parities", "in_rows", "in_columns")
     return materialize(
@@ -121,7 +164,7 @@ def _near_links(originals: DataFrame, texts: DataFrame, minhash: MinHash, block_
 
     # Whoever has the same first document is compared with it just once, as two components of one bucket.
     with_first = members.selectExpr("first AS bucket", "id", "IF(id = first, 0L, 1L) AS component_id")
-    with_first = materialize(with_first.distinct())
+    with_first = materialize(with_first.distinct()).withColumn("passive", F.lit(False))
     involved = broadcast_if_small(with_first.select("id").distinct(), 1_000_000)
     sketches, texts = in_parallel(
         texts.sparkSession,
@@ -139,12 +182,13 @@ def _near_links(originals: DataFrame, texts: DataFrame, minhash: MinHash, block_
         return judged.where("linked").select("a", "b"), in_vain.select("bucket").distinct()
 
     stars = contract_to_stars(compare(with_first)[0])
-    others = members.where("id <> first").select("bucket", "id")
-    links, unsettled = compare(materialize(with_component_id(others, stars)), forest=True)
+    others = members.where("id <> first").selectExpr("bucket", "id", "false AS passive")
+    others = _without_crowds(others, stars, texts, minhash, block_size)
+    links, unsettled = compare(others, forest=True)
     unsettled = materialize(unsettled)
     if not unsettled.isEmpty():
         stars = contract_to_stars(stars.union(links))
-        others = look_up(others, unsettled, ["bucket"], spread_by="id")
+        others = look_up(others.select("bucket", "id", "passive"), unsettled, ["bucket"], spread_by="id")
         links, _ = compare(materialize(with_component_id(others, stars)))
     return stars.union(links)
 
@@ -160,7 +204,7 @@ def group_near_duplicates(
 
     A null, empty or blank text links with nothing, and neither does a row without an id; both are kept. Rows that
     share an id are one document, linked through any of its texts. Other columns are ignored. ``block_size``
-    sets how many sketches a task compares at once, and has no effect on the result.
+    sets how many sketches a task compares at once; no link depends on it.
     """
     texts = documents.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text")
     sketches = materialize(with_fields(texts, from_texts(minhash.sketch, SKETCH_SCHEMA, "text")).drop("text"))

@@ -42,7 +42,9 @@ def test_the_query_equals_all_pairs(spark, larger_sample_dir, sample_documents,
     assert_same_rows(bag(stated("near_duplicate_groups")), bag(expected))
 
 
-def test_crowded_buckets_near_the_threshold_lose_no_link(documents_of):
+@pytest.mark.parametrize("crowd_blocks", [16, 2], ids=["tiled", "regrouped"])
+def test_full_buckets_near_the_threshold_lose_no_link(documents_of, monkeypatch, crowd_blocks):
+    monkeypatch.setattr(near_duplicates, "_CROWD_BLOCKS", crowd_blocks)
     rng, texts = random.Random(1), [None, "", " \t\n", "One", "one ", "É", "é", "a b a b a", "b a b"]
     texts += [words(0, 11), words(0, 9), words(20, 120), words(20, 100)]  # exactly at the threshold, and just below
     texts += [words(1000 + 9 * step, 1100 + 9 * step) for step in range(12)]
@@ -68,6 +70,20 @@ def test_large_groups_of_copies_take_linear_work(documents_of, monkeypatch):
     assert sum(confirmed) < 4 * 2000
 
 
+def test_documents_that_only_share_a_template_are_not_compared_with_each_other(documents_of, monkeypatch):
+    into_tiles, tiled = near_duplicates.into_tiles, []
+
+    def counting(*arguments):
+        tiled.append(into_tiles(*arguments).count())
+        return into_tiles(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "into_tiles", counting)
+    texts = [f"{words(0, 85)} {words(100 * number, 100 * number + 15)}" for number in range(1, 3001)]
+    found = group_near_duplicates(documents_of(*texts, texts[-1] + " more"), block_size=4)
+    assert found.where("NOT kept").select("doc_id", "component_id").collect() == [(3000, 2999)]
+    assert sum(tiled) < 40 * len(texts)
+
+
 def test_one_row_of_each_group_stays_whatever_its_ids_and_columns(spark):
     text, near, other = words(0, 100), words(0, 98), words(500, 600)
     rows = [(2, text), (2, text), (3, near), (3, near), (None, text), (None, text), (5, None), (6, None), (7, other)]
