@@ -16,8 +16,9 @@ from speclink.operators.checkpoints import materialize
 from speclink.operators.joins import join_on, stack, with_partner, without_partner
 from speclink.operators.rows import keep_where, spread
 
-# A pair of similarity s shares a band with chance 1 - (1 - s ** BAND_LENGTH) ** BANDS: 98% at 0.6, 99.99% at 0.7.
-BANDS = 50
+# A pair of similarity s shares a band with chance 1 - (1 - s ** BAND_LENGTH) ** BANDS, which is 99.4% at 0.6.
+# Texts with a common part are missed together, so the share found needs that margin.
+BANDS = 64
 BAND_LENGTH = 5
 
 _SEED = 2020
