@@ -41,8 +41,8 @@ def result_history(rows: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFra
     A version holds from its own row number until that of the next, and has the results before and after its row.
     """
     in_order = Window.partitionBy("lims_id").orderBy("row_no")
-    so_far = {name: summary.over(in_order) for name, summary in runs.summary_aggregates().items()}
-    states = runs.with_final_results(runs.lay_out_runs(_telling_rows(rows, stretch_rows).withColumns(so_far)))
+    summaries = _telling_rows(rows, stretch_rows).withColumns(runs.running_summaries(in_order))
+    states = runs.with_final_results(runs.lay_out_runs(summaries))
     compared = states.withColumn("previous_result", F.lag("test_result_cov").over(in_order))
     return compared.where("NOT previous_result <=> test_result_cov").select(
         "lims_id",

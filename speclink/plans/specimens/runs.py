@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from speclink.functions.text import look_up, replace_in_turn
@@ -93,25 +95,28 @@ def _reports(analyte: str) -> str:
     return f"analyte_name = '{analyte}' AND test_result IS NOT NULL"
 
 
-def summary_aggregates() -> dict[str, Column]:
-    """Aggregates that reduce a specimen's ``measurements`` to a summary of fixed size in a single pass.
+def _summary_parts() -> Iterator[tuple[str, str, str]]:
+    """A specimen's summary of fixed size: each part's name, the value it is the minimum of, and over which rows.
 
     A run belongs to its smallest subsample id. Per run and analyte the summary keeps the latest result of
     the smallest subsample that has one; ``lay_out_runs`` uses it if that subsample owns the run. All are
     minima, so they combine before the shuffle and across the batches of a stream.
     """
     entry = "struct(lims_subsample_id AS subsample, ~row_no AS latest_first, test_result AS result)"
-    candidates = {}
     for run in RUNS:
-        candidates[f"run_{run}"] = f"if(run_number = {run}, lims_subsample_id, NULL)"
+        yield f"run_{run}", "lims_subsample_id", f"run_number = {run}"
         for name, analyte in ANALYTES.items():
-            candidates[f"{name}_{run}"] = f"if(run_number = {run} AND {_reports(analyte)}, {entry}, NULL)"
-    return {name: F.min(F.expr(candidate)) for name, candidate in candidates.items()}
+            yield f"{name}_{run}", entry, f"run_number = {run} AND {_reports(analyte)}"
 
 
 def run_summaries() -> list[Column]:
-    """The ``summary_aggregates`` under their names."""
-    return [summary.alias(name) for name, summary in summary_aggregates().items()]
+    """Aggregates that reduce a specimen's ``measurements`` to its summary in a single pass."""
+    return [F.expr(f"min({value}) FILTER (WHERE {rows}) AS {name}") for name, value, rows in _summary_parts()]
+
+
+def running_summaries(so_far: WindowSpec) -> dict[str, Column]:
+    """The ``run_summaries`` over a window of rows."""
+    return {name: F.expr(f"min(if({rows}, {value}, NULL))").over(so_far) for name, value, rows in _summary_parts()}
 
 
 def lay_out_runs(summaries: DataFrame) -> DataFrame:
