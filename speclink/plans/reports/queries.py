@@ -174,9 +174,9 @@ def weekly_chart_data(spark: SparkSession, data_dir: str, report_date: date = RE
         lambda: reportable_master(linkage.master(snapshot.read(CODE_LABELS), RUN_TIME, patient_ids=False)),
     )
     charts = series.chart_data(
-        series.received_series(tally),
-        series.turnaround_series(tally),
-        series.result_series(tally, report_date),
+        series.received_series(tally, weight="n"),
+        series.turnaround_series(tally, weight="n"),
+        series.result_series(tally, report_date, weight="n"),
         series.county_series(master, report_date),
     )
     return series.recent_end(charts, report_date)

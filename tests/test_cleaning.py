@@ -106,6 +106,6 @@ def test_analytes_get_distinct_columns_even_when_their_names_collide(spark):
         "lims_subsample_id": "1",
         "rnase_p": "0",
         "rnase_p_2": "1",
-        "rnase_p_2_": "2",
-        "lims_id_": "3",
+        "rnase_p_2_2": "2",
+        "lims_id_2": "3",
     }
