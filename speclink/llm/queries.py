@@ -54,7 +54,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules, or where none fits by the words of its URL."""
-    return urls.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES).drop("url")
+    judged = urls.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "strict_terms", "soft_terms", "soft_weight")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
