@@ -5,6 +5,7 @@ Patterns end in ``\\z`` rather than ``$``, which in Java also matches before a f
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from itertools import chain
 
@@ -23,10 +24,14 @@ def trim_white_space(text: Column | str) -> Column:
 
 
 def replace_in_turn(text: Column | str, replacements: Mapping[str, str]) -> Column:
-    """Apply regular-expression replacements in order, each to the outcome of the one before."""
+    """Apply regular-expression replacements in order, each to the outcome of the one before.
+
+    Plain words are replaced without a regular expression, which is several times faster.
+    """
     result = F.col(text) if isinstance(text, str) else text
     for pattern, replacement in replacements.items():
-        result = F.regexp_replace(result, pattern, replacement)
+        replace = F.replace if re.fullmatch(r"[\w -]+", pattern + replacement) else F.regexp_replace
+        result = replace(result, F.lit(pattern), F.lit(replacement))
     return result
 
 

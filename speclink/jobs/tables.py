@@ -47,7 +47,7 @@ class BuildTables:
         path = f"{self.edition}/{name}"
         if name in _SORTED_BY:
             dated = rows.withColumn(_MONTH, F.expr("ifnull(year(date_received) * 100 + month(date_received), 0)"))
-            arranged = dated.hint("rebalance", _MONTH).sortWithinPartitions(_MONTH, _SORTED_BY[name])
+            arranged = dated.sortWithinPartitions(_MONTH, _SORTED_BY[name])
             self._opened[name] = write_table(arranged, path, partition_by=_MONTH)
         else:
             self._opened[name] = write_table(rows, path)

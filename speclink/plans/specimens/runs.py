@@ -138,24 +138,24 @@ def specimen_runs(rows: DataFrame) -> DataFrame:
     return lay_out_runs(rows.groupBy("lims_id").agg(*run_summaries()))
 
 
-def _last_usable_run(target: str) -> Column:
-    """The number and result of the highest run whose result has a letter in it, unlike placeholders such as ``---``."""
-    latest_first = ", ".join(f"struct({run} AS run, {target}_{run} AS result)" for run in reversed(RUNS))
-    return F.expr(f"get(filter(array({latest_first}), candidate -> candidate.result RLIKE '[a-z]'), 0)")
+def _of_last_usable_run(target: str, value: str) -> Column:
+    """``value``, for the highest ``{run}`` whose result has a letter in it, unlike placeholders such as ``---``."""
+    cases = (f"WHEN {target}_{run} RLIKE '[a-z]' THEN {value.format(run=run)}" for run in reversed(RUNS))
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def _flu_result(strain: str) -> Column:
-    result = F.col(f"last_influenza_virus_{strain}.result")
+    result = F.col(f"last_influenza_virus_{strain}")
     return F.coalesce(look_up(result, {raw: wording.format(strain) for raw, wording in FLU_WORDING.items()}), result)
 
 
 def with_final_results(runs: DataFrame) -> DataFrame:
     """Add the final result per virus in standard wording, and ``cov_run``, the run that decided SARS-CoV-2."""
-    last_runs = {f"last_{target}": _last_usable_run(target) for target in TARGETS}
+    last_runs = {f"last_{target}": _of_last_usable_run(target, target + "_{run}") for target in TARGETS}
     finals = {
-        "test_result_cov": replace_in_turn("last_sars_cov_2.result", COV_WORDING),
+        "test_result_cov": replace_in_turn("last_sars_cov_2", COV_WORDING),
         "test_result_flu_a": _flu_result("a"),
         "test_result_flu_b": _flu_result("b"),
-        "cov_run": F.col("last_sars_cov_2.run"),
+        "cov_run": _of_last_usable_run("sars_cov_2", "{run}"),
     }
     return runs.withColumns(last_runs).withColumns(finals).drop(*last_runs)

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM leaves longer methods uncompiled, and cleaning many text columns in one step can exceed this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Adaptive execution describes the whole plan after every stage, which is slow for wide ones in the long form.
+    "spark.sql.ui.explainMode": "simple",
     # The streams keep state for every key, which would outgrow the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
