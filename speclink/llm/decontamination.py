@@ -126,10 +126,13 @@ def _scan(overlap: Overlap, known: _Filter, texts: pa.Array) -> pa.Array:
 
 
 def _with_shingles(rows: DataFrame, words: str, place: str) -> DataFrame:
-    """One row per ``shingle`` of ``size`` words."""
+    """One row per ``shingle`` of ``size`` words.
+
+    The optimizer takes these to be as few as the rows that they come from, so it must not choose to broadcast them.
+    """
     each_place = F.expr(f"explode(sequence(0, size({words}) - size))")
     placed = rows.where(f"size({words}) >= size").withColumn(place, each_place)
-    return placed.withColumn("shingle", F.expr(f"xxhash64(slice({words}, {place} + 1, size))"))
+    return placed.withColumn("shingle", F.expr(f"xxhash64(slice({words}, {place} + 1, size))")).hint("merge")
 
 
 def _windows(items: DataFrame, overlap: Overlap, lengths: list[int]) -> DataFrame:
@@ -163,7 +166,8 @@ def _occurrences(passages: DataFrame, windows: DataFrame, shingle_sizes: list[in
         .where("length <= room AND start BETWEEN 0 AND room - length")
     )
     in_place = "i -> slice(words, start + i, size) = slice(window, i, size)"
-    return candidates.join(passages, "passage").where(f"size(filter(sequence(1, n_shingles), {in_place})) >= needed")
+    with_words = candidates.join(passages.hint("merge"), "passage")
+    return with_words.where(f"size(filter(sequence(1, n_shingles), {in_place})) >= needed")
 
 
 def _union(lists_of_group: Column) -> Column:
