@@ -104,11 +104,11 @@ def _estimate(votes: np.ndarray, weights: np.ndarray, chances: np.ndarray) -> La
     return LabelModel(joint, _dependency_tree(joint))
 
 
-def fit_label_model(voted: DataFrame, n_voters: int) -> LabelModel:
+def fit_label_model(voted: DataFrame, n_voters: int, label_weight: float = 9.0) -> LabelModel:
     """Fit the model to rows of ``ballot`` and ``label``, which is 0, 1 or, mostly, null.
 
-    It needs no labels. Any that are known stay fixed, and together weigh at least as much as the other rows, so
-    that the hidden class remains toxicity however large the corpus grows.
+    It needs no labels. Any that are known stay fixed, and together weigh at least ``label_weight`` times as much as
+    the other rows (Nigam et al., 2000), so that the hidden class remains toxicity however large the corpus grows.
     """
     if not 0 < n_voters <= MAX_VOTERS:
         raise ValueError(f"There must be 1 to {MAX_VOTERS} voters, not {n_voters}")
@@ -116,7 +116,7 @@ def fit_label_model(voted: DataFrame, n_voters: int) -> LabelModel:
     ballots, labels, counts = (column.to_numpy() for column in tally.sort_by("label").sort_by("ballot").columns)
 
     known, votes = ~np.isnan(labels), _votes(ballots, n_voters)
-    weights = counts * np.where(known, max(1, counts[~known].sum() / max(1, counts[known].sum())), 1.0)
+    weights = counts * np.where(known, max(1, label_weight * counts[~known].sum() / max(1, counts[known].sum())), 1.0)
     chances = np.where(known, labels, np.where(ballots > 0, 0.9, 0.01))
     for _ in range(_MOST_STEPS):
         model = _estimate(votes, weights, chances)
