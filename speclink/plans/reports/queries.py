@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from speclink.concurrency import in_parallel
 from speclink.defaults import REPORT_DATE, RUN_TIME
+from speclink.functions.dates import span_before
 from speclink.operators.checkpoints import materialize
 from speclink.plans.master.assembly import reportable_master
 from speclink.plans.reports import cumulative, positives, series, tracking, weekly
@@ -15,15 +16,16 @@ from speclink.plans.reports.outputs import write_report_table
 from speclink.plans.snapshot import Snapshot
 from speclink.plans.specimens import table
 from speclink.sources.files import output_folder
-from speclink.sources.schemas import BENCH_COUNTS, CODE_LABELS
+from speclink.sources.schemas import BENCH_COUNTS, CODE_LABELS, LAB_RESULTS
 
 
 def _specimens(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, data_dir).reportable_specimens()
 
 
-def _week(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:
-    return weekly.report_week(_specimens(spark, data_dir), report_date)
+def _week(spark: SparkSession, data_dir: str, report_date: date, days: int = weekly.WEEK_DAYS) -> DataFrame:
+    lab_results = Snapshot(spark, data_dir).read(LAB_RESULTS)
+    return table.reportable_specimens(table.specimens_received(lab_results, *span_before(report_date, days)))
 
 
 def _master(spark: SparkSession, data_dir: str, patient_ids: bool = False) -> DataFrame:
@@ -38,7 +40,7 @@ def weekly_summary_seven_days(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, days: int = 7, output_dir: str | None = None
 ) -> DataFrame:
     """The week's counts per day and category. They are also written as a CSV matrix with a column per category."""
-    counts = materialize(weekly.category_counts(_specimens(spark, data_dir), report_date, days))
+    counts = materialize(weekly.category_counts(_week(spark, data_dir, report_date, days), report_date, days))
     _write("weekly_summary_matrix", weekly.category_matrix(counts), output_dir)
     return counts
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclink.functions.controls import counts_in_reports
+from speclink.functions.dates import leading_date
+from speclink.functions.text import trim_blanks
 from speclink.operators.grouping import ascending, first_per_key
+from speclink.operators.key_sets import KeySet
 from speclink.operators.rows import keep_where
 from speclink.plans.intake.cleaning import DETAIL_COLUMNS, clean_details, tidy_details, typed_details
 from speclink.plans.specimens import runs
@@ -78,6 +82,13 @@ def wide_specimens(lab_results: DataFrame) -> DataFrame:
     return typed_details(details.join(results.hint("merge"), "lims_id", "left")).select(*WIDE_COLUMNS)
 
 
+def specimens_received(lab_results: DataFrame, first: date, last: date) -> DataFrame:
+    """The ``wide_specimens`` received from one day through another. Only specimens with such a lab row are built."""
+    in_span = leading_date(trim_blanks("date_received")).between(first, last)
+    rows = KeySet.of(lab_results.where(in_span).select("lims_id")).keep(lab_results, "lims_id")
+    return keep_where(wide_specimens(rows), F.col("date_received").between(first, last))
+
+
 def running_specimens(lab_results: DataFrame) -> DataFrame:
     """The same rows as ``wide_specimens`` from a single aggregation, which a stream can keep up to date."""
     position = F.struct(F.isnull("run_number"), "run_number", "row_no")
