@@ -35,13 +35,12 @@ def _joined_sha256(values: Column, separator: str) -> Column:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode every document, ending with the end id, and decode it again: token counts and digests of both."""
-    model = pieces.load_model(model_path)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", pieces.encode("text", model).alias("ids"))
-    return encoded.select(
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pieces.encode_and_decode(texts, pieces.load_model(model_path)).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _joined_sha256(F.col("ids"), " ").alias("ids_sha256"),
-        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _joined_sha256(F.col("token_ids"), " ").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
