@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 
 from speclink.llm.batches import from_texts, structs, whole_text, with_fields
 from speclink.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoid
-from speclink.llm.toxicity.terms import count_terms, telling_terms, terms_of
+from speclink.llm.toxicity.terms import MOST_REPEATS, count_terms, telling_terms, terms_of
 from speclink.llm.toxicity.voters import STANDARD_VOTERS, Voter, ballot, learn_voters
 from speclink.operators.checkpoints import materialize
 
-# A term counts up to this many times, so that a text's length neither dilutes nor inflates the evidence.
-_MOST_REPEATS = 2
 # The weight of the elastic-net penalty, in documents.
 _PENALTY = 0.3
 
@@ -61,7 +59,7 @@ def _fit_weights(sample: DataFrame, vocabulary: list[str]) -> tuple[float, dict[
     neutral = sample.sparkSession.range(1, numPartitions=1).selectExpr("'' AS text", "0.1D AS chance", "1D AS weight")
     examples = materialize(
         sample.unionByName(neutral)
-        .select(terms_of("text", vocabulary, _MOST_REPEATS).alias("terms"), "chance", "weight")
+        .select(terms_of("text", vocabulary).alias("terms"), "chance", "weight")
         .groupBy("terms")
         .agg(F.expr("sum(weight * chance) AS toxic"), F.expr("sum(weight * (1 - chance)) AS clean"))
         .selectExpr("terms", "stack(2, 1D, toxic, 0D, clean) AS (label, weight)")
@@ -122,7 +120,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str
 
     def score(texts: pa.Array) -> pa.Array:
         found = count_terms(texts, vocabulary)
-        evidence = np.bincount(found.owners, weights[found.codes] * np.minimum(found.counts, _MOST_REPEATS), len(texts))
+        evidence = np.bincount(found.owners, weights[found.codes] * np.minimum(found.counts, MOST_REPEATS), len(texts))
         scores = sigmoid(intercept + evidence)
         return structs(score=scores, predicted=(scores >= 0.5).astype(np.int32))
 

@@ -22,7 +22,8 @@ MAX_VOTERS = 18
 
 # With dependencies on weaker grounds, the model could explain true agreement away as a habit of clean documents.
 _MIN_CORRELATION = 0.2
-_SMOOTHING = 0.05
+# Documents added to every count of the clean and of the toxic class: in doubt, a vote speaks for toxicity.
+_SMOOTHING = (0.02, 0.5)
 _MOST_STEPS = 100
 
 
@@ -98,8 +99,9 @@ def _dependency_tree(joint: np.ndarray) -> np.ndarray:
 def _estimate(votes: np.ndarray, weights: np.ndarray, chances: np.ndarray) -> LabelModel:
     n_voters = votes.shape[1]
     cast = np.stack([1 - votes, votes], axis=2).reshape(-1, 2 * n_voters)
-    counts = np.stack([(cast.T * (weights * share)) @ cast for share in (1 - chances, chances)])
-    counts = counts.reshape(2, n_voters, 2, n_voters, 2).transpose(0, 1, 3, 2, 4) + _SMOOTHING
+    shares = 1 - chances, chances
+    counts = np.stack([(cast.T * (weights * share)) @ cast + added for share, added in zip(shares, _SMOOTHING)])
+    counts = counts.reshape(2, n_voters, 2, n_voters, 2).transpose(0, 1, 3, 2, 4)
     joint = counts / counts[:, 0, 0].sum()
     return LabelModel(joint, _dependency_tree(joint))
 
@@ -116,7 +118,8 @@ def fit_label_model(voted: DataFrame, n_voters: int, label_weight: float = 9.0)
     ballots, labels, counts = (column.to_numpy() for column in tally.sort_by("label").sort_by("ballot").columns)
 
     known, votes = ~np.isnan(labels), _votes(ballots, n_voters)
-    weights = counts * np.where(known, max(1, label_weight * counts[~known].sum() / max(1, counts[known].sum())), 1.0)
+    discount = max(1, label_weight * counts[~known].sum() / counts[known].sum()) if known.any() else 1
+    weights = counts / np.where(known, 1, discount)
     chances = np.where(known, labels, np.where(ballots > 0, 0.9, 0.01))
     for _ in range(_MOST_STEPS):
         model = _estimate(votes, weights, chances)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from speclink.llm.batches import from_texts, lists
 from speclink.llm.words import NOT_ALPHANUMERIC, fold_case, split_words
 
-# A term is telling if so many toxic texts have it, and that is so many times as many as chance would give.
+# A term counts up to this many times in a text, so that its length neither dilutes nor inflates the evidence.
+MOST_REPEATS = 3
+# A term is telling if so many toxic texts have it, and so many times as often as chance would give.
 MIN_TEXTS = 3
 MIN_LIFT = 8
 
@@ -47,12 +49,12 @@ def count_terms(texts: pa.Array, vocabulary: Sequence[str] | None = None) -> Ter
     return TermCounts(keys >> 32, keys & 0xFFFFFFFF, counts, wanted)
 
 
-def terms_of(text: str, vocabulary: Sequence[str] | None = None, most_repeats: int = 1) -> Column:
-    """The list of a text's terms, each as often as it occurs but at most ``most_repeats`` times."""
+def terms_of(text: str, vocabulary: Sequence[str] | None = None) -> Column:
+    """The list of a text's terms, each as often as it occurs but at most ``MOST_REPEATS`` times."""
 
     def listed(texts: pa.Array) -> pa.Array:
         found = count_terms(texts, vocabulary)
-        each = np.repeat(np.arange(len(found.codes)), np.minimum(found.counts, most_repeats))
+        each = np.repeat(np.arange(len(found.codes)), np.minimum(found.counts, MOST_REPEATS))
         bounds = np.searchsorted(found.owners[each], np.arange(len(texts) + 1))
         return lists(bounds, found.vocabulary.take(found.codes[each]))
 
@@ -60,18 +62,20 @@ def terms_of(text: str, vocabulary: Sequence[str] | None = None, most_repeats: i
 
 
 def telling_terms(sample: DataFrame, most_terms: int) -> dict[str, float]:
-    """The terms that speak most for toxicity, each with the number of toxic texts that would have it by chance.
+    """The terms that speak most for toxicity, each with how often the toxic texts would have it by chance.
 
     The sample has ``text`` and ``chance``, the degree to which a text counts as toxic.
     """
     tallies = F.sum("chance").alias("toxic"), F.sum(1 - F.col("chance")).alias("clean")
     n_toxic, n_clean = (total or 0.0 for total in sample.agg(*tallies).first())
     strongest = (
-        sample.select("chance", F.explode(terms_of("text")).alias("term"))
+        sample.select("chance", terms_of("text").alias("terms"))
+        .select("*", F.posexplode("terms").alias("place", "term"))
+        .selectExpr("chance", "term", "term <=> get(terms, place - 1) AS is_repeat")
         .groupBy("term")
-        .agg(*tallies)
+        .agg(*tallies, F.expr("sum(IF(is_repeat, 0, chance)) AS toxic_texts"))
         .withColumn("expected", (F.col("clean") + 0.5) * (n_toxic + 1) / (n_clean + 1))
-        .where(f"round(toxic) >= {MIN_TEXTS} AND toxic >= {MIN_LIFT} * expected")
+        .where(f"round(toxic_texts) >= {MIN_TEXTS} AND toxic >= {MIN_LIFT} * expected")
         .orderBy(F.expr("round(toxic * ln(toxic / expected), 6)").desc(), F.length("term").desc(), "term")
         .limit(most_terms)
     )

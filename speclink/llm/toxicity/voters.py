@@ -55,7 +55,8 @@ def learn_voters(sample: DataFrame, most_terms: int) -> list[Voter]:
     terms = []
     while len(codes):
         explained = np.bincount(codes, minlength=len(candidates))
-        eligible = explained >= np.maximum(MIN_TEXTS, MIN_LIFT * expected)
+        is_first = (np.diff(codes, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
+        eligible = (np.bincount(codes, is_first, len(candidates)) >= MIN_TEXTS) & (explained >= MIN_LIFT * expected)
         if not eligible.any():
             break
         best = np.argmax(eligible * explained * np.log1p(explained / expected))
