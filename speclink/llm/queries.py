@@ -58,7 +58,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every document's secrets as ``kind:start:end``. A document stands for a repository that its source owns."""
+    """List every document's findings as ``kind:start:end`` of the whole match, with the name that a secret is given.
+
+    A document stands for a repository that its source owns.
+    """
     documents = read_table(spark, data_dir, "documents")
     findings = secret_scan.find_secrets(documents, repository_column="doc_id", owner_column="source")
 
@@ -66,7 +69,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda span: span[field] == value)).cast("long").alias(f"n_{value}")
 
     def written(spans: Column) -> Column:
-        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["match_start"], span["end"]))
 
     return secret_scan.with_secret_spans(documents.select("doc_id", "text"), findings).select(
         "doc_id",

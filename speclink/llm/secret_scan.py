@@ -91,6 +91,7 @@ def _candidates(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     measures = {
         "chars_passed": F.length(passed),
         "bytes_passed": F.octet_length(passed),
+        "match_chars": F.length("match.whole"),
         "n_chars": F.length(secret),
         "n_bytes": F.octet_length(secret),
         "secret_hash": F.sha2(secret, 256),
@@ -104,7 +105,8 @@ def _candidates(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
         .withColumns({"end": F.sum("chars_passed").over(so_far), "end_byte": F.sum("bytes_passed").over(so_far)})
         .where("n_chars >= min_length")
         .withColumns({"start": F.expr("end - n_chars"), "start_byte": F.expr("end_byte - n_bytes")})
-        .drop("min_length", "number", "chars_passed", "bytes_passed", "n_chars", "n_bytes")
+        .withColumn("match_start", F.expr("end - match_chars"))
+        .drop("min_length", "number", "chars_passed", "bytes_passed", "match_chars", "n_chars", "n_bytes")
     )
 
 
@@ -128,8 +130,9 @@ def find_secrets(
     """One row per candidate in the whole texts, with a ``verdict`` and whether it is ``reported``.
 
     A secret that at least ``example_owners`` owners hold in at least ``example_repositories`` repositories is an
-    ``example``. Any other is ``live`` if it looks generated, and otherwise a ``placeholder``. ``start`` and ``end``
-    count code points from 0, the end excluded; ``row_key.id`` is the document's id.
+    ``example``. Any other is ``live`` if it looks generated, and otherwise a ``placeholder``. The secret runs from
+    ``start`` to ``end``, and its match, which may name it as in ``token = ...``, from ``match_start``. They count code
+    points from 0, the end excluded. ``row_key.id`` is the document's id.
 
     Null and empty texts have no candidates. Null counts as one owner and as one repository of each owner.
     Repeated rows give their candidates once. Columns other than those named are ignored.
@@ -155,8 +158,8 @@ def _attach(documents: DataFrame, own_key: Column, values: DataFrame, name: str)
 def with_secret_spans(
     documents: DataFrame, findings: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Add or replace ``spans``: each row's reported findings by start and detector, or an empty list."""
-    span = F.struct("start", "detector", "end", "kind", "base", "verdict")
+    """Add or replace ``spans``: each row's reported findings by ``match_start`` and detector, or an empty list."""
+    span = F.struct("match_start", "detector", "start", "end", "kind", "base", "verdict")
     spans = findings.where("reported").groupBy("row_key").agg(F.sort_array(F.collect_set(span)))
     attached = _attach(documents, row_key(id_column, text_column), spans, "spans")
     return attached.withColumn("spans", F.coalesce("spans", F.array()))

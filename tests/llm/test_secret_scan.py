@@ -23,7 +23,7 @@ def plain_base_spans(text: str) -> list[str]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (match.start(group), place, match.end(group), kind)
+        (match.start(), place, match.end(), kind)
         for place, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -74,6 +74,12 @@ def test_ownership_separates_examples_from_live_credentials(scan):
     }
 
 
+def test_a_finding_places_both_its_match_and_its_secret(scan):
+    text = "é Token: 'abc123' é"
+    (found,) = scan([(1, "a", text)])[1].collect()
+    assert (text[found.match_start : found.end], text[found.start : found.end]) == ("Token: 'abc123", "abc123")
+
+
 def test_each_added_format_is_found_at_its_place(scan):
     body = made_up_token(3, prefix="")
     secrets = {
