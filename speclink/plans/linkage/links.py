@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from speclink.functions import controls
 from speclink.operators.checkpoints import materialize
 from speclink.operators.grouping import ascending, first_per_key
+from speclink.operators.hot_keys import split_hot_keys
 from speclink.operators.joins import join_on, stack, unlinked, without_partner
 from speclink.operators.rows import keep_filled, keep_where
 from speclink.plans.linkage import rules
@@ -58,10 +59,11 @@ def keyed_links(request_keys: DataFrame, specimen_keys: DataFrame) -> DataFrame:
 def rule_links(requests: DataFrame, specimens: DataFrame) -> DataFrame:
     """Every pair of a request and a specimen that meets a same-day rule, with a flag per rule.
 
-    One equi-join on the blocking keys serves all seven rules.
+    One equi-join on the blocking keys serves all seven rules. The pairs of a patient or placeholder with
+    thousands of requests or specimens on one day are shared among tasks.
     """
     sides = linkable_requests(requests), specimens.select(*SPECIMEN_COLUMNS)
-    return keyed_links(*map(by_blocking_key, sides))
+    return keyed_links(*split_hot_keys(*map(by_blocking_key, sides), "key", *PAIR))
 
 
 def direct_links(requests: DataFrame, orders: DataFrame, specimens: DataFrame) -> DataFrame:

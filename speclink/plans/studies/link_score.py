@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from speclink.defaults import HELD_OUT_FROM
 from speclink.functions.identity import is_real_mrn
 from speclink.operators.classifier import LogisticModel
+from speclink.operators.hot_keys import split_hot_keys
 from speclink.operators.rows import keep_filled
 from speclink.plans.linkage.links import PAIR, request_versions
 from speclink.plans.linkage.rules import FIELDS
@@ -41,10 +42,11 @@ def _compared(records: DataFrame, specimens: DataFrame) -> DataFrame:
 
     Each pair has the specimen's ``date_received`` and the ``FEATURES`` of the record's best agreeing version.
     """
+    sides = request_versions(records), specimens.select("lims_id", "date_received", *FIELDS)
+    placed, received = split_hot_keys(*map(_with_keys, sides), "key", *PAIR)
     versions = (
-        _with_keys(request_versions(records))
-        .alias("placed")
-        .join(_with_keys(specimens.select("lims_id", "date_received", *FIELDS)).alias("specimen"), "key")
+        placed.alias("placed")
+        .join(received.alias("specimen"), "key")
         .selectExpr(*PAIR, "date_received", *(f"coalesce({test}, false) AS {name}" for name, test in FEATURES.items()))
     )
     fields_equal = F.expr(" + ".join(f"int(same_{name})" for name in FIELDS))

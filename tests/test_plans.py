@@ -7,12 +7,14 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from speclink.defaults import REPORT_DATE, RUN_TIME
 from speclink.jobs import build, lookup, tracking, weekly
 from speclink.jobs.tables import MASTER_TABLE, ORDER_TABLE, SPECIMEN_TABLE, BuildTables
 from speclink.operators import joins
 from speclink.operators.checkpoints import materialize
+from speclink.operators.hot_keys import split_hot_keys
 from speclink.plans.intake import cleaning
 from speclink.plans.linkage import links
 from speclink.plans.linkage import queries as linkage
@@ -78,16 +80,39 @@ def hot_specimens(spark):
 
 
 @pytest.mark.parametrize("link", [links.rule_links, link_score.candidates], ids=["rules", "score-candidates"])
-def test_a_patient_with_a_third_of_all_specimens_is_shared_among_tasks(hot_specimens, configure, link):
-    # Spark splits a partition of five times the median size. The patient's rows have several keys and
-    # compress well, so they only reach that among as many partitions as a cluster would have.
-    configure({"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+def test_a_patient_with_a_third_of_all_specimens_is_shared_among_tasks(hot_specimens, configure, monkeypatch, link):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sides = []
+
+    def recording(*arguments):
+        sides.extend(split_hot_keys(*arguments))
+        return sides
+
+    monkeypatch.setattr(f"{link.__module__}.split_hot_keys", recording)
     records = hot_specimens.where("lims_id BETWEEN 1 AND 2").selectExpr(
         "*", "lims_id AS record_id", "string(NULL) AS status_comment"
     )
-    pairs = link(records, hot_specimens)
-    assert len(pairs.collect()) == 20_002
-    assert "skew=true" in physical_plan(pairs)
+    assert len(link(records, hot_specimens).collect()) == 20_002
+    assert largest_task(sides[0].join(sides[1], "key").select(*links.PAIR)) < 10_000
+
+
+@pytest.mark.parametrize("n_left, n_right", [(600, 600), (3, 30_000), (30_000, 3)], ids=["both", "right", "left"])
+def test_splitting_a_hot_key_keeps_every_pair_once(spark, configure, n_left, n_right):
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def side(name: str, n_hot: int):
+        key = f"CASE WHEN id < {n_hot} THEN -1 WHEN id < {n_hot + 500} THEN id - {n_hot} END AS key"
+        return spark.range(n_hot + 1000, numPartitions=4).selectExpr(f"id AS {name}", key)
+
+    left, right = split_hot_keys(side("a", n_left), side("b", n_right), "key", "a", "b", block_rows=100)
+    pairs = left.join(right, "key").select("a", "b", F.spark_partition_id().alias("task")).toArrow()
+    assert len(pairs) == len(pairs.group_by(["a", "b"]).aggregate([])) == n_left * n_right + 500
+    assert max(pairs["task"].value_counts().field("counts").to_pylist()) < len(pairs) / 4
+
+
+def test_sides_without_a_hot_key_are_left_as_they_are(spark):
+    rows = spark.range(10_000).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    assert split_hot_keys(rows, none := rows.limit(0), "key", "id", "id") == (rows, none)
 
 
 def test_a_crowded_day_without_numbers_or_birth_dates_is_linked_in_linear_time(spark):
