@@ -26,11 +26,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speclink.llm.batches import bounds_of, from_texts, lists, row_key, slices, structs, unused_name, whole_text
+from speclink.llm.batches import bounds_of, from_texts, lists, row_key, slices, structs, whole_text
 from speclink.llm.skew import look_up
+from speclink.llm.sparse_joins import join_sparse
 from speclink.llm.words import GOLDEN, NOT_ALPHANUMERIC, Words, shingle_hashes, split_words
 from speclink.operators.checkpoints import materialize
-from speclink.operators.joins import broadcast_if_small
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _FILTER_BITS_PER_WORD = 256
@@ -241,7 +241,7 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that aren't contaminated, unchanged. Null and empty texts stay; an empty benchmark drops none."""
-    key, name = row_key(id_column, text_column), unused_name(documents, "contaminated")
+    key = row_key(id_column, text_column)
     measured = _measure(documents.select(key, text_column).toDF("key", "text"), benchmark, overlap)
-    contaminated = materialize(measured.where("contaminated").select(F.col("key").alias(name)))
-    return documents.join(broadcast_if_small(contaminated), key == F.col(name), "left_anti")
+    contaminated = materialize(measured.where("contaminated").select("key"))
+    return join_sparse(documents, key, contaminated, "left_anti", contaminated.count(), row_bytes=64)

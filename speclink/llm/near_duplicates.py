@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speclink.concurrency import in_parallel
-from speclink.llm.batches import array_column, bounds_of, from_texts, slices, unused_name, whole_text, with_fields
+from speclink.llm.batches import array_column, bounds_of, from_texts, slices, whole_text, with_fields
 from speclink.llm.minhash import SKETCH_SCHEMA, MinHash
 from speclink.llm.skew import look_up, with_group_summary
+from speclink.llm.sparse_joins import join_sparse
 from speclink.llm.stars import contract_to_stars, unite, with_component_id
 from speclink.llm.tiles import TILE, into_tiles
 from speclink.llm.words import to_bytes
@@ -165,11 +166,12 @@ def _near_links(originals: DataFrame, texts: DataFrame, minhash: MinHash, block_
     # Whoever has the same first document is compared with it just once, as two components of one bucket.
     with_first = members.selectExpr("first AS bucket", "id", "IF(id = first, 0L, 1L) AS component_id")
     with_first = materialize(with_first.distinct()).withColumn("passive", F.lit(False))
-    involved = broadcast_if_small(with_first.select("id").distinct(), 1_000_000)
+    ids = with_first.select("id").distinct()
+    involved = partial(join_sparse, key=F.col("id"), table=ids, how="left_semi", n_rows=ids.count(), row_bytes=8)
     sketches, texts = in_parallel(
         texts.sparkSession,
-        lambda: materialize(originals.join(involved, "id", "left_semi").drop("buckets", "set_digest")),
-        lambda: materialize(texts.join(involved, "id", "left_semi")),
+        lambda: materialize(involved(originals.drop("buckets", "set_digest"))),
+        lambda: materialize(involved(texts)),
     )
 
     def compare(rows: DataFrame, forest: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -234,9 +236,7 @@ def drop_near_duplicates(
     surplus = materialize(per_id.where("NOT kept OR count > 1"))
 
     def matching(ids: DataFrame, how: str) -> DataFrame:
-        name = unused_name(documents, "surplus_id")
-        ids = broadcast_if_small(ids.select(F.col("id").alias(name)), 1_000_000)
-        return documents.join(ids, F.col(id_column) == F.col(name), how)
+        return join_sparse(documents, F.col(id_column), ids.select("id"), how, ids.count(), row_bytes=8)
 
     single, repeated = matching(surplus, "left_anti"), surplus.where("kept")
     if repeated.isEmpty():

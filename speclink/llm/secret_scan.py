@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from speclink.llm.batches import row_key, unused_name, whole_text
 from speclink.llm.skew import look_up
+from speclink.llm.sparse_joins import join_sparse
 from speclink.operators.checkpoints import materialize
 
 LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
 
-_MOST_BROADCAST_SPANS = 200_000
-
 
 class Detector(NamedTuple):
     """A Java pattern whose ``group`` is the secret and ends the match. A match with a shorter secret is dropped.
@@ -148,21 +147,15 @@ def find_secrets(
     )
 
 
-def _attach(documents: DataFrame, own_key: Column, values: DataFrame, name: str) -> DataFrame:
-    """Left-join a table of ``row_key`` and one value, which becomes the column ``name``."""
-    key, value = unused_name(documents, "row_key"), unused_name(documents, "attached")
-    joined = documents.withColumn(key, own_key).join(values.toDF(key, value), key, "left")
-    return joined.withColumn(name, F.col(value)).drop(key, value)
-
-
 def with_secret_spans(
     documents: DataFrame, findings: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """Add or replace ``spans``: each row's reported findings by ``match_start`` and detector, or an empty list."""
     span = F.struct("match_start", "detector", "start", "end", "kind", "base", "verdict")
     spans = findings.where("reported").groupBy("row_key").agg(F.sort_array(F.collect_set(span)))
-    attached = _attach(documents, row_key(id_column, text_column), spans, "spans")
-    return attached.withColumn("spans", F.coalesce("spans", F.array()))
+    key, value = unused_name(documents, "row_key"), unused_name(documents, "attached")
+    attached = documents.withColumn(key, row_key(id_column, text_column)).join(spans.toDF(key, value), key, "left")
+    return attached.withColumn("spans", F.coalesce(value, F.array())).drop(key, value)
 
 
 def redact_secrets(
@@ -184,9 +177,6 @@ def redact_secrets(
         .groupBy("row_key")
         .agg(F.struct(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end_byte").alias("rest")))
     )
-    if spans.count() <= _MOST_BROADCAST_SPANS:
-        cuts = F.broadcast(cuts)
-
     name = unused_name(documents, "cuts")
 
     def joined_gaps(data: Column) -> Column:
@@ -197,5 +187,6 @@ def redact_secrets(
 
     # Bytes can be cut without counting characters from the start. The list of one has them made only once.
     redacted = F.transform(F.array(whole_text(text_column).cast("binary")), joined_gaps)[0]
-    attached = _attach(documents, row_key(id_column, text_column), cuts, name)
+    key = row_key(id_column, text_column)
+    attached = join_sparse(documents, key, cuts.toDF("row_key", name), "left", spans.count(), row_bytes=40)
     return attached.withColumn(text_column, F.when(F.isnull(name), F.col(text_column)).otherwise(redacted)).drop(name)

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 
 from speclink.llm.batches import slices, whole_text
 from speclink.llm.skew import with_group_summary
+from speclink.llm.sparse_joins import join_sparse
 from speclink.llm.web_archives.reader import MANIFEST, list_packages
 from speclink.llm.web_archives.records import PAGE_ID, RESPONSE, REVISIT, encode_record, payload_digest
 from speclink.llm.web_archives.storage import qualified, resolve
 from speclink.operators.checkpoints import materialize
-from speclink.operators.joins import broadcast_if_small
 from speclink.sources.tables import MARK_COMPLETE
 
 _WARC_FILE = "data.warc.gz"
@@ -136,9 +136,10 @@ def write_packages(
     eligible = rows.where(F.length("payload") >= min_revisit_bytes).select("page_id", "content")
     extremes = F.min("page_id").alias("first"), F.max("page_id").alias("original")
     groups = with_group_summary(materialize(eligible), ["content"], "page_id", *extremes, having="first < original")
-    revisits = materialize(groups.where("page_id < original").drop("first").distinct())
+    key = F.struct("page_id", "content")
+    revisits = materialize(groups.where("page_id < original").select(key.alias("key"), "original").distinct())
 
-    records = rows.join(broadcast_if_small(revisits), ["page_id", "content"], "left").select(
+    records = join_sparse(rows, key, revisits, "left", revisits.count(), row_bytes=80).select(
         "page_id",
         "url",
         "payload",

@@ -11,6 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from speclink.llm import sparse_joins
 from speclink.llm.pieces import DEFAULT_MODEL_FILE
 from speclink.operators.checkpoints import materialize
 from tests.support import bag
@@ -29,7 +30,11 @@ def folder_of(tmp_path, sample_dir):
     return write
 
 
-def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, sample_dir, sample_documents, folder_of):
+@pytest.mark.parametrize("broadcast_bytes", [sparse_joins.MOST_BROADCAST_BYTES, 0], ids=["small", "as-if-large"])
+def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(
+    spark, sample_dir, sample_documents, folder_of, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(sparse_joins, "MOST_BROADCAST_BYTES", broadcast_bytes)
     words = " ".join(row["text"] for row in sample_documents if row["lang"] == "en").lower().split()
     words = [word for word in words if word.isalpha()]
     clean = {number: " ".join(words[number::997]) for number in range(30)} | {30: " ".join(words[::-1])}
