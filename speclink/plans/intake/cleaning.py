@@ -9,9 +9,10 @@ from speclink.functions import identity
 from speclink.functions.controls import has_no_identity
 from speclink.functions.dates import exact_timestamp, leading_date
 from speclink.functions.text import look_up, trim_white_space
+from speclink.operators.checkpoints import materialize
 from speclink.operators.columns import map_text, tidy_cells
 from speclink.operators.grouping import ascending, first_per_key
-from speclink.operators.joins import left_join_known, stack, without_partner
+from speclink.operators.joins import left_join_known, stack, unlinked
 from speclink.operators.rows import drop_empty_rows
 from speclink.sources.schemas import (
     CANCELLATIONS,
@@ -75,20 +76,31 @@ def _typed_requests(forms: DataFrame) -> DataFrame:
     )
 
 
+def _has_form_without_id(requests: DataFrame) -> bool:
+    """Whether a form that isn't empty lacks its id. All columns are read only if no form with a name does."""
+    named = tidy_cells(requests.select("record_id", "last_name"), REQUESTS.null_tokens).dropna(subset="last_name")
+    return not (
+        named.where("record_id IS NULL").isEmpty()
+        and filled_rows(requests, REQUESTS).where("record_id IS NULL").isEmpty()
+    )
+
+
 def clean_requests(requests: DataFrame, cancellations: DataFrame) -> DataFrame:
     """The registry, typed and standardised, with a ``status_comment`` on forms that aren't live requests.
 
     The cancel list is matched on the id as it was typed. A listed id that the registry lacks becomes a
-    row without a patient, so that it still shows in the master.
+    row without a patient, so that it still shows in the master. An entry without an id applies to all
+    forms without one.
     """
     forms = filled_rows(requests, REQUESTS).drop("survey_identifier")
-    cancelled = cancelled_records(cancellations)
-    # A form with an id can't be empty, and one form without is enough to know that the missing id occurs.
+    cancelled = materialize(cancelled_records(cancellations))
+    # A form with an id can't be empty, so the id column alone tells which ids occur.
     ids = tidy_cells(requests.select("record_id"), REQUESTS.null_tokens).dropna()
-    unknown = without_partner(cancelled, stack(ids, forms.where("record_id IS NULL").limit(1)), ["record_id"])
-    of_missing_id = cancelled.where("record_id IS NULL").select("status_comment").scalar()
-    comment = F.when(F.isnull("record_id"), of_missing_id).otherwise(F.col("status_comment"))
-    commented = left_join_known(forms, cancelled, "record_id").withColumn("status_comment", comment)
+    unknown = unlinked(cancelled, ids, "record_id")
+    commented = left_join_known(forms, cancelled, "record_id")
+    if (entry := cancelled.where("record_id IS NULL").first()) and _has_form_without_id(requests):
+        comment = F.when(F.isnull("record_id"), entry.status_comment).otherwise(F.col("status_comment"))
+        commented, unknown = commented.withColumn("status_comment", comment), unknown.dropna(subset="record_id")
     return _typed_requests(stack(commented, unknown))
 
 

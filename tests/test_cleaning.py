@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from speclink.plans.intake import cleaning, quality
 from speclink.plans.intake import queries as intake
 from speclink.plans.specimens import analytes, runs, table
 from speclink.sources.schemas import CANCELLATIONS, LAB_RESULTS, PORTAL_ORDERS, REQUESTS
 from speclink.sources.tables import read_source
+from speclink.vocabulary import ENTRY_ERROR
 from tests.support import bag, frame
 
 
@@ -109,3 +112,18 @@ def test_analytes_get_distinct_columns_even_when_their_names_collide(spark):
         "rnase_p_2_2": "2",
         "lims_id_2": "3",
     }
+
+
+@pytest.mark.parametrize(
+    "form, expected",
+    [
+        ({"last_name": "Doe"}, ("doe", None, "cancelled")),
+        ({"first_name": "Al"}, (None, "al", "cancelled")),
+        ({"last_name": "NA"}, (None, None, ENTRY_ERROR)),
+    ],
+    ids=["named", "no-last-name", "empty"],
+)
+def test_an_entry_without_an_id_is_a_row_of_its_own_only_if_no_form_lacks_one(spark, form, expected):
+    listed = frame(spark, CANCELLATIONS, {"status_comment": "C"})
+    cleaned = cleaning.clean_requests(frame(spark, REQUESTS, form), listed)
+    assert cleaned.select("last_name", "first_name", "status_comment").collect() == [expected]
