@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,9 +17,10 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions and return their results in order; a failure is raised once all have ended.
 
     The actions inherit the caller's job group and tags, so cancelling the caller cancels them too.
+    They also see its context variables, so what they store belongs to the caller's scratch scope.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

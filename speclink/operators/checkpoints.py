@@ -43,7 +43,7 @@ def discard(stored: DataFrame) -> None:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """At the end of the block, ``discard`` all tables that this thread has materialized within it."""
+    """At the end of the block, ``discard`` all tables that it has materialized, also by actions run side by side."""
     made: list[DataFrame] = []
     token = _SCOPE.set(made)
     try:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
+from speclink.concurrency import in_parallel
 from speclink.operators.checkpoints import materialize, scratch_scope
 from speclink.plans.intake.loading import load_lab_export
 from speclink.sources import files
@@ -43,7 +44,7 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 def test_a_scope_removes_its_own_intermediate_tables_only(spark):
     outer = materialize(spark.range(3))
     with scratch_scope():
-        inner = materialize(outer).inputFiles()
+        inner = materialize(outer).inputFiles() + in_parallel(spark, lambda: materialize(outer))[0].inputFiles()
     assert outer.count() == 3 and not any(files.exists(spark, path) for path in inner)
 
 
