@@ -27,8 +27,11 @@ def _probes(rows: DataFrame, key: str, id_column: str, side: str) -> DataFrame:
     return chosen.select(key, F.lit(side).alias("side"))
 
 
-def _hot_keys(probes: DataFrame, key: str, block_rows: int) -> pa.Table:
+def find_hot_keys(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, block_rows: int = BLOCK_ROWS
+) -> pa.Table:
     """The largest keys that need several blocks, each with its number of blocks on either side."""
+    probes = _probes(left, key, left_id, _SIDES[0]).union(_probes(right, key, right_id, _SIDES[1]))
     needed = {side: F.ceil(F.count_if(F.col("side") == side) * _IDS_PER_PROBE / block_rows) for side in _SIDES}
     sizes = probes.dropna().groupBy(key).agg(*(blocks.alias(side) for side, blocks in needed.items()))
     largest = sizes.where(F.greatest(*_SIDES) > 1).orderBy(F.greatest(*_SIDES).desc(), key).limit(MOST_HOT_KEYS)
@@ -47,16 +50,19 @@ def _with_tile_key(rows: DataFrame, hot: DataFrame, key: str, own: str, other: s
     )
 
 
-def split_hot_keys(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, block_rows: int = BLOCK_ROWS
-) -> tuple[DataFrame, DataFrame]:
+def split_keys(left: DataFrame, right: DataFrame, key: str, hot_keys: pa.Table) -> tuple[DataFrame, DataFrame]:
     """The two sides, ready for an inner join on ``key``, whose values then serve only that join.
 
     Without a hot key they are returned as they are. A null key matches nothing, as in any plain join.
     """
-    probes = _probes(left, key, left_id, _SIDES[0]).union(_probes(right, key, right_id, _SIDES[1]))
-    found = _hot_keys(probes, key, block_rows)
-    if not found.num_rows:
+    if not hot_keys.num_rows:
         return left, right
-    hot = F.broadcast(left.sparkSession.createDataFrame(found))
+    hot = F.broadcast(left.sparkSession.createDataFrame(hot_keys))
     return _with_tile_key(left, hot, key, *_SIDES), _with_tile_key(right, hot, key, *reversed(_SIDES))
+
+
+def split_hot_keys(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, block_rows: int = BLOCK_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """``split_keys`` with the hot keys of the very sides that are to be joined."""
+    return split_keys(left, right, key, find_hot_keys(left, right, key, left_id, right_id, block_rows))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speclink.concurrency import in_parallel
 from speclink.functions import controls
+from speclink.functions.hashing import fingerprint
 from speclink.operators.checkpoints import materialize
 from speclink.operators.grouping import ascending, first_per_key
-from speclink.operators.hot_keys import split_hot_keys
+from speclink.operators.hot_keys import find_hot_keys, split_hot_keys, split_keys
 from speclink.operators.joins import join_on, stack, unlinked, without_partner
 from speclink.operators.rows import keep_filled, keep_where
 from speclink.plans.linkage import rules
@@ -51,6 +54,7 @@ def by_blocking_key(rows: DataFrame) -> DataFrame:
 
 def keyed_links(request_keys: DataFrame, specimen_keys: DataFrame) -> DataFrame:
     """The ``rule_links`` of requests and specimens that are already listed ``by_blocking_key``."""
+    request_keys, specimen_keys = split_hot_keys(request_keys, specimen_keys, "key", *PAIR)
     flags = [F.bool_or(rule.is_met()).alias(rule.flag) for rule in rules.SAME_DAY_RULES]
     pairs = request_keys.alias("request").join(specimen_keys.alias("specimen"), "key").groupBy(*PAIR).agg(*flags)
     return pairs.where(" OR ".join(rule.flag for rule in rules.SAME_DAY_RULES))
@@ -63,7 +67,7 @@ def rule_links(requests: DataFrame, specimens: DataFrame) -> DataFrame:
     thousands of requests or specimens on one day are shared among tasks.
     """
     sides = linkable_requests(requests), specimens.select(*SPECIMEN_COLUMNS)
-    return keyed_links(*split_hot_keys(*map(by_blocking_key, sides), "key", *PAIR))
+    return keyed_links(*map(by_blocking_key, sides))
 
 
 def direct_links(requests: DataFrame, orders: DataFrame, specimens: DataFrame) -> DataFrame:
@@ -72,25 +76,40 @@ def direct_links(requests: DataFrame, orders: DataFrame, specimens: DataFrame) -
     return by_portal.join(rule_links(requests, specimens), PAIR, "full")
 
 
+def _window_sides(requests: DataFrame, specimens: DataFrame, days: int) -> list[DataFrame]:
+    """The request versions, and each patient's specimen once per date in its window, with the ``key`` they meet on."""
+    probes = (
+        specimens.select(*SPECIMEN_COLUMNS)
+        .where(F.isnotnull("date_collected") & ~controls.has_no_patient_name() & ~controls.is_validation_sample())
+        .withColumn("day_gap", F.explode(F.sequence(F.lit(-days), F.lit(days))))
+        .withColumn("date_collected", F.date_sub("date_collected", "day_gap"))
+    )
+    return [side.withColumn("key", fingerprint(*rules.FIELDS)) for side in (linkable_requests(requests), probes)]
+
+
+def _hot_windows(requests: DataFrame, specimens: DataFrame, days: int = rules.DATE_WINDOW_DAYS) -> pa.Table:
+    """The keys that may be hot in the date-window join. Counting all specimens, it needn't wait for other links."""
+    return find_hot_keys(*_window_sides(requests, specimens, days), "key", *PAIR)
+
+
 def date_window_links(
-    requests: DataFrame, specimens: DataFrame, direct: DataFrame, days: int = rules.DATE_WINDOW_DAYS
+    requests: DataFrame,
+    specimens: DataFrame,
+    direct: DataFrame,
+    days: int = rules.DATE_WINDOW_DAYS,
+    hot_keys: pa.Table | None = None,
 ) -> DataFrame:
     """Link specimens without a ``direct`` link to the same patient's requests of up to ``days`` days apart.
 
     Each specimen looks up the few dates in its window, so a patient who is tested very often is never
     compared with their whole history. ``day_gap`` is the specimen's date minus the nearest request date,
-    the lower gap if two are equally near.
+    the lower gap if two are equally near. The pairs of ``hot_keys``, which are estimated here unless
+    given, are shared among tasks.
     """
-    of_patients = specimens.select(*SPECIMEN_COLUMNS).where(
-        F.isnotnull("date_collected") & ~controls.has_no_patient_name() & ~controls.is_validation_sample()
-    )
-    probes = (
-        without_partner(of_patients, direct, ["lims_id"])
-        .withColumn("day_gap", F.explode(F.sequence(F.lit(-days), F.lit(days))))
-        .withColumn("date_collected", F.date_sub("date_collected", "day_gap"))
-    )
+    hot_keys = _hot_windows(requests, specimens, days) if hot_keys is None else hot_keys
+    sides = split_keys(*_window_sides(requests, without_partner(specimens, direct, ["lims_id"]), days), "key", hot_keys)
     nearest_gap = F.expr("min_by(day_gap, 2 * abs(day_gap) + int(day_gap > 0)) AS day_gap")
-    return join_on(linkable_requests(requests), probes, rules.FIELDS).groupBy(*PAIR).agg(nearest_gap)
+    return join_on(*sides, ["key", *rules.FIELDS]).groupBy(*PAIR).agg(nearest_gap)
 
 
 def linked_pairs(requests: DataFrame, orders: DataFrame, specimens: DataFrame) -> DataFrame:
@@ -99,8 +118,12 @@ def linked_pairs(requests: DataFrame, orders: DataFrame, specimens: DataFrame) -
     Links are many-to-many; none displaces another. The result is stored, so it is cheap to use repeatedly.
     Requests and specimens are read more than once and should be stored tables themselves.
     """
-    direct = materialize(direct_links(requests, orders, specimens))
-    nearby = materialize(date_window_links(requests, specimens, direct))
+    direct, hot_windows = in_parallel(
+        specimens.sparkSession,
+        lambda: materialize(direct_links(requests, orders, specimens)),
+        lambda: _hot_windows(requests, specimens),
+    )
+    nearby = materialize(date_window_links(requests, specimens, direct, hot_keys=hot_windows))
     pairs = stack(direct, nearby.select(*PAIR, F.lit(True).alias(rules.DATE_WINDOW_RULE.flag)))
     flagged = pairs.fillna(False, subset=[rule.flag for rule in rules.RULES])
     return flagged.withColumn("rule_rank", rules.strongest_rank()).withColumns(rules.grades())

@@ -14,7 +14,7 @@ from speclink.jobs import build, lookup, tracking, weekly
 from speclink.jobs.tables import MASTER_TABLE, ORDER_TABLE, SPECIMEN_TABLE, BuildTables
 from speclink.operators import joins
 from speclink.operators.checkpoints import materialize
-from speclink.operators.hot_keys import split_hot_keys
+from speclink.operators.hot_keys import split_hot_keys, split_keys
 from speclink.plans.intake import cleaning
 from speclink.plans.linkage import links
 from speclink.plans.linkage import queries as linkage
@@ -49,6 +49,13 @@ def test_lab_rows_are_reduced_before_each_shuffle_and_joined_without_another(spa
     assert all("partial" in operator.lower() for operator in below_shuffles)
 
 
+def test_the_registry_is_read_whole_once_and_the_cancel_list_reduced_once(spark, sample_dir, written_plans):
+    plan = physical_plan(Snapshot(spark, sample_dir).requests())
+    columns = re.findall(r"test_requests\.parquet.*ReadSchema: (.*)", plan)
+    assert len(columns) == 2 and "struct<record_id:string>" in columns
+    assert "".join([*written_plans, plan]).count("cancellations.parquet") == 1
+
+
 def test_a_count_that_needs_no_results_does_not_compute_them(spark, sample_dir):
     plan = physical_plan(reports.cumulative_status(spark, sample_dir))
     assert "Join" not in plan and "test_result" not in plan
@@ -79,7 +86,12 @@ def hot_specimens(spark):
     )
 
 
-@pytest.mark.parametrize("link", [links.rule_links, link_score.candidates], ids=["rules", "score-candidates"])
+def links_from_stored_keys(requests, specimens):
+    sides = links.linkable_requests(requests), specimens.select(*links.SPECIMEN_COLUMNS)
+    return links.keyed_links(*(materialize(links.by_blocking_key(side)) for side in sides))
+
+
+@pytest.mark.parametrize("link", [links.rule_links, links_from_stored_keys, link_score.candidates])
 def test_a_patient_with_a_third_of_all_specimens_is_shared_among_tasks(hot_specimens, configure, monkeypatch, link):
     configure({"spark.sql.adaptive.enabled": "false"})
     sides = []
@@ -88,7 +100,8 @@ def test_a_patient_with_a_third_of_all_specimens_is_shared_among_tasks(hot_speci
         sides.extend(split_hot_keys(*arguments))
         return sides
 
-    monkeypatch.setattr(f"{link.__module__}.split_hot_keys", recording)
+    for module in (links, link_score):
+        monkeypatch.setattr(module, "split_hot_keys", recording)
     records = hot_specimens.where("lims_id BETWEEN 1 AND 2").selectExpr(
         "*", "lims_id AS record_id", "string(NULL) AS status_comment"
     )
@@ -96,6 +109,22 @@ def test_a_patient_with_a_third_of_all_specimens_is_shared_among_tasks(hot_speci
     assert largest_task(sides[0].join(sides[1], "key").select(*links.PAIR)) < 10_000
 
 
+def test_a_hot_date_window_is_shared_among_tasks(hot_specimens, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    sides = []
+
+    def recording(*arguments):
+        sides.extend(split_keys(*arguments))
+        return sides
+
+    monkeypatch.setattr(links, "split_keys", recording)
+    earlier = hot_specimens.where("lims_id BETWEEN 1 AND 2").withColumn("date_collected", F.expr("DATE '2020-08-30'"))
+    records = earlier.selectExpr("*", "lims_id AS record_id", "string(NULL) AS status_comment")
+    found = links.date_window_links(records, hot_specimens, direct=hot_specimens.where("lims_id = 3"))
+    assert sorted(found.groupBy("record_id", "day_gap").count().collect()) == [(1, 2, 20_000), (2, 2, 1)]
+    assert largest_task(sides[0].join(sides[1], "key").select(*links.PAIR)) < 10_000
+
+
 @pytest.mark.parametrize("n_left, n_right", [(600, 600), (3, 30_000), (30_000, 3)], ids=["both", "right", "left"])
 def test_splitting_a_hot_key_keeps_every_pair_once(spark, configure, n_left, n_right):
     configure({"spark.sql.adaptive.enabled": "false"})
