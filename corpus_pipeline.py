@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from speclink.llm import decontamination, language, near_duplicates, pieces, secret_scan
 from speclink.llm.batches import whole_text
 from speclink.llm.queries import read_table
-from speclink.operators.checkpoints import materialize
+from speclink.operators.checkpoints import materialize, materialize_instead
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +65,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the ``documents`` table. Each result is written as Parquet and read by the next stage.
+
+    A result is removed once the next is complete, so no more than two of them take up room at a time.
+    """
+    first, *later = (stage for _, stage in STAGES)
+    docs = materialize(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+    for stage in later:
+        docs = materialize_instead(stage(spark, docs, sf_dir), docs)
     return docs

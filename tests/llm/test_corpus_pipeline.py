@@ -14,6 +14,7 @@ import corpus_pipeline
 from speclink.llm import sparse_joins
 from speclink.llm.pieces import DEFAULT_MODEL_FILE
 from speclink.operators.checkpoints import materialize
+from speclink.sources import files
 from tests.support import bag
 
 
@@ -68,3 +69,15 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(
 
 def test_no_documents(spark, folder_of):
     assert corpus_pipeline.run(spark, folder_of([])).collect() == []
+
+
+def test_only_the_input_and_the_last_result_remain(spark, folder_of, monkeypatch):
+    inputs = []
+
+    def mark(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        return docs.selectExpr("doc_id", "text || '!' AS text")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("mark", mark)] * 3)
+    assert corpus_pipeline.run(spark, folder_of([{"doc_id": 1, "text": "a"}])).collect() == [(1, "a!!!")]
+    assert [files.exists(spark, file) for file in inputs] == [True, False, False]
