@@ -10,6 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 
 from speclink.sources import files
+from speclink.sources.parquet import WRITE_OPTIONS, read_parquet
 
 _MOST_ROWS_IN_ONE_TASK = 500_000
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -24,10 +25,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = files.new_folder(spark, "scratch")
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.options(**WRITE_OPTIONS).parquet(path, mode="errorifexists")
     file_system, location = files.locate(spark, path)
     file_system.deleteOnExit(location)
-    stored = spark.read.schema(rows.schema).parquet(path)
+    stored = read_parquet(spark, path, rows.schema)
     _FOLDERS[stored] = path
     _SCOPE.get([]).append(stored)
     return stored

@@ -26,6 +26,14 @@ def broadcast_if_small(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= most_rows else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join in which both sides grow with the data.
+
+    Spark judges a stored table by its compressed size, and would pass millions of its rows through one process.
+    """
+    return rows.hint("merge")
+
+
 def with_partner(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
     return join_on(rows, others.select(*keys).distinct(), keys, "left_semi")

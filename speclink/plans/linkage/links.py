@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclink.concurrency import in_parallel
 from speclink.functions import controls
 from speclink.functions.hashing import fingerprint
+from speclink.operators.bitmaps import unlisted
 from speclink.operators.checkpoints import materialize
 from speclink.operators.grouping import ascending, first_per_key
 from speclink.operators.hot_keys import find_hot_keys, split_hot_keys, split_keys
-from speclink.operators.joins import join_on, stack, unlinked, without_partner
+from speclink.operators.joins import join_on, never_broadcast, stack
 from speclink.operators.rows import keep_filled, keep_where
 from speclink.plans.linkage import rules
 from speclink.vocabulary import ENTRY_ERROR
@@ -24,6 +25,8 @@ GRADED_COLUMNS = (*PAIR, "best_rule", "rule_rank", "merge_confidence")
 SPECIMEN_COLUMNS = ("lims_id", *rules.FIELDS)
 REQUEST_COLUMNS = ("record_id", "date_collected", "mrn", "date_birth", "last_name", "first_name", "status_comment")
 
+_SAME_PATIENT = tuple(field for field in rules.FIELDS if field != "date_collected")
+
 
 def request_versions(requests: DataFrame) -> DataFrame:
     """The distinct ways each record id was filled in, under the specimens' column names.
@@ -56,7 +59,8 @@ def keyed_links(request_keys: DataFrame, specimen_keys: DataFrame) -> DataFrame:
     """The ``rule_links`` of requests and specimens that are already listed ``by_blocking_key``."""
     request_keys, specimen_keys = split_hot_keys(request_keys, specimen_keys, "key", *PAIR)
     flags = [F.bool_or(rule.is_met()).alias(rule.flag) for rule in rules.SAME_DAY_RULES]
-    pairs = request_keys.alias("request").join(specimen_keys.alias("specimen"), "key").groupBy(*PAIR).agg(*flags)
+    candidates = request_keys.alias("request").join(never_broadcast(specimen_keys).alias("specimen"), "key")
+    pairs = candidates.groupBy(*PAIR).agg(*flags)
     return pairs.where(" OR ".join(rule.flag for rule in rules.SAME_DAY_RULES))
 
 
@@ -77,14 +81,22 @@ def direct_links(requests: DataFrame, orders: DataFrame, specimens: DataFrame) -
 
 
 def _window_sides(requests: DataFrame, specimens: DataFrame, days: int) -> list[DataFrame]:
-    """The request versions, and each patient's specimen once per date in its window, with the ``key`` they meet on."""
+    """The request versions and the patients' specimens, with the ``key`` they meet on: the patient and a period.
+
+    Periods are as long as a window, so a specimen is listed for the one or two that its window reaches into.
+    """
+
+    def period(shift: int) -> Column:
+        return F.floor((F.unix_date("date_collected") + shift) / (2 * days + 1))
+
+    dated = keep_filled(linkable_requests(requests), "date_collected")
+    versions = dated.withColumn("key", period(0)).withColumnRenamed("date_collected", "date_requested")
     probes = (
         specimens.select(*SPECIMEN_COLUMNS)
         .where(F.isnotnull("date_collected") & ~controls.has_no_patient_name() & ~controls.is_validation_sample())
-        .withColumn("day_gap", F.explode(F.sequence(F.lit(-days), F.lit(days))))
-        .withColumn("date_collected", F.date_sub("date_collected", "day_gap"))
+        .withColumn("key", F.explode(F.sequence(period(-days), period(days))))
     )
-    return [side.withColumn("key", fingerprint(*rules.FIELDS)) for side in (linkable_requests(requests), probes)]
+    return [side.withColumn("key", fingerprint("key", *_SAME_PATIENT)) for side in (versions, probes)]
 
 
 def _hot_windows(requests: DataFrame, specimens: DataFrame, days: int = rules.DATE_WINDOW_DAYS) -> pa.Table:
@@ -101,15 +113,18 @@ def date_window_links(
 ) -> DataFrame:
     """Link specimens without a ``direct`` link to the same patient's requests of up to ``days`` days apart.
 
-    Each specimen looks up the few dates in its window, so a patient who is tested very often is never
+    Each specimen looks up the periods of its window, so a patient who is tested very often is never
     compared with their whole history. ``day_gap`` is the specimen's date minus the nearest request date,
     the lower gap if two are equally near. The pairs of ``hot_keys``, which are estimated here unless
     given, are shared among tasks.
     """
     hot_keys = _hot_windows(requests, specimens, days) if hot_keys is None else hot_keys
-    sides = split_keys(*_window_sides(requests, without_partner(specimens, direct, ["lims_id"]), days), "key", hot_keys)
+    sides = _window_sides(requests, unlisted(specimens, direct, "lims_id"), days)
+    versions, probes = split_keys(*sides, "key", hot_keys)
+    candidates = join_on(versions, never_broadcast(probes), ["key", *_SAME_PATIENT])
+    gaps = candidates.withColumn("day_gap", F.datediff("date_collected", "date_requested"))
     nearest_gap = F.expr("min_by(day_gap, 2 * abs(day_gap) + int(day_gap > 0)) AS day_gap")
-    return join_on(*sides, ["key", *rules.FIELDS]).groupBy(*PAIR).agg(nearest_gap)
+    return gaps.where(F.abs("day_gap") <= days).groupBy(*PAIR).agg(nearest_gap)
 
 
 def linked_pairs(requests: DataFrame, orders: DataFrame, specimens: DataFrame) -> DataFrame:
@@ -132,9 +147,9 @@ def linked_pairs(requests: DataFrame, orders: DataFrame, specimens: DataFrame) -
 def unmatched_specimens(specimens: DataFrame, pairs: DataFrame) -> DataFrame:
     """Patients' specimens that nothing links to. Controls have no request, so they aren't listed."""
     is_control = controls.has_no_patient_name() | controls.is_proficiency_test() | controls.is_validation_sample()
-    return without_partner(specimens.where(~is_control), pairs, ["lims_id"])
+    return unlisted(specimens.where(~is_control), pairs, "lims_id")
 
 
 def unmatched_requests(requests: DataFrame, pairs: DataFrame) -> DataFrame:
     """Live requests that no specimen links to, repeats kept."""
-    return unlinked(requests.where("status_comment IS NULL"), pairs, "record_id")
+    return unlisted(requests.where("status_comment IS NULL"), pairs, "record_id")

@@ -12,7 +12,8 @@ from speclink.functions.controls import counts_in_reports
 from speclink.functions.dates import timestamp_literal, timestamp_text
 from speclink.functions.identity import record_label
 from speclink.functions.text import look_up
-from speclink.operators.joins import broadcast_if_small, left_join_many, stack, unlinked
+from speclink.operators.bitmaps import unlisted
+from speclink.operators.joins import broadcast_if_small, left_join_many, never_broadcast, stack
 from speclink.operators.rows import keep_where
 from speclink.plans.linkage.links import PAIR
 from speclink.plans.specimens.runs import FINAL_RESULTS
@@ -103,23 +104,25 @@ def decode_master_rows(rows: DataFrame, code_labels: DataFrame) -> DataFrame:
     return _decode(rows, code_labels, {name: _REQUEST_SIDE.get(name, name) for name in CODED_COLUMNS})
 
 
-def master_rows(pairs: DataFrame, requests: DataFrame, specimens: DataFrame) -> DataFrame:
+def master_rows(
+    pairs: DataFrame, requests: DataFrame, specimens: DataFrame, per_specimen: DataFrame | None = None
+) -> DataFrame:
     """One row per link and request row, per unlinked request row and per unlinked specimen, with all columns.
 
     The three kinds are built apart rather than by full outer joins, which would send every row with a
     null id to one task. The lab's status falls back on the portal's, and the form's and the order's times
-    are joined into one text.
+    are joined into one text. ``per_specimen`` adds further columns, from at most one row per ``lims_id``.
     """
     requests = requests.withColumnsRenamed(_REQUEST_SIDE)
     # No specimen lacks an id. Saying so lets the two joins on it share one shuffle of the specimens.
-    specimens = specimens.withColumnsRenamed(_LAB_SIDE).where("lims_id IS NOT NULL")
+    specimens = never_broadcast(specimens.withColumnsRenamed(_LAB_SIDE).where("lims_id IS NOT NULL"))
     links = pairs.select(*PAIR, "merge_confidence", "portal_status", "lwp_timestamp")
     linked_specimens = links.select("lims_id").distinct().withColumn("is_linked", F.lit(True))
-    rows = stack(
-        left_join_many(links, requests, ["record_id"]).join(specimens, "lims_id"),
-        unlinked(requests, links, "record_id"),
-        specimens.join(linked_specimens, "lims_id", "left").where("is_linked IS NULL").drop("is_linked"),
-    )
+    linked = left_join_many(never_broadcast(links), requests, ["record_id"]).join(specimens, "lims_id")
+    alone = specimens.join(linked_specimens, "lims_id", "left").where("is_linked IS NULL").drop("is_linked")
+    if per_specimen is not None:
+        linked, alone = (kind.join(never_broadcast(per_specimen), "lims_id", "left") for kind in (linked, alone))
+    rows = stack(linked, unlisted(requests, links, "record_id"), alone)
     times = F.concat_ws("_", timestamp_text(F.col("covid19_timestamp")), timestamp_text(F.col("lwp_timestamp")))
     return rows.withColumns(
         {"status": F.coalesce("status", "portal_status"), "covid19_timestamp": F.nullif(times, F.lit(""))}

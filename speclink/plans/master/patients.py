@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from speclink.functions.controls import has_no_identity
 from speclink.functions.hashing import fingerprint
 from speclink.operators.grouping import ascending
-from speclink.operators.joins import join_on, stack, without_partner
+from speclink.operators.joins import join_on, never_broadcast, stack, without_partner
 from speclink.operators.key_sets import KeySet
 from speclink.operators.numbering import number_rows
 from speclink.plans.master.assembly import master_rows
@@ -55,8 +55,10 @@ def patients_in_master(ids: DataFrame, requests: DataFrame, pairs: DataFrame) ->
 def numbered_master_rows(pairs: DataFrame, requests: DataFrame, specimens: DataFrame, ids: DataFrame) -> DataFrame:
     """The master rows with the ``covid_id`` of the patient on their specimen.
 
-    The specimens get their ids before they are linked, so the many rows without a specimen are in no join for it.
+    Only a specimen's number and patient are shuffled to find its id, and the many rows without a specimen are in
+    no join for it.
     """
-    numbered = join_on(specimens, ids.select(*PATIENT, "covid_id"), PATIENT, "left")
+    numbered = join_on(specimens, never_broadcast(ids.select(*PATIENT, "covid_id")), PATIENT)
+    rows = master_rows(pairs, requests, specimens, per_specimen=numbered.select("lims_id", "covid_id"))
     nobody = ids.where(has_no_identity()).select("covid_id").scalar()
-    return master_rows(pairs, requests, numbered).withColumn("covid_id", F.coalesce("covid_id", nobody))
+    return rows.withColumn("covid_id", F.coalesce("covid_id", nobody))

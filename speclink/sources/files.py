@@ -60,6 +60,13 @@ def list_files(spark: SparkSession, path: str) -> list[File]:
     return sorted(File(entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in found)
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below the path, which may be a pattern."""
+    file_system, location = locate(spark, path)
+    entries = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(entry.getPath()).getLength() for entry in entries)
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller has itself named and written in this run."""
     file_system, location = locate(spark, folder)

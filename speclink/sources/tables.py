@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from speclink.operators.columns import column_values, require_columns
 from speclink.sources import editions, files
+from speclink.sources.parquet import WRITE_OPTIONS, read_parquet
 from speclink.sources.schemas import COLUMN_MAPS, WORKBOOK_COLUMNS, Source
 
 # Spark writes this marker last. The option keeps it on for clusters that have switched it off.
@@ -33,7 +34,7 @@ def read_source(
     paths = (source_path(edition, source) for edition in ingested)
     path = next((path for path in paths if files.exists(spark, path)), source_path(data_dir, source))
     require_columns(source.columns, spark.read.parquet(path).columns, path)
-    return spark.read.schema(source.schema).parquet(path)
+    return read_parquet(spark, path, source.schema)
 
 
 def read_column_map(spark: SparkSession, data_dir: str, map_name: str) -> dict[str, str]:
@@ -55,16 +56,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store the rows in place of the table's last contents, optionally in a folder per value of an integer column."""
-    reader = rows.sparkSession.read.schema(rows.schema)
-    rows.write.options(**MARK_COMPLETE).parquet(path, mode="overwrite", partitionBy=partition_by)
+    rows.write.options(**WRITE_OPTIONS, **MARK_COMPLETE).parquet(path, mode="overwrite", partitionBy=partition_by)
     if partition_by and not any("=" in name for name in files.list_names(rows.sparkSession, path)):
         # Without rows Spark writes no partition, and then no file would tell later readers the columns.
         rows.limit(0).drop(partition_by).write.parquet(f"{path}/{partition_by}=0")
-    return reader.parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table, refusing one that is absent or half written."""
     if not is_complete(spark, path):
         raise FileNotFoundError(f"There is no completely written table at {path}")
-    return spark.read.parquet(path)
+    return read_parquet(spark, path)
