@@ -5,13 +5,16 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from speclink.defaults import REPORT_DATE
 from speclink.operators import bitmaps
 from speclink.operators.checkpoints import materialize
+from speclink.plans.intake.quality import lab_row_faults
 from speclink.plans.linkage import links
 from speclink.plans.master import patients
 from speclink.sources import parquet
+from speclink.sources.schemas import LAB_RESULTS
 from speclink.sources.tables import read_table
-from tests.support import bag, largest_task, shuffled_bytes
+from tests.support import bag, frame, largest_task, shuffled_bytes
 
 N_ROWS = 4000
 NOTE = "concat_ws('', transform(sequence(1, 32), part -> md5(id || '-' || part)))"
@@ -92,3 +95,18 @@ def test_a_larger_table_gets_more_tasks_rather_than_larger_ones(spark, tmp_path,
     rows = read_table(spark, path)
     assert rows.count() == n_rows and largest_task(rows) < 1500
     assert rows.sparkSession is spark and spark.conf.getAll == settings
+
+
+def test_only_specimens_with_conflicting_results_are_shuffled_whole_to_find_faults(spark):
+    measured = spark.range(N_ROWS, numPartitions=2).selectExpr(
+        "id AS row_no",
+        "id DIV 2 AS lims_id",
+        "string(id DIV 2) AS lims_subsample_id",
+        "'SARS-CoV-2' AS analyte_name",
+        "if(id = 7, 'Detected', 'Not Detected') AS test_result",
+        f"{NOTE} AS result_comment",
+    )
+    rows = materialize(frame(spark, LAB_RESULTS).unionByName(measured, allowMissingColumns=True))
+    found = []
+    assert shuffled_bytes(spark, lambda: found.extend(lab_row_faults(rows, REPORT_DATE).collect())) < ALL_NOTES / 10
+    assert sorted((row.row_no, *row.faults) for row in found) == [(6, "conflicting_result"), (7, "conflicting_result")]
