@@ -23,6 +23,9 @@ _DIALECT = {
 # null marker isn't empty, so it gets one made of Unicode noncharacters, which text doesn't contain.
 _UNUSED_NULL_MARKER = chr(0xFDD0) + chr(0xFDD1)
 
+# A file whose cells may hold line breaks can't be split, so one task has to read all of it.
+MOST_ROWS_PER_FILE = 250_000
+
 
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine="true", nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
@@ -51,7 +54,7 @@ def write_csv(
     if order:
         ordered = ordered.sortWithinPartitions(*order) if one_file else _sorted(rows, order)
     headed = ordered if headings is None else renamed(ordered, headings)
-    headed.write.options(**_DIALECT, **MARK_COMPLETE).csv(path, mode="overwrite")
+    headed.write.options(**_DIALECT, **MARK_COMPLETE, maxRecordsPerFile=MOST_ROWS_PER_FILE).csv(path, mode="overwrite")
     return _reader(rows.sparkSession).schema(headed.schema).csv(path).toDF(*rows.columns)
 
 

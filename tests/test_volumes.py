@@ -12,9 +12,10 @@ from speclink.plans.intake.quality import lab_row_faults
 from speclink.plans.linkage import links
 from speclink.plans.master import patients
 from speclink.sources import parquet
+from speclink.sources.csv_files import write_csv
 from speclink.sources.schemas import LAB_RESULTS
 from speclink.sources.tables import read_table
-from tests.support import bag, frame, largest_task, shuffled_bytes
+from tests.support import bag, csv_lines, frame, largest_task, shuffled_bytes
 
 N_ROWS = 4000
 NOTE = "concat_ws('', transform(sequence(1, 32), part -> md5(id || '-' || part)))"
@@ -110,3 +111,10 @@ def test_only_specimens_with_conflicting_results_are_shuffled_whole_to_find_faul
     found = []
     assert shuffled_bytes(spark, lambda: found.extend(lab_row_faults(rows, REPORT_DATE).collect())) < ALL_NOTES / 10
     assert sorted((row.row_no, *row.faults) for row in found) == [(6, "conflicting_result"), (7, "conflicting_result")]
+
+
+def test_a_long_export_is_cut_into_files_that_keep_its_order(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    write_csv(spark.range(300_000, numPartitions=1), str(tmp_path / "export"), [F.desc("id")])
+    assert [len(part.read_text().splitlines()) for part in sorted(tmp_path.glob("export/*.csv"))] == [250_001, 50_001]
+    assert csv_lines(tmp_path / "export") == (["id"], [[str(n)] for n in reversed(range(300_000))])
