@@ -3,37 +3,56 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from speclink.operators.bitmaps import IdList
 from speclink.operators.checkpoints import materialize
 from speclink.operators.joins import stack
 
 MOST_BROADCAST_KEYS = 2_000_000
 
+# However many keys there are, their last 27 bits fit into a bitmap of 16 MB.
+_ENDING = 2**27 - 1
+
 
 @dataclass(frozen=True)
 class KeySet:
-    """Distinct bigint keys, stored and counted. A set beyond ``MOST_BROADCAST_KEYS`` is joined by a shuffle."""
+    """Distinct bigint keys, stored and counted.
+
+    A set beyond ``MOST_BROADCAST_KEYS`` is joined by a shuffle, but only with the rows whose key ends like one of its.
+    """
 
     values: DataFrame
     low: int | None
     high: int | None
+    is_large: bool = False
 
     @classmethod
     def of(cls, *columns: DataFrame) -> KeySet:
         """The non-null values of tables that have one column each."""
         values = materialize(stack(*(rows.toDF("_key") for rows in columns)).dropna().distinct())
         size, low, high = values.agg(F.count("*"), F.min("_key"), F.max("_key")).first()
-        return cls(F.broadcast(values) if size <= MOST_BROADCAST_KEYS else values, low, high)
+        is_large = size > MOST_BROADCAST_KEYS
+        return cls(values if is_large else F.broadcast(values), low, high, is_large)
+
+    @cached_property
+    def _endings(self) -> IdList:
+        return IdList.of(self.values, F.col("_key").bitwiseAND(_ENDING))
 
     def keep(self, rows: DataFrame, key: Column | str) -> DataFrame:
         """The rows whose key is in the set. The set's bounds reach the scan, which then skips files of other ids."""
         key = F.col(key) if isinstance(key, str) else key
-        return rows.where(key.between(self.low, self.high)).join(self.values, key == F.col("_key"), "left_semi")
+        near = rows.where(key.between(self.low, self.high))
+        if self.is_large:
+            near = self._endings.keep(near.withColumn("_ending", key.bitwiseAND(_ENDING)), "_ending").drop("_ending")
+        return near.join(self.values, key == F.col("_key"), "left_semi")
 
     def drop(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key is null or not in the set."""
+        if self.is_large:
+            return IdList.of(self.values, "_key").drop(rows, key)
         others = rows.where(F.isnotnull(key)).join(self.values, F.col(key) == F.col("_key"), "left_anti")
         return stack(others, rows.where(F.isnull(key)))

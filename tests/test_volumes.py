@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from speclink.defaults import REPORT_DATE
-from speclink.operators import bitmaps
+from speclink.operators import bitmaps, key_sets
 from speclink.operators.checkpoints import materialize
 from speclink.plans.intake.quality import lab_row_faults
 from speclink.plans.linkage import links
@@ -118,3 +118,20 @@ def test_a_long_export_is_cut_into_files_that_keep_its_order(spark, tmp_path, co
     write_csv(spark.range(300_000, numPartitions=1), str(tmp_path / "export"), [F.desc("id")])
     assert [len(part.read_text().splitlines()) for part in sorted(tmp_path.glob("export/*.csv"))] == [250_001, 50_001]
     assert csv_lines(tmp_path / "export") == (["id"], [[str(n)] for n in reversed(range(300_000))])
+
+
+@pytest.mark.parametrize("key", ["lims_id", "xxhash64(lims_id)"], ids=["ids", "hashes"])
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_history(spark, sides, monkeypatch, key):
+    monkeypatch.setattr(key_sets, "MOST_BROADCAST_KEYS", 10)
+    history = sides[2].withColumn("key", F.expr(key))
+    batch = key_sets.KeySet.of(history.where("lims_id % 40 = 0").select("key"))
+    for narrow, n_rows in ((batch.keep, 100), (batch.drop, N_ROWS - 100)):
+        assert narrow(history, "key").count() == n_rows
+        assert shuffled_by(spark, lambda: narrow(history, "key")) < ALL_NOTES / 10
+
+
+def test_a_key_that_only_ends_like_one_of_a_large_batch_is_not_kept(spark, monkeypatch):
+    monkeypatch.setattr(key_sets, "MOST_BROADCAST_KEYS", 1)
+    history = spark.range(-2, 3).selectExpr("shiftleft(id, 40) + 5 AS key", "id")
+    batch = key_sets.KeySet.of(history.where("abs(id) = 2").select("key"))
+    assert bag(batch.keep(history, "key").select("id")) == bag([(-2,), (2,)])
