@@ -19,11 +19,19 @@ from speclink.vocabulary import PATIENT
 
 def _link_sources(snapshot: Snapshot, tables: BuildTables, request_columns: Sequence[str]) -> Linkage:
     """Write the specimen and portal tables, then link them and number the patients."""
+
+    def specimens() -> DataFrame:
+        if not snapshot.has_many_specimens:
+            return tables.write(SPECIMEN_TABLE, snapshot.specimens())
+        stored = snapshot.stored_specimens()
+        tables.write(SPECIMEN_TABLE, stored)
+        return stored
+
     sides = in_parallel(
         snapshot.spark,
         lambda: materialize(snapshot.requests().select(*request_columns)),
         lambda: tables.write(ORDER_TABLE, snapshot.orders()),
-        lambda: tables.write(SPECIMEN_TABLE, snapshot.specimens()),
+        specimens,
     )
     linkage = Linkage(*sides)
     in_parallel(
@@ -78,7 +86,7 @@ def run(
         of_master, of_links = in_parallel(
             spark, from_master_rows, lambda: _write_lists(linkage, output_dir, report_date, run_time)
         )
-    return {SPECIMEN_TABLE: linkage.specimens, ORDER_TABLE: linkage.orders, **of_master, **of_links}
+    return {SPECIMEN_TABLE: tables.read(SPECIMEN_TABLE), ORDER_TABLE: linkage.orders, **of_master, **of_links}
 
 
 def _write_lists(linkage: Linkage, folder: str, report_date: date, run_time: datetime) -> dict[str, DataFrame]:

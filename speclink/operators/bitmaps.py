@@ -16,6 +16,9 @@ from speclink.operators.joins import unlinked, with_partner
 
 MOST_BROADCAST_WORDS = 4_000_000
 
+# However many keys there are, their last 27 bits fit into a bitmap of 16 MB.
+ENDING = 2**27 - 1
+
 
 @dataclass(frozen=True)
 class IdList:
@@ -55,3 +58,9 @@ def _is_set(key: str) -> Column:
 def unlisted(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose numeric id is null or doesn't occur in ``others``."""
     return IdList.of(others, key).drop(rows, key)
+
+
+def may_be_listed(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose hashed key ends like a value of the one-column table ``keys``: all listed ones and a few more."""
+    endings = IdList.of(keys.toDF("_key"), F.col("_key").bitwiseAND(ENDING))
+    return endings.keep(rows.withColumn("_ending", key.bitwiseAND(ENDING)), "_ending").drop("_ending")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -10,7 +11,10 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 
 from speclink.sources import files
-from speclink.sources.parquet import WRITE_OPTIONS, read_parquet
+from speclink.sources.parquet import BYTES_PER_TASK, WRITE_OPTIONS, handed_over, read_parquet, session_with
+
+# Smaller buckets cost more in files and tasks than the shuffle that they save.
+LEAST_ROWS_PER_BUCKET = 50_000
 
 _MOST_ROWS_IN_ONE_TASK = 500_000
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -26,9 +30,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = files.new_folder(spark, "scratch")
     rows.write.options(**WRITE_OPTIONS).parquet(path, mode="errorifexists")
+    return _as_scratch(read_parquet(spark, path, rows.schema), path)
+
+
+def fills_buckets(rows: DataFrame) -> bool:
+    """Whether a stored table is long enough for what is grouped from it to be worth ``materialize_by``."""
+    return rows.count() >= LEAST_ROWS_PER_BUCKET * _buckets(rows)
+
+
+def _buckets(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize`` for rows that come from a shuffle by the key, so that joins on it needn't repeat that.
+
+    Each shuffle partition becomes a bucket of one file, and a task takes several only up to ``BYTES_PER_TASK``.
+    The table is in the catalog only until it has been opened.
+    """
+    spark = rows.sparkSession
+    path, name = files.new_folder(spark, "scratch"), f"speclink_{uuid.uuid4().hex}"
     file_system, location = files.locate(spark, path)
+    options = {**WRITE_OPTIONS, "path": file_system.makeQualified(location).toString()}
+    sizes = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes")
+    writer = session_with(spark, dict.fromkeys(sizes, BYTES_PER_TASK))
+    handed_over(rows, writer).write.bucketBy(_buckets(rows), key).sortBy(key).saveAsTable(name, "parquet", **options)
+    try:
+        return _as_scratch(handed_over(writer.table(name), spark), path)
+    finally:
+        writer.sql(f"DROP TABLE {name}")
+
+
+def _as_scratch(stored: DataFrame, path: str) -> DataFrame:
+    file_system, location = files.locate(stored.sparkSession, path)
     file_system.deleteOnExit(location)
-    stored = read_parquet(spark, path, rows.schema)
     _FOLDERS[stored] = path
     _SCOPE.get([]).append(stored)
     return stored

@@ -11,6 +11,7 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_ROWS = 2000
 MOST_BLOCKS = 4096
@@ -61,6 +62,13 @@ def split_keys(left: DataFrame, right: DataFrame, key: str, hot_keys: pa.Table)
     return _with_tile_key(left, hot, key, *_SIDES), _with_tile_key(right, hot, key, *reversed(_SIDES))
 
 
+def tiles_only(side: DataFrame, key: str) -> DataFrame:
+    """A side from ``split_keys`` with just a ``tile`` number in place of its key, for a join that computes the key."""
+    if not isinstance(side.schema[key].dataType, StructType):
+        return side.withColumn("tile", F.lit(0)).drop(key)
+    return side.withColumn("tile", F.col(key)[_SIDES[0]] * MOST_BLOCKS + F.col(key)[_SIDES[1]]).drop(key)
+
+
 def split_hot_keys(
     left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, block_rows: int = BLOCK_ROWS
 ) -> tuple[DataFrame, DataFrame]:

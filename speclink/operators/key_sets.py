@@ -8,15 +8,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from speclink.operators.bitmaps import IdList
+from speclink.operators.bitmaps import ENDING, IdList
 from speclink.operators.checkpoints import materialize
 from speclink.operators.joins import stack
 
 MOST_BROADCAST_KEYS = 2_000_000
 
-# However many keys there are, their last 27 bits fit into a bitmap of 16 MB.
-_ENDING = 2**27 - 1
-
 
 @dataclass(frozen=True)
 class KeySet:
@@ -40,14 +37,14 @@ class KeySet:
 
     @cached_property
     def _endings(self) -> IdList:
-        return IdList.of(self.values, F.col("_key").bitwiseAND(_ENDING))
+        return IdList.of(self.values, F.col("_key").bitwiseAND(ENDING))
 
     def keep(self, rows: DataFrame, key: Column | str) -> DataFrame:
         """The rows whose key is in the set. The set's bounds reach the scan, which then skips files of other ids."""
         key = F.col(key) if isinstance(key, str) else key
         near = rows.where(key.between(self.low, self.high))
         if self.is_large:
-            near = self._endings.keep(near.withColumn("_ending", key.bitwiseAND(_ENDING)), "_ending").drop("_ending")
+            near = self._endings.keep(near.withColumn("_ending", key.bitwiseAND(ENDING)), "_ending").drop("_ending")
         return near.join(self.values, key == F.col("_key"), "left_semi")
 
     def drop(self, rows: DataFrame, key: str) -> DataFrame:

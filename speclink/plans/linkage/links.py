@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from speclink.concurrency import in_parallel
 from speclink.functions import controls
 from speclink.functions.hashing import fingerprint
-from speclink.operators.bitmaps import unlisted
+from speclink.operators.bitmaps import may_be_listed, unlisted
 from speclink.operators.checkpoints import materialize
 from speclink.operators.grouping import ascending, first_per_key
-from speclink.operators.hot_keys import find_hot_keys, split_hot_keys, split_keys
+from speclink.operators.hot_keys import find_hot_keys, split_hot_keys, split_keys, tiles_only
 from speclink.operators.joins import join_on, never_broadcast, stack
 from speclink.operators.rows import keep_filled, keep_where
 from speclink.plans.linkage import rules
@@ -51,17 +51,31 @@ def portal_links(orders: DataFrame, specimens: DataFrame) -> DataFrame:
 
 
 def by_blocking_key(rows: DataFrame) -> DataFrame:
-    """A copy of each request version or specimen per blocking ``key``."""
-    return rows.select("*", F.explode(F.array(*rules.blocking_keys().values())).alias("key"))
+    """A copy of each request version or specimen per blocking ``key``; ``key_no`` tells which key it is."""
+    keys = rules.blocking_keys()
+    return rows.select("*", F.posexplode(F.array(*(keys[name] for name in rules.RULES_BY_KEY))).alias("key_no", "key"))
 
 
 def keyed_links(request_keys: DataFrame, specimen_keys: DataFrame) -> DataFrame:
-    """The ``rule_links`` of requests and specimens that are already listed ``by_blocking_key``."""
-    request_keys, specimen_keys = split_hot_keys(request_keys, specimen_keys, "key", *PAIR)
-    flags = [F.bool_or(rule.is_met()).alias(rule.flag) for rule in rules.SAME_DAY_RULES]
-    candidates = request_keys.alias("request").join(never_broadcast(specimen_keys).alias("specimen"), "key")
-    pairs = candidates.groupBy(*PAIR).agg(*flags)
-    return pairs.where(" OR ".join(rule.flag for rule in rules.SAME_DAY_RULES))
+    """The ``rule_links`` of requests and specimens that are already listed ``by_blocking_key``.
+
+    A copy is shuffled with only the values that its key's rules compare. The key itself, which doesn't compress,
+    is computed from them again.
+    """
+    sides = split_hot_keys(request_keys, specimen_keys, "key", *PAIR)
+    requests, specimens = (tiles_only(side, "key").withColumns(rules.compared_values()) for side in sides)
+    meet = [rules.own_key("request") == rules.own_key("specimen"), F.expr("request.tile = specimen.tile")]
+    candidates = requests.alias("request").join(never_broadcast(specimens).alias("specimen"), meet)
+    under = {
+        name: rules.is_listed_under(key, "request.key_no") & rules.is_listed_under(key, "specimen.key_no")
+        for key, names in rules.RULES_BY_KEY.items()
+        for name in names
+    }
+    bits = {rule: 2**place for place, rule in enumerate(rules.SAME_DAY_RULES)}
+    met = sum(F.when(under[rule.name] & rule.is_met(), bit).otherwise(0) for rule, bit in bits.items())
+    pairs = candidates.groupBy(*PAIR).agg(F.bit_or(met).alias("met")).where("met > 0")
+    flags = (F.col("met").bitwiseAND(bit).eqNullSafe(bit).alias(rule.flag) for rule, bit in bits.items())
+    return pairs.select(*PAIR, *flags)
 
 
 def rule_links(requests: DataFrame, specimens: DataFrame) -> DataFrame:
@@ -80,28 +94,33 @@ def direct_links(requests: DataFrame, orders: DataFrame, specimens: DataFrame) -
     return by_portal.join(rule_links(requests, specimens), PAIR, "full")
 
 
-def _window_sides(requests: DataFrame, specimens: DataFrame, days: int) -> list[DataFrame]:
-    """The request versions and the patients' specimens, with the ``key`` they meet on: the patient and a period.
-
-    Periods are as long as a window, so a specimen is listed for the one or two that its window reaches into.
-    """
+def _period(days: int, shift: int = 0) -> Column:
+    return F.floor((F.unix_date("date_collected") + shift) / (2 * days + 1))
 
-    def period(shift: int) -> Column:
-        return F.floor((F.unix_date("date_collected") + shift) / (2 * days + 1))
 
+def _window_requests(requests: DataFrame, days: int) -> DataFrame:
+    """The dated request versions, with the ``key`` they meet specimens on: the patient and a period."""
     dated = keep_filled(linkable_requests(requests), "date_collected")
-    versions = dated.withColumn("key", period(0)).withColumnRenamed("date_collected", "date_requested")
-    probes = (
+    keyed = dated.withColumn("key", fingerprint(_period(days), *_SAME_PATIENT))
+    return keyed.withColumnRenamed("date_collected", "date_requested")
+
+
+def _window_specimens(specimens: DataFrame, days: int) -> DataFrame:
+    """The patients' specimens with their ``key``.
+
+    Periods are as long as a window, so a specimen is listed for the one or two that its window reaches into.
+    """
+    return (
         specimens.select(*SPECIMEN_COLUMNS)
         .where(F.isnotnull("date_collected") & ~controls.has_no_patient_name() & ~controls.is_validation_sample())
-        .withColumn("key", F.explode(F.sequence(period(-days), period(days))))
+        .withColumn("key", F.explode(F.sequence(_period(days, -days), _period(days, days))))
+        .withColumn("key", fingerprint("key", *_SAME_PATIENT))
     )
-    return [side.withColumn("key", fingerprint("key", *_SAME_PATIENT)) for side in (versions, probes)]
 
 
 def _hot_windows(requests: DataFrame, specimens: DataFrame, days: int = rules.DATE_WINDOW_DAYS) -> pa.Table:
     """The keys that may be hot in the date-window join. Counting all specimens, it needn't wait for other links."""
-    return find_hot_keys(*_window_sides(requests, specimens, days), "key", *PAIR)
+    return find_hot_keys(_window_requests(requests, days), _window_specimens(specimens, days), "key", *PAIR)
 
 
 def date_window_links(
@@ -116,11 +135,13 @@ def date_window_links(
     Each specimen looks up the periods of its window, so a patient who is tested very often is never
     compared with their whole history. ``day_gap`` is the specimen's date minus the nearest request date,
     the lower gap if two are equally near. The pairs of ``hot_keys``, which are estimated here unless
-    given, are shared among tasks.
+    given, are shared among tasks. Few specimens are left to link, so most requests are ruled out without a shuffle.
     """
     hot_keys = _hot_windows(requests, specimens, days) if hot_keys is None else hot_keys
-    sides = _window_sides(requests, unlisted(specimens, direct, "lims_id"), days)
-    versions, probes = split_keys(*sides, "key", hot_keys)
+    waiting = _window_specimens(unlisted(specimens, direct, "lims_id"), days)
+    forms = requests.withColumnRenamed("date_birth", "birth_date")
+    near = may_be_listed(forms, fingerprint(_period(days), *_SAME_PATIENT), waiting.select("key"))
+    versions, probes = split_keys(_window_requests(near, days), waiting, "key", hot_keys)
     candidates = join_on(versions, never_broadcast(probes), ["key", *_SAME_PATIENT])
     gaps = candidates.withColumn("day_gap", F.datediff("date_collected", "date_requested"))
     nearest_gap = F.expr("min_by(day_gap, 2 * abs(day_gap) + int(day_gap > 0)) AS day_gap")

@@ -62,29 +62,52 @@ SAME_DAY_RULES = (
 DATE_WINDOW_RULE = Rule("6", "6")
 RULES = (PORTAL_RULE, *SAME_DAY_RULES, DATE_WINDOW_RULE)
 
+# The same-day rules that imply each blocking key, and are checked on the rows that share it.
+RULES_BY_KEY = {"mrn_and_birth": ("2", "3"), "birth_and_names": ("1", "1.1", "3.1", "5"), "mrn_and_prefixes": ("4",)}
 
-def blocking_keys() -> dict[str, Column]:
+
+def blocking_keys(qualifier: str = "") -> dict[str, Column]:
     """Three keys per row, such that two rows share one just when they meet a same-day rule.
 
     The keys are as narrow as the rules, so a busy day or a placeholder record number never produces
-    candidates that are thrown away. They are hashed to keep the shuffle small; the rules are checked
-    on the real values afterwards. A new rule needs a key that it implies.
+    candidates that are thrown away. They are hashed; the rules are checked on the real values afterwards.
+    A new rule needs a key that it implies, and a place in ``RULES_BY_KEY``.
     """
-    last_prefix = F.substring("last_name", 1, PREFIX_LENGTH)
-    first_prefix = F.substring("first_name", 1, PREFIX_LENGTH)
-    all_known = F.expr("mrn IS NOT NULL AND last_name IS NOT NULL AND first_name IS NOT NULL")
+    day, mrn, birth_date, last_name, first_name = (F.col(qualifier + field) for field in FIELDS)
+    last_prefix = F.substring(last_name, 1, PREFIX_LENGTH)
+    first_prefix = F.substring(first_name, 1, PREFIX_LENGTH)
+    all_known = mrn.isNotNull() & last_name.isNotNull() & first_name.isNotNull()
     keys = {
-        # Rules 2 and 3.
-        "mrn_and_birth": ("mrn", "birth_date", last_prefix),
-        # Rules 1, 1.1, 3.1 and 5.
-        "birth_and_names": ("birth_date", F.sort_array(F.array("last_name", "first_name"))),
-        # Rule 4.
-        "mrn_and_prefixes": ("mrn", last_prefix, first_prefix),
+        "mrn_and_birth": (mrn, birth_date, last_prefix),
+        "birth_and_names": (birth_date, F.sort_array(F.array(last_name, first_name))),
+        "mrn_and_prefixes": (mrn, last_prefix, first_prefix),
     }
-    hashed = {name: fingerprint(F.lit(name), "date_collected", *parts) for name, parts in keys.items()}
+    hashed = {name: fingerprint(F.lit(name), day, *parts) for name, parts in keys.items()}
     return {**hashed, "mrn_and_prefixes": F.when(all_known, hashed["mrn_and_prefixes"])}
 
 
+def is_listed_under(key: str, key_no: str = "key_no") -> Column:
+    """Whether a row is the copy for the named key. The column ``key_no`` holds its key's place in ``RULES_BY_KEY``."""
+    return F.col(key_no) == list(RULES_BY_KEY).index(key)
+
+
+def own_key(side: str) -> Column:
+    """The blocking key that a row of the aliased side is listed under. Its ``compared_values`` give the same key."""
+    keys = blocking_keys(f"{side}.")
+    return F.coalesce(*(F.when(is_listed_under(name, f"{side}.key_no"), key) for name, key in keys.items()))
+
+
+def compared_values() -> dict[str, Column]:
+    """The fields that the rules of some key don't read in full, cut down to what those of the row's key do read."""
+    by_names, by_prefixes = is_listed_under("birth_and_names"), is_listed_under("mrn_and_prefixes")
+    last_prefix, first_prefix = (F.substring(name, 1, PREFIX_LENGTH) for name in ("last_name", "first_name"))
+    return {
+        "birth_date": F.when(~by_prefixes, F.col("birth_date")),
+        "last_name": F.when(by_prefixes, last_prefix).otherwise(F.col("last_name")),
+        "first_name": F.when(by_prefixes, first_prefix).when(by_names, F.col("first_name")),
+    }
+
+
 def strongest_rank(rules: Sequence[Rule] = RULES) -> Column:
     """The place in ``RULES``, from 1, of the first of the given rules whose flag is set."""
     return F.expr(f"CASE {' '.join(f'WHEN {rule.flag} THEN {RULES.index(rule) + 1}' for rule in rules)} END")

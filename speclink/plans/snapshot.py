@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from speclink.concurrency import in_parallel
 from speclink.defaults import RUN_TIME
-from speclink.operators.checkpoints import materialize
+from speclink.operators.checkpoints import fills_buckets, materialize, materialize_by
 from speclink.operators.columns import require_columns
 from speclink.plans.intake import cleaning
 from speclink.plans.linkage import links
@@ -112,6 +112,16 @@ class Snapshot:
         """The wide specimen table."""
         return table.wide_specimens(self.read(LAB_RESULTS))
 
+    def stored_specimens(self, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """The given columns of the specimens, stored so that a long table isn't shuffled again to meet its links."""
+        specimens = self.specimens().select(*columns)
+        return materialize_by(specimens, "lims_id") if self.has_many_specimens else materialize(specimens)
+
+    @cached_property
+    def has_many_specimens(self) -> bool:
+        """Whether ``stored_specimens`` keeps them in buckets."""
+        return fills_buckets(self.read(LAB_RESULTS))
+
     def reportable_specimens(self) -> DataFrame:
         """The specimens that reports count."""
         return table.reportable_specimens(self.specimens())
@@ -131,7 +141,7 @@ class Snapshot:
             self.spark,
             lambda: materialize(requests()),
             self.order_claims,
-            lambda: materialize(self.specimens().select(*specimen_columns)),
+            lambda: self.stored_specimens(specimen_columns),
         )
         return Linkage(*sides)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,12 +27,22 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     parts = math.ceil(files.total_size(spark, path) / BYTES_PER_TASK)
     if parts <= spark.sparkContext.defaultParallelism:
         return rows
+    opener = session_with(spark, {"spark.sql.files.minPartitionNum": parts})
+    return handed_over(opener.read.schema(rows.schema).parquet(path), spark)
 
-    opener, view = spark.newSession(), f"speclink_{uuid.uuid4().hex}"
-    for key, value in spark.conf.getAll.items() - opener.conf.getAll.items():
-        opener.conf.set(key, value)
-    opener.conf.set("spark.sql.files.minPartitionNum", parts)
-    opener.read.schema(rows.schema).parquet(path).createGlobalTempView(view)
+
+def session_with(spark: SparkSession, settings: Mapping[str, int | str]) -> SparkSession:
+    """A new session with the settings of the given one, apart from those named."""
+    other = spark.newSession()
+    for key, value in (*(spark.conf.getAll.items() - other.conf.getAll.items()), *settings.items()):
+        other.conf.set(key, value)
+    return other
+
+
+def handed_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows in another session of the application."""
+    view = f"speclink_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from speclink.defaults import REPORT_DATE
-from speclink.operators import bitmaps, key_sets
+from speclink.defaults import REPORT_DATE, RUN_TIME
+from speclink.jobs import build
+from speclink.jobs.tables import MASTER_TABLE, SPECIMEN_TABLE, BuildTables
+from speclink.operators import bitmaps, checkpoints, key_sets
 from speclink.operators.checkpoints import materialize
 from speclink.plans.intake.quality import lab_row_faults
 from speclink.plans.linkage import links
-from speclink.plans.master import patients
+from speclink.plans.master import assembly, patients
+from speclink.plans.snapshot import Snapshot
+from speclink.plans.specimens.table import wide_specimens
 from speclink.sources import parquet
 from speclink.sources.csv_files import write_csv
-from speclink.sources.schemas import LAB_RESULTS
+from speclink.sources.schemas import LAB_DATES, LAB_RESULTS
 from speclink.sources.tables import read_table
-from tests.support import bag, csv_lines, frame, largest_task, shuffled_bytes
+from tests.support import bag, csv_lines, frame, largest_task, physical_plan, shuffled_bytes
 
 N_ROWS = 4000
 NOTE = "concat_ws('', transform(sequence(1, 32), part -> md5(id || '-' || part)))"
@@ -135,3 +141,35 @@ def test_a_key_that_only_ends_like_one_of_a_large_batch_is_not_kept(spark, monke
     history = spark.range(-2, 3).selectExpr("shiftleft(id, 40) + 5 AS key", "id")
     batch = key_sets.KeySet.of(history.where("abs(id) = 2").select("key"))
     assert bag(batch.keep(history, "key").select("id")) == bag([(-2,), (2,)])
+
+
+def test_the_rule_join_shuffles_whole_names_only_for_the_rules_that_compare_them(spark, sides):
+    requests, specimens = sides[1].withColumn("first_name", F.col("note")), sides[2]
+    specimens = specimens.withColumn("first_name", F.col("remark"))
+    assert links.rule_links(requests, specimens).where("rule_1 AND rule_2 AND rule_4").count() == N_ROWS
+    assert shuffled_by(spark, lambda: links.rule_links(requests, specimens)) < 4 * ALL_NOTES
+
+
+def test_the_date_window_shuffles_only_the_requests_of_waiting_patients(spark, sides):
+    pairs, requests, specimens = sides
+    named = requests.withColumn("first_name", F.col("note")), specimens.withColumn("first_name", F.col("remark"))
+    found = []
+    assert shuffled_bytes(spark, lambda: found.extend(links.date_window_links(*named, pairs).collect())) < ALL_NOTES / 2
+    assert bag(found) == bag([(n, n, 0) for n in range(0, N_ROWS, 10)])
+
+
+def test_many_stored_specimens_are_not_shuffled_again_by_their_id(spark, data_dir, sql, monkeypatch):
+    monkeypatch.setattr(checkpoints, "LEAST_ROWS_PER_BUCKET", 1, raising=False)
+    tables = spark.catalog.listTables()
+    specimens = Snapshot(spark, data_dir).linkage(["*"]).specimens
+    assert physical_plan(specimens.join(spark.range(9).toDF("lims_id"), "lims_id")).count("Exchange") == 1
+    sql.assert_equals("wide_specimens", specimens)
+    assert len(specimens.inputFiles()) == 8 and spark.catalog.listTables() == tables
+
+
+def test_a_build_from_specimens_in_buckets_gives_the_same_tables(spark, data_dir, sql, tmp_path, monkeypatch):
+    monkeypatch.setattr(checkpoints, "LEAST_ROWS_PER_BUCKET", 1)
+    build.write_tables(spark, data_dir, str(tmp_path), RUN_TIME)
+    tables = BuildTables.latest(spark, str(tmp_path))
+    sql.assert_equals("wide_specimens", tables.read(SPECIMEN_TABLE))
+    sql.assert_equals("master_build", assembly.as_text(tables.read(MASTER_TABLE)))
