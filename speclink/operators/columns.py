@@ -30,6 +30,26 @@ def tidy_cells(rows: DataFrame, null_tokens: Sequence[str] = (), columns: Sequen
     return rows.withColumns(trimmed).withColumns(nulled)
 
 
+def _flag_bits(rows: DataFrame) -> dict[str, int]:
+    return dict(zip((name for name, kind in rows.dtypes if kind == "boolean"), range(0, 64, 2)))
+
+
+def pack_flags(rows: DataFrame) -> DataFrame:
+    """Put up to 32 boolean columns into one number, two bits to each. A shuffle would give each of them eight bytes."""
+    bits = _flag_bits(rows)
+    parts = (f"shiftleft(ifnull(bigint(`{name}`) + 1, 0), {bit})" for name, bit in bits.items())
+    return rows.withColumn("_flags", F.expr(" | ".join(["0L", *parts]))).drop(*bits)
+
+
+def unpack_flags(rows: DataFrame, original: DataFrame) -> DataFrame:
+    """Undo ``pack_flags(original)`` in rows that came of it. Its columns end up together, in their own order."""
+    bits = _flag_bits(original)
+    flags = {name: F.expr(f"boolean(nullif(shiftright(_flags, {bit}) & 3, 0) - 1)") for name, bit in bits.items()}
+    at = rows.columns.index("_flags")
+    before = (name for name in rows.columns[:at] if name not in original.columns)
+    return rows.withColumns(flags).select(*before, *original.columns, *rows.columns[at + 1 :])
+
+
 def require_columns(needed: Iterable[str], found: Container[str], where: str) -> None:
     """Stop with a message that names every needed column that wasn't found."""
     missing = [name for name in needed if name not in found]

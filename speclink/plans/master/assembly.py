@@ -12,7 +12,8 @@ from speclink.functions.controls import counts_in_reports
 from speclink.functions.dates import timestamp_literal, timestamp_text
 from speclink.functions.identity import record_label
 from speclink.functions.text import look_up
-from speclink.operators.bitmaps import unlisted
+from speclink.operators.bitmaps import IdList
+from speclink.operators.columns import pack_flags, unpack_flags
 from speclink.operators.joins import broadcast_if_small, left_join_many, never_broadcast, stack
 from speclink.operators.rows import keep_where
 from speclink.plans.linkage.links import PAIR
@@ -118,11 +119,14 @@ def master_rows(
     specimens = never_broadcast(specimens.withColumnsRenamed(_LAB_SIDE).where("lims_id IS NOT NULL"))
     links = pairs.select(*PAIR, "merge_confidence", "portal_status", "lwp_timestamp")
     linked_specimens = links.select("lims_id").distinct().withColumn("is_linked", F.lit(True))
-    linked = left_join_many(never_broadcast(links), requests, ["record_id"]).join(specimens, "lims_id")
+    linked_records = IdList.of(links, "record_id")
+    forms = pack_flags(linked_records.keep(requests, "record_id"))
+    linked = left_join_many(never_broadcast(links), forms, ["record_id"]).join(specimens, "lims_id")
+    linked = unpack_flags(linked, requests.drop("record_id"))
     alone = specimens.join(linked_specimens, "lims_id", "left").where("is_linked IS NULL").drop("is_linked")
     if per_specimen is not None:
         linked, alone = (kind.join(never_broadcast(per_specimen), "lims_id", "left") for kind in (linked, alone))
-    rows = stack(linked, unlisted(requests, links, "record_id"), alone)
+    rows = stack(linked, linked_records.drop(requests, "record_id"), alone)
     times = F.concat_ws("_", timestamp_text(F.col("covid19_timestamp")), timestamp_text(F.col("lwp_timestamp")))
     return rows.withColumns(
         {"status": F.coalesce("status", "portal_status"), "covid19_timestamp": F.nullif(times, F.lit(""))}

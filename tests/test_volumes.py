@@ -158,6 +158,16 @@ def test_the_date_window_shuffles_only_the_requests_of_waiting_patients(spark, s
     assert bag(found) == bag([(n, n, 0) for n in range(0, N_ROWS, 10)])
 
 
+def test_the_master_shuffles_no_unlinked_requests_and_keeps_every_tick_box(spark, sides):
+    ticks = {f"tick_{n}": F.expr(f"array(true, false, NULL)[pmod(hash(id, {n}), 3)]") for n in range(34)}
+    requests = sides[1].withColumn("id", F.col("record_id")).withColumns(ticks).drop("id")
+    few = sides[0].where("record_id < 100"), requests, sides[2].drop("remark")
+    assert shuffled_by(spark, lambda: assembly.master_rows(*few)) < ALL_NOTES / 4
+    rows = assembly.master_rows(*few).where("record_id IS NOT NULL")
+    assert bag(rows.select("record_id", *ticks)) == bag(requests.select("record_id", *ticks))
+    assert rows.columns[rows.columns.index("note") + 1 :][:34] == list(ticks)
+
+
 def test_many_stored_specimens_are_not_shuffled_again_by_their_id(spark, data_dir, sql, monkeypatch):
     monkeypatch.setattr(checkpoints, "LEAST_ROWS_PER_BUCKET", 1, raising=False)
     tables = spark.catalog.listTables()
