@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from speclink.functions import identity
 from speclink.functions.controls import has_no_identity
 from speclink.functions.dates import exact_timestamp, leading_date
-from speclink.functions.text import look_up, trim_white_space
+from speclink.functions.text import look_up, trim_blanks, trim_white_space
 from speclink.operators.checkpoints import materialize
-from speclink.operators.columns import map_text, tidy_cells
+from speclink.operators.columns import map_text, text_columns, tidy_cells
 from speclink.operators.grouping import ascending, first_per_key
 from speclink.operators.joins import left_join_known, stack, unlinked
 from speclink.operators.rows import drop_empty_rows
@@ -129,9 +129,14 @@ def _typed_measurements(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_lab_dates(rows: DataFrame) -> DataFrame:
+    """Clean just the dates of raw lab rows, which then take a fraction of the room in a sort or shuffle."""
+    return rows.withColumns({name: leading_date(trim_blanks(name)) for name in LAB_DATES})
+
+
 def tidy_details(rows: DataFrame) -> DataFrame:
-    """Trim the ``DETAIL_COLUMNS`` of raw lab rows, with null for unfilled cells."""
-    return tidy_cells(rows, LAB_RESULTS.null_tokens, DETAIL_COLUMNS)
+    """Trim the ``DETAIL_COLUMNS`` of lab rows that are still raw text, with null for unfilled cells."""
+    return tidy_cells(rows, LAB_RESULTS.null_tokens, [name for name in text_columns(rows) if name in DETAIL_COLUMNS])
 
 
 def typed_details(rows: DataFrame) -> DataFrame:
@@ -140,7 +145,8 @@ def typed_details(rows: DataFrame) -> DataFrame:
     A sample that has a submitter and an assay but no patient is wastewater, and gets that as both names.
     """
     lowered = map_text(rows, F.lower, [name for name in DETAIL_COLUMNS if name not in LAB_DATES])
-    typed = lowered.withColumns({**{name: leading_date(name) for name in LAB_DATES}, **identity.cleaned_fields("lab")})
+    dates = {name: leading_date(name) for name in text_columns(rows) if name in LAB_DATES}
+    typed = lowered.withColumns({**dates, **identity.cleaned_fields("lab")})
     is_wastewater = F.expr(
         f"""first_name IS NULL AND birth_date IS NULL AND coalesce(last_name = '{WASTEWATER}', true)
         AND test_name IS NOT NULL AND submitter_name IS NOT NULL"""

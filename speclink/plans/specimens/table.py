@@ -14,7 +14,7 @@ from speclink.functions.text import trim_blanks
 from speclink.operators.grouping import ascending, first_per_key
 from speclink.operators.key_sets import KeySet
 from speclink.operators.rows import keep_where
-from speclink.plans.intake.cleaning import DETAIL_COLUMNS, clean_details, tidy_details, typed_details
+from speclink.plans.intake.cleaning import DETAIL_COLUMNS, clean_details, tidy_details, typed_details, with_lab_dates
 from speclink.plans.specimens import runs
 
 WIDE_COLUMNS = (
@@ -76,7 +76,7 @@ def wide_specimens(lab_results: DataFrame) -> DataFrame:
     needs no results therefore never computes them.
     """
     rows = runs.measurements(lab_results)
-    details = tidy_details(first_rows(rows).select("lims_id", *DETAIL_COLUMNS))
+    details = tidy_details(first_rows(with_lab_dates(rows)).select("lims_id", *DETAIL_COLUMNS))
     results = runs.with_final_results(runs.specimen_runs(rows))
     # Typing after the join splits the generated code in two; in one piece it is too long for the JVM to compile.
     return typed_details(details.join(results.hint("merge"), "lims_id", "left")).select(*WIDE_COLUMNS)

@@ -183,3 +183,12 @@ def test_a_build_from_specimens_in_buckets_gives_the_same_tables(spark, data_dir
     tables = BuildTables.latest(spark, str(tmp_path))
     sql.assert_equals("wide_specimens", tables.read(SPECIMEN_TABLE))
     sql.assert_equals("master_build", assembly.as_text(tables.read(MASTER_TABLE)))
+
+
+def test_lab_dates_are_typed_before_the_rows_are_sorted_and_shuffled(spark):
+    dated = spark.range(N_ROWS, numPartitions=2).selectExpr(
+        "id AS row_no", "id AS lims_id", f"' 2020-09-01 ' || {NOTE} AS date_received", "'/  /' AS date_approved"
+    )
+    rows = materialize(frame(spark, LAB_RESULTS).unionByName(dated, allowMissingColumns=True))
+    assert shuffled_by(spark, lambda: wide_specimens(rows)) < ALL_NOTES / 10
+    assert bag(wide_specimens(rows).select(*LAB_DATES)) == {(None, date(2020, 9, 1), None, None): N_ROWS}
