@@ -7,6 +7,10 @@ from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# In packed text, a cell's own separators and escapes become two characters each. An escape alone stands for null.
+_SEPARATOR, _ESCAPE = "\x1f", "\x1b"
+_ESCAPED = ((_ESCAPE, f"{_ESCAPE}e"), (_SEPARATOR, f"{_ESCAPE}s"))
+
 
 def text_columns(rows: DataFrame) -> list[str]:
     """The names of the string columns."""
@@ -50,6 +54,39 @@ def unpack_flags(rows: DataFrame, original: DataFrame) -> DataFrame:
     return rows.withColumns(flags).select(*before, *original.columns, *rows.columns[at + 1 :])
 
 
+def _packed_cell(name: str) -> Column:
+    cell = F.col(name)
+    for plain, escaped in _ESCAPED:
+        cell = F.replace(cell, F.lit(plain), F.lit(escaped))
+    return F.coalesce(cell, F.lit(_ESCAPE))
+
+
+def _unpacked_cell(packed: str, place: int) -> Column:
+    cell = F.nullif(F.substring_index(F.substring_index(packed, _SEPARATOR, place), _SEPARATOR, -1), F.lit(_ESCAPE))
+    for plain, escaped in reversed(_ESCAPED):
+        cell = F.replace(cell, F.lit(escaped), F.lit(plain))
+    return cell
+
+
+def pack_text(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Put each group of text columns into one column of the group's name, which is equal just if all of them are.
+
+    A shuffle gives every cell an offset, a length and padding, which for short cells cost about as much as the text.
+    A group is read and shuffled whole or not at all, so it should hold columns that are needed together.
+    """
+    packed = {group: F.concat_ws(_SEPARATOR, *map(_packed_cell, names)) for group, names in groups.items()}
+    return rows.withColumns(packed).drop(*(name for names in groups.values() for name in names))
+
+
+def unpack_text(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Undo ``pack_text``. A group's columns take its place, and are all null where an outer join left it null."""
+    cells = {
+        group: [_unpacked_cell(group, place).alias(name) for place, name in enumerate(names, 1)]
+        for group, names in groups.items()
+    }
+    return rows.select(*(cell for name in rows.columns for cell in cells.get(name, [name])))
+
+
 def require_columns(needed: Iterable[str], found: Container[str], where: str) -> None:
     """Stop with a message that names every needed column that wasn't found."""
     missing = [name for name in needed if name not in found]

@@ -12,7 +12,7 @@ from speclink.functions.dates import days_before, leading_date, timestamp_litera
 from speclink.functions.identity import record_label, record_number
 from speclink.functions.text import trim_blanks
 from speclink.operators.checkpoints import materialize
-from speclink.operators.columns import lead_with
+from speclink.operators.columns import lead_with, pack_text, unpack_text
 from speclink.operators.joins import full_join_many, left_join_known, stack
 from speclink.operators.ranges import may_be_in_ranges, numbers_in_ranges
 from speclink.plans.linkage.rules import PORTAL_RULE
@@ -130,12 +130,12 @@ def new_matches(master: DataFrame, report_date: date) -> DataFrame:
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each distinct row that two states of the master have a different number of times, apart from its link time."""
+    """Each distinct row that two masters ``as_text`` have a different number of times, apart from its link time."""
     both = stack(before.withColumn("is_new", F.lit(False)), after.withColumn("is_new", F.lit(True)))
-    counts = both.groupBy(*(name for name in assembly.EXPORT_COLUMNS if name != "merge_timestamp")).agg(
-        F.expr("count_if(NOT is_new) AS n_before"), F.expr("count_if(is_new) AS n_after")
-    )
-    return counts.where("n_before <> n_after")
+    compared = {"_row": [name for name in assembly.EXPORT_COLUMNS if name != "merge_timestamp"]}
+    counts = F.expr("count_if(NOT is_new) AS n_before"), F.expr("count_if(is_new) AS n_after")
+    changes = pack_text(both, compared).groupBy("_row").agg(*counts).where("n_before <> n_after")
+    return unpack_text(changes, compared)
 
 
 def record_lookup(master: DataFrame, lookups: DataFrame) -> DataFrame:

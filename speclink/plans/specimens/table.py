@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from speclink.functions.controls import counts_in_reports
 from speclink.functions.dates import leading_date
 from speclink.functions.text import trim_blanks
+from speclink.operators.columns import pack_text, unpack_text
 from speclink.operators.grouping import ascending, first_per_key
 from speclink.operators.key_sets import KeySet
 from speclink.operators.rows import keep_where
@@ -62,6 +63,12 @@ REPORT_COLUMNS = (*LIST_COLUMNS, "date_approved", "turnaround_time", "test_name"
 # A specimen's details come from the first of its lab rows in this order.
 ROW_ORDER = ("run_number", "row_no")
 
+# The text of the details as it is sorted and shuffled. Linking needs only the first group.
+_DETAIL_TEXT = {
+    "_identity": ("test_name", "status", "submitter_name", "lims_submitter_id", "last_name", "first_name", "mrn"),
+    "_background": ("specimen_source", "sex", "county", "city"),
+}
+
 
 def first_rows(rows: DataFrame) -> DataFrame:
     """The row that supplies each specimen's details: lowest run, then earliest in the export."""
@@ -76,7 +83,8 @@ def wide_specimens(lab_results: DataFrame) -> DataFrame:
     needs no results therefore never computes them.
     """
     rows = runs.measurements(lab_results)
-    details = tidy_details(first_rows(with_lab_dates(rows)).select("lims_id", *DETAIL_COLUMNS))
+    firsts = unpack_text(first_rows(pack_text(with_lab_dates(rows), _DETAIL_TEXT)), _DETAIL_TEXT)
+    details = tidy_details(firsts.select("lims_id", *DETAIL_COLUMNS))
     results = runs.with_final_results(runs.specimen_runs(rows))
     # Typing after the join splits the generated code in two; in one piece it is too long for the JVM to compile.
     return typed_details(details.join(results.hint("merge"), "lims_id", "left")).select(*WIDE_COLUMNS)
