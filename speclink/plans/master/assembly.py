@@ -13,7 +13,7 @@ from speclink.functions.dates import timestamp_literal, timestamp_text
 from speclink.functions.identity import record_label
 from speclink.functions.text import look_up
 from speclink.operators.bitmaps import IdList
-from speclink.operators.columns import pack_flags, unpack_flags
+from speclink.operators.columns import pack_flags, pack_text, text_columns, unpack_flags, unpack_text
 from speclink.operators.joins import broadcast_if_small, left_join_many, never_broadcast, stack
 from speclink.operators.rows import keep_where
 from speclink.plans.linkage.links import PAIR
@@ -105,6 +105,15 @@ def decode_master_rows(rows: DataFrame, code_labels: DataFrame) -> DataFrame:
     return _decode(rows, code_labels, {name: _REQUEST_SIDE.get(name, name) for name in CODED_COLUMNS})
 
 
+def _form_text(requests: DataFrame) -> dict[str, list[str]]:
+    """The requests' text as it is shuffled. Counts need only the group that decides whether a row is counted."""
+    columns, deciding = text_columns(requests), ("status_comment", "request_last_name", "request_first_name")
+    # Cells that go together compress best side by side.
+    related = ("request_submitter", "submitter_phone", "orderer", "zip", "request_city")
+    others = dict.fromkeys(name for name in (*related, *columns) if name in columns and name not in deciding)
+    return {"_patient": [name for name in deciding if name in columns], "_form": list(others)}
+
+
 def master_rows(
     pairs: DataFrame, requests: DataFrame, specimens: DataFrame, per_specimen: DataFrame | None = None
 ) -> DataFrame:
@@ -120,9 +129,10 @@ def master_rows(
     links = pairs.select(*PAIR, "merge_confidence", "portal_status", "lwp_timestamp")
     linked_specimens = links.select("lims_id").distinct().withColumn("is_linked", F.lit(True))
     linked_records = IdList.of(links, "record_id")
-    forms = pack_flags(linked_records.keep(requests, "record_id"))
+    form_text = _form_text(requests)
+    forms = pack_flags(pack_text(linked_records.keep(requests, "record_id"), form_text))
     linked = left_join_many(never_broadcast(links), forms, ["record_id"]).join(specimens, "lims_id")
-    linked = unpack_flags(linked, requests.drop("record_id"))
+    linked = unpack_flags(unpack_text(linked, form_text), requests.drop("record_id"))
     alone = specimens.join(linked_specimens, "lims_id", "left").where("is_linked IS NULL").drop("is_linked")
     if per_specimen is not None:
         linked, alone = (kind.join(never_broadcast(per_specimen), "lims_id", "left") for kind in (linked, alone))

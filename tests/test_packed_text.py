@@ -69,3 +69,22 @@ def test_two_masters_are_compared_by_their_packed_rows(people):
     assert not shuffled_columns(changes) & set(names)
     expected = [(last, first, int(n < 20), int(n >= 40)) for n, last, first in PEOPLE if not 20 <= n < 40]
     assert bag(changes.select(*names, "n_before", "n_after")) == bag(expected)
+
+
+@pytest.fixture
+def sides(people):
+    """Links, requests and specimens, one of each per person. The first person's request is missing."""
+    time = "TIMESTAMP_NTZ '2020-09-01 08:00:00'"
+    visits = people.selectExpr("*", "last_name AS mrn", "date(NULL) AS date_collected", "date(NULL) AS birth_date")
+    pairs = people.selectExpr(
+        "id AS record_id", "id AS lims_id", "'1' AS merge_confidence", "'' AS portal_status", f"{time} AS lwp_timestamp"
+    )
+    forms = visits.where("id > 0").selectExpr("*", "first_name AS orderer", f"{time} AS covid19_timestamp")
+    specimens = visits.selectExpr("*", "'released' AS status").withColumnRenamed("id", "lims_id")
+    return pairs, forms.withColumnsRenamed({"id": "record_id", "birth_date": "date_birth"}), specimens
+
+
+def test_the_master_shuffles_the_text_of_requests_packed(sides):
+    rows, text = assembly.master_rows(*sides), ["request_last_name", "request_first_name", "request_mrn", "orderer"]
+    assert not shuffled_columns(rows) & set(text)
+    assert bag(rows.select("lims_id", *text)) == bag([(n, last, first, last, first) for n, last, first in PEOPLE])
