@@ -11,6 +11,7 @@ from speclink.functions import controls
 from speclink.functions.hashing import fingerprint
 from speclink.operators.bitmaps import may_be_listed, unlisted
 from speclink.operators.checkpoints import materialize
+from speclink.operators.columns import pack_text, unpack_text
 from speclink.operators.grouping import ascending, first_per_key
 from speclink.operators.hot_keys import find_hot_keys, split_hot_keys, split_keys, tiles_only
 from speclink.operators.joins import join_on, never_broadcast, stack
@@ -26,6 +27,7 @@ SPECIMEN_COLUMNS = ("lims_id", *rules.FIELDS)
 REQUEST_COLUMNS = ("record_id", "date_collected", "mrn", "date_birth", "last_name", "first_name", "status_comment")
 
 _SAME_PATIENT = tuple(field for field in rules.FIELDS if field != "date_collected")
+_PATIENT_TEXT = {"_patient": ("last_name", "first_name", "mrn")}
 
 
 def request_versions(requests: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def request_versions(requests: DataFrame) -> DataFrame:
     Copies are merged here, before any join can multiply them.
     """
     versions = requests.withColumnRenamed("date_birth", "birth_date").select("record_id", *rules.FIELDS)
-    return keep_filled(versions, "record_id").distinct()
+    merged = pack_text(keep_filled(versions, "record_id"), _PATIENT_TEXT).distinct()
+    return unpack_text(merged, _PATIENT_TEXT).select(*versions.columns)
 
 
 def linkable_requests(requests: DataFrame) -> DataFrame:

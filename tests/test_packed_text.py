@@ -10,6 +10,7 @@ from itertools import product
 import pytest
 
 from speclink.operators.columns import pack_text, unpack_text
+from speclink.plans.linkage import links
 from speclink.plans.master import assembly, extracts
 from speclink.plans.specimens.table import wide_specimens
 from speclink.sources.schemas import LAB_RESULTS
@@ -88,3 +89,10 @@ def test_the_master_shuffles_the_text_of_requests_packed(sides):
     rows, text = assembly.master_rows(*sides), ["request_last_name", "request_first_name", "request_mrn", "orderer"]
     assert not shuffled_columns(rows) & set(text)
     assert bag(rows.select("lims_id", *text)) == bag([(n, last, first, last, first) for n, last, first in PEOPLE])
+
+
+def test_copies_of_a_request_are_merged_by_their_packed_text(sides):
+    requests = sides[1].drop("record_id").selectExpr("*", "7L AS record_id")
+    versions = links.request_versions(requests.union(requests))
+    assert not shuffled_columns(versions) & {"last_name", "first_name", "mrn"}
+    assert bag(versions) == bag([(7, None, last, None, last, first) for _, last, first in PEOPLE[1:]])
