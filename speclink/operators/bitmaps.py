@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speclink.operators.checkpoints import discard, materialize
-from speclink.operators.joins import unlinked, with_partner
+from speclink.operators.joins import left_join_known, never_broadcast, stack, unlinked, with_partner
 
 MOST_BROADCAST_WORDS = 4_000_000
+MOST_BROADCAST_ROWS = 500_000
 
 # However many keys there are, their last 27 bits fit into a bitmap of 16 MB.
 ENDING = 2**27 - 1
@@ -64,3 +65,17 @@ def may_be_listed(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose hashed key ends like a value of the one-column table ``keys``: all listed ones and a few more."""
     endings = IdList.of(keys.toDF("_key"), F.col("_key").bitwiseAND(ENDING))
     return endings.keep(rows.withColumn("_ending", key.bitwiseAND(ENDING)), "_ending").drop("_ending")
+
+
+def left_join_few(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``left_join_known`` with a narrow stored table that lists few of the rows, by a key of the same type.
+
+    A table beyond ``MOST_BROADCAST_ROWS`` is joined by a shuffle, but only with the rows whose hashed key ends like
+    one of its. The others go round the join, at the price of a second scan.
+    """
+    if table.count() <= MOST_BROADCAST_ROWS:
+        return left_join_known(rows, F.broadcast(table), key)
+    ending = F.xxhash64(key).bitwiseAND(ENDING)
+    endings, marked = IdList.of(table.dropna(subset=key), ending), rows.withColumn("_ending", ending)
+    near, others = (part(marked, "_ending").drop("_ending") for part in (endings.keep, endings.drop))
+    return stack(left_join_known(near, never_broadcast(table), key), others)

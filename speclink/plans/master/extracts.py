@@ -11,9 +11,10 @@ from speclink.functions.controls import PROFICIENCY_BIRTH_DATE, PROFICIENCY_NAME
 from speclink.functions.dates import days_before, leading_date, timestamp_literal
 from speclink.functions.identity import record_label, record_number
 from speclink.functions.text import trim_blanks
+from speclink.operators.bitmaps import left_join_few
 from speclink.operators.checkpoints import materialize
 from speclink.operators.columns import lead_with, pack_text, unpack_text
-from speclink.operators.joins import full_join_many, left_join_known, stack
+from speclink.operators.joins import full_join_many, stack
 from speclink.operators.ranges import may_be_in_ranges, numbers_in_ranges
 from speclink.plans.linkage.rules import PORTAL_RULE
 from speclink.plans.master import assembly
@@ -142,7 +143,7 @@ def record_lookup(master: DataFrame, lookups: DataFrame) -> DataFrame:
     """The rows of the stored master that any lookup asks for by specimen, specimen range or record id, as text.
 
     The numbers asked for reach the scan. Only the specimen numbers go through the range join. The master's rows
-    then meet two tables of keys whose size is known, so for a usual list of questions they aren't shuffled at all.
+    then meet two tables of keys: without a shuffle if these are short, and otherwise only where they may be listed.
     """
     ranges = lookups.selectExpr("stack(2, lims_id, lims_id, lims_id_from, lims_id_to) AS (low, high)")
     records = lookups.select(record_number(F.lower(trim_blanks("record_id"))).alias("low")).dropna().distinct()
@@ -151,6 +152,6 @@ def record_lookup(master: DataFrame, lookups: DataFrame) -> DataFrame:
     # A specimen of an assay that isn't reported on shows no number, and can't be asked for by one.
     shown = rows.where("lims_id IS NOT NULL").select(F.col("specimen_number").alias("number"))
     for key, values in {"specimen_number": numbers_in_ranges(shown, ranges), "record_number": records}.items():
-        rows = left_join_known(rows, materialize(values.toDF(key)).withColumn(f"{key}_wanted", F.lit(True)), key)
+        rows = left_join_few(rows, materialize(values.toDF(key)).withColumn(f"{key}_wanted", F.lit(True)), key)
     found = rows.where("specimen_number_wanted OR record_number_wanted")
     return assembly.as_text(found.select(*assembly.EXPORT_COLUMNS))
