@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from speclink.functions.controls import has_no_identity
 from speclink.functions.hashing import fingerprint
+from speclink.operators.columns import pack_text
 from speclink.operators.grouping import ascending
 from speclink.operators.joins import join_on, never_broadcast, stack, without_partner
 from speclink.operators.key_sets import KeySet
@@ -14,6 +15,8 @@ from speclink.operators.numbering import number_rows
 from speclink.plans.master.assembly import master_rows
 from speclink.vocabulary import PATIENT
 
+_NAMES = {"_names": ("last_name", "first_name")}
+
 
 def number_patients(patients: DataFrame, start: int = 1) -> DataFrame:
     """Give distinct patients consecutive ``covid_id`` values of at least five digits, by birth date and name."""
@@ -58,7 +61,8 @@ def numbered_master_rows(pairs: DataFrame, requests: DataFrame, specimens: DataF
     Only a specimen's number and patient are shuffled to find its id, and the many rows without a specimen are in
     no join for it.
     """
-    numbered = join_on(specimens, never_broadcast(ids.select(*PATIENT, "covid_id")), PATIENT)
+    known = pack_text(ids.select(*PATIENT, "covid_id"), _NAMES)
+    numbered = join_on(pack_text(specimens, _NAMES), never_broadcast(known), ["birth_date", *_NAMES])
     rows = master_rows(pairs, requests, specimens, per_specimen=numbered.select("lims_id", "covid_id"))
     nobody = ids.where(has_no_identity()).select("covid_id").scalar()
     return rows.withColumn("covid_id", F.coalesce("covid_id", nobody))

@@ -11,7 +11,7 @@ import pytest
 
 from speclink.operators.columns import pack_text, unpack_text
 from speclink.plans.linkage import links
-from speclink.plans.master import assembly, extracts
+from speclink.plans.master import assembly, extracts, patients
 from speclink.plans.specimens.table import wide_specimens
 from speclink.sources.schemas import LAB_RESULTS
 from tests.support import bag, frame, shuffled_bytes
@@ -96,3 +96,10 @@ def test_copies_of_a_request_are_merged_by_their_packed_text(sides):
     versions = links.request_versions(requests.union(requests))
     assert not shuffled_columns(versions) & {"last_name", "first_name", "mrn"}
     assert bag(versions) == bag([(7, None, last, None, last, first) for _, last, first in PEOPLE[1:]])
+
+
+def test_specimens_meet_their_patient_ids_by_packed_names(sides):
+    ids = sides[2].selectExpr("string(lims_id) AS covid_id", "birth_date", "last_name", "first_name")
+    rows = patients.numbered_master_rows(*sides, ids).select("lims_id", "covid_id")
+    assert not shuffled_columns(rows) & {"last_name", "first_name"}
+    assert bag(rows) == bag([(n, str(n)) for n, *_ in PEOPLE])
