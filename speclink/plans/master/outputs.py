@@ -7,15 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from speclink.operators.columns import text_columns
 from speclink.operators.grouping import ascending
 from speclink.plans.master.assembly import EXPORT_COLUMNS
 from speclink.plans.specimens.table import LIST_COLUMNS
 from speclink.sources.csv_files import write_csv
 
+_IDS = ("lims_id", "record_id")
+
 
 def _by_ids() -> list[Column]:
     """By specimen, then record, as text, with empty ids last."""
-    return ascending(*(F.nullif(F.col(name), F.lit("")) for name in ("lims_id", "record_id")))
+    return ascending(*(F.nullif(F.col(name), F.lit("")) for name in _IDS))
 
 
 def write_unmatched_specimens(specimens: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +44,9 @@ def write_clinical_extract(extract: DataFrame, folder: str) -> DataFrame:
 
 def write_export(master: DataFrame, folder: str, headings: Mapping[str, str]) -> DataFrame:
     """The master for outside readers, without patient ids."""
-    return write_csv(master.select(*EXPORT_COLUMNS), f"{folder}/master_export", _by_ids(), headings)
+    rows = master.select(*EXPORT_COLUMNS)
+    carried = text_columns(rows.drop(*_IDS))
+    return write_csv(rows, f"{folder}/master_export", _by_ids(), headings, carried_text=carried)
 
 
 def write_new_matches(matches: DataFrame, folder: str, headings: Mapping[str, str]) -> DataFrame:

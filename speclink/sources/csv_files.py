@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from speclink.operators.columns import renamed, require_columns, tidy_cells
+from speclink.operators.columns import pack_text, renamed, require_columns, tidy_cells, unpack_text
 from speclink.sources.schemas import Source
 from speclink.sources.tables import MARK_COMPLETE
 
@@ -31,8 +31,11 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**_DIALECT, multiLine="true", nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST")
 
 
-def _sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _sorted(rows: DataFrame, order: Sequence[Column | str], carried_text: Sequence[str] = ()) -> DataFrame:
     """Sort into ranges. Rows that tie are told apart by where they come from, so that no one task gets them all."""
+    if carried_text:
+        groups = {"_carried": carried_text}
+        return unpack_text(_sorted(pack_text(rows, groups), order), groups).select(*rows.columns)
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
@@ -42,17 +45,19 @@ def write_csv(
     order: Sequence[Column | str] = (),
     headings: Mapping[str, str] | None = None,
     one_file: bool = False,
+    carried_text: Sequence[str] = (),
 ) -> DataFrame:
     """Write a folder of CSV files in place of the last one, and return what the files hold.
 
     With ``order``, the files are sorted ranges, so reading them in name order gives the whole order.
     With ``headings``, every column must have one; otherwise nothing is written. The returned rows
     have the original column names and types again. ``one_file`` is for tables of counts per day or
-    category, which are too short to be worth sampling for ranges.
+    category, which are too short to be worth sampling for ranges. ``carried_text`` names text columns
+    that the order doesn't read; they go through its shuffle as one.
     """
     ordered = rows.coalesce(1) if one_file else rows
     if order:
-        ordered = ordered.sortWithinPartitions(*order) if one_file else _sorted(rows, order)
+        ordered = ordered.sortWithinPartitions(*order) if one_file else _sorted(rows, order, carried_text)
     headed = ordered if headings is None else renamed(ordered, headings)
     headed.write.options(**_DIALECT, **MARK_COMPLETE, maxRecordsPerFile=MOST_ROWS_PER_FILE).csv(path, mode="overwrite")
     return _reader(rows.sparkSession).schema(headed.schema).csv(path).toDF(*rows.columns)

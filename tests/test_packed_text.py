@@ -6,15 +6,17 @@ import io
 import re
 from contextlib import redirect_stdout
 from itertools import product
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from speclink.operators.columns import pack_text, unpack_text
 from speclink.plans.linkage import links
-from speclink.plans.master import assembly, extracts, patients
+from speclink.plans.master import assembly, extracts, outputs, patients
 from speclink.plans.specimens.table import wide_specimens
 from speclink.sources.schemas import LAB_RESULTS
-from tests.support import bag, frame, shuffled_bytes
+from tests.support import bag, csv_lines, frame, shuffled_bytes
 
 # Made-up cells that look like the separator, the escape and the mark for null.
 CELLS = (None, "", "é,\n名", "\x1f", "\x1b", "\x1bs", "\x1be", "a\x1b\x1f\x1fs")
@@ -103,3 +105,14 @@ def test_specimens_meet_their_patient_ids_by_packed_names(sides):
     rows = patients.numbered_master_rows(*sides, ids).select("lims_id", "covid_id")
     assert not shuffled_columns(rows) & {"last_name", "first_name"}
     assert bag(rows) == bag([(n, str(n)) for n, *_ in PEOPLE])
+
+
+def test_the_export_is_sorted_with_all_but_its_ids_packed(people, tmp_path):
+    given = {"lims_id": "string(id)", "record_id": "string(-id)", "last_name": "last_name", "first_name": "first_name"}
+    master = people.selectExpr(*(f"{given.get(name, repr(name))} AS {name}" for name in assembly.EXPORT_COLUMNS))
+    with mock.patch.object(DataFrameWriter, "csv", autospec=True, side_effect=DataFrameWriter.csv) as write:
+        written = outputs.write_export(master, str(tmp_path), {name: name for name in master.columns})
+    assert shuffled_columns(write.call_args.args[0]._df) & set(master.columns) == {"lims_id", "record_id"}
+    assert bag(written) == bag(master)
+    headings, lines = csv_lines(tmp_path / "master_export")
+    assert [line[headings.index("lims_id")] for line in lines] == sorted(str(n) for n, *_ in PEOPLE)
