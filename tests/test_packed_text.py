@@ -116,3 +116,8 @@ def test_the_export_is_sorted_with_all_but_its_ids_packed(people, tmp_path):
     assert bag(written) == bag(master)
     headings, lines = csv_lines(tmp_path / "master_export")
     assert [line[headings.index("lims_id")] for line in lines] == sorted(str(n) for n, *_ in PEOPLE)
+
+
+def test_linking_shuffles_only_the_details_that_identify_a_specimen(spark):
+    specimens = wide_specimens(frame(spark, LAB_RESULTS, {"lims_id": 1}, {"lims_id": 2}))
+    assert shuffled_columns(specimens.select(*links.SPECIMEN_COLUMNS)) & {"_identity", "_background"} == {"_identity"}
