@@ -121,3 +121,8 @@ def test_the_export_is_sorted_with_all_but_its_ids_packed(people, tmp_path):
 def test_linking_shuffles_only_the_details_that_identify_a_specimen(spark):
     specimens = wide_specimens(frame(spark, LAB_RESULTS, {"lims_id": 1}, {"lims_id": 2}))
     assert shuffled_columns(specimens.select(*links.SPECIMEN_COLUMNS)) & {"_identity", "_background"} == {"_identity"}
+
+
+def test_a_count_of_master_rows_does_not_shuffle_the_rest_of_the_forms(sides):
+    names = assembly.master_rows(*sides).select("request_last_name", "request_first_name")
+    assert shuffled_columns(names) & {"_patient", "_form"} == {"_patient"}
