@@ -9,10 +9,11 @@ from speclink.functions import identity
 from speclink.functions.controls import has_no_identity
 from speclink.functions.dates import exact_timestamp, leading_date
 from speclink.functions.text import look_up, trim_blanks, trim_white_space
+from speclink.operators.bitmaps import left_join_few
 from speclink.operators.checkpoints import materialize
 from speclink.operators.columns import map_text, text_columns, tidy_cells
 from speclink.operators.grouping import ascending, first_per_key
-from speclink.operators.joins import left_join_known, stack, unlinked
+from speclink.operators.joins import stack, unlinked
 from speclink.operators.rows import drop_empty_rows
 from speclink.sources.schemas import (
     CANCELLATIONS,
@@ -97,7 +98,7 @@ def clean_requests(requests: DataFrame, cancellations: DataFrame) -> DataFrame:
     # A form with an id can't be empty, so the id column alone tells which ids occur.
     ids = tidy_cells(requests.select("record_id"), REQUESTS.null_tokens).dropna()
     unknown = unlinked(cancelled, ids, "record_id")
-    commented = left_join_known(forms, cancelled, "record_id")
+    commented = left_join_few(forms, cancelled, "record_id")
     if (entry := cancelled.where("record_id IS NULL").first()) and _has_form_without_id(requests):
         comment = F.when(F.isnull("record_id"), entry.status_comment).otherwise(F.col("status_comment"))
         commented, unknown = commented.withColumn("status_comment", comment), unknown.dropna(subset="record_id")

@@ -6,9 +6,10 @@ import pytest
 
 from speclink.operators import bitmaps
 from speclink.operators.checkpoints import materialize
+from speclink.plans.intake import cleaning
 from speclink.plans.master import assembly, extracts
-from speclink.sources.schemas import LOOKUPS
-from tests.support import frame, shuffled_bytes
+from speclink.sources.schemas import CANCELLATIONS, LOOKUPS, REQUESTS
+from tests.support import bag, frame, shuffled_bytes
 
 N_ROWS = 2000
 NOTE = "concat_ws('', transform(sequence(1, 32), part -> md5(id || '-' || part)))"
@@ -31,3 +32,18 @@ def test_a_lookup_shuffles_only_the_rows_asked_for(spark):
     shuffled = shuffled_bytes(spark, lambda: found.extend(extracts.record_lookup(master, lookups).collect()))
     assert sorted(int(row.lims_id) for row in found) == [2, 4, 6, 9, 1998]
     assert shuffled < ALL_NOTES / 10
+
+
+def test_the_cancel_list_shuffles_only_the_forms_that_it_names(spark):
+    forms = spark.range(N_ROWS, numPartitions=2).selectExpr(
+        "if(id % 2 = 0, string(id), NULL) AS record_id", "'made up' AS last_name", f"{NOTE} AS travel_hx"
+    )
+    registry = materialize(frame(spark, REQUESTS).unionByName(forms, allowMissingColumns=True))
+    entries = enumerate({"4": "C", "7": "C", None: "SE"}.items())
+    listed = frame(spark, CANCELLATIONS, *({"row_no": n, "record_id": a, "status_comment": b} for n, (a, b) in entries))
+    found = []
+    shuffled = shuffled_bytes(spark, lambda: found.extend(cleaning.clean_requests(registry, listed).collect()))
+    live = [(n, None) for n in range(0, N_ROWS, 2) if n != 4]
+    expected = [*live, (4, "cancelled"), (7, "entry error"), *[(None, "sent elsewhere")] * (N_ROWS // 2)]
+    assert bag([(row.record_id, row.status_comment) for row in found]) == bag(expected)
+    assert shuffled < ALL_NOTES / 10
