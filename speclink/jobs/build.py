@@ -47,7 +47,7 @@ def write_tables(spark: SparkSession, data_dir: str, output_dir: str, run_time:
     snapshot = Snapshot(spark, data_dir)
     code_labels = snapshot.read(CODE_LABELS)
     with new_edition(spark, output_dir) as edition:
-        tables = BuildTables(spark, edition)
+        tables = BuildTables(snapshot.session, edition)
         rows = _link_sources(snapshot, tables, assembly.REQUEST_COLUMNS).numbered_master_rows()
         tables.write(MASTER_TABLE, assembly.typed_master(rows, code_labels, run_time))
 
@@ -62,7 +62,7 @@ def run(
     snapshot = Snapshot(spark, data_dir)
     headings, code_labels = in_parallel(spark, snapshot.export_headings, lambda: snapshot.read(CODE_LABELS))
     with new_edition(spark, output_dir) as edition:
-        tables = BuildTables(spark, edition)
+        tables = BuildTables(snapshot.session, edition)
         linkage = _link_sources(snapshot, tables, ["*"])
 
         def master_and_exports(rows: DataFrame) -> dict[str, DataFrame]:

@@ -17,9 +17,10 @@ from speclink.plans.intake import cleaning
 from speclink.plans.linkage import links
 from speclink.plans.master import assembly, patients
 from speclink.plans.specimens import runs, table
-from speclink.sources import editions
+from speclink.sources import editions, files
 from speclink.sources.schemas import CANCELLATIONS, CODE_LABELS, LAB_RESULTS, PORTAL_ORDERS, REQUESTS, Source
-from speclink.sources.tables import read_column_map, read_source
+from speclink.sources.sizing import session_for
+from speclink.sources.tables import newest_path, read_column_map, read_source
 
 
 @dataclass(frozen=True)
@@ -78,9 +79,16 @@ class Snapshot:
     def __post_init__(self) -> None:
         self._editions.extend(editions.published(self.spark, self.data_dir))
 
+    @cached_property
+    def session(self) -> SparkSession:
+        """The session that the sources are opened in, so that all that follows from them is shuffled to suit."""
+        growing = (LAB_RESULTS, REQUESTS, PORTAL_ORDERS, CANCELLATIONS)
+        paths = (newest_path(self.spark, self.data_dir, source, self._editions) for source in growing)
+        return session_for(self.spark, sum(files.total_size(self.spark, path) for path in paths))
+
     def read(self, source: Source) -> DataFrame:
         """A raw source."""
-        return read_source(self.spark, self.data_dir, source, self._editions)
+        return read_source(self.session, self.data_dir, source, self._editions)
 
     def export_headings(self) -> dict[str, str]:
         """The headings under which outside readers know the master's columns. Each column must have one."""

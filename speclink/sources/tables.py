@@ -22,6 +22,12 @@ def source_path(data_dir: str, source: Source) -> str:
     return f"{data_dir}/{source.name}.parquet"
 
 
+def newest_path(spark: SparkSession, data_dir: str, source: Source, published: Iterable[str]) -> str:
+    """Where a source lies in the first of the ``published`` editions that has it, or else in the folder itself."""
+    paths = (source_path(edition, source) for edition in published)
+    return next((path for path in paths if files.exists(spark, path)), source_path(data_dir, source))
+
+
 def read_source(
     spark: SparkSession, data_dir: str, source: Source, published: Iterable[str] | None = None
 ) -> DataFrame:
@@ -31,8 +37,7 @@ def read_source(
     and nulls link to nulls, so it is an error here.
     """
     ingested = editions.published(spark, data_dir) if published is None else published
-    paths = (source_path(edition, source) for edition in ingested)
-    path = next((path for path in paths if files.exists(spark, path)), source_path(data_dir, source))
+    path = newest_path(spark, data_dir, source, ingested)
     require_columns(source.columns, spark.read.parquet(path).columns, path)
     return read_parquet(spark, path, source.schema)
 
