@@ -13,6 +13,7 @@ import pytest
 from speclink.jobs import queries as jobs
 from speclink.jobs.tables import MASTER_TABLE, SPECIMEN_TABLE, BuildTables
 from speclink.plans.master import assembly
+from speclink.plans.reports import queries as reports
 from speclink.plans.snapshot import Snapshot
 from tests.support import physical_plan
 
@@ -67,3 +68,9 @@ def test_the_weekly_report_builds_its_tables_in_parts_that_suit_the_sources(spar
     tables = BuildTables.latest(spark, str(tmp_path))
     assert writing_tasks(tables.read(SPECIMEN_TABLE)) == N_PARTS
     sql.assert_equals("master_build", assembly.as_text(tables.read(MASTER_TABLE)))
+
+
+def test_the_chart_data_is_shuffled_in_parts_that_suit_the_sources(spark, large_dir, sql):
+    charts = reports.weekly_chart_data(spark, large_dir)
+    assert partition_counts(charts) == {N_PARTS}
+    sql.assert_equals("weekly_chart_data", charts)
