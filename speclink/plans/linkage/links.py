@@ -49,7 +49,7 @@ def portal_links(orders: DataFrame, specimens: DataFrame) -> DataFrame:
     """Orders linked by the specimen id they carry, if the lab knows it, with the order's latest state."""
     claims = keep_filled(orders.select(*PAIR, F.col("status").alias("portal_status"), "lwp_timestamp"), *PAIR)
     latest_first = [F.desc_nulls_last("lwp_timestamp"), *ascending("portal_status")]
-    known = join_on(claims, specimens.select("lims_id"), ["lims_id"], "left_semi")
+    known = join_on(claims, never_broadcast(specimens.select("lims_id")), ["lims_id"], "left_semi")
     return first_per_key(known, PAIR, latest_first)
 
 

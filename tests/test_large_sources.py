@@ -12,6 +12,8 @@ import pytest
 
 from speclink.jobs import queries as jobs
 from speclink.jobs.tables import MASTER_TABLE, SPECIMEN_TABLE, BuildTables
+from speclink.operators import checkpoints
+from speclink.plans.linkage import queries as linkage
 from speclink.plans.master import assembly
 from speclink.plans.reports import queries as reports
 from speclink.plans.snapshot import Snapshot
@@ -74,3 +76,15 @@ def test_the_chart_data_is_shuffled_in_parts_that_suit_the_sources(spark, large_
     charts = reports.weekly_chart_data(spark, large_dir)
     assert partition_counts(charts) == {N_PARTS}
     sql.assert_equals("weekly_chart_data", charts)
+
+
+def test_unmatched_specimens_come_from_buckets_that_suit_the_sources(spark, large_dir, sql, monkeypatch):
+    monkeypatch.setattr(checkpoints, "LEAST_ROWS_PER_BUCKET", 1)
+    assert len(Snapshot(spark, large_dir).stored_specimens(["lims_id"]).inputFiles()) == N_PARTS
+    sql.assert_equals("unmatched_specimens", linkage.unmatched_specimens(spark, large_dir))
+
+
+def test_the_ids_of_all_specimens_are_never_broadcast_to_the_orders(spark, data_dir, sql):
+    pairs = linkage.portal_links(spark, data_dir)
+    sql.assert_equals("portal_links", pairs)
+    assert "Broadcast" not in physical_plan(pairs)
