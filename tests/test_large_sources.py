@@ -88,3 +88,9 @@ def test_the_ids_of_all_specimens_are_never_broadcast_to_the_orders(spark, data_
     pairs = linkage.portal_links(spark, data_dir)
     sql.assert_equals("portal_links", pairs)
     assert "Broadcast" not in physical_plan(pairs)
+
+
+def test_the_county_history_is_shuffled_in_parts_that_suit_the_sources(spark, large_dir, sql):
+    history = reports.county_week_history(spark, large_dir)
+    assert partition_counts(history) == {N_PARTS}
+    sql.assert_equals("county_week_history", history)
