@@ -94,3 +94,9 @@ def test_the_county_history_is_shuffled_in_parts_that_suit_the_sources(spark, la
     history = reports.county_week_history(spark, large_dir)
     assert partition_counts(history) == {N_PARTS}
     sql.assert_equals("county_week_history", history)
+
+
+def test_the_request_funnel_is_shuffled_in_parts_that_suit_the_sources(spark, large_dir, sql):
+    funnel = reports.request_funnel(spark, large_dir)
+    assert partition_counts(funnel) == {N_PARTS}
+    sql.assert_equals("request_funnel", funnel)
